@@ -49,8 +49,9 @@ def group_rank(sector: ColumnOrName, rules: Sequence[SectorRule] = SECTOR_RULES)
 
 
 def group_name(rank: ColumnOrName, rules: Sequence[SectorRule] = SECTOR_RULES) -> Column:
+    """The name that goes with a ``group_rank``; null for any other number."""
     names = F.lit([*(rule.group for rule in rules), OTHER_GROUP])
-    return F.element_at(names, as_column(rank))
+    return F.get(names, as_column(rank) - 1)
 
 
 def display_name(name_ko: ColumnOrName, name_zh: ColumnOrName) -> Column:

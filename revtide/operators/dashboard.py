@@ -38,7 +38,7 @@ def grouped_listing(facts: DataFrame, starred: DataFrame) -> DataFrame:
     entries = _list_entries(facts).join(starred.select("code", F.lit(0).alias("star")).distinct(), "code", "left")
     listed = entries.withColumn("group_rank", F.explode(F.array_compact(F.array("star", "group_rank"))))
     ranked = with_rank(listed, largest_first(), within=["group_rank"], name="list_rank", size="n_companies")
-    heading = F.when(F.col("group_rank") == 0, FAVORITES_GROUP).otherwise(group_name("group_rank"))
+    heading = F.coalesce(group_name("group_rank"), F.lit(FAVORITES_GROUP))
     return ranked.select("group_rank", heading.alias("heading"), "n_companies", "list_rank", "code", *LIST_ENTRY)
 
 
