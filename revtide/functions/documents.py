@@ -1,25 +1,44 @@
-"""Strict reading of JSON documents whose array elements may be of any shape."""
+"""Strict reading of JSON documents that hold one array of records."""
+
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from revtide.functions.text import ColumnOrName
+from revtide.functions.text import ColumnOrName, as_column
 
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_object(text: ColumnOrName, fields: str) -> Column:
-    """``text`` as a struct of the declared ``fields``; null unless it is exactly one well-formed JSON object.
+@dataclass(frozen=True)
+class DocumentSchema:
+    """A JSON object with some plain ``fields`` and, under ``array``, records with the given ``record_fields``."""
+
+    fields: str
+    array: str
+    record_fields: str
+
+    def parse(self, text: ColumnOrName) -> Column:
+        """The document as a struct; null unless ``text`` is exactly one well-formed JSON object."""
+        return _parse_object(text, f"{self.fields}, {self.array} array<struct<{self.record_fields}>>")
+
+    def records(self, text: ColumnOrName, parsed: ColumnOrName) -> Column:
+        """The records of a document, given its text and the result of ``parse``; null if it has no such array.
+
+        Spark discards a whole array for one element that isn't an object. Only such documents are read again,
+        element by element, so that the stray one spoils nothing but itself.
+        """
+        elements = _parse_object(text, f"{self.array} array<string>")[self.array]
+        one_by_one = F.transform(elements, lambda element: F.from_json(element, self.record_fields, STANDARD_JSON))
+        return F.coalesce(as_column(parsed)[self.array], one_by_one)
 
-    ``from_json`` alone ignores whatever follows the first value and gives the same struct of nulls for ``{}`` as
-    for junk. Read as the only element of an enclosing document, the text has to parse to its end.
+
+def _parse_object(text: ColumnOrName, fields: str) -> Column:
+    """Parse ``text`` as the only element of an enclosing document, where it has to be well-formed to its end.
+
+    On its own, ``from_json`` ignores whatever follows the first value and gives the same nulls for ``{}`` as for junk.
     """
     enclosed = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
     parsed = F.from_json(enclosed, f"values array<struct<{fields}>>, closed boolean", STANDARD_JSON)
     intact = F.filter(F.array(parsed), lambda document: document["closed"] & (F.size(document["values"]) == 1))
     return F.get(F.get(intact, 0)["values"], 0)
-
-
-def parse_elements(texts: ColumnOrName, fields: str) -> Column:
-    """Parse an array that was declared ``array<string>`` element by element, so a bad one spoils only itself."""
-    return F.transform(texts, lambda text: F.from_json(text, fields, STANDARD_JSON))

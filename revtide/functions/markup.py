@@ -6,7 +6,10 @@ know nothing about filings: headers, columns and figures are worked out afterwar
 
 import re
 import sys
+from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
+from itertools import batched
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -21,18 +24,31 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The heading of the company code column, which every listing has.
 CODE_LABEL = "公司代號"
 
-# The HTML standard's limits on spans.
-MAX_SPAN = {"colspan": 1000, "rowspan": 65534}
+# The HTML standard's limit. A rowspan ends with its table.
+MAX_COLSPAN = 1000
 
-_MARKUP = re.compile(
-    r"""<(?: !--.*?(?:-->|\Z)
-           | (?:script|style)\b.*?(?:</(?:script|style)\s*>|\Z)
-           | [!?][^>]*>?
-           | (/?[a-z][^\s/>]*) ((?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*) >? )""",
+TABLES_TYPE = "array<array<struct<row_idx int, is_header boolean, cells array<string>>>>"
+
+# So many pages at a time are held as Python objects, which take far more room than their Arrow form.
+PAGES_IN_MEMORY = 64
+
+# Most rows are only cells of bare text without spans. Matching such a row as one token is several times faster.
+_PLAIN_ATTRIBUTES = r"""(?:\s++(?!colspan|rowspan)[\w-]++(?:=(?:"[^<>"]*+"|'[^<>']*+'|[\w%]++))?)*+"""
+_PLAIN_CELLS = rf"(?:\s*+<t[dh]{_PLAIN_ATTRIBUTES}>[^<]*+(?:</t[dh]>)?)++"
+
+_TOKEN = re.compile(
+    rf"""<(?: tr{_PLAIN_ATTRIBUTES}> (?P<plain_row>{_PLAIN_CELLS}) \s*+ (?:</tr>|(?=<tr[\s>]))
+            | !--.*?(?:-->|\Z)
+            | (?:script|style)\b.*?(?:</(?:script|style)\s*>|\Z)
+            | [!?][^>]*>?
+            | (?P<tag>/?[a-z][^\s/>]*) (?P<attributes>(?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*) >? )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_COUNT = re.compile(r"""["']?\s*0*([0-9]{1,9})""")
+_PLAIN_TEXT = re.compile("<[tT][^>]*>([^<]*)")
+_SPAN = re.compile(r""""[^"]*"|'[^']*'|\s(colspan|rowspan)\s*=\s*["']?\s*([0-9]{1,9})[^\s"']*["']?""")
+_TD = re.compile("<td", re.IGNORECASE)
+_SPACE = re.compile(r"\s")
+_HUGE_REFERENCE = re.compile("&#[0-9]{100,};?")
 _SECTION_TAGS = {"thead", "/thead", "tbody", "/tbody", "tfoot", "/tfoot"}
 
 
@@ -52,10 +68,11 @@ def page_tables(content: ColumnOrName) -> Column:
     def split_batch(contents: pa.Array) -> pa.Array:
         row = pa.struct({"row_idx": pa.int32(), "is_header": pa.bool_(), "cells": pa.list_(pa.string())})
         tables = pa.list_(pa.list_(row))
-        pages = (decode(page.as_py() or b"")[1] for page in contents)
-        return pa.chunked_array([pa.array([split_tables(html)], tables) for html in pages], tables).combine_chunks()
+        pages = (split_tables(decode(page.as_py() or b"")[1]) for page in contents)
+        chunks = [pa.array(chunk, tables) for chunk in batched(pages, PAGES_IN_MEMORY)]
+        return pa.chunked_array(chunks, tables).combine_chunks()
 
-    return F.arrow_udf(split_batch, "array<array<struct<row_idx int, is_header boolean, cells array<string>>>>")(content)
+    return F.arrow_udf(split_batch, TABLES_TYPE)(content)
 
 
 def decode(content: bytes) -> tuple[str, str]:
@@ -70,65 +87,82 @@ def decode(content: bytes) -> tuple[str, str]:
 def split_tables(html: str) -> list[list[tuple]]:
     """Split a document into tables of ``(row_idx, is_header, cells)``. End tags of cells and rows are optional."""
     tables, enclosing = [], []
-    rows = row = texts = None
-    in_head = False
-    pieces = _MARKUP.split(html)
-    for tag, attributes, text in zip(pieces[1::3], pieces[2::3], pieces[3::3]):
+    rows = row = None
+    in_head = in_cell = False
+    pieces = _TOKEN.split(html)
+    for plain_row, tag, attributes, text in zip(*(pieces[group::4] for group in range(1, 5))):
         tag = tag and tag.lower()
         if tag == "table":
-            enclosing.append((rows, row, texts, in_head))
-            rows, row, texts, in_head = [], None, None, False
+            enclosing.append((rows, row, in_head, in_cell))
+            rows, row, in_head, in_cell = [], None, False, False
             tables.append(rows)
         elif rows is None:
             continue
-        elif tag in ("td", "th"):
-            if row is None:
-                rows.append((in_head, row := []))
-            row.append((tag, attributes, texts := []))
+        elif plain_row:
+            texts = _PLAIN_TEXT.findall(plain_row)
+            texts = list(map(_unescape, texts)) if "&" in plain_row else texts
+            rows.append(_Row(in_head, texts, {}, has_td=bool(_TD.search(plain_row))))
+            row, in_cell = None, False
+        elif tag in ("td", "th", "tr"):
+            if tag == "tr" or row is None:
+                rows.append(row := _Row(in_head, [], {}))
+            if in_cell := tag != "tr":
+                if spans := _SPAN.findall(attributes.lower()):
+                    row.spans[len(row.texts)] = {name: int(count) or 1 for name, count in spans if name}
+                row.texts.append("")
+                row.has_td |= tag == "td"
         elif tag in ("/td", "/th"):
-            texts = None
-        elif tag == "tr":
-            rows.append((in_head, row := []))
-            texts = None
+            in_cell = False
         elif tag == "/tr":
-            row = texts = None
+            row, in_cell = None, False
         elif tag in _SECTION_TAGS:
-            row, texts, in_head = None, None, tag == "thead"
+            row, in_head, in_cell = None, tag == "thead", False
         elif tag == "/table":
-            rows, row, texts, in_head = enclosing.pop()
+            rows, row, in_head, in_cell = enclosing.pop()
         elif tag == "br":
             text = " " + text
-        if texts is not None:
-            texts.append(unescape(text) if "&" in text else text)
-    return [_lay_out(rows) for rows in tables]
+        if in_cell:
+            row.texts[-1] += _unescape(text)
+    return [list(_lay_out(rows)) for rows in tables]
+
+
+@dataclass(slots=True)
+class _Row:
+    in_head: bool
+    texts: list[str]
+    spans: dict[int, dict[str, int]]
+    has_td: bool = False
 
 
-def _lay_out(rows: list[tuple]) -> list[tuple]:
+def _lay_out(rows: list[_Row]) -> Iterator[tuple]:
     """Place a table's cells on its grid, repeating spanning cells. A position that no cell covers is None."""
-    laid_out = []
     hanging = {}
     leading = True
-    for row_idx, (in_head, cells) in enumerate(rows):
-        hanging = {column: span for column, span in hanging.items() if span[1] > row_idx}
-        grid = {column: text for column, (text, _) in hanging.items()}
-        column = 0
-        for _, attributes, texts in cells:
-            while column in grid:
-                column += 1
-            grid[column] = text = " ".join("".join(texts).split())
-            if attributes and "span" in attributes.lower():
-                width, height = _spans(attributes)
-                covered = range(column, column + width)
-                grid.update(dict.fromkeys(covered, text))
-                hanging.update(dict.fromkeys(covered, (text, row_idx + height)))
-        leading = leading and all(tag == "th" for tag, _, _ in cells)
-        if grid:
-            laid_out.append((row_idx, in_head or leading, list(map(grid.get, range(max(grid) + 1)))))
-    return laid_out
-
-
-def _spans(attributes: str) -> list[int]:
-    """A cell's colspan and rowspan; 1 where absent, zero or not a number."""
-    values = {name.lower(): value for name, value in reversed(_ATTRIBUTE.findall(attributes))}
-    counts = ((_COUNT.match(values.get(name, "")), limit) for name, limit in MAX_SPAN.items())
-    return [min(int(count[1]) or 1, limit) if count else 1 for count, limit in counts]
+    for row_idx, row in enumerate(rows):
+        cells = row.texts
+        if _SPACE.search("".join(cells)):
+            cells = [" ".join(text.split()) for text in cells]
+        if row.spans or hanging:
+            cells, hanging = _spread_spans(cells, row.spans, hanging)
+        leading = leading and not row.has_td
+        if cells:
+            yield row_idx, row.in_head or leading, cells
+
+
+def _spread_spans(texts: list[str], spans: dict, hanging: dict) -> tuple[list, dict]:
+    """One row's positions, and the ``(text, rows left)`` by column that hang on into the next row."""
+    grid = dict(hanging)
+    column = 0
+    for place, text in enumerate(texts):
+        while column in grid:
+            column += 1
+        span = spans.get(place, {})
+        for covered in range(column, column + min(span.get("colspan", 1), MAX_COLSPAN)):
+            grid[covered] = text, span.get("rowspan", 1)
+    cells = [grid[column][0] if column in grid else None for column in range(max(grid) + 1)]
+    return cells, {column: (text, height - 1) for column, (text, height) in grid.items() if height > 1}
+
+
+def _unescape(text: str) -> str:
+    """Decode entities. Character numbers of absurd length, which Python refuses to read, become U+FFFD."""
+    return unescape(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text

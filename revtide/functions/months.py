@@ -4,6 +4,8 @@ Tables carry months as ``YYYY-MM`` text. Arithmetic uses the *period*, the numbe
 year 0, so that neighbouring months differ by one.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,13 @@ DEFAULT_START = "2019-01"
 DEADLINE_DAY = 10
 
 
+def checked_month(text: str) -> str:
+    """Pass a month that was given as an option, or raise ``ValueError``."""
+    if not re.fullmatch(MONTH_PATTERN, text):
+        raise ValueError(f"Expected a month as YYYY-MM, not {text!r}.")
+    return text
+
+
 def is_month(text: ColumnOrName) -> Column:
     return matches_whole(text, MONTH_PATTERN)
 

@@ -1,11 +1,13 @@
 """Parsing, growth and rounding of figures."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from revtide.functions.text import ColumnOrName, as_column, matches_whole
 
-DECIMAL_PATTERN = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+DECIMAL_PATTERN = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 # Stored thousands of NTD per display unit: billions, hundred millions and thousands.
 UNIT_DIVISORS = {"b": 1e6, "e": 1e5, "k": 1.0}
@@ -17,13 +19,14 @@ NTD_PER_STORED_UNIT = 1000.0
 def is_finite(number: ColumnOrName) -> Column:
     """False for null, infinity and NaN, which Spark orders above infinity."""
     number = as_column(number)
-    return number.isNotNull() & (F.abs(number) < float("inf"))
+    return number.isNotNull() & (F.abs(number) < math.inf)
 
 
 def parse_decimal(text: ColumnOrName) -> Column:
     """A finite ASCII decimal as a double, else null. A bare cast would accept ``nan`` and ``1d``."""
-    number = as_column(text).try_cast("double")
-    return F.when(matches_whole(text, DECIMAL_PATTERN) & (F.abs(number) < float("inf")), number)
+    number = F.when(as_column(text).rlike(DECIMAL_PATTERN), as_column(text)).try_cast("double")
+    # Only infinity fails this test. Unlike a comparison with a constant, it lets Spark parse the text just once.
+    return F.when(number - number == 0, number)
 
 
 def growth(value: ColumnOrName, base: ColumnOrName) -> Column:

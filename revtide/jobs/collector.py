@@ -5,13 +5,12 @@ started again: it goes on with the next run and applies none twice.
 """
 
 import logging
-import re
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from revtide.functions.months import MONTH_PATTERN
+from revtide.functions.months import checked_month
 from revtide.operators.batches import (
     Landing,
     chosen_figures,
@@ -24,7 +23,7 @@ from revtide.operators.companies import store_summary
 from revtide.operators.merging import incoming_wins
 from revtide.operators.planning import plan_runs
 from revtide.operators.skew import keep_greatest, keep_least
-from revtide.schemas import API, AUTO, FACT_KEY, FACTS, INPUT_TABLES, PAGES
+from revtide.schemas import API, AUTO, FACT_KEY, FACTS, PAGES
 from revtide.sources.exports import write_csv
 from revtide.sources.inputs import read_table
 from revtide.sources.tables import RevenueStore, empty_table
@@ -52,8 +51,8 @@ class CollectOptions:
     runs_per_commit: int = 100
 
     def __post_init__(self):
-        if self.backfill_from is not None and not re.fullmatch(MONTH_PATTERN, self.backfill_from):
-            raise ValueError(f"backfill_from must be a month as YYYY-MM, not {self.backfill_from!r}")
+        if self.backfill_from is not None:
+            checked_month(self.backfill_from)
         if self.source not in (None, *SOURCES):
             raise ValueError(f"source must be one of {SOURCES}, not {self.source!r}")
         if self.admit not in ADMISSIONS:
@@ -62,24 +61,22 @@ class CollectOptions:
             raise ValueError("runs_per_commit must be at least 1")
 
 
-def read_landing(spark: SparkSession, data_dir: str, source: str | None = None) -> Landing:
+def read_landing(
+    spark: SparkSession, data_dir: str, source: str | None = None, watchlist: DataFrame | None = None
+) -> Landing:
     """The landed tables of a folder. With one ``source`` forced, the other's table need not exist."""
-
-    def responses(name: str, needed: bool) -> DataFrame:
-        return read_table(spark, data_dir, name) if needed else empty_table(spark, INPUT_TABLES[name])
-
     return Landing(
         runs=read_table(spark, data_dir, "collector_runs"),
-        raw_pages=responses("raw_pages", source != API),
-        raw_api=responses("raw_api", source != PAGES),
-        watchlist=read_table(spark, data_dir, "watchlist"),
+        raw_pages=None if source == API else read_table(spark, data_dir, "raw_pages"),
+        raw_api=None if source == PAGES else read_table(spark, data_dir, "raw_api"),
+        watchlist=read_table(spark, data_dir, "watchlist") if watchlist is None else watchlist,
     )
 
 
 def collect(store: RevenueStore, landing: Landing, csv_path: str, options: CollectOptions = CollectOptions()) -> Row:
     """Merge the pending runs, export the store as CSV, and return its summary."""
     merge_runs(store, landing, options)
-    write_csv(store.facts(), csv_path)
+    write_csv(store.facts(), csv_path, store.state)
     summary = store_summary(store.facts()).first()
     log.info("The store holds %s rows of %s companies, from %s to %s.", *summary)
     return summary
@@ -90,13 +87,7 @@ def merge_runs(store: RevenueStore, landing: Landing, options: CollectOptions =
     overrides = {"backfill_from": options.backfill_from, "source_mode": options.source}
     runs = landing.runs.withColumns({name: F.lit(value) for name, value in overrides.items() if value})
     while run_ids := _next_run_ids(store, runs, options.runs_per_commit):
-        in_commit = F.col("run_id").between(run_ids[0], run_ids[-1])
-        pending = replace(
-            landing,
-            runs=runs.where(in_commit),
-            raw_pages=landing.raw_pages.where(in_commit),
-            raw_api=landing.raw_api.where(in_commit),
-        )
+        pending = replace(landing, runs=runs).of_runs(F.col("run_id").between(run_ids[0], run_ids[-1]))
         _apply(store, pending, options, last_run_id=run_ids[-1])
         log.info("Merged runs %s to %s.", run_ids[0], run_ids[-1])
 

@@ -7,15 +7,18 @@ found by aggregation and joined back; the parsed answers are checkpointed so tha
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revtide.functions.documents import parse_elements, parse_object
+from revtide.functions.documents import DocumentSchema
 from revtide.functions.months import month_text
 from revtide.functions.numbers import NTD_PER_STORED_UNIT, parse_decimal
 from revtide.operators.skew import broadcast_if_small, spread
 from revtide.sources.workspace import materialize
 
-# Elements and their fields are declared as text, since the service sends numbers as text and codes as numbers.
-ANSWER_FIELDS = "status double, data array<string>"
-ELEMENT_FIELDS = "stock_id string, revenue_year string, revenue_month string, revenue string"
+# The record fields are declared as text, since the service sends numbers as text and codes as numbers.
+ANSWER = DocumentSchema(
+    fields="status double",
+    array="data",
+    record_fields="stock_id string, revenue_year string, revenue_month string, revenue string",
+)
 
 QUOTA_STATUS = 402
 
@@ -23,53 +26,41 @@ QUOTA_STATUS = 402
 PLAIN_NTD_ABOVE = 1e10
 
 
-def api_figures(raw_api: DataFrame) -> DataFrame:
-    """The complete data elements of the answers before each run's quota error, in the unit they were sent in."""
-    elements = _parsed(raw_api).select(
-        "response_id",
-        "run_id",
-        "is_quota",
-        F.posexplode_outer(parse_elements("answer.data", ELEMENT_FIELDS)).alias("pos", "element"),
-    )
-    year, month = _whole_number("element.revenue_year", 9999), _whole_number("element.revenue_month", 12)
-    figures = elements.select(
+def api_revenue(raw_api: DataFrame, plain_ntd: bool | None = None) -> DataFrame:
+    """The complete data elements of the answers before each run's quota error, in thousands of NTD.
+
+    The unit is guessed per run, which goes wrong for a run of small companies only; ``plain_ntd`` states it instead.
+    """
+    figures = materialize(_figures(raw_api))
+    response_id, quota_at = F.col("response_id"), F.col("quota_at")
+    is_complete = F.col("period").isNotNull() & F.col("code").isNotNull() & F.col("revenue").isNotNull()
+    is_large = is_complete & (F.col("revenue") > PLAIN_NTD_ABOVE)
+    marked = _with_first_answers(figures, quota_at=F.col("is_quota"), large_at=is_large)
+
+    guess = F.coalesce(F.col("large_at") < quota_at, F.col("large_at").isNotNull())
+    rescaled = guess if plain_ntd is None else F.lit(plain_ntd)
+    return marked.where(is_complete & (quota_at.isNull() | (response_id < quota_at))).select(
         "response_id",
         "pos",
         "run_id",
-        month_text(year * 12 + month - 1).alias("date"),
-        F.col("element.stock_id").alias("code"),
-        parse_decimal(F.trim("element.revenue")).alias("revenue"),
-        "is_quota",
+        month_text("period").alias("date"),
+        "code",
+        (F.col("revenue") / F.when(rescaled, NTD_PER_STORED_UNIT).otherwise(1.0)).alias("revenue"),
+        rescaled.alias("rescaled"),
     )
-    before_quota = F.col("quota_at").isNull() | (F.col("response_id") < F.col("quota_at"))
-    return _with_quota_at(figures).where(before_quota).select(*figures.columns[:-1]).dropna()
 
 
 def run_units(figures: DataFrame) -> DataFrame:
-    """Per run, its number of figures, the greatest, and whether that marks the run to be ``rescaled``."""
-    runs = figures.groupBy("run_id").agg(F.count("*").alias("n_figures"), F.max("revenue").alias("max_revenue"))
-    return runs.withColumn("rescaled", F.col("max_revenue") > PLAIN_NTD_ABOVE)
-
-
-def api_revenue(raw_api: DataFrame, plain_ntd: bool | None = None) -> DataFrame:
-    """``api_figures`` in thousands of NTD.
-
-    The unit is guessed per run, which goes wrong for a run of small companies only; ``plain_ntd`` states it instead.
-    """
-    figures = api_figures(raw_api)
-    if plain_ntd is None:
-        marked = figures.join(broadcast_if_small(run_units(figures).select("run_id", "rescaled")), "run_id")
-    else:
-        marked = figures.withColumn("rescaled", F.lit(plain_ntd))
-    divisor = F.when(F.col("rescaled"), NTD_PER_STORED_UNIT).otherwise(1.0)
-    return marked.withColumn("revenue", F.col("revenue") / divisor).select(*figures.columns, "rescaled")
+    """Per run of ``api_revenue``: whether it was rescaled, its number of figures, and the greatest as stored."""
+    runs = figures.groupBy("run_id", "rescaled")
+    return runs.agg(F.count("*").alias("n_figures"), F.max("revenue").alias("max_revenue"))
 
 
 def api_coverage(raw_api: DataFrame) -> DataFrame:
     """What became of each request, and how many data elements a good answer held."""
     request = ("response_id", "run_id", "code")
     answers = _parsed(raw_api).select(
-        *request, "is_quota", F.col("answer").isNull().alias("unreadable"), F.array_size("answer.data").alias("length")
+        *request, "is_quota", F.col("answer").isNull().alias("unreadable"), F.array_size("data").alias("length")
     )
     outcome = (
         F.when(F.col("response_id") > F.col("quota_at"), "after_quota")
@@ -79,21 +70,36 @@ def api_coverage(raw_api: DataFrame) -> DataFrame:
         .otherwise("empty")
     )
     n_months = F.when(outcome == "ok", F.col("length")).otherwise(0)
-    return _with_quota_at(answers).select(*request, outcome.alias("outcome"), n_months.alias("n_months"))
+    marked = _with_first_answers(materialize(answers), quota_at=F.col("is_quota"))
+    return marked.select(*request, outcome.alias("outcome"), n_months.alias("n_months"))
 
 
 def _parsed(raw_api: DataFrame) -> DataFrame:
-    answers = spread(raw_api, "response_id").withColumn("answer", parse_object("body", ANSWER_FIELDS))
-    return answers.withColumn("is_quota", F.col("answer.status").eqNullSafe(QUOTA_STATUS))
+    answers = spread(raw_api, "response_id").withColumn("answer", ANSWER.parse("body"))
+    is_quota = F.col("answer.status").eqNullSafe(QUOTA_STATUS)
+    return answers.withColumns({"is_quota": is_quota, "data": ANSWER.records("body", "answer")})
+
+
+def _figures(raw_api: DataFrame) -> DataFrame:
+    """One row per data element, with null for whatever is missing or invalid, and one for an answer without any."""
+    answer = ("response_id", "run_id", "is_quota")
+    numbers = {name: parse_decimal(F.trim(name)) for name in ("revenue_year", "revenue_month", "revenue")}
+    period = _whole("revenue_year", 9999) * 12 + _whole("revenue_month", 12) - 1
+    return (
+        _parsed(raw_api)
+        .select(*answer, F.posexplode_outer("data"))
+        .select(*answer, "pos", "col.*")
+        .withColumns(numbers)
+        .select(*answer, "pos", period.alias("period"), F.col("stock_id").alias("code"), "revenue")
+    )
 
 
-def _with_quota_at(rows: DataFrame) -> DataFrame:
-    """Add ``quota_at``, the ``response_id`` of the run's first quota error, if it had one."""
-    rows = materialize(rows)
-    stops = rows.where("is_quota").groupBy("run_id").agg(F.min("response_id").alias("quota_at"))
-    return rows.join(broadcast_if_small(stops), "run_id", "left")
+def _with_first_answers(rows: DataFrame, **conditions: Column) -> DataFrame:
+    """Add, under each name, the ``response_id`` of the run's first row that meets the condition, if any does."""
+    firsts = (F.min(F.when(condition, F.col("response_id"))).alias(name) for name, condition in conditions.items())
+    return rows.join(broadcast_if_small(rows.groupBy("run_id").agg(*firsts)), "run_id", "left")
 
 
-def _whole_number(text: str, highest: int) -> Column:
-    number = parse_decimal(F.trim(text))
+def _whole(name: str, highest: int) -> Column:
+    number = F.col(name)
     return F.when(number.between(1, highest) & (number == F.rint(number)), number.try_cast("int"))

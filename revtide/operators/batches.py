@@ -5,7 +5,7 @@ number of runs is parsed in one pass, reduced to a small calendar per run, and t
 calendars. A join then picks out the figures that were chosen.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,38 +14,53 @@ from revtide.functions.companies import is_code
 from revtide.functions.months import month_text, period_of
 from revtide.functions.site import DEFAULT_SITE, Site
 from revtide.operators.answers import api_revenue
-from revtide.operators.pages import page_revenue, usable_pages
+from revtide.operators.pages import FETCH_ORDER, served_rows, usable_pages
 from revtide.operators.planning import OUTAGE_MONTHS, wanted_pages
-from revtide.operators.skew import broadcast_if_small, keep_greatest
+from revtide.operators.skew import broadcast_if_small, keep_least
 from revtide.operators.watchlist import enrich
 from revtide.schemas import API, FACT_COLUMNS, FACT_KEY, PAGES
+from revtide.sources.tables import empty_table
 from revtide.sources.workspace import materialize
 
+CANDIDATE = (
+    "run_id bigint, origin string, date string, code string, name_zh string, market string, revenue double, "
+    "host_rank int, suffix string, page_id bigint, table_idx int, row_idx int, response_id bigint, pos int"
+)
 DECISION = "struct<run_id bigint, n_targets int, blocked boolean, origin string, periods array<int>>"
 
 
 @dataclass(frozen=True)
 class Landing:
-    """What the downloader has delivered, and how to read it."""
+    """What the downloader has delivered, and how to read it. A source that isn't in use is None."""
 
     runs: DataFrame
-    raw_pages: DataFrame
-    raw_api: DataFrame
+    raw_pages: DataFrame | None
+    raw_api: DataFrame | None
     watchlist: DataFrame
     site: Site = DEFAULT_SITE
     api_in_plain_ntd: bool | None = None
 
+    def of_runs(self, condition: Column) -> "Landing":
+        """Only the runs whose ``run_id`` meets a condition, with their responses."""
+        tables = {"runs": self.runs, "raw_pages": self.raw_pages, "raw_api": self.raw_api}
+        return replace(self, **{name: table.where(condition) for name, table in tables.items() if table is not None})
+
 
 def offered_figures(landing: Landing, plans: DataFrame, all_companies: bool = False) -> DataFrame:
     """The enriched figures that the planned runs could use: at most one per run, origin, month and company.
 
-    Only ``admitted`` ones may be stored, but the others still show that the page source was answering.
+    Of a code's page rows, the last market's counts, and there the first fetched; of its API elements, the last.
+    Only ``admitted`` figures may be stored, but the others still show that the page source was answering.
     """
-    sources = {row["source"] for row in plans.select("source").distinct().collect()}
-    offers = _api_offers(landing, plans) if sources == {API} else _page_offers(landing, plans)
-    if sources - {API} and sources - {PAGES}:
-        offers = offers.unionByName(_api_offers(landing, plans))
-    enriched = enrich(offers, landing.watchlist)
+    candidates = empty_table(plans.sparkSession, CANDIDATE)
+    if landing.raw_pages is not None:
+        pages = wanted_pages(usable_pages(landing.raw_pages, landing.site), plans)
+        candidates = candidates.unionByName(_from(PAGES, served_rows(pages)), allowMissingColumns=True)
+    if landing.raw_api is not None:
+        candidates = candidates.unionByName(_from(API, _open_api_figures(landing, plans)), allowMissingColumns=True)
+
+    precedence = (-landing.site.market_rank("market"), *FETCH_ORDER, F.bitwise_not("response_id"), -F.col("pos"))
+    enriched = enrich(keep_least(candidates, [*FACT_KEY, "run_id", "origin"], *precedence), landing.watchlist)
     admitted = is_code("code") if all_companies else F.col("watched")
     return materialize(enriched.select("run_id", *FACT_COLUMNS, "origin", admitted.alias("admitted")))
 
@@ -139,22 +154,19 @@ def _admitted_from(offers: DataFrame, choices: DataFrame) -> DataFrame:
     return admitted.join(broadcast_if_small(choices), choices.columns, "left_semi").select(*admitted.columns)
 
 
-def _page_offers(landing: Landing, plans: DataFrame) -> DataFrame:
-    figures = page_revenue(wanted_pages(usable_pages(landing.raw_pages, landing.site), plans))
-    figures = figures.select("run_id", *FACT_KEY, "name_zh", "market", "revenue")
-    winners = keep_greatest(figures, [*FACT_KEY, "run_id"], landing.site.market_rank("market"))
-    return winners.withColumn("origin", F.lit(PAGES))
+def _from(origin: str, figures: DataFrame) -> DataFrame:
+    return figures.withColumn("origin", F.lit(origin))
 
 
-def _api_offers(landing: Landing, plans: DataFrame) -> DataFrame:
-    asking = broadcast_if_small(plans.where(F.col("source") != PAGES).select("run_id", "due", "stored"), max_rows=10_000)
-    period = period_of("date")
-    figures = (
+def _open_api_figures(landing: Landing, plans: DataFrame) -> DataFrame:
+    """The API figures of the runs that may use them, for months that are due and not stored."""
+    asking = broadcast_if_small(plans.where(F.col("source") != PAGES).select("run_id", month_text("due").alias("due")))
+    # Every plan names the same stored months, and the calendar bounds their number.
+    stored = plans.limit(1).select(F.explode("stored")).select(month_text("col").alias("date"))
+    return (
         api_revenue(landing.raw_api, landing.api_in_plain_ntd)
+        .join(F.broadcast(stored), "date", "left_anti")
         .join(asking, "run_id")
-        .where((period <= F.col("due")) & ~F.array_contains("stored", period))
-        .select("run_id", *FACT_KEY, "revenue", "response_id", "pos")
+        .where(F.col("date") <= F.col("due"))
+        .drop("due", "rescaled")
     )
-    winners = keep_greatest(figures, [*FACT_KEY, "run_id"], "response_id", "pos").drop("response_id", "pos")
-    unknown = F.lit(None).cast("string")
-    return winners.withColumns({"name_zh": unknown, "market": unknown, "origin": F.lit(API)})

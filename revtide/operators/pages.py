@@ -3,6 +3,8 @@
 Everything up to ``filing_rows`` works page by page inside the scan's tasks and needs no shuffle.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -81,10 +83,11 @@ def filing_tables(pages: DataFrame) -> DataFrame:
     )
 
 
-def filing_rows(pages: DataFrame) -> DataFrame:
-    """The company rows of the pages with all published columns typed. Totals and unreadable rows are left out."""
-    figures = {name: _figure(name) for name in LABELS if name not in TEXT_COLUMNS}
-    return _labelled_cells(pages).withColumns(figures).where(is_code("code") & F.col("revenue").isNotNull())
+def filing_rows(pages: DataFrame, columns: Collection[str] = tuple(LABELS)) -> DataFrame:
+    """The company rows of the pages with their published columns typed. Totals and unreadable rows are left out."""
+    values = {name: unless_empty(name) if name in TEXT_COLUMNS else _figure(name) for name in columns}
+    rows = _labelled_cells(pages, columns).withColumns(values)
+    return rows.where(is_code("code") & F.col("revenue").isNotNull())
 
 
 def filing_rejects(raw_pages: DataFrame) -> DataFrame:
@@ -99,12 +102,12 @@ def filing_rejects(raw_pages: DataFrame) -> DataFrame:
         .when(~is_code("code"), "bad_code")
         .when(_figure("revenue").isNull(), "bad_revenue")
     )
-    judged = _labelled_cells(pages).select(
+    judged = _labelled_cells(pages, ["code", "revenue"]).select(
         *ROW_POSITION,
         "run_id",
         reason.alias("reason"),
-        F.col("code").alias("code_text"),
-        F.col("revenue").alias("revenue_text"),
+        unless_empty("code").alias("code_text"),
+        unless_empty("revenue").alias("revenue_text"),
     )
     return judged.dropna(subset="reason").fillna(-1, ["table_idx", "row_idx"])
 
@@ -125,22 +128,21 @@ def listing_layouts(pages: DataFrame) -> DataFrame:
     )
 
 
-def serving_hosts(rows: DataFrame) -> DataFrame:
-    """For each listing of a run, the ``host_rank`` of the most preferred host that gave any filing row."""
-    return rows.groupBy(*LISTING_KEY).agg(F.min("host_rank").alias("host_rank"))
-
-
-def page_revenue(pages: DataFrame) -> DataFrame:
-    """One figure per run, month, market and company: the first fetched from the listing's serving host.
+def served_rows(pages: DataFrame) -> DataFrame:
+    """For each listing of a run, the filing rows of the most preferred host that gave any.
 
     A listing may be huge, so its host is found by aggregation and joined back, not by a window over its rows.
     The parsed rows are checkpointed because both steps read them.
     """
-    key = ("run_id", "date", "market", "code")
-    rows = materialize(filing_rows(pages).select(*key, "name_zh", "revenue", *FETCH_ORDER))
-    served = rows.join(broadcast_if_small(serving_hosts(rows)), [*LISTING_KEY, "host_rank"], "left_semi")
-    first = keep_least(served, key[::-1], *FETCH_ORDER)
-    return first.select(*key, "name_zh", "revenue", "host_rank", "suffix", "page_id")
+    rows = materialize(filing_rows(pages, ["code", "name_zh", "revenue"]))
+    hosts = rows.groupBy(*LISTING_KEY).agg(F.min("host_rank").alias("host_rank"))
+    return rows.join(broadcast_if_small(hosts), hosts.columns, "left_semi")
+
+
+def page_revenue(pages: DataFrame) -> DataFrame:
+    """One figure per run, month, market and company: the first of ``served_rows`` to have been fetched."""
+    first = keep_least(served_rows(pages), ["code", "date", "market", "run_id"], *FETCH_ORDER)
+    return first.select("run_id", "date", "market", "code", "name_zh", "revenue", "host_rank", "suffix", "page_id")
 
 
 def _has_ok_status() -> Column:
@@ -162,14 +164,12 @@ def _header_row(rows: Column) -> Column:
     return F.when(F.array_contains(lowest["cells"], CODE_LABEL), lowest).otherwise(F.get(plain, 0))
 
 
-def _labelled_cells(pages: DataFrame) -> DataFrame:
-    """One row per body row, with the text under each known heading. Headings are looked up once per table."""
-    places = F.struct(
-        *((F.array_position("header", label) - 1).cast("int").alias(name) for name, label in LABELS.items())
-    )
+def _labelled_cells(pages: DataFrame, columns: Collection[str]) -> DataFrame:
+    """One row per body row, with the text of the named columns. Headings are looked up once per table."""
+    places = F.struct(*((F.array_position("header", LABELS[name]) - 1).cast("int").alias(name) for name in columns))
     tables = filing_tables(pages).withColumn("places", places)
     rows = tables.select(*_stamps(pages), "table_idx", "places", F.inline_outer("body"))
-    cells = (unless_empty(F.get("cells", F.col("places")[name])).alias(name) for name in LABELS)
+    cells = (F.get("cells", f"places.{name}").alias(name) for name in columns)
     return rows.select(*_stamps(pages), "table_idx", "row_idx", *cells)
 
 

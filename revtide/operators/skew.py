@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +15,9 @@ ROWS_PER_TASK = 50_000
 # Only the largest keys are split. Any other holds under 0.1% of the rows and is processed in one piece.
 MAX_HOT_KEYS = 1000
 
+# The sample that finds hot keys holds about this many rows of a key that just fills a task.
+SAMPLE_PER_TASK = 200
+
 MAX_BROADCAST_ROWS = 200_000
 
 
@@ -46,10 +50,15 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str], rows_per_task: int) -> DataFrame:
-    """The ``_key_hash`` and ``_key_rows`` of keys too large for one task: at most ``MAX_HOT_KEYS`` rows."""
-    sizes = rows.groupBy(F.xxhash64(*key).alias("_key_hash")).agg(F.count("*").alias("_key_rows"))
-    return sizes.where(F.col("_key_rows") > rows_per_task).orderBy(F.desc("_key_rows"), "_key_hash").limit(MAX_HOT_KEYS)
+def hot_keys(rows: DataFrame, key: Sequence[str], rows_per_task: int) -> dict[int, int]:
+    """For the keys too large for one task, by hash, about how many tasks each needs: at most ``MAX_HOT_KEYS``.
+
+    Sizes are estimated from a sample. They only steer how work is divided, so an error never changes a result.
+    """
+    fraction = min(SAMPLE_PER_TASK / rows_per_task, 1.0)
+    sizes = rows.select(*key).sample(fraction, seed=0).groupBy(F.xxhash64(*key).alias("key_hash"))
+    needs = sizes.agg(F.ceil(F.count("*") / fraction / rows_per_task).alias("tasks")).where(F.col("tasks") > 1)
+    return dict(needs.orderBy(F.desc("tasks")).take(MAX_HOT_KEYS))
 
 
 def salted_join(
@@ -63,24 +72,28 @@ def salted_join(
 ) -> DataFrame:
     """An inner or left join in which a few keys, null included, may hold most of ``rows``.
 
-    The rows of a hot key are dealt by ``row_id`` into as many shares as their number calls for, and only the
-    lookup rows of hot keys are repeated, once per share. ``fan_out`` is about how many lookup rows a key has.
+    The rows of a hot key are dealt into as many shares as their number calls for, and only the lookup rows of hot
+    keys are repeated, once per share. ``fan_out`` is about how many lookup rows a key has.
     """
-    tasks = _shuffle_width(rows)
-    rows_per_share = max(rows_per_task // fan_out, 1)
-    hot = F.broadcast(hot_keys(rows, key, rows_per_share))
-    shares = F.least(F.ceil(F.coalesce("_key_rows", F.lit(1)) / rows_per_share), F.lit(4 * tasks))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        sized = side.withColumn("_key_hash", F.xxhash64(*key)).join(hot, "_key_hash", "left")
-        return sized.select(*side.columns, salt.alias("_salt"))
-
-    rows = salted(rows, F.pmod(F.xxhash64(row_id), shares))
-    lookup = salted(lookup, F.explode(F.sequence(F.lit(0), shares - 1)))
+    width = _shuffle_width(rows)
+    on = list(key)
+    if hot := hot_keys(rows, key, max(rows_per_task // fan_out, 1)):
+        table = pa.table({"_key_hash": list(hot), "_shares": [min(tasks, 4 * width) for tasks in hot.values()]})
+        hot_shares = F.broadcast(rows.sparkSession.createDataFrame(table))
+        shares = F.coalesce("_shares", F.lit(1))
+
+        def salted(side: DataFrame, salt: Column) -> DataFrame:
+            sized = side.withColumn("_key_hash", F.xxhash64(*key)).join(hot_shares, "_key_hash", "left")
+            return sized.select(*side.columns, salt.alias("_salt"))
+
+        # The partition number spreads even exact copies of one row.
+        rows = salted(rows, F.pmod(F.xxhash64(row_id, F.spark_partition_id()), shares))
+        lookup = salted(lookup, F.explode(F.sequence(F.lit(0), shares - 1)))
+        on.append("_salt")
     if fan_out > 1:
-        # Spark sizes a join by its input. Left alone it would undo the salting of one whose output is far larger.
-        rows, lookup = rows.repartition(tasks, *key, "_salt"), lookup.hint("merge")
-    return rows.join(lookup, [*key, "_salt"], how).drop("_salt")
+        # Spark sizes a join by its input. Left alone it would run one whose output is far larger in too few tasks.
+        rows, lookup = rows.repartition(width, *on), lookup.hint("merge")
+    return rows.join(lookup, on, how).drop("_salt")
 
 
 def with_slices(
@@ -93,10 +106,10 @@ def with_slices(
     be cut apart, so within hot keys they are reduced to one.
     """
     whole = rows.withColumn("slice", F.lit(0))
-    hashes = [row["_key_hash"] for row in hot_keys(rows, key, rows_per_task).collect()]
-    if not hashes:
+    hot = hot_keys(rows, key, rows_per_task)
+    if not hot:
         return whole
-    is_hot = F.xxhash64(*key).isin(hashes)
+    is_hot = F.xxhash64(*key).isin(*hot)
     ranges = rows.where(is_hot).distinct().repartitionByRange(_shuffle_width(rows), *key, *order)
     return whole.where(~is_hot).unionByName(materialize(ranges.withColumn("slice", F.spark_partition_id() + 1)))
 

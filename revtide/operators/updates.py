@@ -51,19 +51,23 @@ def first_sightings(updates: DataFrame) -> DataFrame:
 
 def triage(updates: DataFrame, watchlist: DataFrame, facts: DataFrame) -> DataFrame:
     """What a merge would make of each update, judged alone against the store."""
-    # Only valid codes can match, and there are at most 1,110,000 of those, so this side can always be broadcast.
-    watched = watchlist.where(is_code("code")).select("code").distinct().withColumn("watched", F.lit(True))
-    period = period_of("date")
+    # Both can always be broadcast: there are only 1,110,000 valid codes and 120,000 months.
+    watched = watchlist.where(is_code("code")).select("code", F.lit(True).alias("watched")).distinct()
+    months = facts.select("date", F.lit(True).alias("month_stored")).distinct()
     early_verdict = F.coalesce(
         defect(),
         F.when(F.col("watched").isNull(), "unwatched")
-        .when(period > due_period("fetched_at"), "not_due")
-        .when(~F.array_contains(stored_periods(facts), period), "new_month"),
+        .when(period_of("date") > due_period("fetched_at"), "not_due")
+        .when(F.col("month_stored").isNull(), "new_month"),
     )
-    screened = updates.join(F.broadcast(watched), "code", "left").select(
-        "update_id", *FACT_KEY, "revenue", early_verdict.alias("verdict")
+    screened = (
+        updates.join(F.broadcast(watched), "code", "left")
+        .join(F.broadcast(months), "date", "left")
+        .select("update_id", *FACT_KEY, "revenue", early_verdict.alias("verdict"))
     )
-    stored = facts.select(*FACT_KEY, F.col("revenue").alias("stored"))
+    # The store compresses so well that Spark would broadcast millions of its rows. The shuffle of a merge join also
+    # serves to drop the copies afterwards.
+    stored = facts.select(*FACT_KEY, F.col("revenue").alias("stored")).hint("merge")
     comparison = (
         F.when(F.col("stored").isNull(), "late_filer")
         .when(F.col("stored") != F.col("revenue"), "correction")

@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revtide.functions.documents import parse_elements, parse_object
-from revtide.operators.skew import keep_greatest
+from revtide.functions.documents import DocumentSchema
+from revtide.operators.skew import keep_greatest, with_rank
 from revtide.schemas import API, FACT_COLUMNS
 
 ATTRIBUTES = ("market", "name_zh", "name_ko", "sector")
 
-DOCUMENT_FIELDS = "companies array<string>"
-ENTRY_FIELDS = "code string, market string, name_zh string, name_ko string, sector string"
+DOCUMENT = DocumentSchema(
+    fields="comment string",
+    array="companies",
+    record_fields="code string, market string, name_zh string, name_ko string, sector string",
+)
 
 
 def watched_companies(watchlist: DataFrame) -> DataFrame:
@@ -18,11 +21,21 @@ def watched_companies(watchlist: DataFrame) -> DataFrame:
     return keep_greatest(watchlist.dropna(subset="code"), ["code"], "entry_no").select("code", *ATTRIBUTES)
 
 
+def submitted_entries(files: DataFrame) -> DataFrame:
+    """Every entry with a code in the submitted JSON documents, located by ``file_id`` and array position ``pos``."""
+    companies = DOCUMENT.records("body", DOCUMENT.parse("body"))
+    return files.select("file_id", F.posexplode(companies)).select("col.*", "file_id", "pos").dropna(subset="code")
+
+
 def submitted_companies(files: DataFrame) -> DataFrame:
-    """One row per code in the submitted JSON documents: its last entry, located by ``file_id`` and ``pos``."""
-    companies = parse_elements(parse_object("body", DOCUMENT_FIELDS)["companies"], ENTRY_FIELDS)
-    entries = files.select("file_id", F.posexplode(companies)).select("col.*", "file_id", "pos")
-    return keep_greatest(entries.dropna(subset="code"), ["code"], "file_id", "pos")
+    """One row per code in the submitted documents: its last entry, whole."""
+    return keep_greatest(submitted_entries(files), ["code"], "file_id", "pos")
+
+
+def as_watchlist(files: DataFrame) -> DataFrame:
+    """Submitted documents in the shape of the ``watchlist`` table, to collect by them directly."""
+    numbered = with_rank(submitted_entries(files), ["file_id", "pos"])
+    return numbered.select(F.col("rank").cast("bigint").alias("entry_no"), "code", *ATTRIBUTES)
 
 
 def changes_between(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -100,7 +100,7 @@ def refresh_and_report(spark: SparkSession, data_dir: str, generated_at: datetim
 
 def _working_store(spark: SparkSession, data_dir: str) -> tuple[str, RevenueStore]:
     folder = fresh_folder(spark, "collect")
-    return folder, RevenueStore(spark, f"{folder}/store").start_from(read_history(spark, data_dir, missing_ok=True))
+    return folder, RevenueStore(spark, f"{folder}/store", initial=read_history(spark, data_dir, missing_ok=True))
 
 
 def _collect(spark: SparkSession, data_dir: str, options: CollectOptions) -> DataFrame:

@@ -48,8 +48,8 @@ def api_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def api_run_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unit guessed for each run's API answers, with the figure that decided it."""
-    return answers.run_units(answers.api_figures(read_table(spark, data_dir, "raw_api")))
+    """The unit guessed for each run's API answers, and the greatest figure that results."""
+    return answers.run_units(api_revenue(spark, data_dir))
 
 
 def api_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,12 +68,11 @@ WHERE code IS NOT NULL AND isfinite(revenue)
   AND y BETWEEN 1 AND 9999 AND y = floor(y) AND m BETWEEN 1 AND 12 AND m = floor(m)
 """
 
-API_RUN_UNITS_SQL = f"""
-SELECT run_id, count(*) AS n_figures, max(revenue) AS max_revenue, max(revenue) > 1e10 AS rescaled
-FROM ({API_FIGURES_SQL}) GROUP BY run_id
-"""
-
 API_REVENUE_SQL = f"""
 SELECT response_id, pos, run_id, date, code, CASE WHEN rescaled THEN revenue / 1000 ELSE revenue END AS revenue, rescaled
 FROM (SELECT *, max(revenue) OVER (PARTITION BY run_id) > 1e10 AS rescaled FROM ({API_FIGURES_SQL}))
 """
+
+API_RUN_UNITS_SQL = f"""
+SELECT run_id, rescaled, count(*) AS n_figures, max(revenue) AS max_revenue FROM ({API_REVENUE_SQL}) GROUP BY ALL
+"""

@@ -18,7 +18,7 @@ def stream_collect(spark: SparkSession, data_dir: str) -> DataFrame:
     for delivery in run_deliveries(landing.runs):
         responses.land_responses(landing.raw_pages.where(delivery), landing.raw_api.where(delivery), f"{folder}/landed")
         landed = responses.read_responses(spark, f"{folder}/landed")
-        responses.follow_runs(landed, landing.runs, landing.watchlist, store, f"{folder}/checkpoint")
+        responses.follow_runs(landed, landing, store, f"{folder}/checkpoint")
     return store.facts()
 
 
@@ -62,7 +62,7 @@ def stream_record_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _working_store(spark: SparkSession, data_dir: str, folder: str) -> RevenueStore:
-    return RevenueStore(spark, f"{folder}/store").start_from(read_history(spark, data_dir, missing_ok=True))
+    return RevenueStore(spark, f"{folder}/store", initial=read_history(spark, data_dir, missing_ok=True))
 
 
 def _follow_store(spark: SparkSession, data_dir: str, folder: str, metrics: StoredTable | None = None) -> RevenueStore:

@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Spark drops a checkpoint once no DataFrame refers to it, which keeps long streams from filling the disk.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One collection generates more classes than the default cache holds, so each batch would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

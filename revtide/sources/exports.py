@@ -39,18 +39,20 @@ def current_edition(spark: SparkSession, path: str) -> str:
     return f"{folder.path}/{folder.note['edition']}"
 
 
-def write_csv(facts: DataFrame, path: str) -> None:
+def write_csv(facts: DataFrame, path: str, state: str | None = None) -> None:
     """Write the facts in code and date order across files, each with a header and a byte-order mark.
 
     Without the mark, spreadsheets misread Chinese and Korean. Spark has no such encoding, so the mark is made the
-    first character of the header line.
+    first character of the header line. If the current edition was written for the same ``state`` of the facts, it stays.
     """
     folder = VersionedFolder(facts.sparkSession, path)
+    if state and folder.note.get("state") == state:
+        return
     edition = folder.new_subfolder()
     first = FACT_COLUMNS[0]
     ordered = facts.select(*FACT_COLUMNS).orderBy(*FACT_KEY).withColumnRenamed(first, BYTE_ORDER_MARK + first)
     ordered.write.options(**CSV_OPTIONS, emptyValue="").csv(f"{folder.path}/{edition}")
-    folder.publish({"edition": edition})
+    folder.publish({"edition": edition, "state": state})
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Reading the input tables, each with its declared schema. A table is ``NAME.parquet``, a file or a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revtide.schemas import FACTS, INPUT_TABLES
 from revtide.sources.tables import RevenueStore, empty_table
@@ -19,6 +20,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_watchlist_files(spark: SparkSession, path: str) -> DataFrame:
+    """A JSON watchlist file, or a folder of them, like ``watchlist_files``. Their paths serve as ``file_id``."""
+    files = spark.read.text(path, wholetext=True)
+    return files.select(F.col("_metadata.file_path").alias("file_id"), F.col("value").alias("body"))
+
+
 def read_store(spark: SparkSession, path: str, missing_ok: bool = False) -> DataFrame:
     """The revenue facts at ``path``, which is either plain Parquet or a store kept by this library's jobs."""
     folder = VersionedFolder(spark, path)

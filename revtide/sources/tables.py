@@ -1,9 +1,10 @@
 """Parquet tables that jobs change in steps, each step visible whole or not at all."""
 
+import hashlib
+import json
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from revtide.functions.months import year_of
@@ -11,26 +12,38 @@ from revtide.schemas import FACT_COLUMNS, FACT_KEY, FACTS
 from revtide.sources.versions import VersionedFolder
 from revtide.sources.workspace import materialize
 
+MAX_FOLDERS_PER_PART = 16
+
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows that the optimizer knows to be empty, so joins and unions with it cost nothing."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields)).limit(0)
+    return spark.range(1).to(fields).limit(0)
 
 
 class StoredTable:
     """A table with a unique ``key``, partitioned by ``part``, an expression with few values such as the year.
 
     A change writes only the partitions it touches. It may also record ``progress``, such as the last run applied,
-    which becomes visible together with the rows. A table that was never written reads as empty.
+    which becomes visible together with the rows. Until its first change, the table holds the ``initial`` rows, or
+    none; they are written along with that change.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str], part: Column):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        part: Column,
+        initial: DataFrame | None = None,
+    ):
         self.spark = spark
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
+        self.schema = StructType.fromDDL(schema)
         self.key = list(key)
         self._part = part.cast("string")
         self._folder = VersionedFolder(spark, path)
+        self._unwritten = None if initial is None or self.version else initial.to(self.schema)
 
     @property
     def version(self) -> int:
@@ -46,49 +59,65 @@ class StoredTable:
         """The subfolders that currently hold each partition."""
         return self._folder.note.get("parts", {})
 
+    @property
+    def state(self) -> str | None:
+        """A token that changes whenever the stored rows may have; None before the first write."""
+        return hashlib.sha256(json.dumps(self.parts, sort_keys=True).encode()).hexdigest() if self.version else None
+
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or those of some partitions."""
+        if self._unwritten is not None:
+            return self._unwritten if parts is None else self._unwritten.where(self._part.isin(list(parts)))
         chosen = [folders for part, folders in self.parts.items() if parts is None or part in parts]
         paths = [f"{self._folder.path}/{folder}" for folders in chosen for folder in folders]
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_table(self.spark, self.schema)
 
     def parts_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall into."""
-        return rows.agg(F.collect_set(self._part)).first()[0]
+        return [part for (part,) in rows.select(self._part).distinct().collect()]
 
     def append(self, rows: DataFrame, **progress) -> None:
-        """Add rows whose keys are known to be new."""
-        self.replace(rows, parts=(), **progress)
+        """Add rows whose keys are known to be new. Partitions that have crumbled into many folders are compacted."""
+        crumbled = [part for part, folders in self.parts.items() if len(folders) >= MAX_FOLDERS_PER_PART]
+        if crumbled:
+            rows = self.read(crumbled).union(rows.to(self.schema))
+        self.replace(rows, crumbled, **progress)
 
     def insert_unseen(self, rows: DataFrame, **progress) -> None:
         """Add the rows whose key isn't stored yet. ``rows`` must not repeat a key."""
-        if self.parts:
-            rows = materialize(rows)
-            rows = rows.join(self.read(self.parts_of(rows)), self.key, "left_anti")
-        self.append(rows, **progress)
+        rows, touched = self._locate(rows)
+        self.append(rows.join(self.read(touched), self.key, "left_anti"), **progress)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], **progress) -> None:
         """Rewrite the partitions that ``rows`` fall into as ``combine(stored rows, rows)``."""
-        if self.parts:
-            rows = materialize(rows)
-        touched = self.parts_of(rows) if self.parts else ()
+        rows, touched = self._locate(rows)
         self.replace(combine(self.read(touched), rows), touched, **progress)
 
     def replace(self, rows: DataFrame, parts: Collection[str] | None = None, **progress) -> None:
         """Put ``rows`` in the place of the given partitions, or of the whole table."""
+        rows = rows.to(self.schema)
+        if self._unwritten is not None and parts is not None:
+            rows = self._unwritten.where(~self._part.isin(list(parts))).union(rows)
         current = {part: folders for part, folders in self.parts.items() if parts is not None and part not in parts}
         for part, folder in self._write(rows).items():
             current[part] = [*current.get(part, ()), folder]
         note = {"parts": current, "progress": self.progress | progress}
         if note != self._folder.note:
             self._folder.publish(note)
+        self._unwritten = None
+
+    def _locate(self, rows: DataFrame) -> tuple[DataFrame, list[str] | None]:
+        """Fix incoming rows and find their partitions. There is nothing to narrow down before the first write."""
+        if not self.parts:
+            return rows, None
+        rows = materialize(rows)
+        return rows, self.parts_of(rows)
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write rows to a new subfolder. Rebalancing merges small partitions and splits large ones over tasks."""
         subfolder = self._folder.new_subfolder()
         (
-            rows.to(self.schema)
-            .withColumn("part", self._part)
+            rows.withColumn("part", self._part)
             .hint("rebalance", "part")
             .sortWithinPartitions("part", *self.key)
             .write.partitionBy("part")
@@ -105,15 +134,9 @@ class RevenueStore(StoredTable):
     delivered later cannot replace them.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, initial: DataFrame | None = None):
         schema = f"{FACTS}, fetched_at timestamp_ntz, update_id bigint"
-        super().__init__(spark, path, schema, FACT_KEY, part=year_of("date"))
-
-    def start_from(self, history: DataFrame) -> "RevenueStore":
-        """Fill a store that was never written with a copy of ``history``; leave any other as it is."""
-        if not self.version:
-            self.replace(history)
-        return self
+        super().__init__(spark, path, schema, FACT_KEY, year_of("date"), initial)
 
     def facts(self) -> DataFrame:
         return self.read().select(*FACT_COLUMNS)

@@ -6,6 +6,7 @@ Nothing is ever deleted. One job at a time may write to a folder.
 """
 
 import json
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,6 +39,12 @@ class VersionedFolder:
         """A name for the next version's files, distinct from any that an interrupted attempt left behind."""
         return f"v{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
 
+    def unused_subfolders(self) -> list[str]:
+        """The paths of superseded and abandoned writes, which may be expired once no reader needs them."""
+        in_use, next_version = json.dumps(self.note), f"v{self.version + 1:08d}"
+        written = (name for name in self.names() if re.fullmatch("v[0-9]{8}-[0-9a-f]{8}", name))
+        return [f"{self.path}/{name}" for name in written if name < next_version and name not in in_use]
+
     def publish(self, note: dict) -> None:
         """Make ``note`` the newest version, in one rename."""
         draft = self._locate(f"{NOTES}/draft-{uuid.uuid4().hex}")

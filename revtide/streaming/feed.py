@@ -61,9 +61,10 @@ def follow_store(
         if metrics:
             refresh_metrics(metrics, store, changed=valid_updates(updates))
 
+    query = drain(feed, merge, checkpoint)
     if metrics:
         refresh_metrics(metrics, store)
-    return drain(feed, merge, checkpoint)
+    return query
 
 
 def follow_first_filings(feed: DataFrame, first_filings: StoredTable, checkpoint: str) -> StreamingQuery:

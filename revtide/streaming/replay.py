@@ -1,10 +1,12 @@
 """Feeding tables that have already landed through the streaming jobs, to catch up in steps of bounded size."""
 
+import math
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revtide.operators.skew import ROWS_PER_TASK
 from revtide.sources.inputs import read_table, table_path
 from revtide.streaming.feed import read_feed
 
@@ -18,12 +20,14 @@ def replay_feed(spark: SparkSession, data_dir: str, spare_folder: str, batches:
     files under ``spare_folder``.
     """
     updates = read_table(spark, data_dir, "revenue_updates")
-    n_files = len(updates.inputFiles())
-    if n_files >= batches:
-        return read_feed(spark, table_path(data_dir, "revenue_updates"), files_per_batch=-(-n_files // batches))
-    updates.write.option("maxRecordsPerFile", -(-updates.count() // batches)).parquet(spare_folder)
-    n_files = len(spark.read.schema(updates.schema).parquet(spare_folder).inputFiles())
-    return read_feed(spark, spare_folder, files_per_batch=-(-n_files // batches))
+    folder = table_path(data_dir, "revenue_updates")
+    if len(updates.inputFiles()) < batches:
+        folder, batch_rows = spare_folder, math.ceil(updates.count() / batches)
+        files_each = math.ceil(max(batch_rows, 1) / ROWS_PER_TASK)
+        file_rows = math.ceil(batch_rows / min(files_each, spark.sparkContext.defaultParallelism))
+        updates.write.option("maxRecordsPerFile", file_rows).parquet(folder)
+    n_files = len(spark.read.schema(updates.schema).parquet(folder).inputFiles())
+    return read_feed(spark, folder, files_per_batch=math.ceil(n_files / batches))
 
 
 def run_deliveries(runs: DataFrame, batches: int = REPLAY_BATCHES) -> Iterator[Column]:

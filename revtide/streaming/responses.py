@@ -5,11 +5,12 @@ land whole and in ``run_id`` order before the stream is started; a batch then ta
 run in two, however many files it has.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from revtide.functions.site import DEFAULT_SITE, Site
 from revtide.jobs.collector import CollectOptions, merge_runs
 from revtide.operators.batches import Landing
 from revtide.schemas import API, PAGES
@@ -34,18 +35,20 @@ def read_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 def follow_runs(
     responses: DataFrame,
-    runs: DataFrame,
-    watchlist: DataFrame,
+    landing: Landing,
     store: RevenueStore,
     checkpoint: str,
     options: CollectOptions = CollectOptions(),
-    site: Site = DEFAULT_SITE,
 ) -> StreamingQuery:
-    """Merge every run that has landed, exactly as the batch collector would, then end."""
+    """Merge every run that has landed, exactly as the batch collector would, then end.
+
+    ``landing`` supplies the runs, the watchlist and the site; pages and answers come from ``responses``.
+    """
 
     def merge(batch: DataFrame) -> None:
         newest = batch.agg(F.max("run_id")).first()[0]
         raw_pages, raw_api = (batch.where(F.col("origin") == origin).drop("origin") for origin in (PAGES, API))
-        merge_runs(store, Landing(runs.where(F.col("run_id") <= newest), raw_pages, raw_api, watchlist, site), options)
+        landed = replace(landing, raw_pages=raw_pages, raw_api=raw_api)
+        merge_runs(store, landed.of_runs(F.col("run_id") <= newest), options)
 
     return drain(responses, merge, checkpoint)
