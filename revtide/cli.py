@@ -82,9 +82,9 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 def merge_updates(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the update feed into the store."""
     store, quarantine = _store(spark, args), upkeep.update_quarantine(spark, args.quarantine)
-    upkeep.merge_updates(store, quarantine, read_table(spark, args.data, "revenue_updates"), _watchlist(spark, args))
-    if args.metrics:
-        upkeep.refresh_metrics(upkeep.stored_metrics(spark, args.metrics), store)
+    metrics = upkeep.stored_metrics(spark, args.metrics) if args.metrics else None
+    updates = read_table(spark, args.data, "revenue_updates")
+    upkeep.merge_updates(store, quarantine, updates, _watchlist(spark, args), metrics)
 
 
 def sync_watchlist(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -20,7 +20,6 @@ from revtide.operators.batches import (
     run_calendars,
 )
 from revtide.operators.companies import store_summary
-from revtide.operators.merging import incoming_wins
 from revtide.operators.planning import plan_runs
 from revtide.operators.skew import keep_greatest, keep_least
 from revtide.schemas import API, AUTO, FACT_KEY, FACTS, PAGES
@@ -107,4 +106,4 @@ def _apply(store: RevenueStore, landing: Landing, options: CollectOptions, **pro
     elif options.admit == LATE_FILERS:
         store.insert_unseen(keep_least(preferred_figures(offers), FACT_KEY, "run_id"), **progress)
     else:
-        store.merge(keep_greatest(preferred_figures(offers), FACT_KEY, "run_id"), incoming_wins, **progress)
+        store.upsert(keep_greatest(preferred_figures(offers), FACT_KEY, "run_id"), **progress)

@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revtide.functions.months import year_of
-from revtide.operators.merging import later_reading_wins
+from revtide.operators.merging import later_readings
 from revtide.operators.metrics import metrics_table
 from revtide.operators.pages import ROW_POSITION, filing_rejects
 from revtide.operators.updates import invalid_updates, latest_figures
 from revtide.operators.watchlist import sync_facts
 from revtide.schemas import FACT_KEY, INPUT_TABLES
 from revtide.sources.tables import RevenueStore, StoredTable
-from revtide.sources.workspace import materialize
 
 METRICS_SCHEMA = (
     "code string, date string, revenue double, mom double, yoy double, ma3 double, ttm double, ttm_yoy double, "
@@ -46,10 +45,25 @@ def quarantine_rejects(quarantine: StoredTable, raw_pages: DataFrame) -> None:
     quarantine.insert_unseen(filing_rejects(raw_pages))
 
 
-def merge_updates(store: RevenueStore, quarantine: StoredTable, updates: DataFrame, watchlist: DataFrame) -> None:
-    """Set the invalid updates aside, and let each watched company's latest reading of a month into the store."""
+def merge_updates(
+    store: RevenueStore,
+    quarantine: StoredTable,
+    updates: DataFrame,
+    watchlist: DataFrame,
+    metrics: StoredTable | None = None,
+) -> None:
+    """Set the invalid updates aside, and let each watched company's latest reading of a month into the store.
+
+    A ``metrics`` table that was level with the store is patched. One that was not, as after a stop between the two
+    writes, is rebuilt.
+    """
     quarantine.insert_unseen(invalid_updates(updates))
-    store.merge(latest_figures(updates, watchlist), later_reading_wins)
+    was_level = metrics and _is_level(metrics, store)
+    changed = store.upsert(later_readings(latest_figures(updates, watchlist), store.read()))
+    if was_level:
+        _patch_metrics(metrics, store, changed)
+    elif metrics:
+        refresh_metrics(metrics, store)
 
 
 def sync_watchlist(store: RevenueStore, watchlist: DataFrame) -> None:
@@ -57,22 +71,23 @@ def sync_watchlist(store: RevenueStore, watchlist: DataFrame) -> None:
     store.replace(sync_facts(store.read(), watchlist))
 
 
-def refresh_metrics(metrics: StoredTable, store: RevenueStore, changed: DataFrame | None = None) -> None:
-    """Bring the metrics table level with the store.
+def refresh_metrics(metrics: StoredTable, store: RevenueStore) -> None:
+    """Rebuild the metrics table, unless it was computed from the store as that stands."""
+    if not _is_level(metrics, store):
+        metrics.replace(metrics_table(store.facts()), store_state=store.state)
 
-    The table records which version of the store it mirrors. If it is one behind, and ``changed`` has the codes and
-    dates of that change, only these companies are recomputed, and only the years from the earliest date on are
-    rewritten, since no metric looks ahead. Otherwise the table is rebuilt.
-    """
-    mirrored = metrics.progress.get("store_version")
-    if mirrored == store.version:
-        return
-    if changed is None or mirrored != store.version - 1:
-        metrics.replace(metrics_table(store.facts()), store_version=store.version)
+
+def _is_level(metrics: StoredTable, store: RevenueStore) -> bool:
+    return store.state is not None and metrics.progress.get("store_state") == store.state
+
+
+def _patch_metrics(metrics: StoredTable, store: RevenueStore, changed: DataFrame) -> None:
+    """Recompute the companies with changed rows. No metric looks ahead, so years before the first change stay."""
+    if _is_level(metrics, store):
         return
-    companies = materialize(changed.groupBy("code").agg(F.min(year_of("date")).alias("first_year")))
-    first_year = companies.agg(F.min("first_year")).first()[0]
-    years = [year for year in store.parts if first_year is not None and int(year) >= first_year]
+    first_year = min(map(int, store.parts_of(changed)))
+    years = [year for year in store.parts if int(year) >= first_year]
+    companies = changed.select("code").distinct()
     recomputed = metrics_table(store.facts().join(companies, "code", "left_semi")).where(year_of("date") >= first_year)
     untouched = metrics.read(years).join(companies, "code", "left_anti")
-    metrics.replace(untouched.unionByName(recomputed), years, store_version=store.version)
+    metrics.replace(untouched.unionByName(recomputed), years, store_state=store.state)

@@ -1,10 +1,13 @@
 """Flagging monthly figures that deserve a second look.
 
 A month's expected log revenue is the sum of three parts: the company's level in the months around it, its season,
-and how its sector moved that month. Each part is a median or a trimmed mean, so that the faults being looked for
-don't drag the expectation towards themselves. What is left is scored against the company's own usual scatter.
+and how its sector moved that month. Level and season are medians that leave out the month itself, and the sector's
+part is a trimmed mean, so a fault doesn't drag its own expectation along. What is left is scored against the
+company's own usual scatter.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ from revtide.functions.timeline import on_last_row, on_timeline, rows_earlier
 from revtide.operators.skew import broadcast_if_small
 from revtide.sources.workspace import materialize
 
-MIN_SEASON_YEARS = 3
+MIN_OTHER_YEARS = 2
 MIN_MONTHS = 12
 
 # Log deviations beyond this are a company's own affair and don't count as movement of its sector.
@@ -23,9 +26,9 @@ SHARED_MOVE_LIMIT = 0.5
 # A sector's movement is blended with the market's as if that were this many more companies.
 MARKET_WEIGHT = 5
 
-# The median absolute deviation times this estimates a normal standard deviation. No series counts as steadier than
-# the floor, or the first small change of a constant one would be flagged.
-NORMAL_SCALE = 1.4826
+# Four fifths of normal deviations lie within 1.2816 standard deviations. No series counts as steadier than the
+# floor, or the first small change of a constant one would be flagged.
+SCATTER_QUANTILE, SCATTER_QUANTILE_WIDTH = 0.8, 1.2816
 MIN_SCATTER = 0.03
 
 UNIT_SLIP_RATIO = 200.0
@@ -52,7 +55,8 @@ def expected_revenue(facts: DataFrame) -> DataFrame:
     """Every figure with its ``expected`` value and ``score``; null where the company has too little history."""
     own = materialize(_own_expectation(facts))
     company = Window.partitionBy("code")
-    scatter = F.greatest(NORMAL_SCALE * F.median(F.abs("residual")).over(company), F.lit(MIN_SCATTER))
+    usual = F.percentile(F.abs("residual"), SCATTER_QUANTILE).over(company)
+    scatter = F.greatest(usual / SCATTER_QUANTILE_WIDTH, F.lit(MIN_SCATTER))
     return (
         own.join(broadcast_if_small(_sector_moves(own)), ["sector_id", "date"], "left")
         .withColumn("log_expected", F.col("log_own") + F.coalesce("move", F.lit(0.0)))
@@ -70,14 +74,18 @@ def expected_revenue(facts: DataFrame) -> DataFrame:
 def _own_expectation(facts: DataFrame) -> DataFrame:
     """``log_own``: what the company's season and its level in the six nearest other months suggest."""
     same_month = Window.partitionBy("code", F.col("period") % 12)
-    season = F.when(F.count("swing").over(same_month) >= MIN_SEASON_YEARS, F.median("swing").over(same_month))
+    own_place = F.coalesce(F.array_position("swings", F.col("swing")), F.size("swings") + 1)
+    others = F.concat(F.slice("swings", 1, own_place - 1), F.slice("swings", own_place + 1, F.size("swings")))
+    season = F.when(F.size("others") >= MIN_OTHER_YEARS, median_of_sorted("others")).otherwise(0.0)
     return (
         on_timeline(facts)
         .withColumns({"log_revenue": F.ln("revenue"), "sector_id": F.xxhash64(or_empty("sector"))})
         .withColumns(
             {"swing": F.col("log_revenue") - _median_around("log_revenue", 6), "sector_id": on_last_row("sector_id")}
         )
-        .withColumn("season", F.coalesce(season, F.lit(0.0)))
+        .withColumn("swings", F.collect_list("swing").over(same_month))
+        .withColumn("others", F.sort_array(others))
+        .withColumn("season", season)
         .withColumn("level", F.col("log_revenue") - F.col("season"))
         .select("code", "date", "revenue", "sector_id", (_median_around("level", 3) + F.col("season")).alias("log_own"))
     )
@@ -98,5 +106,5 @@ def _sector_moves(own: DataFrame) -> DataFrame:
 
 def _median_around(name: str, reach: int) -> Column:
     """The median of the values within ``reach`` rows on either side, without the row itself."""
-    around = (rows_earlier(name, rows) for rows in range(-reach, reach + 1) if rows)
-    return median_of_sorted(F.sort_array(F.array_compact(F.array(*around))))
+    around = (F.coalesce(rows_earlier(name, rows), F.lit(math.inf)) for rows in range(-reach, reach + 1) if rows)
+    return median_of_sorted(F.sort_array(F.array_remove(F.array(*around), math.inf)))

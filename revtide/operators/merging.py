@@ -1,22 +1,29 @@
-"""Ways to combine stored rows with incoming ones. Both sides hold one row per company and month."""
+"""Picking out the incoming rows that should replace stored ones. Both sides hold one row per company and month."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+from operator import ge, le
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from revtide.operators.skew import keep_greatest, keep_least
 from revtide.operators.updates import READING_ORDER
 from revtide.schemas import FACT_KEY
 
 
-def incoming_wins(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """An incoming row replaces the stored row whole. Columns that one side lacks become null."""
-    return stored.join(incoming, list(FACT_KEY), "left_anti").unionByName(incoming, allowMissingColumns=True)
+def later_readings(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The incoming rows that are new or were fetched after the stored one. A row without a fetch time yields."""
+    return _unless_stored(ge, READING_ORDER, incoming, stored)
 
 
-def later_reading_wins(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The row that was fetched last stays, whichever side it is on. A row without a fetch time always yields."""
-    return keep_greatest(stored.unionByName(incoming, allowMissingColumns=True), FACT_KEY, *READING_ORDER)
+def earlier_sightings(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The incoming rows that are new or were seen before the stored one."""
+    return _unless_stored(le, ("first_seen_at", "update_id"), incoming, stored)
 
 
-def earlier_sighting_wins(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The row that was seen first stays, whichever side it is on."""
-    return keep_least(stored.unionByName(incoming), FACT_KEY, "first_seen_at", "update_id")
+def _unless_stored(
+    beats: Callable[[Column, Column], Column], order: Sequence[str], incoming: DataFrame, stored: DataFrame
+) -> DataFrame:
+    rivals = stored.where(F.col(order[0]).isNotNull()).select(*FACT_KEY, F.struct(*order).alias("rival"))
+    rival = F.col("rival")
+    paired = incoming.join(rivals, list(FACT_KEY), "left")
+    return paired.where(rival.isNull() | ~beats(rival, F.struct(*order))).drop("rival")

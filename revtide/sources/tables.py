@@ -2,7 +2,7 @@
 
 import hashlib
 import json
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -85,13 +85,18 @@ class StoredTable:
 
     def insert_unseen(self, rows: DataFrame, **progress) -> None:
         """Add the rows whose key isn't stored yet. ``rows`` must not repeat a key."""
-        rows, touched = self._locate(rows)
+        touched = None
+        if self.parts:
+            rows = materialize(rows)
+            touched = self.parts_of(rows)
         self.append(rows.join(self.read(touched), self.key, "left_anti"), **progress)
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], **progress) -> None:
-        """Rewrite the partitions that ``rows`` fall into as ``combine(stored rows, rows)``."""
-        rows, touched = self._locate(rows)
-        self.replace(combine(self.read(touched), rows), touched, **progress)
+    def upsert(self, rows: DataFrame, **progress) -> DataFrame:
+        """Add rows, replacing whole any stored row of the same key, and return them as a checkpointed table."""
+        rows = materialize(rows.to(self.schema))
+        touched = self.parts_of(rows)
+        self.replace(self.read(touched).join(rows, self.key, "left_anti").unionByName(rows), touched, **progress)
+        return rows
 
     def replace(self, rows: DataFrame, parts: Collection[str] | None = None, **progress) -> None:
         """Put ``rows`` in the place of the given partitions, or of the whole table."""
@@ -106,13 +111,6 @@ class StoredTable:
             self._folder.publish(note)
         self._unwritten = None
 
-    def _locate(self, rows: DataFrame) -> tuple[DataFrame, list[str] | None]:
-        """Fix incoming rows and find their partitions. There is nothing to narrow down before the first write."""
-        if not self.parts:
-            return rows, None
-        rows = materialize(rows)
-        return rows, self.parts_of(rows)
-
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write rows to a new subfolder. Rebalancing merges small partitions and splits large ones over tasks."""
         subfolder = self._folder.new_subfolder()

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from revtide.functions.months import period_of_day, year_of
 from revtide.jobs.upkeep import merge_updates, refresh_metrics
-from revtide.operators.merging import earlier_sighting_wins
+from revtide.operators.merging import earlier_sightings
 from revtide.operators.skew import salted_join
 from revtide.operators.updates import daily_progress, daily_readings, first_sightings, valid_updates
 from revtide.schemas import FACT_KEY, INPUT_TABLES
@@ -55,13 +55,7 @@ def follow_store(
     metrics: StoredTable | None = None,
 ) -> StreamingQuery:
     """Merge the feed into the store and, if given, keep the ``metrics`` table equal to a full recomputation."""
-
-    def merge(updates: DataFrame) -> None:
-        merge_updates(store, quarantine, updates, watchlist)
-        if metrics:
-            refresh_metrics(metrics, store, changed=valid_updates(updates))
-
-    query = drain(feed, merge, checkpoint)
+    query = drain(feed, lambda updates: merge_updates(store, quarantine, updates, watchlist, metrics), checkpoint)
     if metrics:
         refresh_metrics(metrics, store)
     return query
@@ -69,7 +63,11 @@ def follow_store(
 
 def follow_first_filings(feed: DataFrame, first_filings: StoredTable, checkpoint: str) -> StreamingQuery:
     """Keep the earliest reading of each figure. An earlier one that arrives late takes the row over."""
-    return drain(feed, lambda updates: first_filings.merge(first_sightings(updates), earlier_sighting_wins), checkpoint)
+
+    def note(updates: DataFrame) -> None:
+        first_filings.upsert(earlier_sightings(first_sightings(updates), first_filings.read()))
+
+    return drain(feed, note, checkpoint)
 
 
 def follow_progress(feed: DataFrame, readings: StoredTable, progress: StoredTable, checkpoint: str) -> StreamingQuery:

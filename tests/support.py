@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterable
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -11,6 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from revtide.schemas import INPUT_TABLES
+from revtide.sources.versions import VersionedFolder
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -77,6 +79,14 @@ def column(result: DataFrame, name: str, *order: str) -> list:
     return [row[name] for row in sorted(rows_of(result), key=lambda row: [row[key] for key in order])]
 
 
+def figures(facts: DataFrame | Iterable[dict]) -> dict[tuple[str, str], float]:
+    """Revenue by code and month, which must not repeat."""
+    rows = rows_of(facts)
+    by_key = {(row["code"], row["date"]): row["revenue"] for row in rows}
+    assert len(by_key) == len(rows)
+    return by_key
+
+
 def assert_same_rows(actual, expected) -> None:
     """The same rows in any order, doubles to nine digits."""
 
@@ -109,6 +119,22 @@ def settings(spark: SparkSession, values: dict[str, str]):
             spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+def stop_before_publishing(folder_name: str, version: int):
+    """Within this block, a job stops when it has written that version of that folder but not yet published it."""
+    publish = VersionedFolder.publish
+
+    def publish_or_stop(folder: VersionedFolder, note: dict) -> None:
+        if (Path(folder.path).name, folder.version + 1) == (folder_name, version):
+            raise Stopped
+        publish(folder, note)
+
+    return patch.object(VersionedFolder, "publish", publish_or_stop)
+
+
 # Plans as they come out on large tables: no automatic broadcasts, and shuffles that keep all their partitions.
 LIKE_A_LARGE_TABLE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
