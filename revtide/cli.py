@@ -34,6 +34,7 @@ OPTIONS = {
     "--source": {"choices": collector.SOURCES, "help": "source to use, overriding each run's own"},
     "--admit": {"choices": collector.ADMISSIONS, "default": collector.NEW_MONTHS, "help": "what may enter the store"},
     "--all-companies": {"action": "store_true", "help": "collect unwatched companies too"},
+    "--from-run": {"type": int, "metavar": "ID", "help": "start at this run even if it has been applied"},
     "--api-unit": {"choices": API_UNITS, "default": "guess", "help": "unit of the API's figures"},
     "--hosts": {"nargs": "+", "default": DEFAULT_SITE.hosts, "help": "hosts of the listings, preferred first"},
     "--markets": {"nargs": "+", "default": DEFAULT_SITE.markets, "help": "markets; the last wins a shared code"},
@@ -48,7 +49,8 @@ OPTIONS = {
     "--checkpoint": {"required": True, "help": "folder in which the stream remembers what it has read"},
     "--files-per-batch": {"type": int, "metavar": "N", "help": "default: all new files in one batch"},
 }
-RUN_OPTIONS = "--data --store --watchlist --backfill --source --admit --all-companies --api-unit --hosts --markets"
+STORE_OPTIONS = "--data --store --watchlist"
+RUN_OPTIONS = f"{STORE_OPTIONS} --backfill --source --admit --all-companies --from-run --api-unit --hosts --markets"
 FEED_OPTIONS = "--landing --checkpoint --files-per-batch"
 
 
@@ -94,7 +96,8 @@ def sync_watchlist(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def quarantine_pages(spark: SparkSession, args: argparse.Namespace) -> None:
     """Record the pages and rows that extraction drops."""
-    upkeep.quarantine_rejects(upkeep.filing_quarantine(spark, args.quarantine), read_table(spark, args.data, "raw_pages"))
+    quarantine = upkeep.filing_quarantine(spark, args.quarantine)
+    upkeep.quarantine_rejects(quarantine, read_table(spark, args.data, "raw_pages"))
 
 
 def follow_runs(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -144,11 +147,11 @@ COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], None], str] = {
     analyze: "--store --out --at",
     report: "--store --show --save",
     refresh: f"{RUN_OPTIONS} --csv --out --at --show --save",
-    merge_updates: "--data --store --watchlist --quarantine --metrics",
-    sync_watchlist: "--data --store --watchlist",
+    merge_updates: f"{STORE_OPTIONS} --quarantine --metrics",
+    sync_watchlist: STORE_OPTIONS,
     quarantine_pages: "--data --quarantine",
     follow_runs: f"{RUN_OPTIONS} --landing --checkpoint",
-    follow_updates: f"{FEED_OPTIONS} --data --store --watchlist --quarantine --metrics",
+    follow_updates: f"{FEED_OPTIONS} {STORE_OPTIONS} --quarantine --metrics",
     follow_first_filings: f"{FEED_OPTIONS} --out",
     follow_progress: f"{FEED_OPTIONS} --out",
     follow_alerts: f"{FEED_OPTIONS} --data --store --out",
@@ -213,7 +216,7 @@ def _configured(landing: Landing, args: argparse.Namespace) -> Landing:
 
 
 def _collect_options(args: argparse.Namespace) -> collector.CollectOptions:
-    return collector.CollectOptions(args.backfill, args.source, args.admit, args.all_companies)
+    return collector.CollectOptions(args.backfill, args.source, args.admit, args.all_companies, args.from_run)
 
 
 def _feed(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

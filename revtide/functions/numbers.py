@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from revtide.functions.text import ColumnOrName, as_column, matches_whole
+from revtide.functions.text import ColumnOrName, as_column
 
 DECIMAL_PATTERN = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
@@ -65,6 +65,12 @@ def round_tenths(number: ColumnOrName) -> Column:
     return F.when(F.abs(scaled) < 2.0**53, F.rint(scaled + nudge) / 10).otherwise(number)
 
 
+def amount_text(amount: ColumnOrName) -> Column:
+    """An amount as text that reads back exactly. Whole ones are plain digits, where a cast would give ``1.2E7``."""
+    amount, whole = as_column(amount), round_whole(amount)
+    return F.when(whole == amount, whole.cast("string")).otherwise(amount.cast("string"))
+
+
 def median_of_sorted(values: ColumnOrName) -> Column:
     """The median of an ascending array without nulls; null if it is empty."""
     size = F.size(values)

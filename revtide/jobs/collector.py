@@ -7,7 +7,7 @@ started again: it goes on with the next run and applies none twice.
 import logging
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from revtide.functions.months import checked_month
@@ -40,13 +40,15 @@ class CollectOptions:
 
     ``backfill_from`` and ``source`` override every run's own setting. ``admit`` says what may enter the store:
     only months that nobody has yet, also companies missing from stored months, or also new figures for stored
-    rows. ``all_companies`` admits every valid code instead of the watched ones.
+    rows. ``all_companies`` admits every valid code instead of the watched ones. ``from_run`` starts there even if
+    the store is further, to go over old runs again with other options.
     """
 
     backfill_from: str | None = None
     source: str | None = None
     admit: str = NEW_MONTHS
     all_companies: bool = False
+    from_run: int | None = None
     runs_per_commit: int = 100
 
     def __post_init__(self):
@@ -85,16 +87,22 @@ def merge_runs(store: RevenueStore, landing: Landing, options: CollectOptions =
     """Apply, in order, the runs after the last one that the store has seen."""
     overrides = {"backfill_from": options.backfill_from, "source_mode": options.source}
     runs = landing.runs.withColumns({name: F.lit(value) for name, value in overrides.items() if value})
-    while run_ids := _next_run_ids(store, runs, options.runs_per_commit):
-        pending = replace(landing, runs=runs).of_runs(F.col("run_id").between(run_ids[0], run_ids[-1]))
-        _apply(store, pending, options, last_run_id=run_ids[-1])
-        log.info("Merged runs %s to %s.", run_ids[0], run_ids[-1])
-
-
-def _next_run_ids(store: RevenueStore, runs: DataFrame, count: int) -> list[int]:
-    if "last_run_id" in store.progress:
-        runs = runs.where(F.col("run_id") > store.progress["last_run_id"])
-    return [row["run_id"] for row in runs.select("run_id").orderBy("run_id").take(count)]
+    pending = _pending(store, options)
+    while run_ids := runs.where(pending).select("run_id").orderBy("run_id").take(options.runs_per_commit):
+        (first,), (last,) = run_ids[0], run_ids[-1]
+        in_commit = replace(landing, runs=runs).of_runs(F.col("run_id").between(first, last))
+        _apply(store, in_commit, options, last_run_id=last)
+        log.info("Merged runs %s to %s.", first, last)
+        pending = F.col("run_id") > last
+
+
+def _pending(store: RevenueStore, options: CollectOptions) -> Column:
+    """Which runs are still to be applied. A first load that gave no rows uses none up, so it can be retried."""
+    if options.from_run is not None:
+        return F.col("run_id") >= options.from_run
+    if store.parts and "last_run_id" in store.progress:
+        return F.col("run_id") > store.progress["last_run_id"]
+    return F.lit(True)
 
 
 def _apply(store: RevenueStore, landing: Landing, options: CollectOptions, **progress) -> None:

@@ -4,8 +4,6 @@ A single random start often ends in a poor grouping, and MLlib's k-means takes n
 are tried on a bounded sample, and the best is then iterated over all companies, one aggregation per step.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,17 +51,16 @@ def _step(companies: DataFrame, centres: list[list[float]], former: list[list[fl
     return means, sum(row["n_moved"] for row in rows.values()) / sum(row["n_companies"] for row in rows.values())
 
 
-def _distances(centres: Sequence[Sequence[float]]) -> Column:
+def _distances(centres: list[list[float]]) -> Column:
     """The squared distance from ``profile`` to each centre."""
-    table = F.from_json(F.lit(str(centres)), "array<array<double>>")
     profile = F.col("profile")
 
     def distance(centre: Column) -> Column:
         return F.aggregate(F.zip_with(profile, centre, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda a, b: a + b)
 
-    return F.transform(table, distance)
+    return F.transform(F.lit(centres), distance)
 
 
-def _nearest(centres: Sequence[Sequence[float]]) -> Column:
+def _nearest(centres: list[list[float]]) -> Column:
     numbered = F.transform(_distances(centres), lambda distance, cluster: F.struct(distance, cluster.alias("cluster")))
     return F.array_min(numbered)["cluster"]

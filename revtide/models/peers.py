@@ -44,7 +44,10 @@ def growth_peers(facts: DataFrame, peers: int = 5, tile_size: int = TILE_SIZE) -
 
 
 def growth_profiles(facts: DataFrame) -> DataFrame:
-    """Each eligible company's log growth over a year earlier in the last 24 months, centred and of unit length."""
+    """Each eligible company's log growth over a year earlier in the last 24 months.
+
+    The ``profile`` is that growth less its ``mean``, divided by the ``length`` of what remains.
+    """
     span = PROFILE_MONTHS + 12
     recent = facts.where((period_of("date") > period_of(latest_month(facts)) - span) & (F.col("revenue") > 0))
     revenues = F.sort_array(F.collect_list(F.struct("date", "revenue")))["revenue"]

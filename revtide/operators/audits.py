@@ -55,7 +55,8 @@ def reconcile_sources(page_figures: DataFrame, api_figures: DataFrame, site: Sit
         .when(F.abs(api_value / NTD_PER_STORED_UNIT - page_value) < AMOUNT_TOLERANCE, "unit_slip")
         .otherwise("differ")
     )
-    return pages.join(api, list(FACT_KEY), "full").select("date", "code", page_value, api_value, verdict.alias("verdict"))
+    both = pages.join(api, list(FACT_KEY), "full")
+    return both.select("date", "code", page_value, api_value, verdict.alias("verdict"))
 
 
 def restated_months(filings: DataFrame, facts: DataFrame) -> DataFrame:

@@ -77,7 +77,8 @@ def run_calendars(plans: DataFrame, offers: DataFrame) -> DataFrame:
     calendars = months.groupBy("run_id").agg(
         *(F.collect_list(F.when(condition, period_of("date"))).alias(name) for name, condition in conditions.items())
     )
-    return plans.join(calendars, "run_id", "left").withColumns({name: F.coalesce(name, F.array()) for name in conditions})
+    never_null = {name: F.coalesce(name, F.array()) for name in conditions}
+    return plans.join(calendars, "run_id", "left").withColumns(never_null)
 
 
 def decide_alone(calendars: DataFrame) -> DataFrame:

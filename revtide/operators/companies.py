@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revtide.functions.companies import group_name, group_rank
-from revtide.functions.timeline import on_last_row, on_timeline
+from revtide.functions.companies import display_name, group_name, group_rank
+from revtide.functions.months import period_of
+from revtide.functions.timeline import latest_month, on_last_row, on_timeline
 from revtide.operators.skew import keep_greatest
 
 
@@ -28,6 +29,15 @@ def group_counts(facts: DataFrame) -> DataFrame:
     )
 
 
+def stale_companies(facts: DataFrame) -> DataFrame:
+    """The companies that lack the table's latest month, and by how many months they trail it."""
+    behind = period_of(latest_month(facts)) - period_of("last_date")
+    companies = last_rows(facts, "name_ko", "name_zh").select(
+        "code", display_name("name_ko", "name_zh").alias("display_name"), "last_date", behind.alias("months_behind")
+    )
+    return companies.where(F.col("months_behind") > 0)
+
+
 def store_summary(facts: DataFrame) -> DataFrame:
     """One row: how many rows and companies the store has, and its first and last month."""
     return facts.agg(

@@ -57,7 +57,9 @@ def market_breadth(facts: DataFrame) -> DataFrame:
     )
 
 
-def growth_quantiles(facts: DataFrame, percents: Sequence[int] = (10, 25, 50, 75, 90), accuracy: int = 500) -> DataFrame:
+def growth_quantiles(
+    facts: DataFrame, percents: Sequence[int] = (10, 25, 50, 75, 90), accuracy: int = 500
+) -> DataFrame:
     """Per month, quantiles of year-over-year growth from a mergeable sketch, within ``1 / accuracy`` in rank."""
     quantiles = F.percentile_approx("yoy", [percent / 100 for percent in percents], accuracy)
     months = (

@@ -128,6 +128,15 @@ def listing_layouts(pages: DataFrame) -> DataFrame:
     )
 
 
+def mirror_usage(pages: DataFrame) -> DataFrame:
+    """Per listing of a run with any filing row: the host that serves it, its rows, and the other hosts' rows."""
+    hosts = filing_rows(pages, ["code", "revenue"]).groupBy(*LISTING_KEY, "host_rank").count()
+    served = F.min_by("count", "host_rank")
+    return hosts.groupBy(*LISTING_KEY).agg(
+        F.min("host_rank").alias("host_rank"), served.alias("n_rows"), (F.sum("count") - served).alias("n_ignored")
+    )
+
+
 def served_rows(pages: DataFrame) -> DataFrame:
     """For each listing of a run, the filing rows of the most preferred host that gave any.
 

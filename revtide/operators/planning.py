@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from revtide.functions.months import DEFAULT_START, day_in, due_period, is_month, month_text, period_of, periods_between
 from revtide.functions.site import DEFAULT_SITE, Site, listing_url
-from revtide.operators.skew import broadcast_if_small, with_rank
+from revtide.operators.skew import broadcast_if_small, spread, with_rank
 from revtide.schemas import API, AUTO, PAGES
 
 # The page source counts as blocked for a run if this many of its first target months all come back empty.
@@ -84,7 +84,7 @@ def source_outage(plans: DataFrame, page_figures: DataFrame) -> DataFrame:
 def month_spine(requests: DataFrame) -> DataFrame:
     """Expand each backfill request into the months that were due when it was made. Malformed starts give none."""
     start = F.coalesce("start_month", F.lit(DEFAULT_START))
-    dated = requests.where(is_month(start)).withColumn("due", due_period("requested_on"))
+    dated = spread(requests, "backfill_id").where(is_month(start)).withColumn("due", due_period("requested_on"))
     return dated.select("*", F.posexplode(periods_between(period_of(start), F.col("due")))).select(
         "backfill_id",
         month_text("col").alias("date"),
@@ -104,6 +104,6 @@ def missing_company_months(
     filed = facts.where(F.col("date") >= start).groupBy("code").agg(F.collect_list(period_of("date")).alias("filed"))
     companies = watchlist.select("code").dropna().distinct().join(filed, "code", "left")
     wanted = periods_between(period_of(F.lit(start)), runs.agg(due_period(F.max("started_at"))).scalar())
-    lacking = companies.select("code", F.explode(F.array_except(wanted, F.coalesce("filed", F.array()))).alias("period"))
+    lacking = companies.withColumn("period", F.explode(F.array_except(wanted, F.coalesce("filed", F.array()))))
     closed = F.array_contains(stored_periods(facts), F.col("period"))
     return lacking.select("code", month_text("period").alias("date"), closed.alias("month_closed"))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from revtide.functions.companies import is_code
 from revtide.functions.months import DEADLINE_DAY, day_in, due_period, is_month, period_of, period_of_day
 from revtide.functions.numbers import is_finite
-from revtide.operators.planning import stored_periods
 from revtide.operators.skew import keep_greatest, keep_least, salted_join
 from revtide.operators.watchlist import enrich
 from revtide.schemas import API, FACT_COLUMNS, FACT_KEY

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revtide.operators import audits
+from revtide.operators import audits, companies
 from revtide.plans import extraction
 from revtide.sources.inputs import read_history
 
@@ -32,6 +32,11 @@ def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.series_gaps(read_history(spark, data_dir))
 
 
+def stale_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The companies that are missing from the monthly report because they lack the latest month."""
+    return companies.stale_companies(read_history(spark, data_dir))
+
+
 def alignment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where gaps make growth counted by rows compare with the wrong month."""
     return audits.alignment_drift(read_history(spark, data_dir))

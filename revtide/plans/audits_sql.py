@@ -1,5 +1,6 @@
 """DuckDB statements of the audits of the store, over views named like the input tables."""
 
+from revtide.plans.dashboard_sql import COMPANIES_SQL
 from revtide.plans.growth_sql import HISTORY_SQL, YEAR_AGO_BASE_SQL
 
 UNIT_ERROR_AUDIT_SQL = """
@@ -25,6 +26,13 @@ SELECT code, strftime(before + INTERVAL 1 MONTH, '%Y-%m') AS gap_start,
 FROM neighbours WHERE date_diff('month', before, after) > 1
 """
 
+STALE_COMPANIES_SQL = f"""
+SELECT code, display_name, date AS last_date,
+       CAST(date_diff('month', CAST(date || '-01' AS DATE), (SELECT max(day) FROM ({HISTORY_SQL}))) AS INTEGER)
+           AS months_behind
+FROM ({COMPANIES_SQL}) WHERE date < (SELECT max(date) FROM revenue_history)
+"""
+
 ALIGNMENT_DRIFT_SQL = f"""
 SELECT code, date, lag(date, 12) OVER w AS row_base, base_date AS calendar_base,
        (revenue / nullif(lag(revenue, 12) OVER w, 0) - 1) * 100 AS yoy_rows,

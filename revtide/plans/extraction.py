@@ -37,6 +37,11 @@ def filing_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read()
 
 
+def mirror_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which host served each listing of each run, to see how often the primary fails."""
+    return pages.mirror_usage(_usable_pages(spark, data_dir))
+
+
 def page_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """One figure per run, month, market and company, from the primary host or else its mirror."""
     return pages.page_revenue(_usable_pages(spark, data_dir))

@@ -69,7 +69,8 @@ WHERE code IS NOT NULL AND isfinite(revenue)
 """
 
 API_REVENUE_SQL = f"""
-SELECT response_id, pos, run_id, date, code, CASE WHEN rescaled THEN revenue / 1000 ELSE revenue END AS revenue, rescaled
+SELECT response_id, pos, run_id, date, code,
+       CASE WHEN rescaled THEN revenue / 1000 ELSE revenue END AS revenue, rescaled
 FROM (SELECT *, max(revenue) OVER (PARTITION BY run_id) > 1e10 AS rescaled FROM ({API_FIGURES_SQL}))
 """
 

@@ -4,7 +4,8 @@ from revtide.plans.planning_sql import DUE_MONTH_SQL
 
 VALID_UPDATES_SQL = """
 SELECT DISTINCT * FROM revenue_updates
-WHERE regexp_full_match(code, '[0-9]{4,6}') AND regexp_full_match(date, '[0-9]{4}-(0[1-9]|1[0-2])') AND isfinite(revenue)
+WHERE regexp_full_match(code, '[0-9]{4,6}') AND regexp_full_match(date, '[0-9]{4}-(0[1-9]|1[0-2])')
+  AND isfinite(revenue)
 """
 
 LATEST_WATCHED_SQL = f"""
@@ -41,7 +42,8 @@ FROM stored LEFT JOIN lost USING (date)
 
 REVISION_HISTORY_SQL = f"""
 WITH marked AS (
-    SELECT *, revenue IS DISTINCT FROM lag(revenue) OVER (PARTITION BY date, code ORDER BY fetched_at, update_id) AS fresh
+    SELECT *,
+           revenue IS DISTINCT FROM lag(revenue) OVER (PARTITION BY date, code ORDER BY fetched_at, update_id) AS fresh
     FROM ({VALID_UPDATES_SQL})
 ),
 numbered AS (

@@ -27,7 +27,8 @@ LEFT JOIN ranked b ON b.code = a.code AND b.date = strftime(CAST(a.date || '-01'
 """
 
 GROUPED_HISTORY_SQL = f"""
-SELECT h.date, h.code, h.revenue, h.base, c.sector_group FROM ({YEAR_AGO_BASE_SQL}) h JOIN ({COMPANIES_SQL}) c USING (code)
+SELECT h.date, h.code, h.revenue, h.base, c.sector_group
+FROM ({YEAR_AGO_BASE_SQL}) h JOIN ({COMPANIES_SQL}) c USING (code)
 """
 
 GROUP_GROWTH_LEADERS_SQL = f"""

@@ -58,7 +58,9 @@ FROM months
 
 MISSING_COMPANY_MONTHS_SQL = f"""
 WITH newest AS (SELECT {DUE_MONTH_SQL.format(day="max(started_at)")} AS due FROM collector_runs),
-months AS (SELECT strftime(unnest(generate_series(DATE '2019-01-01', due, INTERVAL 1 MONTH)), '%Y-%m') AS date FROM newest)
+months AS (
+    SELECT strftime(unnest(generate_series(DATE '2019-01-01', due, INTERVAL 1 MONTH)), '%Y-%m') AS date FROM newest
+)
 SELECT code, date, date IN (SELECT date FROM revenue_history) AS month_closed
 FROM (SELECT code, date FROM watchlist, months WHERE code IS NOT NULL EXCEPT SELECT code, date FROM revenue_history)
 """

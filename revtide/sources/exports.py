@@ -10,6 +10,7 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revtide.functions.numbers import amount_text
 from revtide.schemas import FACT_COLUMNS, FACT_KEY, FACTS
 from revtide.sources.versions import VersionedFolder
 
@@ -43,15 +44,21 @@ def write_csv(facts: DataFrame, path: str, state: str | None = None) -> None:
     """Write the facts in code and date order across files, each with a header and a byte-order mark.
 
     Without the mark, spreadsheets misread Chinese and Korean. Spark has no such encoding, so the mark is made the
-    first character of the header line. If the current edition was written for the same ``state`` of the facts, it stays.
+    first character of the header line. An edition that was written for the same ``state`` of the facts is kept.
     """
     folder = VersionedFolder(facts.sparkSession, path)
     if state and folder.note.get("state") == state:
         return
     edition = folder.new_subfolder()
     first = FACT_COLUMNS[0]
-    ordered = facts.select(*FACT_COLUMNS).orderBy(*FACT_KEY).withColumnRenamed(first, BYTE_ORDER_MARK + first)
-    ordered.write.options(**CSV_OPTIONS, emptyValue="").csv(f"{folder.path}/{edition}")
+    (
+        facts.select(*FACT_COLUMNS)
+        .orderBy(*FACT_KEY)
+        .withColumn("revenue", amount_text("revenue"))
+        .withColumnRenamed(first, BYTE_ORDER_MARK + first)
+        .write.options(**CSV_OPTIONS, emptyValue="")
+        .csv(f"{folder.path}/{edition}")
+    )
     folder.publish({"edition": edition, "state": state})
 
 

@@ -31,7 +31,7 @@ def read_store(spark: SparkSession, path: str, missing_ok: bool = False) -> Data
     folder = VersionedFolder(spark, path)
     if folder.version:
         return RevenueStore(spark, path).facts()
-    if folder.exists():
+    if folder.holds_plain_files():
         return spark.read.schema(FACTS).parquet(path)
     if missing_ok:
         return empty_table(spark, FACTS)

@@ -5,6 +5,7 @@ import json
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from revtide.functions.months import year_of
@@ -14,6 +15,9 @@ from revtide.sources.workspace import materialize
 
 MAX_FOLDERS_PER_PART = 16
 
+# A partition is dealt to this many tasks at first. Spark then merges small shares and splits large ones further.
+LANES_PER_PART = 8
+
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows that the optimizer knows to be empty, so joins and unions with it cost nothing."""
@@ -112,11 +116,12 @@ class StoredTable:
         self._unwritten = None
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
-        """Write rows to a new subfolder. Rebalancing merges small partitions and splits large ones over tasks."""
+        """Write rows to a new subfolder, and return the folder of each partition that got any."""
         subfolder = self._folder.new_subfolder()
         (
-            rows.withColumn("part", self._part)
-            .hint("rebalance", "part")
+            rows.withColumns({"part": self._part, "lane": F.pmod(F.hash(self.key[0]), F.lit(LANES_PER_PART))})
+            .hint("rebalance", "part", "lane")
+            .drop("lane")
             .sortWithinPartitions("part", *self.key)
             .write.partitionBy("part")
             .parquet(f"{self._folder.path}/{subfolder}")

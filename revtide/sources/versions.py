@@ -8,10 +8,12 @@ Nothing is ever deleted. One job at a time may write to a folder.
 import json
 import re
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
 NOTES = "_versions"
+SUBFOLDER = re.compile("v[0-9]{8}-[0-9a-f]{8}")
 
 
 class VersionedFolder:
@@ -25,15 +27,14 @@ class VersionedFolder:
         self.version = max(map(int, published), default=0)
         self.note = self._read_note() if self.version else {}
 
-    def exists(self) -> bool:
-        """Whether anything is at the path, published or not."""
-        return self._files.exists(self._locate())
+    def holds_plain_files(self) -> bool:
+        """Whether the path holds anything that wasn't written through this class."""
+        return any(name != NOTES and not SUBFOLDER.fullmatch(name) for name in self.names())
 
-    def names(self, subfolder: str = "") -> list[str]:
+    def names(self, subfolder: str = "") -> Iterator[str]:
         location = self._locate(subfolder)
-        if not self._files.exists(location):
-            return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(location))
+        entries = self._files.listStatus(location) if self._files.exists(location) else ()
+        return (entry.getPath().getName() for entry in entries)
 
     def new_subfolder(self) -> str:
         """A name for the next version's files, distinct from any that an interrupted attempt left behind."""
@@ -42,7 +43,7 @@ class VersionedFolder:
     def unused_subfolders(self) -> list[str]:
         """The paths of superseded and abandoned writes, which may be expired once no reader needs them."""
         in_use, next_version = json.dumps(self.note), f"v{self.version + 1:08d}"
-        written = (name for name in self.names() if re.fullmatch("v[0-9]{8}-[0-9a-f]{8}", name))
+        written = sorted(name for name in self.names() if SUBFOLDER.fullmatch(name))
         return [f"{self.path}/{name}" for name in written if name < next_version and name not in in_use]
 
     def publish(self, note: dict) -> None:

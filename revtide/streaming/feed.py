@@ -31,9 +31,9 @@ def first_filings_table(spark: SparkSession, path: str) -> StoredTable:
 
 
 def readings_table(spark: SparkSession, path: str) -> StoredTable:
-    """Every valid update once. Copies share their fetch time, so looking for one reads a single month."""
+    """Every valid update once. Copies share their fetch time, so looking for one reads a single day."""
     schema = "fetch_day date, update_id bigint, date string, code string, origin string"
-    return StoredTable(spark, path, schema, key=["update_id"], part=period_of_day("fetch_day"))
+    return StoredTable(spark, path, schema, key=["fetch_day", "update_id"], part=period_of_day("fetch_day"))
 
 
 def progress_table(spark: SparkSession, path: str) -> StoredTable:
@@ -71,13 +71,14 @@ def follow_first_filings(feed: DataFrame, first_filings: StoredTable, checkpoint
 
 
 def follow_progress(feed: DataFrame, readings: StoredTable, progress: StoredTable, checkpoint: str) -> StreamingQuery:
-    """Keep exact daily counts of figures and companies, recounting only the months in which a batch was fetched."""
+    """Keep exact daily counts of figures and companies, recounting only the days on which a batch was fetched."""
 
     def count(updates: DataFrame) -> None:
         incoming = materialize(daily_readings(updates))
-        months = readings.parts_of(incoming)
-        readings.append(incoming.join(readings.read(months), readings.key, "left_anti"))
-        progress.replace(daily_progress(readings.read(months)), months)
+        days = [day for (day,) in incoming.select("fetch_day").distinct().collect()]
+        on_these_days = F.col("fetch_day").isin(days)
+        readings.append(incoming.join(readings.read().where(on_these_days), readings.key, "left_anti"))
+        progress.upsert(daily_progress(readings.read().where(on_these_days)))
 
     return drain(feed, count, checkpoint)
 

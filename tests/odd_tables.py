@@ -169,7 +169,8 @@ def _pages():
 
 
 def _answers():
-    unreadable = [None, "", "<html>502</html>", "null", "402", "[]", '[{"status":402}]', '{"status":402', "{'status':402}"]
+    unreadable = [None, "", "<html>502</html>", "null", "402", "[]"]
+    unreadable += ['[{"status":402}]', '{"status":402', "{'status':402}", '{"status":402} and more']
     empty = ["{}", '{"data":null}', '{"data":[]}', '{"data":{"a":1}}', '{"data":"[1]"}', '{"msg":"402","status":500}']
     good = element("1001", "2026-03", 900)
     changes = [{"revenue": text} for text in (None, "12.5", "NaN", "x", True, [1])] + [{"stock_id": None}]
@@ -177,7 +178,7 @@ def _answers():
     months = [add_months("2026-02", offset) for offset in range(6)]
     return [
         answer(1, element("1001", "2025-08", 1)),
-        *({"run_id": 2, "code": None, "body": body} for body in [*unreadable, *empty, '{"status":402} and more']),
+        *({"run_id": 2, "code": None, "body": body} for body in unreadable + empty),
         answer(2, None, 5, "text", [good], {}, good, *(good | change for change in changes)),
         answer(2, element("12A4", "2026-03", 1e10), element("7777", "2026-03", 3), element("1003", "2018-01", -4)),
         answer(3, element("1001", "2026-04", 1)),

@@ -146,7 +146,7 @@ class PlainCollector:
         self.headers.append((stamps["run_id"], [header.get(c, "") for c in range(max(header) + 1)], len(body)))
         for row_idx, cells in body:
             texts = {name: cells.get(columns.get(label)) or None for name, label in LABELS.items()}
-            values = {name: text if name in ("code", "name_zh", "note") else number(text) for name, text in texts.items()}
+            values = {name: number(text) for name, text in texts.items()} | pick(texts, "code", "name_zh", "note")
             if not is_code(values["code"]):
                 self._reject(stamps, table_idx, row_idx, "bad_code", texts)
             elif values["revenue"] is None:
@@ -163,7 +163,8 @@ class PlainCollector:
             listing = (row["run_id"], row["date"], row["market"])
             if hosts.setdefault((listing, row["suffix"]), row["host_rank"]) == row["host_rank"]:
                 first.setdefault((listing, row["code"]), row)
-        return [pick(row, "run_id", "date", "market", "code", "name_zh", "revenue", *order[:3]) for row in first.values()]
+        columns = ("run_id", "date", "market", "code", "name_zh", "revenue", "host_rank", "suffix", "page_id")
+        return [pick(row, *columns) for row in first.values()]
 
     @cached_property
     def api_figures(self):
@@ -178,7 +179,8 @@ class PlainCollector:
             return []
         listed = [row for row in self.page_figures if row["run_id"] == run["run_id"] and row["date"] in targets]
         blocked = by_month and len(targets) >= 3 and not any(row["date"] in targets[:3] for row in listed)
-        found = [{**row, "origin": "pages"} for row in listed if admits(row["code"]) and source != "api" and not blocked]
+        uses_pages = source != "api" and not blocked
+        found = [{**row, "origin": "pages"} for row in listed if uses_pages and admits(row["code"])]
         found.sort(key=lambda row: row["market"] == "otc")
         if not found and source != "pages":
             answers = (row for row in self.api_figures if row["run_id"] == run["run_id"] and admits(row["code"]))

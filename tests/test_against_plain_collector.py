@@ -51,6 +51,17 @@ def test_filing_rejects(spark, plain):
     assert_same_rows(extraction.filing_rejects(spark, plain.data_dir), plain.rejects)
 
 
+def test_mirror_usage(spark, plain):
+    hosts = defaultdict(list)
+    for row in plain.filings:
+        hosts[tuple(pick(row, "run_id", "date", "market", "suffix").items())].append(row["host_rank"])
+    expected = []
+    for listing, ranks in hosts.items():
+        served = ranks.count(min(ranks))
+        expected.append({**dict(listing), "host_rank": min(ranks), "n_rows": served, "n_ignored": len(ranks) - served})
+    assert_same_rows(extraction.mirror_usage(spark, plain.data_dir), expected)
+
+
 def test_page_revenue(spark, plain):
     assert_same_rows(extraction.page_revenue(spark, plain.data_dir), plain.page_figures)
 

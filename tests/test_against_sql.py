@@ -68,6 +68,7 @@ STATEMENTS = {
     dashboard.seasonality_pivot: dashboard_sql.SEASONALITY_PIVOT_SQL,
     audits.unit_error_audit: audits_sql.UNIT_ERROR_AUDIT_SQL,
     audits.series_gaps: audits_sql.SERIES_GAPS_SQL,
+    audits.stale_companies: audits_sql.STALE_COMPANIES_SQL,
     audits.alignment_drift: audits_sql.ALIGNMENT_DRIFT_SQL,
     feed.update_triage: feed_sql.UPDATE_TRIAGE_SQL,
     feed.late_filer_loss: feed_sql.LATE_FILER_LOSS_SQL,

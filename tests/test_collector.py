@@ -96,6 +96,19 @@ def test_what_enters_a_stored_month(spark, collected, admit, expected):
     assert found == {(code, "2026-01"): revenue for code, revenue in expected.items()}
 
 
+def test_applied_runs_are_gone_over_again_only_on_request(spark, collected):
+    landing = landed(spark, [run(1, "2026-02-10", "2026-01")], [filed(1, "2026-01", {"1002": 2})])
+    assert len(collected(landing, series("1001", "2026-01", [1]))) == 1
+    assert len(collected(landing, admit="late-filers")) == 1
+    assert len(collected(landing, admit="late-filers", from_run=1)) == 2
+
+
+def test_a_first_load_that_gave_nothing_can_be_retried(spark, collected):
+    landing = landed(spark, [run(1, "2026-02-10", "2026-01")], [filed(1, "2026-01", {"7777": 2})])
+    assert collected(landing) == {}
+    assert collected(landing, all_companies=True) == {("7777", "2026-01"): 2}
+
+
 def test_a_stopped_collection_resumes_and_then_has_nothing_to_do(spark, odd_dir, tmp_path):
     csv_path = str(tmp_path / "csv")
 

@@ -10,7 +10,7 @@ from revtide.sources.inputs import MissingStoreError, read_store
 from revtide.sources.tables import RevenueStore
 from revtide.sources.versions import VersionedFolder
 from revtide.sources.workspace import fresh_folder, shared_folder
-from tests.support import figures, table
+from tests.support import Stopped, figures, stop_before_publishing, table
 
 
 def facts(spark, **revenues):
@@ -74,6 +74,13 @@ def test_a_failed_write_changes_neither_rows_nor_progress(spark, path, store):
     assert RevenueStore(spark, path).progress == {}
 
 
+def test_an_unpublished_first_write_is_no_store(spark, path):
+    with stop_before_publishing("a store", 1), pytest.raises(Stopped):
+        RevenueStore(spark, path).replace(facts(spark, y2020=1))
+    with pytest.raises(MissingStoreError):
+        read_store(spark, path)
+
+
 def test_a_second_writer_is_refused(spark, path, store):
     RevenueStore(spark, path).append(facts(spark, y2022=3))
     with pytest.raises(RuntimeError, match="Another job"):
