@@ -23,6 +23,7 @@ from revtide.operators.companies import store_summary
 from revtide.operators.planning import plan_runs
 from revtide.operators.skew import keep_greatest, keep_least
 from revtide.schemas import API, AUTO, FACT_KEY, FACTS, PAGES
+from revtide.session import side_by_side
 from revtide.sources.exports import write_csv
 from revtide.sources.inputs import read_table
 from revtide.sources.tables import RevenueStore, empty_table
@@ -77,8 +78,8 @@ def read_landing(
 def collect(store: RevenueStore, landing: Landing, csv_path: str, options: CollectOptions = CollectOptions()) -> Row:
     """Merge the pending runs, export the store as CSV, and return its summary."""
     merge_runs(store, landing, options)
-    write_csv(store.facts(), csv_path, store.state)
-    summary = store_summary(store.facts()).first()
+    facts = store.facts()
+    _, summary = side_by_side(store.spark, lambda: write_csv(facts, csv_path, store.state), store_summary(facts).first)
     log.info("The store holds %s rows of %s companies, from %s to %s.", *summary)
     return summary
 

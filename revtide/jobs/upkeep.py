@@ -14,6 +14,7 @@ from revtide.operators.pages import ROW_POSITION, filing_rejects
 from revtide.operators.updates import invalid_updates, latest_figures
 from revtide.operators.watchlist import sync_facts
 from revtide.schemas import FACT_KEY, INPUT_TABLES
+from revtide.session import side_by_side
 from revtide.sources.tables import RevenueStore, StoredTable
 
 METRICS_SCHEMA = (
@@ -57,9 +58,12 @@ def merge_updates(
     A ``metrics`` table that was level with the store is patched. One that was not, as after a stop between the two
     writes, is rebuilt.
     """
-    quarantine.insert_unseen(invalid_updates(updates))
     was_level = metrics and _is_level(metrics, store)
-    changed = store.upsert(later_readings(latest_figures(updates, watchlist), store.read()))
+    _, changed = side_by_side(
+        store.spark,
+        lambda: quarantine.insert_unseen(invalid_updates(updates)),
+        lambda: store.upsert(later_readings(latest_figures(updates, watchlist), store.read())),
+    )
     if was_level:
         _patch_metrics(metrics, store, changed)
     elif metrics:

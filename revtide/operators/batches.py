@@ -19,6 +19,7 @@ from revtide.operators.planning import OUTAGE_MONTHS, wanted_pages
 from revtide.operators.skew import broadcast_if_small, keep_least
 from revtide.operators.watchlist import enrich
 from revtide.schemas import API, FACT_COLUMNS, FACT_KEY, PAGES
+from revtide.session import side_by_side
 from revtide.sources.tables import empty_table
 from revtide.sources.workspace import materialize
 
@@ -52,13 +53,9 @@ def offered_figures(landing: Landing, plans: DataFrame, all_companies: bool = Fa
     Of a code's page rows, the last market's counts, and there the first fetched; of its API elements, the last.
     Only ``admitted`` figures may be stored, but the others still show that the page source was answering.
     """
-    candidates = empty_table(plans.sparkSession, CANDIDATE)
-    if landing.raw_pages is not None:
-        pages = wanted_pages(usable_pages(landing.raw_pages, landing.site), plans)
-        candidates = candidates.unionByName(_from(PAGES, served_rows(pages)), allowMissingColumns=True)
-    if landing.raw_api is not None:
-        candidates = candidates.unionByName(_from(API, _open_api_figures(landing, plans)), allowMissingColumns=True)
-
+    spark = plans.sparkSession
+    from_pages, from_api = side_by_side(spark, lambda: _page_rows(landing, plans), lambda: _api_rows(landing, plans))
+    candidates = from_pages.unionByName(from_api, allowMissingColumns=True)
     precedence = (-landing.site.market_rank("market"), *FETCH_ORDER, F.bitwise_not("response_id"), -F.col("pos"))
     enriched = enrich(keep_least(candidates, [*FACT_KEY, "run_id", "origin"], *precedence), landing.watchlist)
     admitted = is_code("code") if all_companies else F.col("watched")
@@ -155,12 +152,18 @@ def _admitted_from(offers: DataFrame, choices: DataFrame) -> DataFrame:
     return admitted.join(broadcast_if_small(choices), choices.columns, "left_semi").select(*admitted.columns)
 
 
-def _from(origin: str, figures: DataFrame) -> DataFrame:
-    return figures.withColumn("origin", F.lit(origin))
+def _page_rows(landing: Landing, plans: DataFrame) -> DataFrame:
+    """The page rows of each run's target months."""
+    if landing.raw_pages is None:
+        return empty_table(plans.sparkSession, CANDIDATE)
+    pages = wanted_pages(usable_pages(landing.raw_pages, landing.site), plans)
+    return served_rows(pages).withColumn("origin", F.lit(PAGES))
 
 
-def _open_api_figures(landing: Landing, plans: DataFrame) -> DataFrame:
+def _api_rows(landing: Landing, plans: DataFrame) -> DataFrame:
     """The API figures of the runs that may use them, for months that are due and not stored."""
+    if landing.raw_api is None:
+        return empty_table(plans.sparkSession, CANDIDATE)
     asking = broadcast_if_small(plans.where(F.col("source") != PAGES).select("run_id", month_text("due").alias("due")))
     # Every plan names the same stored months, and the calendar bounds their number.
     stored = plans.limit(1).select(F.explode("stored")).select(month_text("col").alias("date"))
@@ -170,4 +173,5 @@ def _open_api_figures(landing: Landing, plans: DataFrame) -> DataFrame:
         .join(asking, "run_id")
         .where(F.col("date") <= F.col("due"))
         .drop("due", "rescaled")
+        .withColumn("origin", F.lit(API))
     )

@@ -1,9 +1,12 @@
 """Queries that look for faults in the sources and the store."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from revtide.operators import audits, companies
 from revtide.plans import extraction
+from revtide.session import side_by_side
 from revtide.sources.inputs import read_history
 
 
@@ -14,7 +17,8 @@ def reported_growth_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether pages and API agree on each company's latest figure for a month."""
-    return audits.reconcile_sources(extraction.page_revenue(spark, data_dir), extraction.api_revenue(spark, data_dir))
+    sources = (partial(query, spark, data_dir) for query in (extraction.page_revenue, extraction.api_revenue))
+    return audits.reconcile_sources(*side_by_side(spark, *sources))
 
 
 def restated_months(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,9 @@
-"""The Spark session used by the command line. The library itself works with any session."""
+"""The session that the command line uses, and running jobs on one. The library itself works with any session."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -23,3 +27,13 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Submit independent steps together, so that one's small stages don't leave the cluster idle.
+
+    All steps run to their end; then their results are returned in order, or the first failure is raised.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

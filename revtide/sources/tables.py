@@ -93,13 +93,15 @@ class StoredTable:
         if self.parts:
             rows = materialize(rows)
             touched = self.parts_of(rows)
-        self.append(rows.join(self.read(touched), self.key, "left_anti"), **progress)
+        if touched != [] or progress:
+            self.append(rows.join(self.read(touched), self.key, "left_anti"), **progress)
 
     def upsert(self, rows: DataFrame, **progress) -> DataFrame:
         """Add rows, replacing whole any stored row of the same key, and return them as a checkpointed table."""
         rows = materialize(rows.to(self.schema))
         touched = self.parts_of(rows)
-        self.replace(self.read(touched).join(rows, self.key, "left_anti").unionByName(rows), touched, **progress)
+        if touched or progress or not self.version:
+            self.replace(self.read(touched).join(rows, self.key, "left_anti").unionByName(rows), touched, **progress)
         return rows
 
     def replace(self, rows: DataFrame, parts: Collection[str] | None = None, **progress) -> None:

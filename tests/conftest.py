@@ -4,15 +4,13 @@ import pytest
 
 from revtide.session import build_session
 from tests.odd_tables import odd_tables
-from tests.support import write_tables
+from tests.support import LIKE_A_LARGE_TABLE, settings, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
-        # The tests run thousands of tiny jobs, which the optimizing compiler would only slow down.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -41,3 +39,11 @@ def odd_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module", params=["data_dir", "odd_dir", "empty_dir"])
+def any_dir(request, spark):
+    """Each folder in turn. The odd rows get the plans of large tables and a session far from UTC."""
+    unusual = LIKE_A_LARGE_TABLE | {"spark.sql.session.timeZone": "America/Los_Angeles"}
+    with settings(spark, unusual if request.param == "odd_dir" else {}):
+        yield request.getfixturevalue(request.param)

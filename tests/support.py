@@ -1,7 +1,8 @@
 """Building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
@@ -119,6 +120,21 @@ def settings(spark: SparkSession, values: dict[str, str]):
             spark.conf.set(name, value)
 
 
+@contextmanager
+def running_ahead(spark: SparkSession, data_dir: str, queries: Iterable[Callable]):
+    """Give a function from query to result, while the queries that later tests will ask for already run."""
+
+    def run(query: Callable) -> pa.Table:
+        return query(spark, data_dir).toArrow()
+
+    pool = ThreadPoolExecutor(max_workers=4)
+    started = {query: pool.submit(run, query) for query in queries}
+    try:
+        yield lambda query: run(query) if started[query].cancel() else started[query].result()
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 class Stopped(Exception):
     """Stands in for a job being killed."""
 

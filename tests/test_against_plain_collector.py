@@ -8,23 +8,54 @@ from revtide.operators.pages import LABELS
 from revtide.plans import audits, collection, extraction, planning, streams
 from revtide.plans.market_sql import YOY_RANKING_SQL
 from tests.plain_collector import PlainCollector, pick, wanted_months
-from tests.support import add_months, assert_same_rows, run_sql, write_tables
+from tests.support import add_months, assert_same_rows, run_sql, running_ahead, write_tables
+
+QUERIES = (
+    extraction.page_decode,
+    extraction.html_table_cells,
+    extraction.listing_layouts,
+    extraction.filing_rows,
+    extraction.filing_rejects,
+    extraction.mirror_usage,
+    extraction.page_revenue,
+    planning.source_outage,
+    planning.run_batches,
+    planning.run_decisions,
+    collection.collect_revenue,
+    collection.collect_first_load,
+    collection.collect_from_pages,
+    collection.collect_from_api,
+    collection.collect_all_companies,
+    streams.stream_collect,
+    collection.collect_late_filers,
+    collection.collect_corrections,
+    collection.refresh_and_report,
+    audits.reported_growth_audit,
+    audits.source_reconciliation,
+    audits.restated_months,
+)
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, any_dir):
+    with running_ahead(spark, any_dir, QUERIES) as result:
+        yield result
 
 
-@pytest.fixture(scope="module", params=["data_dir", "odd_dir", "empty_dir"])
-def plain(request):
-    return PlainCollector(request.getfixturevalue(request.param))
+@pytest.fixture(scope="module")
+def plain(any_dir):
+    return PlainCollector(any_dir)
 
 
-def test_page_decode(spark, plain):
-    assert_same_rows(extraction.page_decode(spark, plain.data_dir), plain.pages)
+def test_page_decode(result_of, plain):
+    assert_same_rows(result_of(extraction.page_decode), plain.pages)
 
 
-def test_html_table_cells(spark, plain):
-    assert_same_rows(extraction.html_table_cells(spark, plain.data_dir), plain.cells)
+def test_html_table_cells(result_of, plain):
+    assert_same_rows(result_of(extraction.html_table_cells), plain.cells)
 
 
-def test_listing_layouts(spark, plain):
+def test_listing_layouts(result_of, plain):
     uses = defaultdict(list)
     for run_id, header, n_rows in plain.headers:
         uses[tuple(header)].append((run_id, n_rows))
@@ -39,19 +70,19 @@ def test_listing_layouts(spark, plain):
         }
         for header, tables in uses.items()
     ]
-    assert_same_rows(extraction.listing_layouts(spark, plain.data_dir), expected)
+    assert_same_rows(result_of(extraction.listing_layouts), expected)
 
 
-def test_filing_rows(spark, plain):
+def test_filing_rows(result_of, plain):
     columns = ("page_id", "table_idx", "row_idx", "run_id", "date", "market", *LABELS)
-    assert_same_rows(extraction.filing_rows(spark, plain.data_dir), [pick(row, *columns) for row in plain.filings])
+    assert_same_rows(result_of(extraction.filing_rows), [pick(row, *columns) for row in plain.filings])
 
 
-def test_filing_rejects(spark, plain):
-    assert_same_rows(extraction.filing_rejects(spark, plain.data_dir), plain.rejects)
+def test_filing_rejects(result_of, plain):
+    assert_same_rows(result_of(extraction.filing_rejects), plain.rejects)
 
 
-def test_mirror_usage(spark, plain):
+def test_mirror_usage(result_of, plain):
     hosts = defaultdict(list)
     for row in plain.filings:
         hosts[tuple(pick(row, "run_id", "date", "market", "suffix").items())].append(row["host_rank"])
@@ -59,14 +90,14 @@ def test_mirror_usage(spark, plain):
     for listing, ranks in hosts.items():
         served = ranks.count(min(ranks))
         expected.append({**dict(listing), "host_rank": min(ranks), "n_rows": served, "n_ignored": len(ranks) - served})
-    assert_same_rows(extraction.mirror_usage(spark, plain.data_dir), expected)
+    assert_same_rows(result_of(extraction.mirror_usage), expected)
 
 
-def test_page_revenue(spark, plain):
-    assert_same_rows(extraction.page_revenue(spark, plain.data_dir), plain.page_figures)
+def test_page_revenue(result_of, plain):
+    assert_same_rows(result_of(extraction.page_revenue), plain.page_figures)
 
 
-def test_source_outage(spark, plain):
+def test_source_outage(result_of, plain):
     stored = {row["date"] for row in plain.history}
     counts = Counter((row["run_id"], row["date"]) for row in plain.page_figures)
     expected = []
@@ -76,17 +107,17 @@ def test_source_outage(spark, plain):
         for month, n_rows in got.items():
             streak = 0 if n_rows else streak + 1
             expected.append({**shared, "date": month, "n_rows": n_rows, "empty_streak": streak})
-    assert_same_rows(planning.source_outage(spark, plain.data_dir), expected)
+    assert_same_rows(result_of(planning.source_outage), expected)
 
 
-def test_run_batches(spark, plain):
+def test_run_batches(result_of, plain):
     stored = {row["date"] for row in plain.history}
     expected = [row for run in plain.runs for row in plain.batch(run, stored)]
     assert {row["origin"] for row in expected} == ({"pages", "api"} if plain.runs else set())
-    assert_same_rows(planning.run_batches(spark, plain.data_dir), expected)
+    assert_same_rows(result_of(planning.run_batches), expected)
 
 
-def test_run_decisions(spark, plain):
+def test_run_decisions(result_of, plain):
     stored, expected = {row["date"] for row in plain.history}, []
     for run in plain.runs:
         targets = [month for month in wanted_months(run) if month not in stored]
@@ -105,7 +136,7 @@ def test_run_decisions(spark, plain):
                 "last_month": max(months, default=None),
             }
         )
-    assert_same_rows(planning.run_decisions(spark, plain.data_dir), expected)
+    assert_same_rows(result_of(planning.run_decisions), expected)
 
 
 @pytest.mark.parametrize(
@@ -119,24 +150,24 @@ def test_run_decisions(spark, plain):
         (streams.stream_collect, {}),
     ],
 )
-def test_collecting_whole_months(spark, plain, query, options):
-    assert_same_rows(query(spark, plain.data_dir), plain.collected(**options))
+def test_collecting_whole_months(result_of, plain, query, options):
+    assert_same_rows(result_of(query), plain.collected(**options))
 
 
-def test_collect_late_filers(spark, plain):
-    assert_same_rows(collection.collect_late_filers(spark, plain.data_dir), plain.collected_by_company(replacing=False))
+def test_collect_late_filers(result_of, plain):
+    assert_same_rows(result_of(collection.collect_late_filers), plain.collected_by_company(replacing=False))
 
 
-def test_collect_corrections(spark, plain):
-    assert_same_rows(collection.collect_corrections(spark, plain.data_dir), plain.collected_by_company(replacing=True))
+def test_collect_corrections(result_of, plain):
+    assert_same_rows(result_of(collection.collect_corrections), plain.collected_by_company(replacing=True))
 
 
-def test_refresh_and_report(spark, plain, tmp_path):
+def test_refresh_and_report(result_of, plain, tmp_path):
     expected = run_sql(write_tables(tmp_path, revenue_history=plain.collected()), YOY_RANKING_SQL)
-    assert_same_rows(collection.refresh_and_report(spark, plain.data_dir), expected)
+    assert_same_rows(result_of(collection.refresh_and_report), expected)
 
 
-def test_reported_growth_audit(spark, plain):
+def test_reported_growth_audit(result_of, plain):
     expected = []
     for row in plain.filings:
         for measure, value, base in (
@@ -148,10 +179,10 @@ def test_reported_growth_audit(spark, plain):
             if None not in (reported, value) and base and abs(reported - (value / base - 1) * 100) > 0.01:
                 found = {"measure": measure, "reported": reported, "recomputed": (value / base - 1) * 100}
                 expected.append(pick(row, "page_id", "table_idx", "row_idx", "date", "code") | found)
-    assert_same_rows(audits.reported_growth_audit(spark, plain.data_dir), expected)
+    assert_same_rows(result_of(audits.reported_growth_audit), expected)
 
 
-def test_source_reconciliation(spark, plain):
+def test_source_reconciliation(result_of, plain):
     def latest(rows, order):
         return {(row["date"], row["code"]): row["revenue"] for row in sorted(rows, key=order)}
 
@@ -166,10 +197,10 @@ def test_source_reconciliation(spark, plain):
     api = latest(plain.api_figures, lambda row: (row["run_id"], row["response_id"], row["pos"]))
     values = {key: {"page_value": pages.get(key), "api_value": api.get(key)} for key in pages | api}
     expected = [{"date": key[0], "code": key[1], **pair, "verdict": verdict(**pair)} for key, pair in values.items()]
-    assert_same_rows(audits.source_reconciliation(spark, plain.data_dir), expected)
+    assert_same_rows(result_of(audits.source_reconciliation), expected)
 
 
-def test_restated_months(spark, plain):
+def test_restated_months(result_of, plain):
     def precedence(row):
         return row["date"], row["run_id"], -row["page_id"], -row["table_idx"], -row["row_idx"]
 
@@ -184,4 +215,4 @@ def test_restated_months(spark, plain):
         for row in plain.history
         if (said := statements.get((row["date"], row["code"]))) and abs(said["restated"] - row["revenue"]) >= 1
     ]
-    assert_same_rows(audits.restated_months(spark, plain.data_dir), expected)
+    assert_same_rows(result_of(audits.restated_months), expected)

@@ -22,7 +22,7 @@ from revtide.plans import (
     streams,
     streams_sql,
 )
-from tests.support import LIKE_A_LARGE_TABLE, assert_same_rows, run_sql, settings
+from tests.support import assert_same_rows, run_sql, running_ahead
 
 STATEMENTS = {
     collection.store_upsert: collection_sql.STORE_UPSERT_SQL,
@@ -83,27 +83,16 @@ STATEMENTS = {
     streams.stream_record_alerts: streams_sql.RECORD_ALERTS_SQL,
 }
 
-each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
+@pytest.fixture(scope="module")
+def result_of(spark, any_dir):
+    with running_ahead(spark, any_dir, STATEMENTS) as result:
+        yield result
 
-def check(spark, folder, query):
-    actual, expected = query(spark, folder).toArrow(), run_sql(folder, STATEMENTS[query])
+
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_columns_types_and_rows_match(result_of, any_dir, empty_dir, query):
+    actual, expected = result_of(query), run_sql(any_dir, STATEMENTS[query])
     assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(actual, expected)
-    return actual.num_rows
-
-
-@each_query
-def test_on_the_sample_tables(spark, data_dir, query):
-    assert check(spark, data_dir, query) > 0
-
-
-@each_query
-def test_on_odd_rows_with_the_plans_of_large_tables(spark, odd_dir, query):
-    with settings(spark, LIKE_A_LARGE_TABLE | {"spark.sql.session.timeZone": "America/Los_Angeles"}):
-        assert check(spark, odd_dir, query) > 0
-
-
-@each_query
-def test_on_empty_tables(spark, empty_dir, query):
-    check(spark, empty_dir, query)
+    assert actual.num_rows > 0 or any_dir == empty_dir
