@@ -32,10 +32,11 @@ TABLES_TYPE = "array<array<struct<row_idx int, is_header boolean, cells array<st
 # So many pages at a time are held as Python objects, which take far more room than their Arrow form.
 PAGES_IN_MEMORY = 64
 
-# Most rows are only cells of bare text without spans. Matching such a row as one token is several times faster.
+# Most rows are only cells of bare text without spans. Matching such a row as one token halves the time.
 _PLAIN_ATTRIBUTES = r"""(?:\s++(?!colspan|rowspan)[\w-]++(?:=(?:"[^<>"]*+"|'[^<>']*+'|[\w%]++))?)*+"""
 _PLAIN_CELLS = rf"(?:\s*+<t[dh]{_PLAIN_ATTRIBUTES}>[^<]*+(?:</t[dh]>)?)++"
 
+# A plain row, a comment, a script or style sheet, a declaration, or any other tag.
 _TOKEN = re.compile(
     rf"""<(?: tr{_PLAIN_ATTRIBUTES}> (?P<plain_row>{_PLAIN_CELLS}) \s*+ (?:</tr>|(?=<tr[\s>]))
             | !--.*?(?:-->|\Z)
@@ -44,11 +45,14 @@ _TOKEN = re.compile(
             | (?P<tag>/?[a-z][^\s/>]*) (?P<attributes>(?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*) >? )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
-_PLAIN_TEXT = re.compile("<[tT][^>]*>([^<]*)")
+
+# Quoted values are matched first, so that a span mentioned inside another attribute is skipped.
 _SPAN = re.compile(r""""[^"]*"|'[^']*'|\s(colspan|rowspan)\s*=\s*["']?\s*([0-9]{1,9})[^\s"']*["']?""")
+
+_PLAIN_TEXT = re.compile("<[tT][^>]*>([^<]*)")
 _TD = re.compile("<td", re.IGNORECASE)
 _SPACE = re.compile(r"\s")
-_HUGE_REFERENCE = re.compile("&#[0-9]{100,};?")
+_HUGE_ENTITY = re.compile("&#[0-9]{100,};?")
 _SECTION_TAGS = {"thead", "/thead", "tbody", "/tbody", "tfoot", "/tfoot"}
 
 
@@ -85,45 +89,23 @@ def decode(content: bytes) -> tuple[str, str]:
 
 
 def split_tables(html: str) -> list[list[tuple]]:
-    """Split a document into tables of ``(row_idx, is_header, cells)``. End tags of cells and rows are optional."""
-    tables, enclosing = [], []
-    rows = row = None
-    in_head = in_cell = False
+    """Split a document into tables of ``(row_idx, is_header, cells)``. Markup belongs to the innermost open table."""
+    tables, still_open = [], []
     pieces = _TOKEN.split(html)
-    for plain_row, tag, attributes, text in zip(*(pieces[group::4] for group in range(1, 5))):
+    for plain_row, tag, attributes, text in batched(pieces[1:], 4):
         tag = tag and tag.lower()
         if tag == "table":
-            enclosing.append((rows, row, in_head, in_cell))
-            rows, row, in_head, in_cell = [], None, False, False
-            tables.append(rows)
-        elif rows is None:
-            continue
-        elif plain_row:
-            texts = _PLAIN_TEXT.findall(plain_row)
-            texts = list(map(_unescape, texts)) if "&" in plain_row else texts
-            rows.append(_Row(in_head, texts, {}, has_td=bool(_TD.search(plain_row))))
-            row, in_cell = None, False
-        elif tag in ("td", "th", "tr"):
-            if tag == "tr" or row is None:
-                rows.append(row := _Row(in_head, [], {}))
-            if in_cell := tag != "tr":
-                if spans := _SPAN.findall(attributes.lower()):
-                    row.spans[len(row.texts)] = {name: int(count) or 1 for name, count in spans if name}
-                row.texts.append("")
-                row.has_td |= tag == "td"
-        elif tag in ("/td", "/th"):
-            in_cell = False
-        elif tag == "/tr":
-            row, in_cell = None, False
-        elif tag in _SECTION_TAGS:
-            row, in_head, in_cell = None, tag == "thead", False
-        elif tag == "/table":
-            rows, row, in_head, in_cell = enclosing.pop()
-        elif tag == "br":
-            text = " " + text
-        if in_cell:
-            row.texts[-1] += _unescape(text)
-    return [list(_lay_out(rows)) for rows in tables]
+            tables.append(_Table())
+            still_open.append(tables[-1])
+        elif still_open and tag == "/table":
+            still_open.pop()
+        elif still_open and plain_row:
+            still_open[-1].add_plain_row(plain_row)
+        elif still_open:
+            still_open[-1].add_tag(tag, attributes)
+        if still_open and text:
+            still_open[-1].add_text(text)
+    return [list(table.laid_out()) for table in tables]
 
 
 @dataclass(slots=True)
@@ -134,19 +116,61 @@ class _Row:
     has_td: bool = False
 
 
-def _lay_out(rows: list[_Row]) -> Iterator[tuple]:
-    """Place a table's cells on its grid, repeating spanning cells. A position that no cell covers is None."""
-    hanging = {}
-    leading = True
-    for row_idx, row in enumerate(rows):
-        cells = row.texts
-        if _SPACE.search("".join(cells)):
-            cells = [" ".join(text.split()) for text in cells]
-        if row.spans or hanging:
-            cells, hanging = _spread_spans(cells, row.spans, hanging)
-        leading = leading and not row.has_td
-        if cells:
-            yield row_idx, row.in_head or leading, cells
+class _Table:
+    """The rows of one table so far. End tags are optional: the next cell, row or section closes the one before."""
+
+    def __init__(self):
+        self.rows = []
+        self.in_head = self.in_row = self.in_cell = False
+
+    def add_plain_row(self, markup: str) -> None:
+        texts = _PLAIN_TEXT.findall(markup)
+        if "&" in markup:
+            texts = list(map(_unescape, texts))
+        self.rows.append(_Row(self.in_head, texts, {}, has_td=bool(_TD.search(markup))))
+        self.in_row = self.in_cell = False
+
+    def add_tag(self, tag: str | None, attributes: str | None) -> None:
+        if tag in ("td", "th"):
+            self._open_cell(tag, attributes)
+        elif tag in ("/td", "/th"):
+            self.in_cell = False
+        elif tag == "tr":
+            self.rows.append(_Row(self.in_head, [], {}))
+            self.in_row, self.in_cell = True, False
+        elif tag == "/tr":
+            self.in_row = self.in_cell = False
+        elif tag in _SECTION_TAGS:
+            self.in_head, self.in_row, self.in_cell = tag == "thead", False, False
+        elif tag == "br":
+            self.add_text(" ")
+
+    def add_text(self, text: str) -> None:
+        if self.in_cell:
+            self.rows[-1].texts[-1] += _unescape(text)
+
+    def laid_out(self) -> Iterator[tuple]:
+        """The rows on the table's grid, with spanning cells repeated. A position that no cell covers is None."""
+        hanging, leading = {}, True
+        for row_idx, row in enumerate(self.rows):
+            cells = row.texts
+            if _SPACE.search("".join(cells)):
+                cells = [" ".join(text.split()) for text in cells]
+            if row.spans or hanging:
+                cells, hanging = _spread_spans(cells, row.spans, hanging)
+            leading = leading and not row.has_td
+            if cells:
+                yield row_idx, row.in_head or leading, cells
+
+    def _open_cell(self, tag: str, attributes: str) -> None:
+        if not self.in_row:
+            self.add_tag("tr", "")
+        row = self.rows[-1]
+        if spans := _SPAN.findall(attributes.lower()):
+            row.spans[len(row.texts)] = {name: int(count) or 1 for name, count in spans if name}
+        row.texts.append("")
+        row.has_td |= tag == "td"
+        self.in_cell = True
 
 
 def _spread_spans(texts: list[str], spans: dict, hanging: dict) -> tuple[list, dict]:
@@ -165,4 +189,4 @@ def _spread_spans(texts: list[str], spans: dict, hanging: dict) -> tuple[list, d
 
 def _unescape(text: str) -> str:
     """Decode entities. Character numbers of absurd length, which Python refuses to read, become U+FFFD."""
-    return unescape(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
+    return unescape(_HUGE_ENTITY.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text

@@ -86,7 +86,7 @@ def decide_alone(calendars: DataFrame) -> DataFrame:
 def decide_in_order(calendars: DataFrame) -> DataFrame:
     """Each run's decision against the store as the runs before it leave it.
 
-    This step is sequential by nature. It sees only months, never companies; callers bound the number of runs.
+    This step is sequential by nature. It sees one row of months per pending run, never companies.
     """
 
     def decide_next(decisions: Column, run: Column) -> Column:
@@ -168,7 +168,7 @@ def _api_rows(landing: Landing, plans: DataFrame) -> DataFrame:
     # Every plan names the same stored months, and the calendar bounds their number.
     stored = plans.limit(1).select(F.explode("stored")).select(month_text("col").alias("date"))
     return (
-        api_revenue(landing.raw_api, landing.api_in_plain_ntd)
+        api_revenue(landing.raw_api.join(asking, "run_id", "left_semi"), landing.api_in_plain_ntd)
         .join(F.broadcast(stored), "date", "left_anti")
         .join(asking, "run_id")
         .where(F.col("date") <= F.col("due"))

@@ -38,6 +38,12 @@ def stale_companies(facts: DataFrame) -> DataFrame:
     return companies.where(F.col("months_behind") > 0)
 
 
+def stored_highs(facts: DataFrame) -> DataFrame:
+    """Each company's ``last_period`` and its greatest revenue, ``stored_high``."""
+    last_period = F.max(period_of("date")).alias("last_period")
+    return facts.groupBy("code").agg(last_period, F.max("revenue").alias("stored_high"))
+
+
 def store_summary(facts: DataFrame) -> DataFrame:
     """One row: how many rows and companies the store has, and its first and last month."""
     return facts.agg(

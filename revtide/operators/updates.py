@@ -48,6 +48,13 @@ def first_sightings(updates: DataFrame) -> DataFrame:
     return keep_least(readings, FACT_KEY, *READING_ORDER).withColumnRenamed("fetched_at", "first_seen_at")
 
 
+def new_records(updates: DataFrame, highs: DataFrame) -> DataFrame:
+    """The months after a company's last stored one in which some reading reaches its ``stored_highs`` record."""
+    best = valid_updates(updates).groupBy(*FACT_KEY).agg(F.max("revenue").alias("revenue"))
+    is_record = (period_of("date") > F.col("last_period")) & (F.col("revenue") >= F.col("stored_high"))
+    return best.join(highs, "code").where(is_record).select(*FACT_KEY, "stored_high")
+
+
 def triage(updates: DataFrame, watchlist: DataFrame, facts: DataFrame) -> DataFrame:
     """What a merge would make of each update, judged alone against the store."""
     # Both can always be broadcast: there are only 1,110,000 valid codes and 120,000 months.

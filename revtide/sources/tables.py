@@ -13,6 +13,7 @@ from revtide.schemas import FACT_COLUMNS, FACT_KEY, FACTS
 from revtide.sources.versions import VersionedFolder
 from revtide.sources.workspace import materialize
 
+# Appending compacts a partition once it is spread over this many folders.
 MAX_FOLDERS_PER_PART = 16
 
 # A partition is dealt to this many tasks at first. Spark then merges small shares and splits large ones further.
@@ -81,7 +82,7 @@ class StoredTable:
         return [part for (part,) in rows.select(self._part).distinct().collect()]
 
     def append(self, rows: DataFrame, **progress) -> None:
-        """Add rows whose keys are known to be new. Partitions that have crumbled into many folders are compacted."""
+        """Add rows whose keys are known to be new."""
         crumbled = [part for part, folders in self.parts.items() if len(folders) >= MAX_FOLDERS_PER_PART]
         if crumbled:
             rows = self.read(crumbled).union(rows.to(self.schema))
@@ -89,11 +90,9 @@ class StoredTable:
 
     def insert_unseen(self, rows: DataFrame, **progress) -> None:
         """Add the rows whose key isn't stored yet. ``rows`` must not repeat a key."""
-        touched = None
-        if self.parts:
-            rows = materialize(rows)
-            touched = self.parts_of(rows)
-        if touched != [] or progress:
+        rows = materialize(rows)
+        touched = self.parts_of(rows)
+        if touched or progress or not self.version:
             self.append(rows.join(self.read(touched), self.key, "left_anti"), **progress)
 
     def upsert(self, rows: DataFrame, **progress) -> DataFrame:

@@ -23,8 +23,8 @@ class VersionedFolder:
         self.path = path.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._locate().getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        published = [name for name in self.names(NOTES) if name.isdigit()]
-        self.version = max(map(int, published), default=0)
+        notes = self.names(NOTES) if self._files.isDirectory(self._locate()) else ()
+        self.version = max((int(name) for name in notes if name.isdigit()), default=0)
         self.note = self._read_note() if self.version else {}
 
     def holds_plain_files(self) -> bool:

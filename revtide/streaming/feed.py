@@ -10,9 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from revtide.functions.months import period_of_day, year_of
 from revtide.jobs.upkeep import merge_updates, refresh_metrics
+from revtide.operators.companies import stored_highs
 from revtide.operators.merging import earlier_sightings
 from revtide.operators.skew import salted_join
-from revtide.operators.updates import daily_progress, daily_readings, first_sightings, valid_updates
+from revtide.operators.updates import daily_progress, daily_readings, first_sightings, new_records
 from revtide.schemas import FACT_KEY, INPUT_TABLES
 from revtide.sources.tables import RevenueStore, StoredTable
 from revtide.sources.workspace import materialize
@@ -38,7 +39,7 @@ def readings_table(spark: SparkSession, path: str) -> StoredTable:
 
 def progress_table(spark: SparkSession, path: str) -> StoredTable:
     schema = "fetch_day date, date string, n_updates bigint, n_api bigint, n_companies bigint"
-    return StoredTable(spark, path, schema, key=["fetch_day", "date"], part=period_of_day("fetch_day"))
+    return StoredTable(spark, path, schema, key=["fetch_day", "date"], part=F.year("fetch_day"))
 
 
 def alerts_table(spark: SparkSession, path: str) -> StoredTable:
@@ -75,10 +76,10 @@ def follow_progress(feed: DataFrame, readings: StoredTable, progress: StoredTabl
 
     def count(updates: DataFrame) -> None:
         incoming = materialize(daily_readings(updates))
-        days = [day for (day,) in incoming.select("fetch_day").distinct().collect()]
-        on_these_days = F.col("fetch_day").isin(days)
-        readings.append(incoming.join(readings.read().where(on_these_days), readings.key, "left_anti"))
-        progress.upsert(daily_progress(readings.read().where(on_these_days)))
+        if days := [f"DATE '{day}'" for (day,) in incoming.select("fetch_day").distinct().collect()]:
+            on_these_days = f"fetch_day IN ({', '.join(days)})"
+            readings.append(incoming.join(readings.read().where(on_these_days), readings.key, "left_anti"))
+            progress.upsert(daily_progress(readings.read().where(on_these_days)))
 
     return drain(feed, count, checkpoint)
 
@@ -88,22 +89,14 @@ def follow_record_alerts(
 ) -> StreamingQuery:
     """Alert each viewer once when a starred company reports a new month at or above its stored record.
 
-    A batch is reduced to its best reading per company and month before it meets the records and the viewers.
+    A record is read many times. Only the batch that first shows it goes on to the company's viewers.
     """
-    records = materialize(
-        facts.groupBy("code").agg(F.max("date").alias("last_date"), F.max("revenue").alias("stored_high"))
-    )
+    highs = materialize(stored_highs(facts))
     stars = materialize(favorites.select("viewer_id", "code").dropna().distinct())
 
     def alert(updates: DataFrame) -> None:
-        new_records = (
-            valid_updates(updates)
-            .groupBy(*FACT_KEY)
-            .agg(F.max("revenue").alias("revenue"))
-            .join(records, "code")
-            .where((F.col("date") > F.col("last_date")) & (F.col("revenue") >= F.col("stored_high")))
-            .select(*FACT_KEY, "stored_high")
-        )
-        alerts.insert_unseen(salted_join(stars, new_records, ["code"], row_id="viewer_id"))
+        announced = alerts.read().select(*FACT_KEY).distinct()
+        fresh = new_records(updates, highs).join(announced, list(FACT_KEY), "left_anti")
+        alerts.append(salted_join(stars, fresh, ["code"], row_id="viewer_id"))
 
     return drain(feed, alert, checkpoint)
