@@ -47,11 +47,12 @@ OPTIONS = {
     "--metrics": {"help": "folder of a metrics table to keep level with the store"},
     "--landing": {"required": True, "help": "folder in which new Parquet files arrive"},
     "--checkpoint": {"required": True, "help": "folder in which the stream remembers what it has read"},
+    "--every": {"metavar": "INTERVAL", "help": "keep running and look for new files this often, e.g. '5 minutes'"},
     "--files-per-batch": {"type": int, "metavar": "N", "help": "default: all new files in one batch"},
 }
 STORE_OPTIONS = "--data --store --watchlist"
 RUN_OPTIONS = f"{STORE_OPTIONS} --backfill --source --admit --all-companies --from-run --api-unit --hosts --markets"
-FEED_OPTIONS = "--landing --checkpoint --files-per-batch"
+FEED_OPTIONS = "--landing --checkpoint --every --files-per-batch"
 
 
 def collect(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -111,24 +112,27 @@ def follow_updates(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream newly landed updates into the store."""
     store, quarantine = _store(spark, args), upkeep.update_quarantine(spark, args.quarantine)
     metrics = upkeep.stored_metrics(spark, args.metrics) if args.metrics else None
-    feed.follow_store(_feed(spark, args), _watchlist(spark, args), store, quarantine, args.checkpoint, metrics)
+    watchlist = _watchlist(spark, args)
+    feed.follow_store(_feed(spark, args), watchlist, store, quarantine, args.checkpoint, metrics, args.every)
 
 
 def follow_first_filings(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the table of when each figure was first seen."""
-    feed.follow_first_filings(_feed(spark, args), feed.first_filings_table(spark, args.out), args.checkpoint)
+    first_filings = feed.first_filings_table(spark, args.out)
+    feed.follow_first_filings(_feed(spark, args), first_filings, args.checkpoint, args.every)
 
 
 def follow_progress(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the daily counts of figures and companies."""
     readings, progress = feed.readings_table(spark, f"{args.out}/readings"), feed.progress_table(spark, args.out)
-    feed.follow_progress(_feed(spark, args), readings, progress, args.checkpoint)
+    feed.follow_progress(_feed(spark, args), readings, progress, args.checkpoint, args.every)
 
 
 def follow_alerts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append alerts on record revenue of starred companies."""
     facts, favorites = read_store(spark, args.store), read_table(spark, args.data, "favorites")
-    feed.follow_record_alerts(_feed(spark, args), facts, favorites, feed.alerts_table(spark, args.out), args.checkpoint)
+    alerts = feed.alerts_table(spark, args.out)
+    feed.follow_record_alerts(_feed(spark, args), facts, favorites, alerts, args.checkpoint, args.every)
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -170,7 +174,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("revtide").setLevel(logging.INFO)
     try:
-        args.run(spark or build_session(args.master), args)
+        args.run(spark or build_session(args.master, dict(args.setting)), args)
     except MissingStoreError as error:
         print(error, file=sys.stderr)
         return 1
@@ -180,6 +184,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="revtide", description="Monthly company revenue on Spark.")
     parser.add_argument("--master", help="Spark master, unless spark-submit names one")
+    parser.add_argument(
+        "--setting", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="override a Spark setting"
+    )
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
     for run, options in COMMANDS.items():
         command = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)

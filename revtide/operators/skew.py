@@ -1,6 +1,6 @@
 """Joins, rankings and choices that keep working when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -31,7 +31,7 @@ def keep_least(rows: DataFrame, key: Sequence[str], *order: ColumnOrName) -> Dat
     return _keep(F.min_by, rows, key, order)
 
 
-def _keep(choose, rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+def _keep(choose: Callable, rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     payload = F.struct(*(name for name in rows.columns if name not in key))
     return rows.groupBy(*key).agg(choose(payload, F.struct(*order)).alias("kept")).select(*key, "kept.*")
 

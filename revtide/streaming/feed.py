@@ -17,7 +17,7 @@ from revtide.operators.updates import daily_progress, daily_readings, first_sigh
 from revtide.schemas import FACT_KEY, INPUT_TABLES
 from revtide.sources.tables import RevenueStore, StoredTable
 from revtide.sources.workspace import materialize
-from revtide.streaming.running import drain
+from revtide.streaming.running import run_stream
 
 
 def read_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -54,24 +54,33 @@ def follow_store(
     quarantine: StoredTable,
     checkpoint: str,
     metrics: StoredTable | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Merge the feed into the store and, if given, keep the ``metrics`` table equal to a full recomputation."""
-    query = drain(feed, lambda updates: merge_updates(store, quarantine, updates, watchlist, metrics), checkpoint)
+
+    def merge(updates: DataFrame) -> None:
+        merge_updates(store, quarantine, updates, watchlist, metrics)
+
+    query = run_stream(feed, merge, checkpoint, every)
     if metrics:
         refresh_metrics(metrics, store)
     return query
 
 
-def follow_first_filings(feed: DataFrame, first_filings: StoredTable, checkpoint: str) -> StreamingQuery:
+def follow_first_filings(
+    feed: DataFrame, first_filings: StoredTable, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Keep the earliest reading of each figure. An earlier one that arrives late takes the row over."""
 
     def note(updates: DataFrame) -> None:
         first_filings.upsert(earlier_sightings(first_sightings(updates), first_filings.read()))
 
-    return drain(feed, note, checkpoint)
+    return run_stream(feed, note, checkpoint, every)
 
 
-def follow_progress(feed: DataFrame, readings: StoredTable, progress: StoredTable, checkpoint: str) -> StreamingQuery:
+def follow_progress(
+    feed: DataFrame, readings: StoredTable, progress: StoredTable, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Keep exact daily counts of figures and companies, recounting only the days on which a batch was fetched."""
 
     def count(updates: DataFrame) -> None:
@@ -81,11 +90,16 @@ def follow_progress(feed: DataFrame, readings: StoredTable, progress: StoredTabl
             readings.append(incoming.join(readings.read().where(on_these_days), readings.key, "left_anti"))
             progress.upsert(daily_progress(readings.read().where(on_these_days)))
 
-    return drain(feed, count, checkpoint)
+    return run_stream(feed, count, checkpoint, every)
 
 
 def follow_record_alerts(
-    feed: DataFrame, facts: DataFrame, favorites: DataFrame, alerts: StoredTable, checkpoint: str
+    feed: DataFrame,
+    facts: DataFrame,
+    favorites: DataFrame,
+    alerts: StoredTable,
+    checkpoint: str,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Alert each viewer once when a starred company reports a new month at or above its stored record.
 
@@ -99,4 +113,4 @@ def follow_record_alerts(
         fresh = new_records(updates, highs).join(announced, list(FACT_KEY), "left_anti")
         alerts.append(salted_join(stars, fresh, ["code"], row_id="viewer_id"))
 
-    return drain(feed, alert, checkpoint)
+    return run_stream(feed, alert, checkpoint, every)

@@ -1,4 +1,4 @@
-"""Feeding tables that have already landed through the streaming jobs, to catch up in steps of bounded size."""
+"""Feeding tables that have already landed through the streaming jobs, to catch up in several steps."""
 
 import math
 from collections.abc import Iterator
@@ -22,10 +22,9 @@ def replay_feed(spark: SparkSession, data_dir: str, spare_folder: str, batches:
     updates = read_table(spark, data_dir, "revenue_updates")
     folder = table_path(data_dir, "revenue_updates")
     if len(updates.inputFiles()) < batches:
-        folder, batch_rows = spare_folder, math.ceil(updates.count() / batches)
-        files_each = math.ceil(max(batch_rows, 1) / ROWS_PER_TASK)
-        file_rows = math.ceil(batch_rows / min(files_each, spark.sparkContext.defaultParallelism))
-        updates.write.option("maxRecordsPerFile", file_rows).parquet(folder)
+        folder, n_rows = spare_folder, max(updates.count(), 1)
+        tasks_per_batch = min(math.ceil(n_rows / batches / ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+        updates.write.option("maxRecordsPerFile", math.ceil(n_rows / batches / tasks_per_batch)).parquet(folder)
     n_files = len(spark.read.schema(updates.schema).parquet(folder).inputFiles())
     return read_feed(spark, folder, files_per_batch=math.ceil(n_files / batches))
 

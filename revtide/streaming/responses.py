@@ -15,7 +15,7 @@ from revtide.jobs.collector import CollectOptions, merge_runs
 from revtide.operators.batches import Landing
 from revtide.schemas import API, PAGES
 from revtide.sources.tables import RevenueStore
-from revtide.streaming.running import drain
+from revtide.streaming.running import run_stream
 
 RESPONSES_SCHEMA = (
     "run_id bigint, origin string, page_id bigint, url string, status int, content binary, "
@@ -51,4 +51,4 @@ def follow_runs(
         landed = replace(landing, raw_pages=raw_pages, raw_api=raw_api)
         merge_runs(store, landed.of_runs(F.col("run_id") <= newest), options)
 
-    return drain(responses, merge, checkpoint)
+    return run_stream(responses, merge, checkpoint)

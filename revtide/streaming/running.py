@@ -1,4 +1,4 @@
-"""Running a stream until it has caught up."""
+"""Running a stream, either until it has caught up or until it is stopped."""
 
 from collections.abc import Callable
 
@@ -6,17 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 
-def drain(stream: DataFrame, handle: Callable[[DataFrame], None], checkpoint: str) -> StreamingQuery:
-    """Pass everything that has landed to ``handle``, batch by batch, and return the finished query.
+def run_stream(
+    stream: DataFrame, handle: Callable[[DataFrame], None], checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Pass what has landed to ``handle``, batch by batch, and return the query once it has ended.
 
+    By default it ends when nothing is left. Given an interval such as ``"5 minutes"``, it keeps looking for more.
     The ``checkpoint`` folder remembers which files are done, so the next call reads only new ones. A batch that was
     under way at a stop is delivered again; ``handle`` must tolerate that.
     """
-    query = (
-        stream.writeStream.foreachBatch(lambda batch, _: handle(batch))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = stream.writeStream.foreachBatch(lambda batch, _: handle(batch)).option("checkpointLocation", checkpoint)
+    query = (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
     query.awaitTermination()
     return query
