@@ -51,15 +51,13 @@ OPTIONS = {
     "--files-per-batch": {"type": int, "metavar": "N", "help": "default: all new files in one batch"},
 }
 STORE_OPTIONS = "--data --store --watchlist"
-RUN_OPTIONS = f"{STORE_OPTIONS} --backfill --source --admit --all-companies --from-run --api-unit --hosts --markets"
+RUN_OPTIONS = f"{STORE_OPTIONS} --backfill --source --admit --all-companies --api-unit --hosts --markets"
 FEED_OPTIONS = "--landing --checkpoint --every --files-per-batch"
 
 
 def collect(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the landed runs into the store and export it as CSV."""
-    store = _store(spark, args)
-    summary = collector.collect(store, _landing(spark, args), args.csv, _collect_options(args))
-    _require_rows(store)
+    summary = collector.collect(_store(spark, args), _landing(spark, args), args.csv, _collect_options(args))
     print("{n_rows} rows, {n_companies} companies, {first_month} to {last_month}".format(**summary.asDict()))
 
 
@@ -78,7 +76,6 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Collect, analyze and report in one go."""
     store, generated_at = _store(spark, args), args.at or datetime.now(UTC)
     ranking = analyzer.refresh(store, _landing(spark, args), args.csv, args.out, generated_at, _collect_options(args))
-    _require_rows(store)
     _deliver(ranking.orderBy("rank"), args)
 
 
@@ -147,10 +144,10 @@ def unused(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], None], str] = {
-    collect: f"{RUN_OPTIONS} --csv",
+    collect: f"{RUN_OPTIONS} --from-run --csv",
     analyze: "--store --out --at",
     report: "--store --show --save",
-    refresh: f"{RUN_OPTIONS} --csv --out --at --show --save",
+    refresh: f"{RUN_OPTIONS} --from-run --csv --out --at --show --save",
     merge_updates: f"{STORE_OPTIONS} --quarantine --metrics",
     sync_watchlist: STORE_OPTIONS,
     quarantine_pages: "--data --quarantine",
@@ -190,7 +187,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
     for run, options in COMMANDS.items():
         command = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
+        command.set_defaults(run=run, from_run=None)
         for option in options.split():
             command.add_argument(option, **OPTIONS[option])
     commands.add_parser("queries", help="List the named queries.")
@@ -202,15 +199,14 @@ def _store(spark: SparkSession, args: argparse.Namespace) -> RevenueStore:
     return RevenueStore(spark, args.store, initial=read_history(spark, args.data, missing_ok=True))
 
 
-def _require_rows(store: RevenueStore) -> None:
-    if store.read().isEmpty():
-        raise MissingStoreError("There is no store yet, and no run gave any rows.")
-
-
 def _watchlist(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    if args.watchlist:
-        return as_watchlist(read_watchlist_files(spark, args.watchlist))
-    return read_table(spark, args.data, "watchlist")
+    if not args.watchlist:
+        return read_table(spark, args.data, "watchlist")
+    watchlist = as_watchlist(read_watchlist_files(spark, args.watchlist))
+    if watchlist.isEmpty():
+        # One typo makes a JSON file unreadable, and syncing with an empty list would drop every company.
+        raise SystemExit(f"{args.watchlist} names no companies. Is it well-formed JSON?")
+    return watchlist
 
 
 def _landing(spark: SparkSession, args: argparse.Namespace) -> Landing:
@@ -223,7 +219,14 @@ def _configured(landing: Landing, args: argparse.Namespace) -> Landing:
 
 
 def _collect_options(args: argparse.Namespace) -> collector.CollectOptions:
-    return collector.CollectOptions(args.backfill, args.source, args.admit, args.all_companies, args.from_run)
+    return collector.CollectOptions(
+        backfill_from=args.backfill,
+        source=args.source,
+        admit=args.admit,
+        all_companies=args.all_companies,
+        from_run=args.from_run,
+        require_rows=True,
+    )
 
 
 def _feed(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -37,8 +37,15 @@ def _parse_object(text: ColumnOrName, fields: str) -> Column:
     """Parse ``text`` as the only element of an enclosing document, where it has to be well-formed to its end.
 
     On its own, ``from_json`` ignores whatever follows the first value and gives the same nulls for ``{}`` as for junk.
+    It also reads past a syntax error inside a field as it does past a wrong type, so a document in which it met any
+    fault is checked again by a pass that converts nothing.
     """
     enclosed = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    parsed = F.from_json(enclosed, f"values array<struct<{fields}>>, closed boolean", STANDARD_JSON)
-    intact = F.filter(F.array(parsed), lambda document: document["closed"] & (F.size(document["values"]) == 1))
-    return F.get(F.get(intact, 0)["values"], 0)
+    schema = f"values array<struct<{fields}>>, closed boolean, fault string"
+    parsed = F.from_json(enclosed, schema, STANDARD_JSON | {"columnNameOfCorruptRecord": "fault"})
+    well_formed = F.from_json(enclosed, "closed boolean", STANDARD_JSON)["closed"]
+
+    def is_intact(document: Column) -> Column:
+        return document["closed"] & (F.size(document["values"]) == 1) & (document["fault"].isNull() | well_formed)
+
+    return F.get(F.get(F.filter(F.array(parsed), is_intact), 0)["values"], 0)

@@ -25,7 +25,7 @@ from revtide.operators.skew import keep_greatest, keep_least
 from revtide.schemas import API, AUTO, FACT_KEY, FACTS, PAGES
 from revtide.session import side_by_side
 from revtide.sources.exports import write_csv
-from revtide.sources.inputs import read_table
+from revtide.sources.inputs import MissingStoreError, read_table
 from revtide.sources.tables import RevenueStore, empty_table
 from revtide.sources.workspace import materialize
 
@@ -42,7 +42,8 @@ class CollectOptions:
     ``backfill_from`` and ``source`` override every run's own setting. ``admit`` says what may enter the store:
     only months that nobody has yet, also companies missing from stored months, or also new figures for stored
     rows. ``all_companies`` admits every valid code instead of the watched ones. ``from_run`` starts there even if
-    the store is further, to go over old runs again with other options.
+    the store is further, to go over old runs again with other options. With ``require_rows``, a store that stays
+    empty is an error, raised before any export is replaced.
     """
 
     backfill_from: str | None = None
@@ -50,6 +51,7 @@ class CollectOptions:
     admit: str = NEW_MONTHS
     all_companies: bool = False
     from_run: int | None = None
+    require_rows: bool = False
     runs_per_commit: int = 100
 
     def __post_init__(self):
@@ -76,8 +78,12 @@ def read_landing(
 
 
 def collect(store: RevenueStore, landing: Landing, csv_path: str, options: CollectOptions = CollectOptions()) -> Row:
-    """Merge the pending runs, export the store as CSV, and return its summary."""
+    """Merge the pending runs, creating the store if need be, export it as CSV, and return its summary."""
     merge_runs(store, landing, options)
+    if not store.version:
+        store.replace(store.read())
+    if options.require_rows and not store.parts:
+        raise MissingStoreError("There is no store yet, and no run gave any rows.")
     facts = store.facts()
     _, summary = side_by_side(store.spark, lambda: write_csv(facts, csv_path, store.state), store_summary(facts).first)
     log.info("The store holds %s rows of %s companies, from %s to %s.", *summary)

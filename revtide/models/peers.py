@@ -56,7 +56,7 @@ def growth_profiles(facts: DataFrame) -> DataFrame:
         recent.groupBy("code")
         .agg(revenues.alias("revenues"))
         .where(F.size("revenues") == span)
-        .withColumn("growth", F.zip_with(now, then, lambda a, b: F.ln(a / b)))
+        .withColumn("growth", F.zip_with(now, then, _log_ratio))
         .where(F.array_max("growth") > F.array_min("growth"))
         .withColumn("mean", F.aggregate("growth", F.lit(0.0), lambda total, x: total + x) / PROFILE_MONTHS)
         .withColumn("centred", F.transform("growth", lambda x: x - F.col("mean")))
@@ -65,6 +65,11 @@ def growth_profiles(facts: DataFrame) -> DataFrame:
     )
 
 
+def _log_ratio(a: Column, b: Column) -> Column:
+    """Dividing first keeps steady growth exactly constant; it is avoided only where the ratio would overflow."""
+    return F.when((a / b).between(1e-300, 1e300), F.ln(a / b)).otherwise(F.ln(a) - F.ln(b))
+
+
 def _nearest_cells(profile: str, centres: np.ndarray, count: int) -> Column:
     """The numbers of the ``count`` nearest cells, nearest first."""
 

@@ -6,12 +6,15 @@ Nothing is ever deleted. One job at a time may write to a folder.
 """
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 NOTES = "_versions"
 SUBFOLDER = re.compile("v[0-9]{8}-[0-9a-f]{8}")
 
@@ -58,6 +61,7 @@ class VersionedFolder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise RuntimeError(f"Another job has published to {self.path} since it was opened; run this one again.")
         self.version, self.note = self.version + 1, note
+        log.info("Published version %s of %s.", self.version, self.path)
 
     def _read_note(self) -> dict:
         stream = self._files.open(self._note_location(self.version))

@@ -68,9 +68,23 @@ def test_a_first_load_without_rows_fails_but_an_idle_run_does_not(revtide, tmp_p
     write_tables(tmp_path / "nothing", collector_runs=[run(1, "2026-03-10")])
     assert revtide("collect --data @/nothing --store @/new --csv @/csv") == 1
     assert "no run gave any rows" in capsys.readouterr().err
+    assert not (tmp_path / "csv").exists()
     assert revtide(f"collect {INTO_STORE} --csv @/csv --backfill 2027-01") == 0
 
 
+def test_a_store_is_created_even_if_no_run_is_pending(revtide, spark, tmp_path):
+    write_tables(tmp_path / "quiet", revenue_history=series("1001", "2026-01", [10]))
+    assert revtide("collect --data @/quiet --store @/store --csv @/csv") == 0
+    assert read_store(spark, f"{tmp_path}/store").count() == 1
+
+
+def test_an_unreadable_watchlist_file_drops_nobody(revtide, tmp_path):
+    (tmp_path / "list.json").write_text('{"companies": [{"code": "1001"},]}')
+    with pytest.raises(SystemExit, match="names no companies"):
+        revtide(f"sync-watchlist {INTO_STORE} --watchlist @/list.json")
+    assert not (tmp_path / "store").exists()
+
+
 def test_analysis_needs_a_store(revtide, capsys):
     assert revtide("analyze --store @/absent --out @/json") == 1
     assert "There is no revenue store" in capsys.readouterr().err

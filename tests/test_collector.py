@@ -1,5 +1,6 @@
 """The collector's rules, one small scene each, and its behaviour across stops."""
 
+import random
 from dataclasses import replace
 
 import pytest
@@ -11,7 +12,16 @@ from revtide.sources.inputs import read_history
 from revtide.sources.tables import RevenueStore
 from tests.landed import answer, element, listing, numbered, page, run, watching
 from tests.plain_collector import PlainCollector
-from tests.support import Stopped, assert_same_rows, figures, series, stop_before_publishing, table
+from tests.support import (
+    Stopped,
+    add_months,
+    assert_same_rows,
+    figures,
+    series,
+    stop_before_publishing,
+    table,
+    write_tables,
+)
 
 
 def landed(spark, runs, pages=(), answers=()):
@@ -109,6 +119,32 @@ def test_a_first_load_that_gave_nothing_can_be_retried(spark, collected):
     assert collected(landing, all_companies=True) == {("7777", "2026-01"): 2}
 
 
+def test_a_long_backlog_of_random_runs_equals_merging_them_one_by_one(spark, tmp_path):
+    chance, runs, pages, answers = random.Random(11), [], [], []
+    codes = ["1001", "1002", "7777"]
+    for run_id in range(150):
+        nearby = [add_months("2010-01", run_id // 2 + offset) for offset in range(6)]
+        today = f"{nearby[-1]}-{chance.choice(['09', '10'])}"
+        runs.append(run(run_id, today, chance.choice(nearby), chance.choice([None, "auto", "pages", "api"])))
+        for month in chance.choices(nearby, k=chance.randrange(4)):
+            address = {"market": chance.choice(["sii", "otc"]), "host": chance.choice(["filings", "mirror"])}
+            pages.append(filed(run_id, month, {chance.choice(codes): len(pages)}, **address))
+        for month in chance.choices(nearby, k=chance.randrange(3)):
+            found = element(chance.choice(codes), month, -len(answers))
+            answers.append(answer(run_id, found, status=chance.choice([200, 200, 200, 402])))
+    folder = write_tables(
+        tmp_path / "data",
+        collector_runs=runs,
+        raw_pages=numbered("page_id", pages),
+        raw_api=numbered("response_id", answers),
+        watchlist=watching(*codes[:2]),
+    )
+    store = RevenueStore(spark, str(tmp_path / "store"))
+    merge_runs(store, read_landing(spark, folder))
+    assert store.version == 2 and store.read().count() > 40
+    assert_same_rows(store.facts(), PlainCollector(folder).collected())
+
+
 def test_a_stopped_collection_resumes_and_then_has_nothing_to_do(spark, odd_dir, tmp_path):
     csv_path = str(tmp_path / "csv")
 

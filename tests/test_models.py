@@ -166,6 +166,11 @@ def test_peers_when_few_companies_are_eligible(spark):
     assert share_of_good_peers(peers.growth_peers(table(spark, "revenue_history", history)), history) == 1
 
 
+def test_absurd_figures_do_not_stop_the_search_for_peers(spark):
+    history = invented_history([[700] * 12 + [-700] * 24, [2] * 12 + [1] * 24])
+    assert column(peers.growth_peers(table(spark, "revenue_history", history)), "correlation") == pytest.approx([1, 1])
+
+
 def best_of_ten_kmeans(profiles):
     chance, costs = np.random.default_rng(3), []
     for _ in range(10):
