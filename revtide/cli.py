@@ -45,6 +45,7 @@ OPTIONS = {
     "--save": {"help": "new folder to write the whole result to as Parquet, instead of printing"},
     "--quarantine": {"required": True, "help": "folder of the table of rejected input"},
     "--metrics": {"help": "folder of a metrics table to keep level with the store"},
+    "--readings": {"required": True, "help": "folder of the table of updates already counted"},
     "--landing": {"required": True, "help": "folder in which new Parquet files arrive"},
     "--checkpoint": {"required": True, "help": "folder in which the stream remembers what it has read"},
     "--every": {"metavar": "INTERVAL", "help": "keep running and look for new files this often, e.g. '5 minutes'"},
@@ -121,7 +122,7 @@ def follow_first_filings(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def follow_progress(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the daily counts of figures and companies."""
-    readings, progress = feed.readings_table(spark, f"{args.out}/readings"), feed.progress_table(spark, args.out)
+    readings, progress = feed.readings_table(spark, args.readings), feed.progress_table(spark, args.out)
     feed.follow_progress(_feed(spark, args), readings, progress, args.checkpoint, args.every)
 
 
@@ -154,7 +155,7 @@ COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], None], str] = {
     follow_runs: f"{RUN_OPTIONS} --landing --checkpoint",
     follow_updates: f"{FEED_OPTIONS} {STORE_OPTIONS} --quarantine --metrics",
     follow_first_filings: f"{FEED_OPTIONS} --out",
-    follow_progress: f"{FEED_OPTIONS} --out",
+    follow_progress: f"{FEED_OPTIONS} --readings --out",
     follow_alerts: f"{FEED_OPTIONS} --data --store --out",
     query: "name --data --show --save",
     unused: "folder",

@@ -1,17 +1,21 @@
 """What the store says about companies. Attributes may change over time; a company's last row counts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revtide.functions.companies import display_name, group_name, group_rank
 from revtide.functions.months import period_of
 from revtide.functions.timeline import latest_month, on_last_row, on_timeline
-from revtide.operators.skew import keep_greatest
 
 
 def last_rows(facts: DataFrame, *columns: str) -> DataFrame:
-    """One row per ``code`` with its ``last_date`` and the given columns of that month."""
-    return keep_greatest(facts.select("code", F.col("date").alias("last_date"), *columns), ["code"], "last_date")
+    """One row per ``code`` with its ``last_date`` and the given columns of that month.
+
+    Spark keeps only each task's newest row of a company before it shuffles.
+    """
+    recency = F.row_number().over(Window.partitionBy("code").orderBy(F.desc("date")))
+    newest = facts.withColumn("recency", recency).where(F.col("recency") == 1)
+    return newest.select("code", F.col("date").alias("last_date"), *columns)
 
 
 def with_group(facts: DataFrame) -> DataFrame:

@@ -48,6 +48,8 @@ class StoredTable:
         self.key = list(key)
         self._part = part.cast("string")
         self._folder = VersionedFolder(spark, path)
+        if not self.version and self._folder.holds_plain_files():
+            raise FileExistsError(f"{path} holds other files, which a table there would hide. Choose a new folder.")
         self._unwritten = None if initial is None or self.version else initial.to(self.schema)
 
     @property

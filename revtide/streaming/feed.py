@@ -1,7 +1,7 @@
 """Tables that follow the update feed.
 
 Readings arrive months late, out of order and repeatedly, and none may be dropped, so there is no watermark. State
-that can never expire belongs in the stored tables, where a batch reads only the partitions it touches.
+that can never expire belongs in the stored tables, where a batch rewrites only the partitions it touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,13 +17,11 @@ from revtide.operators.updates import daily_progress, daily_readings, first_sigh
 from revtide.schemas import FACT_KEY, INPUT_TABLES
 from revtide.sources.tables import RevenueStore, StoredTable
 from revtide.sources.workspace import materialize
-from revtide.streaming.running import run_stream
+from revtide.streaming.running import read_landed, run_stream
 
 
 def read_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that land in ``folder``, as a stream of updates."""
-    reader = spark.readStream.schema(INPUT_TABLES["revenue_updates"])
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
+    return read_landed(spark, folder, INPUT_TABLES["revenue_updates"], files_per_batch)
 
 
 def first_filings_table(spark: SparkSession, path: str) -> StoredTable:

@@ -15,7 +15,7 @@ from revtide.jobs.collector import CollectOptions, merge_runs
 from revtide.operators.batches import Landing
 from revtide.schemas import API, PAGES
 from revtide.sources.tables import RevenueStore
-from revtide.streaming.running import run_stream
+from revtide.streaming.running import read_landed, run_stream
 
 RESPONSES_SCHEMA = (
     "run_id bigint, origin string, page_id bigint, url string, status int, content binary, "
@@ -30,7 +30,7 @@ def land_responses(raw_pages: DataFrame, raw_api: DataFrame, folder: str) -> Non
 
 
 def read_responses(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.readStream.schema(RESPONSES_SCHEMA).parquet(folder)
+    return read_landed(spark, folder, RESPONSES_SCHEMA)
 
 
 def follow_runs(

@@ -1,10 +1,19 @@
-"""Running a stream, either until it has caught up or until it is stopped."""
+"""Reading a landing folder as a stream, and running that until it has caught up or is stopped."""
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+# By default Spark silently skips a file whose timestamp is a week older than the newest, as a copied one may be.
+MAX_FILE_AGE = "36500d"
+
+
+def read_landed(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files that land in ``folder``, as a stream. By default a batch takes all new files."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
+
 
 def run_stream(
     stream: DataFrame, handle: Callable[[DataFrame], None], checkpoint: str, every: str | None = None

@@ -119,7 +119,7 @@ def test_following_runs_and_updates(revtide, added, spark, tmp_path):
     ("command", "kept_table"),
     [
         ("follow-first-filings", feed.first_filings_table),
-        ("follow-progress", feed.progress_table),
+        ("follow-progress --readings @/readings", feed.progress_table),
         ("follow-alerts --data @/data --store @/data/revenue_history.parquet", feed.alerts_table),
     ],
 )

@@ -81,6 +81,13 @@ def test_an_unpublished_first_write_is_no_store(spark, path):
         read_store(spark, path)
 
 
+def test_a_table_is_not_started_on_top_of_plain_files(spark, path):
+    facts(spark, y2020=1).write.parquet(path)
+    with pytest.raises(FileExistsError):
+        RevenueStore(spark, path)
+    assert revenues(spark, path) == [1]
+
+
 def test_a_second_writer_is_refused(spark, path, store):
     RevenueStore(spark, path).append(facts(spark, y2022=3))
     with pytest.raises(RuntimeError, match="Another job"):
