@@ -4,7 +4,8 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import takewhile
 
 BLANK_LINE = b"\r\n\r\n"
 
@@ -12,6 +13,7 @@ _GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP_WINDOW = 31
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _MEMBER_OR_VERSION_LINE = re.compile(_GZIP_MAGIC + b"|" + _VERSION_LINE.pattern)
+_FIELD = re.compile(r"([!-9;-~]+):([^\x00-\x08\x0a-\x1f]*)")
 
 # Every record has each of these fields exactly once.
 _REQUIRED_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
@@ -19,7 +21,11 @@ _CHECKED_DIGESTS = ("md5", "sha1", "sha256", "sha512")
 
 
 class Damage(Exception):
-    """The bytes at some place fail a check; the message names it."""
+    """The bytes at some place fail the check that the message names, though some records may be ``rescued``."""
+
+    def __init__(self, problem: str, rescued: Sequence[dict] = ()):
+        super().__init__(problem)
+        self.rescued = rescued
 
 
 def labelled_digest(sha1: bytes) -> str:
@@ -42,7 +48,7 @@ def salvage(archive: bytes, in_member: bool = False) -> Iterator[dict]:
 
     A record has ``fields`` and a ``block``, and a gap has the ``problem`` that began it. After a failed check, reading
     resumes at the next gzip member or version line that passes all checks. Whatever is inside a member has the place
-    of that member.
+    of that member. Records that precede the damage in a member of several are rescued, and have the length 0.
     """
     candidates = _VERSION_LINE if in_member else _MEMBER_OR_VERSION_LINE
     at, gap = 0, None
@@ -52,6 +58,7 @@ def salvage(archive: bytes, in_member: bool = False) -> Iterator[dict]:
             entries, end = read(archive, at)
         except Damage as damage:
             gap = gap or {"offset": at, "problem": str(damage)}
+            yield from (entry | {"offset": gap["offset"], "length": 0} for entry in damage.rescued)
             candidate = candidates.search(archive, at + 1)
             at = candidate.start() if candidate else len(archive)
             continue
@@ -83,11 +90,11 @@ def _read_member(archive: bytes, at: int) -> tuple[Iterator[dict], int]:
     while not inflater.eof:
         compressed = archive[at : at + 16384]
         if not compressed:
-            raise Damage("truncated gzip member")
+            raise Damage("truncated gzip member", _leading_records(parts))
         try:
             parts.append(inflater.decompress(compressed))
         except zlib.error:
-            raise Damage("corrupt gzip member") from None
+            raise Damage("corrupt gzip member", _leading_records(parts)) from None
         at += len(compressed)
     content = b"".join(parts)
     if content and not _VERSION_LINE.search(content):
@@ -95,6 +102,12 @@ def _read_member(archive: bytes, at: int) -> tuple[Iterator[dict], int]:
     return salvage(content, in_member=True), at - len(inflater.unused_data)
 
 
+def _leading_records(parts: list[bytes]) -> list[dict]:
+    """The sound records at the start of a damaged member. The last thing in it is always suspect."""
+    entries = list(salvage(b"".join(parts), in_member=True))[:-1]
+    return list(takewhile(lambda entry: "warc-block-digest" in entry.get("fields", ()), entries))
+
+
 def _read_record(archive: bytes, at: int) -> tuple[list[dict], int]:
     version = _VERSION_LINE.match(archive, at)
     if not version:
@@ -116,10 +129,10 @@ def _read_record(archive: bytes, at: int) -> tuple[list[dict], int]:
 
 def _parse_fields(header: str) -> dict[str, str]:
     """Field values by lower-case name. A header that was cut short and runs into the next repeats a field."""
-    lines = [line.partition(":") for line in re.sub(r"\r\n[ \t]+", " ", header).split("\r\n")]
-    names = [name.lower() for name, _, _ in lines]
-    fields = dict(zip(names, (value.strip(" \t") for _, _, value in lines)))
-    complete = all(colon for _, colon, _ in lines) and all(names.count(name) == 1 for name in _REQUIRED_FIELDS)
+    lines = [_FIELD.fullmatch(line) for line in re.sub(r"\r\n[ \t]+", " ", header).split("\r\n")]
+    names = [line and line[1].lower() for line in lines]
+    fields = {name: line[2].strip(" \t") for name, line in zip(names, lines) if line}
+    complete = all(lines) and all(names.count(name) == 1 for name in _REQUIRED_FIELDS)
     if not complete or not re.fullmatch("[0-9]{1,18}", fields["content-length"]):
         raise Damage("malformed header")
     return fields
