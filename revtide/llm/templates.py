@@ -166,7 +166,10 @@ class _ConstantFolder(ast.NodeTransformer):
         node = self.generic_visit(node)
         if any(isinstance(part, ast.Attribute) for part in ast.walk(node)):
             return node
-        return ast.Constant(_evaluator(node, frozenset())({}))
+        try:
+            return ast.Constant(_evaluator(node, frozenset())({}))
+        except TypeError as error:
+            raise TemplateError(f"{ast.unparse(node)}: {error}") from None
 
 
 def _evaluator(node: ast.expr, names: frozenset[str]) -> Callable[[dict], object]:
