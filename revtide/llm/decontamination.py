@@ -52,7 +52,7 @@ def find_contamination(
         .agg(
             F.max("n_words").alias("n_words"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
-            _outermost(F.flatten(F.collect_set("matches"))).alias("matches"),
+            _outermost(F.collect_set(F.when(F.size("matches") > 0, F.col("matches")))).alias("matches"),
         )
     )
     matches = F.col("matches")
@@ -158,12 +158,14 @@ def _end(match: Column) -> Column:
     return match["start"] + match["length"]
 
 
-def _outermost(matches: Column) -> Column:
+def _outermost(by_block: Column) -> Column:
     """The matches that no other contains, in order. One block's match may lie within that of another."""
 
     def keep_if_further(kept: Column, match: Column) -> Column:
         is_contained = _end(match) <= _end(F.try_element_at(kept, F.lit(-1)))
         return F.when(is_contained, kept).otherwise(F.array_append(kept, match))
 
+    matches = F.flatten(by_block)
     ordered = F.sort_array(F.transform(matches, lambda m: F.struct(m["start"], -m["length"], m.alias("match"))))
-    return F.aggregate(ordered["match"], F.slice(matches, 1, 0), keep_if_further)
+    merged = F.aggregate(ordered["match"], F.slice(matches, 1, 0), keep_if_further)
+    return F.when(F.size(by_block) > 1, merged).otherwise(matches)

@@ -160,8 +160,8 @@ def _findings(docs: DataFrame, model: LicenseModel, min_similarity: float) -> Da
         return F.when(label == F.col("predicted"), held / F.lit([max(size, 1) for _, size in model.notices])[number])
 
     similarity = F.array_max(F.transform(F.lit([label for label, _ in model.notices]), share_held))
-    family = F.lit(model.classes)[F.col("predicted")]
-    findings = predicted.select("key", "paragraph", family.alias("family"), "confidence", similarity.alias("similarity"))
+    family = F.lit(model.classes)[F.col("predicted")].alias("family")
+    findings = predicted.select("key", "paragraph", family, "confidence", similarity.alias("similarity"))
     return findings.withColumn("confirmed", F.col("similarity") >= min_similarity)
 
 

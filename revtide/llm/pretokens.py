@@ -115,7 +115,7 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     """Broadcast a JSON file of the ``tokenizers`` library, which therefore need not exist on the executors."""
     definition = Path(path).read_text("utf-8")
     if not PretokenEncoder(definition).cuts_are_safe():
-        raise ValueError(f"The tokens of {path} reach across words or punctuation, so it can't be applied by pre-token.")
+        raise ValueError(f"The tokens of {path} depend on neighbouring words, so it can't be applied by pre-token.")
     return spark.sparkContext.broadcast({"definition": definition})
 
 

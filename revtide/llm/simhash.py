@@ -136,7 +136,8 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
     def fingerprints(texts: pa.Array) -> pa.Array:
         return pa.array((fingerprint(text.as_py(), shingle_words) for text in texts), pa.int64())
 
-    printed = materialize(keyed_texts(docs).select("key", F.arrow_udf(fingerprints, "long")("text").alias("fingerprint")))
+    of_text = F.arrow_udf(fingerprints, "long")
+    printed = materialize(keyed_texts(docs).select("key", of_text("text").alias("fingerprint")))
     precedence = F.struct(F.col("key.doc_id").isNull(), "key")
     # Each fingerprint becomes hundreds of variants, which Spark can't foresee when it merges small partitions.
     dealt = printed.groupBy("fingerprint").agg(F.min(precedence).alias("first"))
