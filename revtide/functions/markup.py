@@ -6,8 +6,10 @@ know nothing about filings: headers, columns and figures are worked out afterwar
 
 import re
 import sys
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from decimal import Decimal
 from html import unescape
 from itertools import batched
 
@@ -24,10 +26,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The heading of the company code column, which every listing has.
 CODE_LABEL = "公司代號"
 
-# The HTML standard's limit. A rowspan ends with its table.
-MAX_COLSPAN = 1000
-
-TABLES_TYPE = "array<array<struct<row_idx int, is_header boolean, cells array<string>>>>"
+TABLES_TYPE = "array<array<struct<row_idx int, is_header boolean, cells array<string>, ends array<bigint>>>>"
 
 # So many pages at a time are held as Python objects, which take far more room than their Arrow form.
 PAGES_IN_MEMORY = 64
@@ -47,12 +46,13 @@ _TOKEN = re.compile(
 )
 
 # Quoted values are matched first, so that a span mentioned inside another attribute is skipped.
-_SPAN = re.compile(r""""[^"]*"|'[^']*'|\s(colspan|rowspan)\s*=\s*["']?\s*([0-9]{1,9})[^\s"']*["']?""")
+_SPAN = re.compile(r""""[^"]*"|'[^']*'|\s(colspan|rowspan)\s*=\s*["']?\s*([0-9]+)[^\s"']*["']?""")
 
 _PLAIN_TEXT = re.compile("<[tT][^>]*>([^<]*)")
 _TD = re.compile("<td", re.IGNORECASE)
 _SPACE = re.compile(r"\s")
-_HUGE_ENTITY = re.compile("&#[0-9]{100,};?")
+_LONG_ENTITY = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+_LAST_BIGINT_POSITION = 2**63 - 2
 _SECTION_TAGS = {"thead", "/thead", "tbody", "/tbody", "tfoot", "/tfoot"}
 
 
@@ -67,11 +67,11 @@ def decoded_page(content: ColumnOrName) -> Column:
 
 
 def page_tables(content: ColumnOrName) -> Column:
-    """The page's tables in opening order, each an array of rows with ``row_idx``, ``is_header`` and ``cells``."""
+    """The page's tables in opening order, each an array of the rows that ``split_tables`` describes."""
 
     def split_batch(contents: pa.Array) -> pa.Array:
-        row = pa.struct({"row_idx": pa.int32(), "is_header": pa.bool_(), "cells": pa.list_(pa.string())})
-        tables = pa.list_(pa.list_(row))
+        runs = {"cells": pa.list_(pa.string()), "ends": pa.list_(pa.int64())}
+        tables = pa.list_(pa.list_(pa.struct({"row_idx": pa.int32(), "is_header": pa.bool_(), **runs})))
         pages = (split_tables(decode(page.as_py() or b"")[1]) for page in contents)
         chunks = [pa.array(chunk, tables) for chunk in batched(pages, PAGES_IN_MEMORY)]
         return pa.chunked_array(chunks, tables).combine_chunks()
@@ -89,7 +89,11 @@ def decode(content: bytes) -> tuple[str, str]:
 
 
 def split_tables(html: str) -> list[list[tuple]]:
-    """Split a document into tables of ``(row_idx, is_header, cells)``. Markup belongs to the innermost open table."""
+    """Split a document into tables of ``(row_idx, is_header, cells, ends)``. Markup belongs to the innermost table.
+
+    A cell appears once in each row that it covers, however wide it is. ``ends`` gives the position after each, and is
+    None in a row without spans, where each takes one position. A stretch that no cell covers has the text None.
+    """
     tables, still_open = [], []
     pieces = _TOKEN.split(html)
     for plain_row, tag, attributes, text in batched(pieces[1:], 4):
@@ -150,43 +154,53 @@ class _Table:
             self.rows[-1].texts[-1] += _unescape(text)
 
     def laid_out(self) -> Iterator[tuple]:
-        """The rows on the table's grid, with spanning cells repeated. A position that no cell covers is None."""
-        hanging, leading = {}, True
+        """The rows on the table's grid. A rowspan ends with its table."""
+        hanging, leading = [], True
         for row_idx, row in enumerate(self.rows):
-            cells = row.texts
+            cells, ends = row.texts, None
             if _SPACE.search("".join(cells)):
                 cells = [" ".join(text.split()) for text in cells]
             if row.spans or hanging:
-                cells, hanging = _spread_spans(cells, row.spans, hanging)
+                placed = _place_cells(cells, row.spans, hanging)
+                cells, ends = _stretches(placed)
+                hanging = [(start, end, text, height - 1) for start, end, text, height in placed if height > 1]
             leading = leading and not row.has_td
             if cells:
-                yield row_idx, row.in_head or leading, cells
+                yield row_idx, row.in_head or leading, cells, ends
 
     def _open_cell(self, tag: str, attributes: str) -> None:
         if not self.in_row:
             self.add_tag("tr", "")
         row = self.rows[-1]
         if spans := _SPAN.findall(attributes.lower()):
-            row.spans[len(row.texts)] = {name: int(count) or 1 for name, count in spans if name}
+            row.spans[len(row.texts)] = {name: int(Decimal(count)) or 1 for name, count in spans if name}
         row.texts.append("")
         row.has_td |= tag == "td"
         self.in_cell = True
 
 
-def _spread_spans(texts: list[str], spans: dict, hanging: dict) -> tuple[list, dict]:
-    """One row's positions, and the ``(text, rows left)`` by column that hang on into the next row."""
-    grid = dict(hanging)
-    column = 0
+def _place_cells(texts: list[str], spans: dict, hanging: list[tuple]) -> list[tuple]:
+    """Each cell as ``(start, end, text, rows left)``: those ``hanging`` down from above, then the row's own."""
+    placed, column, in_the_way = list(hanging), 0, sorted(hanging, reverse=True)
     for place, text in enumerate(texts):
-        while column in grid:
-            column += 1
+        while in_the_way and in_the_way[-1][0] <= column:
+            column = max(column, in_the_way.pop()[1])
         span = spans.get(place, {})
-        for covered in range(column, column + min(span.get("colspan", 1), MAX_COLSPAN)):
-            grid[covered] = text, span.get("rowspan", 1)
-    cells = [grid[column][0] if column in grid else None for column in range(max(grid) + 1)]
-    return cells, {column: (text, height - 1) for column, (text, height) in grid.items() if height > 1}
+        start, column = column, column + span.get("colspan", 1)
+        placed.append((start, column, text, span.get("rowspan", 1)))
+    return placed
+
+
+def _stretches(placed: list[tuple]) -> tuple[list, list[int]]:
+    """The text and the end of each stretch of a row. Where cells overlap, the later one shows."""
+    edges = sorted({0, *(edge for cell in placed for edge in cell[:2])})
+    texts = [None] * (len(edges) - 1)
+    for start, end, text, _ in placed:
+        for stretch in range(bisect_left(edges, start), bisect_left(edges, end)):
+            texts[stretch] = text
+    return texts, [min(end, _LAST_BIGINT_POSITION) for end in edges[1:]]
 
 
 def _unescape(text: str) -> str:
-    """Decode entities. Character numbers of absurd length, which Python refuses to read, become U+FFFD."""
-    return unescape(_HUGE_ENTITY.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
+    """Decode entities. Python refuses very long numbers, but eight significant digits are already beyond Unicode."""
+    return unescape(_LONG_ENTITY.sub(r"&#\1", text)) if "&" in text else text

@@ -35,6 +35,9 @@ TEXT_COLUMNS = ("code", "name_zh", "note")
 # Anything shorter is an error stub rather than a listing.
 MIN_PAGE_BYTES = 500
 
+# A wide cell is expanded so many positions at a time, so that no array grows with its span.
+POSITIONS_AT_ONCE = 1024
+
 ROW_POSITION = ("page_id", "table_idx", "row_idx")
 LISTING_KEY = ("run_id", "date", "market", "suffix")
 FETCH_ORDER = ("host_rank", "suffix", *ROW_POSITION)
@@ -53,15 +56,18 @@ def decode_pages(pages: DataFrame) -> DataFrame:
 
 
 def table_rows(pages: DataFrame) -> DataFrame:
-    """One row per row of every HTML table, nested ones included, with its ``cells`` as an array."""
+    """One row per row of every HTML table, nested ones included, with its ``cells`` and their ``ends``."""
     tables = pages.select("page_id", F.posexplode(page_tables("content")).alias("table_idx", "rows"))
     return tables.select("page_id", "table_idx", F.inline("rows"))
 
 
 def table_cells(pages: DataFrame) -> DataFrame:
     """One row per position of every HTML table; a spanning cell appears at each position it covers."""
-    cells = table_rows(pages).select("*", F.posexplode("cells").alias("col_idx", "cell_text"))
-    return cells.dropna(subset="cell_text").select(*ROW_POSITION, "col_idx", "is_header", "cell_text")
+    cells = table_rows(pages).select("*", F.posexplode("cells").alias("cell", "cell_text")).dropna(subset="cell_text")
+    first, last = _start_of(F.col("cell"), "ends"), _start_of(F.col("cell") + 1, "ends") - 1
+    stretches = cells.withColumns({"last": last, "first": F.explode(F.sequence(first, last, F.lit(POSITIONS_AT_ONCE)))})
+    positions = F.sequence("first", F.least("last", F.col("first") + POSITIONS_AT_ONCE - 1)).cast("array<int>")
+    return stretches.select(*ROW_POSITION, F.explode(positions).alias("col_idx"), "is_header", "cell_text")
 
 
 def filing_tables(pages: DataFrame) -> DataFrame:
@@ -79,6 +85,7 @@ def filing_tables(pages: DataFrame) -> DataFrame:
         *_stamps(pages),
         "table_idx",
         F.col("head.cells").alias("header"),
+        F.col("head.ends").alias("header_ends"),
         F.filter("rows", lambda row: row["row_idx"] > F.col("head.row_idx")).alias("body"),
     )
 
@@ -175,12 +182,23 @@ def _header_row(rows: Column) -> Column:
 
 def _labelled_cells(pages: DataFrame, columns: Collection[str]) -> DataFrame:
     """One row per body row, with the text of the named columns. Headings are looked up once per table."""
-    places = F.struct(*((F.array_position("header", LABELS[name]) - 1).cast("int").alias(name) for name in columns))
-    tables = filing_tables(pages).withColumn("places", places)
+    places = (_start_of(F.array_position("header", LABELS[name]) - 1, "header_ends").alias(name) for name in columns)
+    tables = filing_tables(pages).withColumn("places", F.struct(*places))
     rows = tables.select(*_stamps(pages), "table_idx", "places", F.inline_outer("body"))
-    cells = (F.get("cells", f"places.{name}").alias(name) for name in columns)
+    cells = (F.get("cells", _cell_at(F.col(f"places.{name}"))).alias(name) for name in columns)
     return rows.select(*_stamps(pages), "table_idx", "row_idx", *cells)
 
 
+def _start_of(cell: Column, ends: str) -> Column:
+    """The first position of a row's cell with that number."""
+    return F.coalesce(F.get(ends, cell.cast("int") - 1), cell.cast("bigint"))
+
+
+def _cell_at(position: Column) -> Column:
+    """The number of the row's cell that covers a position, which is how many cells end at or before it."""
+    ended = F.array_position(F.sort_array(F.array_append("ends", position + 1)), position + 1) - 1
+    return F.when(F.col("ends").isNull() | (position < 0), position).otherwise(ended).try_cast("int")
+
+
 def _figure(name: str) -> Column:
     return parse_decimal(F.replace(name, F.lit(",")))
