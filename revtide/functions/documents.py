@@ -39,13 +39,20 @@ def _parse_object(text: ColumnOrName, fields: str) -> Column:
     On its own, ``from_json`` ignores whatever follows the first value and gives the same nulls for ``{}`` as for junk.
     It also reads past a syntax error inside a field as it does past a wrong type, so a document in which it met any
     fault is checked again by a pass that converts nothing.
+
+    A text could close the enclosing array itself and open another. So it must also be well-formed as the value of an
+    object's field, and only a single value is well-formed in both places.
     """
     enclosed = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
     schema = f"values array<struct<{fields}>>, closed boolean, fault string"
     parsed = F.from_json(enclosed, schema, STANDARD_JSON | {"columnNameOfCorruptRecord": "fault"})
-    well_formed = F.from_json(enclosed, "closed boolean", STANDARD_JSON)["closed"]
+    as_field = F.concat(F.lit('{"value":'), text, F.lit(',"closed":true}'))
+
+    def is_well_formed(document: Column) -> Column:
+        return F.from_json(document, "closed boolean", STANDARD_JSON)["closed"]
 
     def is_intact(document: Column) -> Column:
-        return document["closed"] & (F.size(document["values"]) == 1) & (document["fault"].isNull() | well_formed)
+        is_single = document["closed"] & (F.size(document["values"]) == 1) & is_well_formed(as_field)
+        return is_single & (document["fault"].isNull() | is_well_formed(enclosed))
 
     return F.get(F.get(F.filter(F.array(parsed), is_intact), 0)["values"], 0)

@@ -31,9 +31,9 @@ def api_revenue(raw_api: DataFrame, plain_ntd: bool | None = None) -> DataFrame:
 
     The unit is guessed per run, which goes wrong for a run of small companies only; ``plain_ntd`` states it instead.
     """
-    figures = materialize(_figures(raw_api))
     response_id, quota_at = F.col("response_id"), F.col("quota_at")
     is_complete = F.col("period").isNotNull() & F.col("code").isNotNull() & F.col("revenue").isNotNull()
+    figures = materialize(_figures(raw_api).where(is_complete | F.col("is_quota")))
     is_large = is_complete & (F.col("revenue") > PLAIN_NTD_ABOVE)
     marked = _with_first_answers(figures, quota_at=F.col("is_quota"), large_at=is_large)
 

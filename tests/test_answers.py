@@ -3,10 +3,13 @@
 import json
 import random
 
+import pytest
+
 from revtide.operators.answers import api_coverage, api_revenue
-from tests.landed import answer, element
+from revtide.operators.watchlist import submitted_companies
+from tests.landed import answer, element, numbered
 from tests.plain_collector import number
-from tests.support import assert_same_rows, table
+from tests.support import assert_same_rows, column, table
 
 SPLINTERS = [*'{}[],:"\\ 0-.\n', "", "null", "true", "{}", "[]", '"x"', '"data":', '"status":402,', '"a":{"data":[1]},']
 
@@ -53,3 +56,15 @@ def test_outcomes_and_figures_of_damaged_answers(spark):
     raw_api = table(spark, "raw_api", rows)
     assert_same_rows(api_coverage(raw_api).select(*outcomes[0]), outcomes)
     assert_same_rows(api_revenue(raw_api).select(*figures[0]), figures)
+
+
+@pytest.mark.parametrize(
+    "escape", ['@],"x":[1', '1],"values":[@', '@],"closed":true} junk', '@,"x":1', '@,"closed":true} junk', "@,@"]
+)
+def test_a_body_cannot_break_out_of_the_document_it_is_parsed_in(spark, escape):
+    broken = {"run_id": 1, "body": escape.replace("@", '{"status":402}')}
+    raw_api = table(spark, "raw_api", numbered("response_id", [broken, answer(1, element("1001", "2026-03", 12))]))
+    assert column(api_coverage(raw_api), "outcome", "response_id") == ["unreadable", "ok"]
+    assert column(api_revenue(raw_api), "revenue") == [12]
+    files = [{"file_id": 1, "body": escape.replace("@", '{"companies":[{"code":"1001"}]}')}]
+    assert not submitted_companies(table(spark, "watchlist_files", files)).collect()
