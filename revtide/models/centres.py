@@ -1,41 +1,35 @@
-"""Starting points for distributed clustering, from a sample whose size doesn't depend on the table's."""
+"""The step that k-means repeats, as one pass over all companies: the mean profile under each label."""
+
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def sample_profiles(companies: DataFrame, size: int) -> np.ndarray:
-    """The ``profile`` arrays of at most ``size`` companies, picked by a hash of the code so that reruns agree."""
-    picked = companies.orderBy(F.xxhash64("code"), "code").limit(size).select("profile")
-    return np.array(picked.toArrow()["profile"].to_pylist())
-
-
-def seed_centres(sample: np.ndarray, count: int, restarts: int = 1, steps: int = 50) -> np.ndarray:
-    """Up to ``count`` k-means centres, each nearest to some of the sample: the best of several k-means++ starts."""
-    random = np.random.default_rng(0)
-    attempts = (_settle(sample, _scatter(sample, count, random), steps) for _ in range(restarts))
-    return min(attempts, key=lambda centres: np.square(sample - centres[_nearest(sample, centres)]).sum())
-
-
-def _scatter(sample: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    centres = [sample[random.integers(len(sample))]]
-    distance = np.square(sample - centres[0]).sum(axis=1)
-    while len(centres) < count and distance.any():
-        centres.append(sample[random.choice(len(sample), p=distance / distance.sum())])
-        distance = np.minimum(distance, np.square(sample - centres[-1]).sum(axis=1))
-    return np.array(centres)
-
-
-def _settle(sample: np.ndarray, centres: np.ndarray, steps: int) -> np.ndarray:
-    for _ in range(steps):
-        _, labels, sizes = np.unique(_nearest(sample, centres), return_inverse=True, return_counts=True)
-        means = np.column_stack([np.bincount(labels, values) for values in sample.T]) / sizes[:, None]
-        if np.array_equal(means, centres):
-            break
-        centres = means
-    return centres[np.unique(_nearest(sample, centres))]
-
-
-def _nearest(sample: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.argmax(sample @ centres.T - np.square(centres).sum(axis=1) / 2, axis=1)
+def mean_profiles(
+    companies: DataFrame, labels_of: Callable[[np.ndarray], np.ndarray], shape: tuple[int, int]
+) -> tuple[np.ndarray, np.ndarray]:
+    """A matrix of the given ``shape`` with each label's mean ``profile``, and how many companies have each label.
+
+    ``labels_of`` gives every row of a matrix of profiles a row of labels, so one pass can serve several groupings.
+    Only sums leave a task. A label that nobody has gets a mean of zeros.
+    """
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            profiles = batch["profile"].flatten().to_numpy().reshape(batch.num_rows, shape[1])
+            labels, places, sizes = np.unique(labels_of(profiles), return_inverse=True, return_counts=True)
+            sums = np.zeros((len(labels), shape[1]))
+            np.add.at(sums, places, profiles[:, None])
+            yield pa.record_batch([labels, sizes, *sums.T], names=["label", "size", *dimensions])
+
+    dimensions = [f"x{number}" for number in range(shape[1])]
+    schema = ", ".join(["label long", "size long", *(f"{name} double" for name in dimensions)])
+    partial = companies.select("profile").mapInArrow(add_up, schema)
+    totals = partial.groupBy("label").agg(*map(F.sum, partial.columns[1:])).toArrow()
+    labels, counts, *sums = (column.to_numpy() for column in totals.columns)
+    means, sizes = np.zeros(shape), np.zeros(shape[0], np.int64)
+    means[labels], sizes[labels] = np.column_stack(sums) / counts[:, None], counts
+    return means, sizes

@@ -1,66 +1,103 @@
 """Grouping companies by the shape of their season, with k-means over their twelve seasonal factors.
 
-A single random start often ends in a poor grouping, and MLlib's k-means takes no starting centres. So many starts
-are tried on a bounded sample, and the best is then iterated over all companies, one aggregation per step.
+A single random start often ends in a poor grouping, and MLlib runs one start at a time. Here many starts are seeded,
+iterated and compared on all companies, and every pass over them advances all starts together.
 """
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revtide.models.centres import sample_profiles, seed_centres
+from revtide.models.centres import mean_profiles
 from revtide.operators.series import seasonal_index
 from revtide.sources.tables import empty_table
 from revtide.sources.workspace import materialize
 
+MONTHS = 12
 RESTARTS = 20
-MAX_STEPS = 100
 
 # Iteration ends once no more than this share of the companies is nearer to another cluster's mean than to its own.
 UNSETTLED_SHARE = 0.005
 
 
-def seasonality_clusters(facts: DataFrame, clusters: int = 6, sample_size: int = 4096) -> DataFrame:
+def seasonality_clusters(facts: DataFrame, clusters: int = 6, restarts: int = RESTARTS) -> DataFrame:
     """Each company's ``cluster`` and the squared ``distance`` from its factors to the mean of that cluster."""
     factors = F.sort_array(F.collect_list(F.struct("month", "factor")))["factor"]
     companies = materialize(seasonal_index(facts).groupBy("code").agg(factors.alias("profile")))
-    sample = sample_profiles(companies, sample_size)
-    if not len(sample):
+    if companies.isEmpty():
         return empty_table(facts.sparkSession, "code string, cluster int, distance double")
 
-    centres = seed_centres(sample, clusters, RESTARTS).tolist()
-    means, _ = _step(companies, centres, centres)
-    for _ in range(MAX_STEPS):
-        next_means, moved_share = _step(companies, means, centres)
-        if moved_share <= UNSETTLED_SHARE:
-            break
-        centres, means = means, next_means
-    assigned = companies.withColumn("cluster", _nearest(centres))
-    return assigned.select("code", "cluster", F.get(_distances(means), "cluster").alias("distance"))
+    centres = _seeds(companies, clusters, restarts)
+    means, _, spread = _step(companies, centres, centres)
+    while True:
+        next_means, moved_share, next_spread = _step(companies, means, centres)
+        if moved_share[best := spread.argmax()] <= UNSETTLED_SHARE:
+            return companies.select("code", _placement(centres[best], means[best]).alias("in")).select("code", "in.*")
+        centres, means, spread = means, next_means, next_spread
+
+
+def _distances_to(centres: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from profiles to their squared distances, by company, start and centre."""
+    return lambda profiles: sum(np.square(profiles[:, None, None, m] - centres[..., m]) for m in range(MONTHS))
+
+
+def _seeds(companies: DataFrame, clusters: int, restarts: int) -> np.ndarray:
+    """Centres by k-means++: each next one is a company drawn in proportion to its distance from those so far."""
+    centres = np.empty((restarts, 0, MONTHS))
+    for number in range(clusters):
+        draws = [F.xxhash64("code", F.lit(number), F.lit(start)) for start in range(restarts)]
+        entrants = companies.select("profile", F.array(*draws).alias("draws"))
+        finalists = entrants.mapInArrow(_race(centres), "start long, speed double, profile array<double>")
+        winners = finalists.groupBy("start").agg(F.max(F.struct("speed", "profile"))["profile"]).collect()
+        centres = np.concatenate([centres, [[profile] for _, profile in sorted(winners)]], axis=1)
+    return centres
+
+
+def _race(centres: np.ndarray) -> Callable:
+    """Dividing each weight by an exponential draw and taking the greatest is a weighted choice that needs no total."""
+    distances = _distances_to(centres)
+
+    def fastest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            profiles, draws = (column.flatten().to_numpy().reshape(batch.num_rows, -1) for column in batch.columns)
+            weights = distances(profiles).min(axis=2) if centres.size else 1.0
+            speeds = weights / -np.log(((draws.view(np.uint64) >> 12) + 0.5) / 2**52)
+            winners = batch["profile"].take(speeds.argmax(axis=0)).cast(pa.list_(pa.float64()))
+            yield pa.record_batch({"start": range(len(centres)), "speed": speeds.max(axis=0), "profile": winners})
+
+    return fastest
+
 
+def _step(companies: DataFrame, centres: np.ndarray, former: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each start: its centres' means, the share that ``former`` assigned otherwise, and the spread of the means.
 
-def _step(companies: DataFrame, centres: list[list[float]], former: list[list[float]]) -> tuple[list, float]:
-    """The mean of each centre's companies, and the share that the ``former`` centres had assigned differently."""
-    assigned = companies.withColumns({"cluster": _nearest(centres), "former": _nearest(former)})
-    clusters = assigned.groupBy("cluster").agg(
-        F.array(*(F.avg(F.col("profile")[month]) for month in range(12))).alias("mean"),
-        F.count_if(F.col("cluster") != F.col("former")).alias("n_moved"),
-        F.count("*").alias("n_companies"),
-    )
-    rows = {row["cluster"]: row for row in clusters.collect()}
-    means = [rows[cluster]["mean"] if cluster in rows else centre for cluster, centre in enumerate(centres)]
-    return means, sum(row["n_moved"] for row in rows.values()) / sum(row["n_companies"] for row in rows.values())
+    The spread is the sum of the means' squared lengths over all companies. The greater it is, the tighter the clusters.
+    """
+    restarts, clusters, _ = centres.shape
+    now, before = _distances_to(centres), _distances_to(former)
 
+    def moves(profiles: np.ndarray) -> np.ndarray:
+        move = np.arange(restarts), now(profiles).argmin(axis=2), before(profiles).argmin(axis=2)
+        return np.ravel_multi_index(move, (restarts, clusters, clusters))
 
-def _distances(centres: list[list[float]]) -> Column:
-    """The squared distance from ``profile`` to each centre."""
-    profile = F.col("profile")
+    move_means, move_sizes = mean_profiles(companies, moves, (restarts * clusters**2, MONTHS))
+    sums = (move_means * move_sizes[:, None]).reshape(restarts, clusters, clusters, MONTHS).sum(axis=2)
+    move_sizes = move_sizes.reshape(restarts, clusters, clusters)
+    sizes = move_sizes.sum(axis=2, keepdims=True)
+    means = np.where(sizes > 0, sums / np.maximum(sizes, 1), np.inf)
+    spread = (np.square(sums) / np.maximum(sizes, 1)).sum(axis=(1, 2))
+    return means, 1 - move_sizes.trace(axis1=1, axis2=2) / move_sizes[0].sum(), spread
 
-    def distance(centre: Column) -> Column:
-        return F.aggregate(F.zip_with(profile, centre, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda a, b: a + b)
 
-    return F.transform(F.lit(centres), distance)
+def _placement(centres: np.ndarray, means: np.ndarray) -> Column:
+    distances = _distances_to(np.stack([centres, means]))
 
+    def place(batch: pa.Array) -> pa.Array:
+        to_centres, to_means = distances(batch.flatten().to_numpy().reshape(-1, MONTHS)).swapaxes(0, 1)
+        cluster = to_centres.argmin(axis=1).astype(np.int32)
+        return pa.StructArray.from_arrays([cluster, to_means[np.arange(len(batch)), cluster]], ["cluster", "distance"])
 
-def _nearest(centres: list[list[float]]) -> Column:
-    numbered = F.transform(_distances(centres), lambda distance, cluster: F.struct(distance, cluster.alias("cluster")))
-    return F.array_min(numbered)["cluster"]
+    return F.arrow_udf(place, "cluster int, distance double")("profile")

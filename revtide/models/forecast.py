@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revtide.functions.months import month_text, period_of
-from revtide.functions.numbers import NTD_PER_STORED_UNIT
+from revtide.functions.numbers import NTD_PER_STORED_UNIT, is_finite
 from revtide.functions.timeline import latest_month, month_earlier, on_timeline, rows_earlier
 from revtide.models.regression import normal_equations
 from revtide.sources.workspace import materialize
@@ -38,12 +38,37 @@ def backtest(facts: DataFrame, months: int = 12) -> DataFrame:
 
 
 def next_month(facts: DataFrame) -> DataFrame:
-    """The forecast for the month after the table's last, for every company with enough history up to then."""
-    positive = facts.where(F.col("revenue") > 0).select("code", "date", "revenue")
+    """One forecast for every stored company, for the month after the table's last, with the ``method`` behind it.
+
+    It is the ``model`` after two unbroken years of positive revenue. Failing that it is ``naive``, the last month
+    moved by last year's step, if those three figures are positive, and otherwise the ``last_positive`` revenue, or 0
+    if there was none. A company that lacks the table's last month gets that figure too, marked as ``not_filing``.
+    """
+    last_period, revenue = period_of(latest_month(facts)), F.col("revenue")
+    positive = facts.where(revenue > 0).select("code", "date", "revenue")
     latest = positive.where(F.col("date") == latest_month(facts))
     coming = latest.select("code", month_text(period_of("date") + 1).alias("date"))
-    forecasts = _forecasts(positive.unionByName(coming, allowMissingColumns=True), period_of(latest_month(facts)) + 1)
-    return forecasts.select("code", "date", "naive", "forecast")
+    modelled = _forecasts(positive.unionByName(coming, allowMissingColumns=True), last_period + 1)
+
+    def months_back(months: int) -> Column:
+        return F.max(F.when((F.col("age") == months) & (revenue > 0), revenue))
+
+    aged = facts.withColumns({"age": last_period - period_of("date"), "date": month_text(last_period + 1)})
+    companies = aged.groupBy("code", "date").agg(
+        (F.min("age") == 0).alias("is_filing"),
+        (months_back(0) * months_back(11) / months_back(12)).alias("naive"),
+        F.min_by(revenue, F.when(revenue > 0, F.col("age"))).alias("last_positive"),
+    )
+    naive = F.when(is_finite("naive"), F.col("naive"))
+    method = (
+        F.when(F.col("forecast").isNotNull(), "model")
+        .when(naive.isNotNull(), "naive")
+        .when(F.col("is_filing"), "last_positive")
+        .otherwise("not_filing")
+    )
+    best = F.coalesce("forecast", naive, "last_positive", F.lit(0.0))
+    both = companies.join(modelled.select("code", "forecast"), "code", "left")
+    return both.select("code", "date", naive.alias("naive"), best.alias("forecast"), method.alias("method"))
 
 
 def _forecasts(positive: DataFrame, first_period: Column) -> DataFrame:

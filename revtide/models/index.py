@@ -1,11 +1,14 @@
 """A revenue index of the typical company that listings, delistings and missing filers don't move.
 
 The model is ``ln(revenue) = level of the company + effect of the month``. Given the effects, a company's best level
-is a plain mean, so the levels can be eliminated exactly. What remains is one linear system over the months. Every
-company adds to it independently: one distributed pass builds it, and its size depends on the calendar alone.
+is a plain mean, so the levels can be eliminated exactly. What remains is one linear system over the months.
+
+That system is never written out. A company couples all its months with each other, but they form a few unbroken
+stretches, so its part is fixed by the edges where those begin and end. Spark adds up the couplings between edges,
+and conjugate gradients solve the system from these sums, whose number depends on the calendar alone.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -13,63 +16,77 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revtide.functions.months import month_text, period_of
+from revtide.session import side_by_side
+from revtide.sources.workspace import materialize
 
-# 250 years. The system has the square of this many entries and is solved in one process.
-MAX_MONTHS = 3000
+RELATIVE_RESIDUAL = 1e-14
 
 
 def market_index(facts: DataFrame) -> DataFrame:
     """The index per month with positive revenue, 100 in the earliest; null if no companies link a month to that."""
-    positive = facts.where(F.col("revenue") > 0).withColumn("period", period_of("date"))
-    months = positive.groupBy("period").agg(F.count("*").alias("n_companies")).toArrow().sort_by("period")
-    if months.num_rows > MAX_MONTHS:
-        raise ValueError(f"The history has {months.num_rows} months; an index can span at most {MAX_MONTHS}.")
-    effects = _solve(_month_system(positive, months["period"].to_numpy())) if months.num_rows else np.empty(0)
-    index = months.append_column("index_value", pa.array(100 * np.exp(effects), mask=np.isnan(effects)))
+    month = F.struct(period_of("date").alias("period"), F.ln("revenue").alias("log_revenue"))
+    histories = (F.collect_list(month).alias("months"), F.avg(F.ln("revenue")).alias("level"))
+    companies = materialize(facts.where(F.col("revenue") > 0).groupBy("code").agg(*histories))
+    totals = (F.count("*").alias("n_companies"), F.sum(F.col("log_revenue") - F.col("level")).alias("excess"))
+    by_month = companies.select("level", F.inline("months")).groupBy("period").agg(*totals)
+    months, couplings = side_by_side(facts.sparkSession, by_month.toArrow, _couplings(companies).toArrow)
+    effects = _effects(months, couplings) if months.num_rows else np.empty(0)
+    values = pa.array(100 * np.exp(effects), mask=np.isnan(effects))
+    index = months.drop_columns("excess").append_column("index_value", values)
     indexed = facts.sparkSession.createDataFrame(index, "period int, n_companies bigint, index_value double")
     return indexed.select(month_text("period").alias("date"), "n_companies", "index_value")
 
 
-def _month_system(positive: DataFrame, periods: np.ndarray) -> np.ndarray:
-    """The equations ``[A | b]`` for the month effects, summed over all companies."""
-    size = len(periods)
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system = np.zeros((size, size + 1))
-        for batch in batches:
-            n_filed = batch["months"].value_lengths().to_numpy()
-            period, log_revenue = (column.to_numpy() for column in batch["months"].flatten().flatten())
-            company, month = np.repeat(np.arange(len(n_filed)), n_filed), np.searchsorted(periods, period)
-            filed = np.zeros((len(n_filed), size))
-            filed[company, month] = 1
-            mean = np.bincount(company, log_revenue) / n_filed
-            system[:, :size] += np.diag(filed.sum(axis=0)) - filed.T @ (filed / n_filed[:, None])
-            system[:, size] += np.bincount(month, log_revenue - mean[company], size)
-        entries = np.flatnonzero(system)
-        yield pa.record_batch({"entry": entries, "value": system.ravel()[entries]})
-
-    sums = (
-        positive.groupBy("code")
-        .agg(F.collect_list(F.struct("period", F.ln("revenue").alias("log_revenue"))).alias("months"))
-        .select("months")
-        .mapInArrow(add_up, "entry bigint, value double")
-        .groupBy("entry")
-        .agg(F.sum("value").alias("value"))
-        .toArrow()
+def _couplings(companies: DataFrame) -> DataFrame:
+    """For two edges, the sum of one over the number of months of the companies that have both.
+
+    An edge has the sign 1 at the first period of a stretch, and -1 at the period after its last.
+    """
+    filed = F.col("months.period")
+    following = F.transform(filed, lambda period: period + 1)
+    starts = F.transform(F.array_except(filed, following), lambda period: F.struct(period.alias("at"), F.lit(1)))
+    ends = F.transform(F.array_except(following, filed), lambda period: F.struct(period.alias("at"), F.lit(-1)))
+    return (
+        companies.groupBy(F.sort_array(F.concat(starts, ends)).alias("edges"))
+        .agg(F.sum(1 / F.size(filed)).alias("weight"), F.count("*").alias("n_companies"))
+        .select("*", F.inline("edges").alias("row", "row_sign"))
+        .select("*", F.inline("edges").alias("column", "column_sign"))
+        .groupBy("row", "row_sign", "column", "column_sign")
+        .agg(F.sum("weight"), F.sum("n_companies"))
     )
-    system = np.zeros((size, size + 1))
-    system.flat[sums["entry"].to_numpy()] = sums["value"].to_numpy()
-    return system
-
-
-def _solve(system: np.ndarray) -> np.ndarray:
-    """The effects with the first month's fixed at 0; NaN for months that share no chain of companies with it."""
-    matrix, target = system[:, :-1], system[:, -1]
-    linked = reached = np.arange(len(target)) == 0
-    while reached.any():
-        reached = (matrix[reached] < 0).any(axis=0) & ~linked
-        linked = linked | reached
-    free = np.flatnonzero(linked)[1:]
-    effects = np.where(linked, 0.0, np.nan)
-    effects[free] = np.linalg.solve(matrix[np.ix_(free, free)], target[free])
-    return effects
+
+
+def _effects(months: pa.Table, couplings: pa.Table) -> np.ndarray:
+    """Each month's effect, with the earliest fixed at 0; NaN for those that share no chain of companies with it."""
+    periods, n_companies, excess = (column.to_numpy() for column in months.columns)
+    row, row_sign, column, column_sign, weight, n_sharing = (column.to_numpy() for column in couplings.columns)
+    row, column, periods = row - periods.min(), column - periods.min(), periods - periods.min()
+    size, signed = row.max() + 1, row_sign * column_sign * weight
+    filers = np.bincount(periods, n_companies, size)
+
+    # Two neighbouring months are in one era if some company has both. Eras are joined by companies with gaps.
+    both_start = (row_sign > 0) & (column_sign > 0)
+    era = np.cumsum(filers == np.bincount(row, n_sharing * both_start * (row == column), size))
+    reached = np.arange(size + 1) == era[0]
+    while (joining := both_start & reached[era[row]] & ~reached[era[column]]).any():
+        reached[era[column[joining]]] = True
+    is_free = reached[era] & (np.arange(size) > 0)
+
+    def times_system(effects: np.ndarray) -> np.ndarray:
+        from_here_on = np.cumsum(effects[::-1])[::-1]
+        return is_free * (filers * effects - np.cumsum(np.bincount(row, signed * from_here_on[column], size)))
+
+    effects = _conjugate_gradients(times_system, is_free * np.bincount(periods, excess, size), np.maximum(filers, 1))
+    return np.where(reached[era], effects, np.nan)[periods]
+
+
+def _conjugate_gradients(times: Callable, target: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    solution, residual, direction = np.zeros_like(target), target, target / scale
+    error = first_error = residual @ direction
+    while error > RELATIVE_RESIDUAL**2 * first_error:
+        image = times(direction)
+        step = error / (direction @ image)
+        solution, residual = solution + step * direction, residual - step * image
+        error, last_error = residual @ (residual / scale), error
+        direction = residual / scale + error / last_error * direction
+    return solution

@@ -1,8 +1,9 @@
 """Finding, for each company, the others whose recent growth moved most like its own.
 
 Centred and scaled to unit length, two growth profiles have their Pearson correlation as dot product, so this is a
-nearest-neighbour search. The profiles are divided into about sqrt(n) cells, and a company looks only in the cells
-nearest to it. A good peer in a farther cell can be missed, but every correlation returned is exact.
+nearest-neighbour search. The profiles are divided into cells of a fixed mean size, and a company looks only in the
+cells nearest to it. Their number, and so the comparisons per company, grows with the square of the logarithm of the
+companies. A good peer in a farther cell can be missed, but every correlation returned is exact.
 """
 
 import math
@@ -14,14 +15,14 @@ from pyspark.sql import functions as F
 
 from revtide.functions.months import period_of
 from revtide.functions.timeline import latest_month
-from revtide.models.centres import sample_profiles, seed_centres
+from revtide.models.cells import CellTree, fit_cells
+from revtide.operators.skew import broadcast_if_small
 from revtide.sources.tables import empty_table
 from revtide.sources.workspace import materialize
 
 PROFILE_MONTHS = 24
 
-MAX_CELLS = 1024
-SAMPLE_PER_CELL = 16
+COMPANIES_PER_CELL = 16
 
 # A task compares at most this many seekers with this many candidates at once. Larger cells take several tiles.
 TILE_SIZE = 2000
@@ -30,19 +31,24 @@ TILE_SIZE = 2000
 def growth_peers(facts: DataFrame, peers: int = 5, tile_size: int = TILE_SIZE) -> DataFrame:
     """The best ``peers`` found for every company with positive revenue throughout the table's last three years."""
     companies = materialize(growth_profiles(facts))
-    n_cells = min(math.isqrt(companies.count()), MAX_CELLS)
+    n_cells = math.ceil(companies.count() / COMPANIES_PER_CELL)
     if not n_cells:
         return empty_table(facts.sparkSession, "code string, rank int, peer_code string, correlation double")
-    centres = seed_centres(sample_profiles(companies, n_cells * SAMPLE_PER_CELL), n_cells, steps=5)
+    tree, probes = fit_cells(companies, n_cells, PROFILE_MONTHS), cells_to_probe(n_cells, peers)
+    housed = materialize(companies.withColumn("home", _nearest_cells("profile", tree, probes)[0]))
 
-    # No cell is empty, so looking in more cells than peers are wanted always finds enough of them.
-    probes = max(2 * peers, math.isqrt(n_cells))
-    located = materialize(companies.withColumn("cells", _nearest_cells("profile", centres, probes)))
+    # Only cells with companies are probed, so looking in more of them than peers are wanted always finds enough.
+    occupied = tree.holding(housed.select("home").distinct().toArrow()["home"].to_numpy())
+    located = materialize(housed.withColumn("cells", _nearest_cells("profile", occupied, probes)))
     found = _best_in_tiles(_tiles(located, peers, tile_size), peers)
     rank = F.row_number().over(Window.partitionBy("code").orderBy(F.desc("correlation"), "peer_code"))
     return found.select("code", rank.alias("rank"), "peer_code", "correlation").where(F.col("rank") <= peers)
 
 
+def cells_to_probe(n_cells: int, peers: int) -> int:
+    return max(2 * peers, math.ceil(math.log2(n_cells) ** 2 / 2))
+
+
 def growth_profiles(facts: DataFrame) -> DataFrame:
     """Each eligible company's log growth over a year earlier in the last 24 months.
 
@@ -70,12 +76,11 @@ def _log_ratio(a: Column, b: Column) -> Column:
     return F.when((a / b).between(1e-300, 1e300), F.ln(a / b)).otherwise(F.ln(a) - F.ln(b))
 
 
-def _nearest_cells(profile: str, centres: np.ndarray, count: int) -> Column:
+def _nearest_cells(profile: str, tree: CellTree, count: int) -> Column:
     """The numbers of the ``count`` nearest cells, nearest first."""
 
     def nearest(batch: pa.Array) -> pa.Array:
-        profiles = batch.flatten().to_numpy().reshape(len(batch), -1)
-        cells = np.argsort(np.square(centres).sum(axis=1) / 2 - profiles @ centres.T, axis=1)[:, :count]
+        cells = tree.nearest(batch.flatten().to_numpy().reshape(len(batch), -1), count)
         return pa.FixedSizeListArray.from_arrays(cells.ravel(), cells.shape[1]).cast(pa.list_(pa.int32()))
 
     return F.arrow_udf(nearest, "array<int>")(profile)
@@ -91,7 +96,7 @@ def _tiles(located: DataFrame, peers: int, tile_size: int) -> DataFrame:
     candidates = (
         located.withColumn("copy", F.row_number().over(Window.partitionBy("profile").orderBy("code")))
         .where(F.col("copy") <= peers + 1)
-        .select("code", "profile", F.col("cells")[0].alias("cell"), F.lit(False).alias("seeks"))
+        .select("code", "profile", F.col("home").alias("cell"), F.lit(False).alias("seeks"))
     )
     entries = seekers.unionByName(candidates)
     seeks = F.col("seeks")
@@ -104,7 +109,7 @@ def _tiles(located: DataFrame, peers: int, tile_size: int) -> DataFrame:
         return F.explode(F.when(takes_one, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
 
     return (
-        entries.join(F.broadcast(grid.where(F.col("n_columns") > 0)), "cell")
+        entries.join(broadcast_if_small(grid.where(F.col("n_columns") > 0)), "cell")
         .withColumn("tile_row", lanes("n_rows", seeks))
         .withColumn("tile_column", lanes("n_columns", ~seeks))
         .select("cell", "tile_row", "tile_column", "seeks", "code", "profile")

@@ -6,13 +6,25 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from revtide.models import anomalies, clusters, forecast, index, peers
+from revtide.models import anomalies, cells, clusters, forecast, index, peers
 from revtide.operators.updates import coverage_estimates
 from revtide.plans import feed, market, modelling
 from revtide.plans.feed_sql import VALID_UPDATES_SQL
 from revtide.plans.growth_sql import REVENUE_METRICS_SQL, SEASONAL_INDEX_SQL
 from revtide.sources.inputs import read_history
-from tests.support import add_months, assert_same_rows, column, figures, load, rows_of, run_sql, series, table
+from tests.support import (
+    LIKE_A_LARGE_TABLE,
+    add_months,
+    assert_same_rows,
+    column,
+    figures,
+    load,
+    rows_of,
+    run_sql,
+    series,
+    settings,
+    table,
+)
 
 
 @pytest.fixture(params=["data_dir", "odd_dir"])
@@ -79,6 +91,17 @@ def test_months_that_no_company_links_to_the_first_have_no_index(spark):
     assert values == pytest.approx([100, 200, None, 600, None, None])
 
 
+def test_the_index_spans_thousands_of_months(spark):
+    effects = np.random.default_rng(5).normal(0, 0.1, 3001)
+    history = [
+        row
+        for n, start in enumerate(range(0, 3000, 50))
+        for row in series(f"{n:04d}", add_months("1800-01", start), (n + 1) * np.exp(effects[start : start + 60]))
+    ]
+    values = column(index.market_index(table(spark, "revenue_history", history)), "index_value", "date")
+    assert values == pytest.approx(100 * np.exp(effects - effects[0]), rel=1e-9)
+
+
 def test_trend_and_season_equal_a_fit_per_company(spark, folder):
     names, expected = ("annual_factor", "season_factor", "february_factor"), []
     for code, own in positive_series(load(folder, "revenue_history")).items():
@@ -119,7 +142,24 @@ def test_a_forecast_is_the_same_without_its_own_and_later_months(spark, small_da
     in_hindsight = forecast.backtest(facts).where(F.col("date") == month).drop("actual")
     ahead = forecast.next_month(facts.where(F.col("date") < month))
     assert in_hindsight.count() > 0
-    assert_same_rows(ahead.join(in_hindsight, "code", "left_semi"), in_hindsight)
+    assert_same_rows(ahead.join(in_hindsight, "code", "left_semi"), in_hindsight.withColumn("method", F.lit("model")))
+
+
+def test_every_company_gets_a_forecast_for_the_next_month(spark):
+    histories = {
+        "1001": ("2023-07", [8] * 30, 8, "model"),
+        "1002": ("2025-11", [5, 6], 6, "last_positive"),
+        "1003": ("2024-12", [10, 15, None, *[9] * 9, 20], 30, "naive"),
+        "1004": ("2023-07", [7] * 29 + [0], 7, "last_positive"),
+        "1005": ("2025-12", [-3], 0, "last_positive"),
+        "1006": ("2025-01", [1, 4], 4, "not_filing"),
+    }
+    facts = table(spark, "revenue_history", [row for code, own in histories.items() for row in series(code, *own[:2])])
+    expected = [
+        {"code": code, "date": "2026-01", "forecast": float(value), "method": method}
+        for code, (*_, value, method) in histories.items()
+    ]
+    assert_same_rows(forecast.next_month(facts).drop("naive"), expected)
 
 
 def test_a_unit_slip_does_not_carry_into_the_next_forecast(spark):
@@ -160,6 +200,16 @@ def test_peers_among_noise_with_a_crowd_of_copies_and_small_tiles(spark):
     assert share_of_good_peers(found, history) > 0.9
 
 
+def test_peers_are_found_through_a_tree_of_several_levels(spark, monkeypatch):
+    monkeypatch.setattr(cells, "MAX_BRANCHES", 12)
+    history = invented_history(np.random.default_rng(6).normal(8, 0.2, (1200, 36)))
+    assert share_of_good_peers(peers.growth_peers(table(spark, "revenue_history", history)), history) > 0.85
+
+
+def test_a_thousand_times_the_companies_take_few_more_comparisons_each():
+    assert peers.cells_to_probe(64_000, peers=5) < 8 * peers.cells_to_probe(64, peers=5)
+
+
 def test_peers_when_few_companies_are_eligible(spark):
     history = invented_history(np.random.default_rng(2).normal(8, 0.2, (3, 36)))
     history += series("1001", "2018-01", [7] * 36) + series("1002", "2018-01", range(36))
@@ -183,12 +233,13 @@ def best_of_ten_kmeans(profiles):
     return min(costs)
 
 
-@pytest.mark.parametrize("sample_size", [4096, 30])
-def test_clusters_are_settled_and_tight(spark, data_dir, sample_size):
+@pytest.mark.parametrize("plans", [{}, LIKE_A_LARGE_TABLE], ids=["one_task", "many_tasks"])
+def test_clusters_are_settled_and_tight(spark, data_dir, plans):
     factors = run_sql(data_dir, f"{SEASONAL_INDEX_SQL} ORDER BY 1, 2")
     profiles = factors["factor"].to_numpy().reshape(-1, 12)
     facts = read_history(spark, data_dir)
-    found = clusters.seasonality_clusters(facts, sample_size=sample_size).toArrow().sort_by("code")
+    with settings(spark, plans):
+        found = clusters.seasonality_clusters(facts).toArrow().sort_by("code")
     used, labels = np.unique(found["cluster"], return_inverse=True)
     means = [profiles[labels == label].mean(axis=0) for label in range(len(used))]
     distances = np.square(profiles[:, None] - means).sum(axis=2)
