@@ -7,7 +7,7 @@ consecutive readings. Windows work within a slice, and a summary of one row per
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revtide.operators.skew import ROWS_PER_TASK, with_slices
+from revtide.operators.skew import ROWS_PER_TASK, broadcast_if_small, with_slices
 from revtide.operators.updates import READING_ORDER, valid_updates
 from revtide.schemas import FACT_KEY
 
@@ -16,7 +16,8 @@ def revision_history(updates: DataFrame, rows_per_task: int = ROWS_PER_TASK) ->
     """One row per stretch of readings with the same revenue, with the time during which that version held."""
     readings = valid_updates(updates).select(*FACT_KEY, *READING_ORDER, "revenue")
     stretches = _stretches(with_slices(readings, FACT_KEY, READING_ORDER, rows_per_task))
-    numbered = stretches.join(F.broadcast(_versions_before(stretches)), [*FACT_KEY, "slice"], "left").withColumn(
+    carried = broadcast_if_small(_versions_before(stretches))
+    numbered = stretches.join(carried, [*FACT_KEY, "slice"], "left").withColumn(
         "own_version", (F.col("stretch") + F.coalesce("versions_before", F.lit(0))).cast("int")
     )
 
@@ -60,7 +61,7 @@ def revenue_as_known(requests: DataFrame, updates: DataFrame, rows_per_task: int
     return (
         events.withColumn("known", F.max("figure").over(in_slice))
         .dropna(subset="request_id")
-        .join(F.broadcast(carried), ["code", "slice"], "left")
+        .join(broadcast_if_small(carried), ["code", "slice"], "left")
         .withColumn("known", F.greatest("known", "carried"))
         .select("request_id", "code", "known.date", "known.revenue", "known.update_id")
     )

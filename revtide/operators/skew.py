@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,9 +11,6 @@ from revtide.sources.workspace import materialize
 # A key with more rows than this is split over several tasks.
 ROWS_PER_TASK = 50_000
 
-# Only the largest keys are split. Any other holds under 0.1% of the rows and is processed in one piece.
-MAX_HOT_KEYS = 1000
-
 # The sample that finds hot keys holds about this many rows of a key that just fills a task.
 SAMPLE_PER_TASK = 200
 
@@ -44,21 +40,29 @@ def spread(rows: DataFrame, row_id: str) -> DataFrame:
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark narrow ``rows`` for broadcast if there are at most ``max_rows``; otherwise leave the join to Spark."""
-    head = rows.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return rows
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+    return _checked_broadcast(rows, max_rows)[1]
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str], rows_per_task: int) -> dict[int, int]:
-    """For the keys too large for one task, by hash, about how many tasks each needs: at most ``MAX_HOT_KEYS``.
+def hot_keys(rows: DataFrame, key: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame | None:
+    """Every key too large for one task, as its ``_key_hash`` and about how many ``_shares`` it needs; None if none.
 
     Sizes are estimated from a sample. They only steer how work is divided, so an error never changes a result.
     """
     fraction = min(SAMPLE_PER_TASK / rows_per_task, 1.0)
-    sizes = rows.select(*key).sample(fraction, seed=0).groupBy(F.xxhash64(*key).alias("key_hash"))
-    needs = sizes.agg(F.ceil(F.count("*") / fraction / rows_per_task).alias("tasks")).where(F.col("tasks") > 1)
-    return dict(needs.orderBy(F.desc("tasks")).take(MAX_HOT_KEYS))
+    sizes = rows.select(*key).sample(fraction, seed=0).groupBy(F.xxhash64(*key).alias("_key_hash"))
+    needs = sizes.agg(F.ceil(F.count("*") / fraction / rows_per_task).alias("_shares")).where(F.col("_shares") > 1)
+    n_keys, table = _checked_broadcast(needs, MAX_BROADCAST_ROWS)
+    if not n_keys:
+        return None
+    return table if n_keys <= MAX_BROADCAST_ROWS else materialize(table)
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], row_id: str, how: str = "inner") -> DataFrame:
+    """An inner or left join with a narrow table: by broadcast if that is small, and salted otherwise."""
+    n_rows, table = _checked_broadcast(lookup, MAX_BROADCAST_ROWS)
+    if n_rows <= MAX_BROADCAST_ROWS:
+        return rows.join(table, list(key), how)
+    return salted_join(rows, lookup, key, row_id, how)
 
 
 def salted_join(
@@ -75,16 +79,26 @@ def salted_join(
     The rows of a hot key are dealt into as many shares as their number calls for, and only the lookup rows of hot
     keys are repeated, once per share. ``fan_out`` is about how many lookup rows a key has.
     """
-    width = _shuffle_width(rows)
+    hot = hot_keys(rows, key, max(rows_per_task // fan_out, 1))
+    return join_in_shares(rows, lookup, key, row_id, hot, how, fan_out)
+
+
+def join_in_shares(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    row_id: str,
+    hot: DataFrame | None,
+    how: str = "inner",
+    fan_out: int = 1,
+) -> DataFrame:
+    """``salted_join`` for a caller that already has the ``hot_keys``."""
     on = list(key)
-    if hot := hot_keys(rows, key, max(rows_per_task // fan_out, 1)):
-        table = pa.table({"_key_hash": list(hot), "_shares": [min(tasks, 4 * width) for tasks in hot.values()]})
-        hot_shares = F.broadcast(rows.sparkSession.createDataFrame(table))
+    if hot is not None:
         shares = F.coalesce("_shares", F.lit(1))
 
         def salted(side: DataFrame, salt: Column) -> DataFrame:
-            sized = side.withColumn("_key_hash", F.xxhash64(*key)).join(hot_shares, "_key_hash", "left")
-            return sized.select(*side.columns, salt.alias("_salt"))
+            return _with_shares(side, key, hot).select(*side.columns, salt.alias("_salt"))
 
         # The partition number spreads even exact copies of one row.
         rows = salted(rows, F.pmod(F.xxhash64(row_id, F.spark_partition_id()), shares))
@@ -92,7 +106,7 @@ def salted_join(
         on.append("_salt")
     if fan_out > 1:
         # Spark sizes a join by its input. Left alone it would run one whose output is far larger in too few tasks.
-        rows, lookup = rows.repartition(width, *on), lookup.hint("merge")
+        rows, lookup = rows.repartition(_shuffle_width(rows), *on), lookup.hint("merge")
     return rows.join(lookup, on, how).drop("_salt")
 
 
@@ -102,16 +116,16 @@ def with_slices(
     """Add ``slice``, which cuts each hot key into consecutive ranges of ``order`` for windows to work on.
 
     An ordinary key is a single slice, number 0. The slices of a hot key have positive numbers that rise with
-    ``order``; in all there are no more of them than hot keys plus shuffle partitions. Exact copies of a row cannot
-    be cut apart, so within hot keys they are reduced to one.
+    ``order``, and hold about ``rows_per_task`` rows each. Exact copies of a row cannot be cut apart, so within hot
+    keys they are reduced to one.
     """
-    whole = rows.withColumn("slice", F.lit(0))
     hot = hot_keys(rows, key, rows_per_task)
-    if not hot:
-        return whole
-    is_hot = F.xxhash64(*key).isin(*hot)
-    ranges = rows.where(is_hot).distinct().repartitionByRange(_shuffle_width(rows), *key, *order)
-    return whole.where(~is_hot).unionByName(materialize(ranges.withColumn("slice", F.spark_partition_id() + 1)))
+    if hot is None:
+        return rows.withColumn("slice", F.lit(0))
+    sized, n_slices = _with_shares(rows, key, hot), hot.agg(F.sum("_shares")).first()[0]
+    whole = sized.where(F.col("_shares").isNull()).select(*rows.columns, F.lit(0).alias("slice"))
+    ranges = sized.dropna(subset="_shares").select(*rows.columns).distinct().repartitionByRange(n_slices, *key, *order)
+    return whole.unionByName(materialize(ranges.withColumn("slice", F.spark_partition_id() + 1)))
 
 
 def with_rank(
@@ -151,5 +165,17 @@ def with_rank(
     )
 
 
+def _checked_broadcast(rows: DataFrame, max_rows: int) -> tuple[int, DataFrame]:
+    """The number of rows, counted up to one more than ``max_rows``, and the table to join with."""
+    head = rows.limit(max_rows + 1).toArrow()
+    if head.num_rows > max_rows:
+        return head.num_rows, rows
+    return head.num_rows, F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+
+
+def _with_shares(rows: DataFrame, key: Sequence[str], hot: DataFrame) -> DataFrame:
+    return rows.withColumn("_key_hash", F.xxhash64(*key)).join(hot, "_key_hash", "left")
+
+
 def _shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
