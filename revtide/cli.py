@@ -13,15 +13,19 @@ from revtide.functions.months import checked_month
 from revtide.functions.site import DEFAULT_SITE, Site
 from revtide.jobs import analyzer, collector, upkeep
 from revtide.operators.batches import Landing
+from revtide.operators.dashboard import viewer_sidebar
 from revtide.operators.rankings import yoy_ranking
 from revtide.operators.watchlist import as_watchlist
 from revtide.plans.catalog import named_queries
 from revtide.session import build_session
+from revtide.sources.editions import Export
 from revtide.sources.inputs import MissingStoreError, read_history, read_store, read_table, read_watchlist_files
 from revtide.sources.tables import RevenueStore
 from revtide.sources.versions import VersionedFolder
 from revtide.streaming import feed, responses
 
+PREVIEW_ROWS = 30
+
 API_UNITS = {"guess": None, "ntd": True, "thousands": False}
 
 OPTIONS = {
@@ -35,17 +39,21 @@ OPTIONS = {
     "--admit": {"choices": collector.ADMISSIONS, "default": collector.NEW_MONTHS, "help": "what may enter the store"},
     "--all-companies": {"action": "store_true", "help": "collect unwatched companies too"},
     "--from-run": {"type": int, "metavar": "ID", "help": "start at this run even if it has been applied"},
+    "--abandon": {"type": int, "nargs": "+", "default": (), "metavar": "ID", "help": "unlisted runs to pass over"},
     "--api-unit": {"choices": API_UNITS, "default": "guess", "help": "unit of the API's figures"},
     "--hosts": {"nargs": "+", "default": DEFAULT_SITE.hosts, "help": "hosts of the listings, preferred first"},
     "--markets": {"nargs": "+", "default": DEFAULT_SITE.markets, "help": "markets; the last wins a shared code"},
     "--csv": {"required": True, "help": "folder of the CSV export"},
     "--out": {"required": True, "help": "folder of the result"},
     "--at": {"type": datetime.fromisoformat, "help": "time to stamp on the export, UTC unless stated; default now"},
-    "--show": {"type": int, "default": 30, "metavar": "N", "help": "number of rows to print"},
+    "--show": {"type": int, "metavar": "N", "help": f"rows to print; default every company, or {PREVIEW_ROWS} rows"},
+    "--viewer": {"type": int, "required": True, "metavar": "ID", "help": "the viewer whose stars to show"},
     "--save": {"help": "new folder to write the whole result to as Parquet, instead of printing"},
     "--quarantine": {"required": True, "help": "folder of the table of rejected input"},
     "--metrics": {"help": "folder of a metrics table to keep level with the store"},
     "--readings": {"required": True, "help": "folder of the table of updates already counted"},
+    "--records": {"required": True, "help": "folder of the table of records already announced"},
+    "--log": {"required": True, "help": "folder of the table of repairs"},
     "--landing": {"required": True, "help": "folder in which new Parquet files arrive"},
     "--checkpoint": {"required": True, "help": "folder in which the stream remembers what it has read"},
     "--every": {"metavar": "INTERVAL", "help": "keep running and look for new files this often, e.g. '5 minutes'"},
@@ -58,16 +66,29 @@ FEED_OPTIONS = "--landing --checkpoint --every --files-per-batch"
 
 def collect(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the landed runs into the store and export it as CSV."""
-    summary = collector.collect(_store(spark, args), _landing(spark, args), args.csv, _collect_options(args))
-    print("{n_rows} rows, {n_companies} companies, {first_month} to {last_month}".format(**summary.asDict()))
+    csv = Export(spark, args.csv)
+    summary = collector.collect(_store(spark, args), _landing(spark, args), csv, _collect_options(args))
+    print("{n_rows} rows, {n_companies} companies, {first_month} to {last_month}: {outcome}".format(**summary.asDict()))
 
 
 def analyze(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the dashboard's JSON from the store."""
-    header = analyzer.analyze(read_store(spark, args.store), args.out, args.at or datetime.now(UTC))
+    header = analyzer.analyze(read_store(spark, args.store), Export(spark, args.out), args.at or datetime.now(UTC))
+    print("{n_companies} companies, latest month {latest_month}".format(**header.asDict()))
+
+
+def publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the store as Parquet, CSV and dashboard JSON, all in one edition."""
+    header = analyzer.publish(read_store(spark, args.store), Export(spark, args.out), args.at or datetime.now(UTC))
     print("{n_companies} companies, latest month {latest_month}".format(**header.asDict()))
 
 
+def sidebar(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print one viewer's sidebar."""
+    facts, favorites = read_store(spark, args.store), read_table(spark, args.data, "favorites")
+    _deliver(viewer_sidebar(facts, favorites, args.viewer).orderBy("position"), args)
+
+
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the latest month's ranking by year-over-year growth."""
     _deliver(yoy_ranking(read_store(spark, args.store)).orderBy("rank"), args)
@@ -76,7 +97,8 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Collect, analyze and report in one go."""
     store, generated_at = _store(spark, args), args.at or datetime.now(UTC)
-    ranking = analyzer.refresh(store, _landing(spark, args), args.csv, args.out, generated_at, _collect_options(args))
+    csv, dashboard = Export(spark, args.csv), Export(spark, args.out)
+    ranking = analyzer.refresh(store, _landing(spark, args), csv, dashboard, generated_at, _collect_options(args))
     _deliver(ranking.orderBy("rank"), args)
 
 
@@ -93,6 +115,19 @@ def sync_watchlist(spark: SparkSession, args: argparse.Namespace) -> None:
     upkeep.sync_watchlist(_store(spark, args), _watchlist(spark, args))
 
 
+def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the months that the backfill requests want from the update feed, and report on each request."""
+    requests, updates = (read_table(spark, args.data, name) for name in ("backfill_requests", "revenue_updates"))
+    outcomes = upkeep.backfill(_store(spark, args), requests, updates, _watchlist(spark, args))
+    _deliver(outcomes.orderBy("backfill_id"), args, PREVIEW_ROWS)
+
+
+def repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Mend restated and inflated figures in the store, and log every change."""
+    log = upkeep.repair_log(spark, args.log)
+    upkeep.repair_store(_store(spark, args), log, read_table(spark, args.data, "raw_pages"))
+
+
 def quarantine_pages(spark: SparkSession, args: argparse.Namespace) -> None:
     """Record the pages and rows that extraction drops."""
     quarantine = upkeep.filing_quarantine(spark, args.quarantine)
@@ -103,7 +138,8 @@ def follow_runs(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream newly landed runs into the store."""
     landed, store = responses.read_responses(spark, args.landing), _store(spark, args)
     known = Landing(read_table(spark, args.data, "collector_runs"), None, None, _watchlist(spark, args))
-    responses.follow_runs(landed, _configured(known, args), store, args.checkpoint, _collect_options(args))
+    landing, options = _configured(known, args), _collect_options(args)
+    responses.follow_runs(landed, landing, store, args.checkpoint, options, args.abandon)
 
 
 def follow_updates(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -129,34 +165,38 @@ def follow_progress(spark: SparkSession, args: argparse.Namespace) -> None:
 def follow_alerts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append alerts on record revenue of starred companies."""
     facts, favorites = read_store(spark, args.store), read_table(spark, args.data, "favorites")
-    alerts = feed.alerts_table(spark, args.out)
-    feed.follow_record_alerts(_feed(spark, args), facts, favorites, alerts, args.checkpoint, args.every)
+    records, alerts = feed.records_table(spark, args.records), feed.alerts_table(spark, args.out)
+    feed.follow_record_alerts(_feed(spark, args), facts, favorites, records, alerts, args.checkpoint, args.every)
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query on a folder of input tables."""
-    _deliver(named_queries()[args.name](spark, args.data), args)
+    _deliver(named_queries()[args.name](spark, args.data), args, PREVIEW_ROWS)
 
 
 def unused(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the superseded subfolders of a table or export, which may be expired."""
-    for path in VersionedFolder(spark, args.folder).unused_subfolders():
+    for path in VersionedFolder(spark, args.folder).unused_subfolders() + Export(spark, args.folder).unused_editions():
         print(path)
 
 
 COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], None], str] = {
     collect: f"{RUN_OPTIONS} --from-run --csv",
     analyze: "--store --out --at",
+    publish: "--store --out --at",
+    sidebar: "--data --store --viewer --show --save",
     report: "--store --show --save",
     refresh: f"{RUN_OPTIONS} --from-run --csv --out --at --show --save",
     merge_updates: f"{STORE_OPTIONS} --quarantine --metrics",
     sync_watchlist: STORE_OPTIONS,
+    backfill: f"{STORE_OPTIONS} --show --save",
+    repair: "--data --store --log",
     quarantine_pages: "--data --quarantine",
-    follow_runs: f"{RUN_OPTIONS} --landing --checkpoint",
+    follow_runs: f"{RUN_OPTIONS} --landing --checkpoint --abandon",
     follow_updates: f"{FEED_OPTIONS} {STORE_OPTIONS} --quarantine --metrics",
     follow_first_filings: f"{FEED_OPTIONS} --out",
     follow_progress: f"{FEED_OPTIONS} --readings --out",
-    follow_alerts: f"{FEED_OPTIONS} --data --store --out",
+    follow_alerts: f"{FEED_OPTIONS} --data --store --records --out",
     query: "name --data --show --save",
     unused: "folder",
 }
@@ -234,8 +274,8 @@ def _feed(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return feed.read_feed(spark, args.landing, args.files_per_batch)
 
 
-def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+def _deliver(result: DataFrame, args: argparse.Namespace, preview_rows: int | None = None) -> None:
     if args.save:
         result.write.parquet(args.save)
     else:
-        result.show(args.show, truncate=60)
+        result.show(args.show or preview_rows or result.count(), truncate=60)

@@ -13,6 +13,9 @@ DECIMAL_PATTERN = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\
 UNIT_DIVISORS = {"b": 1e6, "e": 1e5, "k": 1.0}
 DEFAULT_UNIT = "b"
 
+# The same units as the dashboard names them, in Korean.
+UNIT_LABELS = {"b": "십억 NTD", "e": "억 NTD", "k": "천 NTD"}
+
 NTD_PER_STORED_UNIT = 1000.0
 
 
@@ -42,8 +45,17 @@ def direction(change: ColumnOrName) -> Column:
 
 def unit_divisor(unit: ColumnOrName) -> Column:
     """What to divide stored amounts by to show them in ``unit``; null for an unknown unit."""
-    divisors = F.create_map(*(F.lit(item) for pair in UNIT_DIVISORS.items() for item in pair))
-    return F.try_element_at(divisors, F.coalesce(unit, F.lit(DEFAULT_UNIT)))
+    return _by_unit(UNIT_DIVISORS, unit)
+
+
+def unit_label(unit: ColumnOrName) -> Column:
+    """The name under which amounts in ``unit`` are shown; null for an unknown unit."""
+    return _by_unit(UNIT_LABELS, unit)
+
+
+def _by_unit(values: dict, unit: ColumnOrName) -> Column:
+    table = F.create_map(*(F.lit(item) for pair in values.items() for item in pair))
+    return F.try_element_at(table, F.coalesce(unit, F.lit(DEFAULT_UNIT)))
 
 
 def round_whole(amount: ColumnOrName) -> Column:

@@ -7,32 +7,55 @@ from pyspark.sql import DataFrame, Row
 
 from revtide.jobs.collector import CollectOptions, collect
 from revtide.operators.batches import Landing
-from revtide.operators.companies import store_summary
 from revtide.operators.dashboard import company_series
 from revtide.operators.rankings import yoy_ranking
-from revtide.sources.exports import read_series, write_series
+from revtide.schemas import FACT_COLUMNS
+from revtide.session import side_by_side
+from revtide.sources.editions import Export
+from revtide.sources.exports import read_series, write_csv, write_series
 from revtide.sources.tables import RevenueStore
 
 log = logging.getLogger(__name__)
 
 
-def analyze(facts: DataFrame, export_path: str, generated_at: datetime) -> Row:
+def analyze(facts: DataFrame, export: Export, generated_at: datetime) -> Row:
     """Publish every company's series and metrics as JSON, and return the export's header."""
-    write_series(company_series(facts), store_summary(facts), export_path, generated_at)
-    header = read_series(facts.sparkSession, export_path)[1].first()
-    log.info("Exported %s companies up to %s.", header["n_companies"], header["latest_month"])
-    return header
+    with export.new_edition() as folder:
+        write_series(company_series(facts), folder, generated_at)
+    return _published_header(export)
+
+
+def publish(facts: DataFrame, export: Export, generated_at: datetime) -> Row:
+    """Publish all outputs as one edition, so that they always agree, and return its header.
+
+    It holds the facts as Parquet in ``store`` and as CSV in ``csv``, and the JSON ``companies`` and ``header``.
+    """
+    with export.new_edition() as folder:
+        side_by_side(
+            export.spark,
+            lambda: facts.select(*FACT_COLUMNS).write.parquet(f"{folder}/store"),
+            lambda: write_csv(facts, f"{folder}/csv"),
+            lambda: write_series(company_series(facts), folder, generated_at),
+        )
+    return _published_header(export)
 
 
 def refresh(
     store: RevenueStore,
     landing: Landing,
-    csv_path: str,
-    export_path: str,
+    csv: Export,
+    dashboard: Export,
     generated_at: datetime,
     options: CollectOptions = CollectOptions(),
 ) -> DataFrame:
     """Collect what has landed, republish both exports, and return the newest month's growth ranking."""
-    collect(store, landing, csv_path, options)
-    analyze(store.facts(), export_path, generated_at)
-    return yoy_ranking(store.facts())
+    collect(store, landing, csv, options)
+    facts = store.facts()
+    analyze(facts, dashboard, generated_at)
+    return yoy_ranking(facts)
+
+
+def _published_header(export: Export) -> Row:
+    header = read_series(export.spark, export.current)[1].first()
+    log.info("Exported %s companies up to %s.", header["n_companies"], header["latest_month"])
+    return header

@@ -24,6 +24,7 @@ from revtide.operators.planning import plan_runs
 from revtide.operators.skew import keep_greatest, keep_least
 from revtide.schemas import API, AUTO, FACT_KEY, FACTS, PAGES
 from revtide.session import side_by_side
+from revtide.sources.editions import Export
 from revtide.sources.exports import write_csv
 from revtide.sources.inputs import MissingStoreError, read_table
 from revtide.sources.tables import RevenueStore, empty_table
@@ -34,6 +35,9 @@ log = logging.getLogger(__name__)
 SOURCES = (AUTO, PAGES, API)
 NEW_MONTHS, LATE_FILERS, CORRECTIONS = ADMISSIONS = ("new-months", "late-filers", "corrections")
 
+# What pending runs came to: they wanted nothing, they got nothing of what they wanted, or they gave figures.
+UP_TO_DATE, NO_DATA, MERGED = OUTCOMES = ("up to date", "no source gave data", "merged")
+
 
 @dataclass(frozen=True)
 class CollectOptions:
@@ -77,30 +81,41 @@ def read_landing(
     )
 
 
-def collect(store: RevenueStore, landing: Landing, csv_path: str, options: CollectOptions = CollectOptions()) -> Row:
-    """Merge the pending runs, creating the store if need be, export it as CSV, and return its summary."""
-    merge_runs(store, landing, options)
+def collect(store: RevenueStore, landing: Landing, csv: Export, options: CollectOptions = CollectOptions()) -> Row:
+    """Merge the pending runs, export the store as CSV, and return its summary with the runs' ``outcome``.
+
+    A store is created only once it has rows, so a failed first load leaves nothing that could be taken for one.
+    """
+    outcome = merge_runs(store, landing, options)
     if not store.version:
         store.replace(store.read())
     if options.require_rows and not store.parts:
         raise MissingStoreError("There is no store yet, and no run gave any rows.")
     facts = store.facts()
-    _, summary = side_by_side(store.spark, lambda: write_csv(facts, csv_path, store.state), store_summary(facts).first)
-    log.info("The store holds %s rows of %s companies, from %s to %s.", *summary)
+
+    def export() -> None:
+        if not csv.shows(store.state):
+            with csv.new_edition(store.state) as folder:
+                write_csv(facts, folder)
+
+    _, summary = side_by_side(store.spark, export, store_summary(facts).withColumn("outcome", F.lit(outcome)).first)
+    level = logging.WARNING if outcome == NO_DATA else logging.INFO
+    log.log(level, "The store holds %s rows of %s companies, from %s to %s: %s.", *summary)
     return summary
 
 
-def merge_runs(store: RevenueStore, landing: Landing, options: CollectOptions = CollectOptions()) -> None:
-    """Apply, in order, the runs after the last one that the store has seen."""
+def merge_runs(store: RevenueStore, landing: Landing, options: CollectOptions = CollectOptions()) -> str:
+    """Apply, in order, the runs after the last one that the store has seen, and return one of ``OUTCOMES``."""
     overrides = {"backfill_from": options.backfill_from, "source_mode": options.source}
     runs = landing.runs.withColumns({name: F.lit(value) for name, value in overrides.items() if value})
-    pending = _pending(store, options)
+    pending, outcome = _pending(store, options), UP_TO_DATE
     while run_ids := runs.where(pending).select("run_id").orderBy("run_id").take(options.runs_per_commit):
         (first,), (last,) = run_ids[0], run_ids[-1]
         in_commit = replace(landing, runs=runs).of_runs(F.col("run_id").between(first, last))
-        _apply(store, in_commit, options, last_run_id=last)
-        log.info("Merged runs %s to %s.", first, last)
-        pending = F.col("run_id") > last
+        outcome = max(outcome, _apply(store, in_commit, options, last_run_id=last), key=OUTCOMES.index)
+        log.info("Applied runs %s to %s.", first, last)
+        pending = (F.col("run_id") > last) & (len(run_ids) == options.runs_per_commit)
+    return outcome
 
 
 def _pending(store: RevenueStore, options: CollectOptions) -> Column:
@@ -112,13 +127,24 @@ def _pending(store: RevenueStore, options: CollectOptions) -> Column:
     return F.lit(True)
 
 
-def _apply(store: RevenueStore, landing: Landing, options: CollectOptions, **progress) -> None:
-    closed = store.facts() if options.admit == NEW_MONTHS else empty_table(store.spark, FACTS)
-    plans = materialize(plan_runs(landing.runs, closed))
-    offers = offered_figures(landing, plans, options.all_companies)
+def _apply(store: RevenueStore, landing: Landing, options: CollectOptions, **progress) -> str:
     if options.admit == NEW_MONTHS:
-        store.append(chosen_figures(offers, decide_in_order(run_calendars(plans, offers))), **progress)
-    elif options.admit == LATE_FILERS:
-        store.insert_unseen(keep_least(preferred_figures(offers), FACT_KEY, "run_id"), **progress)
+        return _add_new_months(store, landing, options.all_companies, **progress)
+    plans = materialize(plan_runs(landing.runs, empty_table(store.spark, FACTS)))
+    figures = preferred_figures(offered_figures(landing, plans, options.all_companies))
+    if options.admit == LATE_FILERS:
+        store.insert_unseen(keep_least(figures, FACT_KEY, "run_id"), **progress)
     else:
-        store.upsert(keep_greatest(preferred_figures(offers), FACT_KEY, "run_id"), **progress)
+        store.upsert(keep_greatest(figures, FACT_KEY, "run_id"), **progress)
+    return NO_DATA if figures.isEmpty() else MERGED
+
+
+def _add_new_months(store: RevenueStore, landing: Landing, all_companies: bool, **progress) -> str:
+    plans = materialize(plan_runs(landing.runs, store.months()))
+    offers = offered_figures(landing, plans.where(F.size("targets") > 0), all_companies)
+    # One row for each run of this commit.
+    decisions = decide_in_order(run_calendars(plans, offers)).toArrow()
+    store.append(chosen_figures(offers, store.spark.createDataFrame(decisions)), **progress)
+    if any(decisions["origin"].to_pylist()):
+        return MERGED
+    return NO_DATA if any(decisions["n_targets"].to_pylist()) else UP_TO_DATE

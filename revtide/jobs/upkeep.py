@@ -7,15 +7,20 @@ also makes them safe as the body of a stream, where a batch may be delivered aga
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revtide.functions.months import year_of
+from revtide.operators.audits import repairs
+from revtide.operators.backfill import backfill_report, judged_requests, wanted_figures
 from revtide.operators.merging import later_readings
 from revtide.operators.metrics import metrics_table
-from revtide.operators.pages import ROW_POSITION, filing_rejects
-from revtide.operators.updates import invalid_updates, latest_figures
+from revtide.operators.pages import ROW_POSITION, filing_rejects, filing_rows, usable_pages
+from revtide.operators.updates import as_facts, latest_figures, screened_readings
 from revtide.operators.watchlist import sync_facts
 from revtide.schemas import FACT_KEY, INPUT_TABLES
 from revtide.session import side_by_side
 from revtide.sources.tables import RevenueStore, StoredTable
+from revtide.sources.workspace import materialize
+
+# A company's metrics depend on all its months, so the table is divided by company. Choose more for a larger store.
+METRICS_BUCKETS = 32
 
 METRICS_SCHEMA = (
     "code string, date string, revenue double, mom double, yoy double, ma3 double, ttm double, ttm_yoy double, "
@@ -29,17 +34,23 @@ REJECTS_SCHEMA = (
 def update_quarantine(spark: SparkSession, path: str) -> StoredTable:
     """The table of invalid updates, each with its ``reason``."""
     schema = f"{INPUT_TABLES['revenue_updates']}, reason string"
-    return StoredTable(spark, path, schema, key=["update_id"], part=F.year("fetched_at"))
+    return StoredTable(spark, path, schema, key=["update_id"], part="trunc(fetched_at, 'month')")
 
 
 def filing_quarantine(spark: SparkSession, path: str) -> StoredTable:
     """The table of pages and table rows that extraction dropped."""
-    return StoredTable(spark, path, REJECTS_SCHEMA, key=ROW_POSITION, part=F.col("reason"))
+    return StoredTable(spark, path, REJECTS_SCHEMA, key=ROW_POSITION, part="reason")
 
 
-def stored_metrics(spark: SparkSession, path: str) -> StoredTable:
+def stored_metrics(spark: SparkSession, path: str, buckets: int = METRICS_BUCKETS) -> StoredTable:
     """The table that mirrors the store with all growth metrics."""
-    return StoredTable(spark, path, METRICS_SCHEMA, key=FACT_KEY, part=year_of("date"))
+    return StoredTable(spark, path, METRICS_SCHEMA, key=FACT_KEY, part=f"pmod(xxhash64(code), {buckets:d})")
+
+
+def repair_log(spark: SparkSession, path: str) -> StoredTable:
+    """The table of the figures that were mended, each with its old and new revenue and the kind of ``repair``."""
+    schema = "date string, code string, old_revenue double, new_revenue double, repair string"
+    return StoredTable(spark, path, schema, key=FACT_KEY, part="left(date, 4)")
 
 
 def quarantine_rejects(quarantine: StoredTable, raw_pages: DataFrame) -> None:
@@ -59,10 +70,12 @@ def merge_updates(
     writes, is rebuilt.
     """
     was_level = metrics and _is_level(metrics, store)
+    readings = materialize(screened_readings(updates))
+    valid = readings.where(F.col("reason").isNull())
     _, changed = side_by_side(
         store.spark,
-        lambda: quarantine.insert_unseen(invalid_updates(updates)),
-        lambda: store.upsert(later_readings(latest_figures(updates, watchlist), store.read())),
+        lambda: quarantine.insert_unseen(readings.dropna(subset="reason")),
+        lambda: store.upsert(later_readings(as_facts(valid, watchlist), store.read(store.parts_of(valid)))),
     )
     if was_level:
         _patch_metrics(metrics, store, changed)
@@ -75,6 +88,33 @@ def sync_watchlist(store: RevenueStore, watchlist: DataFrame) -> None:
     store.replace(sync_facts(store.read(), watchlist))
 
 
+def backfill(store: RevenueStore, requests: DataFrame, updates: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Add the requested months that the store lacks and the feed has, and report what each request got.
+
+    Stored rows never change. The report compares the store as this call found it with the store as it leaves it.
+    """
+    judged, before = materialize(judged_requests(requests, watchlist)), store.facts()
+    store.insert_unseen(wanted_figures(latest_figures(updates, watchlist), judged))
+    return backfill_report(judged, before, store.facts())
+
+
+def repair_store(store: RevenueStore, log: StoredTable, raw_pages: DataFrame) -> None:
+    """Mend the figures that later filings restate or that a failed unit guess inflated, and log every change.
+
+    The log is written first and the store follows it. Figures are judged with the logged changes undone, so one
+    repair never causes or prevents another, and no figure changes twice.
+    """
+
+    def with_logged(name: str) -> DataFrame:
+        paired = store.read().join(log.read(), list(FACT_KEY), "left")
+        return paired.withColumn("is_logged", F.col("revenue") == F.col(name))
+
+    original = F.when(F.col("is_logged"), F.col("old_revenue")).otherwise(F.col("revenue"))
+    unrepaired = with_logged("new_revenue").select(*FACT_KEY, original.alias("revenue"))
+    log.insert_unseen(repairs(filing_rows(usable_pages(raw_pages)), unrepaired))
+    store.upsert(with_logged("old_revenue").where("is_logged").withColumn("revenue", F.col("new_revenue")))
+
+
 def refresh_metrics(metrics: StoredTable, store: RevenueStore) -> None:
     """Rebuild the metrics table, unless it was computed from the store as that stands."""
     if not _is_level(metrics, store):
@@ -86,12 +126,9 @@ def _is_level(metrics: StoredTable, store: RevenueStore) -> bool:
 
 
 def _patch_metrics(metrics: StoredTable, store: RevenueStore, changed: DataFrame) -> None:
-    """Recompute the companies with changed rows. No metric looks ahead, so years before the first change stay."""
+    """Recompute the buckets with changed rows. They hold their companies' whole history, so the store isn't read."""
     if _is_level(metrics, store):
         return
-    first_year = min(map(int, store.parts_of(changed)))
-    years = [year for year in store.parts if int(year) >= first_year]
-    companies = changed.select("code").distinct()
-    recomputed = metrics_table(store.facts().join(companies, "code", "left_semi")).where(year_of("date") >= first_year)
-    untouched = metrics.read(years).join(companies, "code", "left_anti")
-    metrics.replace(untouched.unionByName(recomputed), years, store_state=store.state)
+    buckets, figure = metrics.parts_of(changed), (*FACT_KEY, "revenue")
+    unchanged = metrics.read(buckets).select(*figure).join(changed, list(FACT_KEY), "left_anti")
+    metrics.replace(metrics_table(unchanged.unionByName(changed.select(*figure))), buckets, store_state=store.state)

@@ -100,6 +100,18 @@ def suspected_unit_errors(facts: DataFrame, reach: int = 3, min_ratio: float = 2
     )
 
 
+def repairs(filings: DataFrame, facts: DataFrame) -> DataFrame:
+    """The figures to mend, with their old and new revenue. An amount that was filed beats a guess at the unit."""
+    restated = restated_months(filings, facts).select(*FACT_KEY, "stored", "restated")
+    inflated = suspected_unit_errors(facts).select(*FACT_KEY, F.col("revenue").alias("inflated"), "suggested")
+    return restated.join(inflated, list(FACT_KEY), "full").select(
+        *FACT_KEY,
+        F.coalesce("stored", "inflated").alias("old_revenue"),
+        F.coalesce("restated", "suggested").alias("new_revenue"),
+        F.when(F.col("restated").isNotNull(), "restated").otherwise("unit_error").alias("repair"),
+    )
+
+
 def series_gaps(facts: DataFrame) -> DataFrame:
     """The holes inside each company's history; ``n_market_wide`` counts the months that nobody has."""
     gaps = (

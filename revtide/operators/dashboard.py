@@ -5,17 +5,20 @@ from pyspark.sql import functions as F
 
 from revtide.functions.companies import FAVORITES_GROUP, display_name, group_name, group_rank, ticker
 from revtide.functions.months import month_of, month_text, year_of
-from revtide.functions.numbers import direction, round_tenths, round_whole, unit_divisor
+from revtide.functions.numbers import direction, round_tenths, round_whole, unit_divisor, unit_label
 from revtide.functions.text import or_empty
 from revtide.functions.timeline import is_last_row, latest_month, on_last_row, timeline
 from revtide.operators.companies import last_rows
 from revtide.operators.metrics import with_metrics
 from revtide.operators.rankings import largest_first
-from revtide.operators.skew import salted_join, with_rank
+from revtide.operators.skew import lookup_join, salted_join, with_rank
+from revtide.sources.workspace import materialize
 
 # About how many years a company's history spans, for sizing joins that return a series per request.
 TYPICAL_YEARS = 15
 
+RECENT_MONTHS = 24
+
 LIST_ENTRY = ("display_name", "last_date", "yoy", "is_new")
 
 
@@ -35,11 +38,39 @@ def favorites_listing(favorites: DataFrame, facts: DataFrame) -> DataFrame:
 
 def grouped_listing(facts: DataFrame, starred: DataFrame) -> DataFrame:
     """The whole sidebar for one set of starred codes, which appear a second time under a leading group 0."""
-    entries = _list_entries(facts).join(starred.select("code", F.lit(0).alias("star")).distinct(), "code", "left")
-    listed = entries.withColumn("group_rank", F.explode(F.array_compact(F.array("star", "group_rank"))))
-    ranked = with_rank(listed, largest_first(), within=["group_rank"], name="list_rank", size="n_companies")
-    heading = F.coalesce(group_name("group_rank"), F.lit(FAVORITES_GROUP))
-    return ranked.select("group_rank", heading.alias("heading"), "n_companies", "list_rank", "code", *LIST_ENTRY)
+    ranked = with_rank(_sidebar_entries(facts, starred), largest_first(), ["group_rank"], "list_rank", "n_companies")
+    return ranked.select("group_rank", _heading().alias("heading"), "n_companies", "list_rank", "code", *LIST_ENTRY)
+
+
+def viewer_sidebar(facts: DataFrame, favorites: DataFrame, viewer_id: int | None) -> DataFrame:
+    """One viewer's sidebar in display order: their starred companies, then every sector group with the stars marked."""
+    viewer = F.lit(viewer_id).cast("bigint")
+    entries = _sidebar_entries(facts, favorites.where(F.col("viewer_id") == viewer))
+    ranked = with_rank(entries, largest_first(), ["group_rank"], "list_rank", "n_in_group")
+    # One row for each of the seven groups at most.
+    sizes = ranked.groupBy("group_rank").count().collect()
+    rows_above = sum(F.when(F.col("group_rank") > rank, size).otherwise(0) for rank, size in sizes)
+    return ranked.select(
+        viewer.alias("viewer_id"),
+        _heading().alias("sector_group"),
+        "code",
+        (F.col("list_rank") + rows_above).alias("position"),
+        "group_rank",
+        "list_rank",
+        "n_in_group",
+        F.col("star").isNotNull().alias("starred"),
+        "display_name",
+        "yoy",
+        "is_new",
+    )
+
+
+def keenest_viewer(favorites: DataFrame, facts: DataFrame) -> int | None:
+    """The viewer who has starred the most stored companies, the lowest id on a tie; None if nobody has any."""
+    stars = favorites.select("viewer_id", "code").distinct()
+    known = lookup_join(stars, facts.select("code").distinct(), ["code"], row_id="viewer_id")
+    keenest = known.groupBy("viewer_id").count().orderBy(F.desc("count"), "viewer_id").first()
+    return keenest and keenest["viewer_id"]
 
 
 def latest_kpis(facts: DataFrame) -> DataFrame:
@@ -50,15 +81,20 @@ def latest_kpis(facts: DataFrame) -> DataFrame:
     return _last_metrics(facts).select("code", "date", *figures, *directions)
 
 
-def recent_months(facts: DataFrame, months: int = 24) -> DataFrame:
+def recent_months(facts: DataFrame, months: int = RECENT_MONTHS) -> DataFrame:
     """The metrics of each company's last reported months; ``recency`` is 1 for the newest."""
-    return (
-        with_metrics(facts)
-        .withColumn("place", F.row_number().over(timeline()))
-        .withColumn("recency", on_last_row("place") - F.col("place") + 1)
-        .where(F.col("recency") <= months)
-        .select("code", "date", "recency", "revenue", "yoy", "mom", "cum_yoy", "ttm", "record")
-    )
+    return _recent_metrics(facts, months).drop("ttm_yoy")
+
+
+def card_and_table_views(requests: DataFrame, facts: DataFrame, months: int = RECENT_MONTHS) -> DataFrame:
+    """Each request's last reported months, in its unit. The newest row is also the cards, and alone has ``ttm_yoy``."""
+    unit = (unit_divisor("unit").alias("divisor"), unit_label("unit").alias("unit_label"))
+    wanted = requests.select("request_id", "code", *unit).dropna(subset="divisor")
+    views = salted_join(wanted, _recent_metrics(facts, months), ["code"], row_id="request_id", fan_out=months)
+    shown = {name: F.col(name) / F.col("divisor") for name in ("revenue", "ttm")}
+    shown["ttm_yoy"] = F.when(F.col("recency") == 1, F.col("ttm_yoy"))
+    figures = ("revenue", "yoy", "mom", "cum_yoy", "ttm", "ttm_yoy", "record")
+    return views.withColumns(shown).select("request_id", "date", "code", "recency", "unit_label", *figures)
 
 
 def available_years(facts: DataFrame) -> DataFrame:
@@ -132,9 +168,11 @@ def company_series(facts: DataFrame) -> DataFrame:
         "record": F.col("record"),
     }
     month = F.struct(*(value.alias(name) for name, value in arrays.items()))
-    series = with_metrics(facts).groupBy("code").agg(F.sort_array(F.collect_list(month)).alias("months"))
-    companies = with_rank(last_rows(facts, "revenue", *attributes), largest_first(), name="company_rank")
-    return series.join(companies, "code", "left").select(
+    last_row = F.max_by(F.struct("revenue", *attributes), "yyyymm").alias("last_row")
+    series = with_metrics(facts).groupBy("code").agg(F.sort_array(F.collect_list(month)).alias("months"), last_row)
+    # Ranking samples its input before it sorts it, which would compute the metrics twice.
+    companies = materialize(series.select("code", "months", "last_row.*"))
+    return with_rank(companies, largest_first(), name="company_rank").select(
         "code",
         "company_rank",
         *(or_empty(name).alias(name) for name in attributes),
@@ -154,6 +192,25 @@ def _last_metrics(facts: DataFrame) -> DataFrame:
     return with_metrics(facts).withColumn("is_last", is_last_row()).where("is_last")
 
 
+def _recent_metrics(facts: DataFrame, months: int) -> DataFrame:
+    return (
+        with_metrics(facts)
+        .withColumn("place", F.row_number().over(timeline()))
+        .withColumn("recency", on_last_row("place") - F.col("place") + 1)
+        .where(F.col("recency") <= months)
+        .select("code", "date", "recency", "revenue", "yoy", "mom", "cum_yoy", "ttm", "ttm_yoy", "record")
+    )
+
+
+def _sidebar_entries(facts: DataFrame, starred: DataFrame) -> DataFrame:
+    entries = _list_entries(facts).join(starred.select("code", F.lit(0).alias("star")).distinct(), "code", "left")
+    return entries.withColumn("group_rank", F.explode(F.array_compact(F.array("star", "group_rank"))))
+
+
+def _heading() -> Column:
+    return F.coalesce(group_name("group_rank"), F.lit(FAVORITES_GROUP))
+
+
 def _list_entries(facts: DataFrame) -> DataFrame:
     return _last_metrics(facts).select(
         "code",

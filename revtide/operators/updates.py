@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from revtide.functions.companies import is_code
 from revtide.functions.months import DEADLINE_DAY, day_in, due_period, is_month, period_of, period_of_day
 from revtide.functions.numbers import is_finite
-from revtide.operators.skew import keep_greatest, keep_least, salted_join
+from revtide.operators.skew import hot_keys, join_in_shares, keep_greatest, keep_least, lookup_join
 from revtide.operators.watchlist import enrich
 from revtide.schemas import API, FACT_COLUMNS, FACT_KEY
 
@@ -31,15 +31,21 @@ def valid_updates(updates: DataFrame) -> DataFrame:
     return updates.where(is_finite("revenue") & is_code("code") & is_month("date"))
 
 
-def invalid_updates(updates: DataFrame) -> DataFrame:
-    """The invalid updates, each once, with the ``reason``."""
-    return updates.withColumn("reason", defect()).dropna(subset="reason").distinct()
+def screened_readings(updates: DataFrame) -> DataFrame:
+    """In one pass, each invalid update once with its ``reason``, and the last valid reading of each figure."""
+    marked = updates.withColumn("reason", defect())
+    marked = marked.withColumn("invalid_id", F.when(F.col("reason").isNotNull(), F.col("update_id")))
+    return keep_greatest(marked, [*FACT_KEY, "invalid_id"], *READING_ORDER).drop("invalid_id")
+
+
+def as_facts(readings: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """The readings of watched companies, at most one per figure, as rows for the store."""
+    return enrich(readings, watchlist).where("watched").select(*FACT_COLUMNS, *READING_ORDER)
 
 
 def latest_figures(updates: DataFrame, watchlist: DataFrame) -> DataFrame:
     """The last valid reading of each watched company and month, as a row for the store."""
-    latest = keep_greatest(valid_updates(updates), FACT_KEY, *READING_ORDER)
-    return enrich(latest, watchlist).where("watched").select(*FACT_COLUMNS, *READING_ORDER)
+    return as_facts(keep_greatest(valid_updates(updates), FACT_KEY, *READING_ORDER), watchlist)
 
 
 def first_sightings(updates: DataFrame) -> DataFrame:
@@ -57,9 +63,9 @@ def new_records(updates: DataFrame, highs: DataFrame) -> DataFrame:
 
 def triage(updates: DataFrame, watchlist: DataFrame, facts: DataFrame) -> DataFrame:
     """What a merge would make of each update, judged alone against the store."""
-    # Both can always be broadcast: there are only 1,110,000 valid codes and 120,000 months.
     watched = watchlist.where(is_code("code")).select("code", F.lit(True).alias("watched")).distinct()
-    months = facts.select("date", F.lit(True).alias("month_stored")).distinct()
+    # The calendar bounds these: there are only 120,000 months.
+    months = F.broadcast(facts.select("date", F.lit(True).alias("month_stored")).distinct())
     early_verdict = F.coalesce(
         defect(),
         F.when(F.col("watched").isNull(), "unwatched")
@@ -67,20 +73,20 @@ def triage(updates: DataFrame, watchlist: DataFrame, facts: DataFrame) -> DataFr
         .when(F.col("month_stored").isNull(), "new_month"),
     )
     screened = (
-        updates.join(F.broadcast(watched), "code", "left")
-        .join(F.broadcast(months), "date", "left")
-        .select("update_id", *FACT_KEY, "revenue", early_verdict.alias("verdict"))
+        lookup_join(updates, watched, ["code"], row_id="update_id", how="left")
+        .join(months, "date", "left")
+        .select("update_id", "date", "code", "revenue", early_verdict.alias("verdict"))
     )
-    # The store compresses so well that Spark would broadcast millions of its rows. The shuffle of a merge join also
-    # serves to drop the copies afterwards.
+    decided, undecided = screened.dropna(subset="verdict"), screened.where(F.col("verdict").isNull())
+    # The store compresses so well that Spark would broadcast millions of its rows.
     stored = facts.select(*FACT_KEY, F.col("revenue").alias("stored")).hint("merge")
     comparison = (
         F.when(F.col("stored").isNull(), "late_filer")
         .when(F.col("stored") != F.col("revenue"), "correction")
         .otherwise("unchanged")
     )
-    compared = salted_join(screened, stored, FACT_KEY, row_id="update_id", how="left")
-    return compared.select("update_id", "date", "code", F.coalesce("verdict", comparison).alias("verdict")).distinct()
+    compared = join_in_shares(undecided, stored, FACT_KEY, "update_id", hot_keys(updates, FACT_KEY), how="left")
+    return decided.drop("revenue").union(compared.select("update_id", "date", "code", comparison)).distinct()
 
 
 def late_filer_loss(updates: DataFrame, watchlist: DataFrame, facts: DataFrame) -> DataFrame:
@@ -130,13 +136,17 @@ def daily_readings(updates: DataFrame) -> DataFrame:
     return valid_updates(updates).select(fetch_day, "update_id", "date", "code", "origin").distinct()
 
 
-def daily_progress(readings: DataFrame) -> DataFrame:
-    """Per day of fetching and revenue month, how many figures and companies came in."""
-    return readings.groupBy("fetch_day", "date").agg(
-        F.count("*").alias("n_updates"),
-        F.count_if(F.col("origin") == API).alias("n_api"),
-        F.count_distinct("code").alias("n_companies"),
-    )
+def daily_progress(fresh: DataFrame, counted: DataFrame, totals: DataFrame) -> DataFrame:
+    """Add ``fresh`` readings to the ``totals`` of figures and companies per day of fetching and revenue month.
+
+    A company adds to its day and month only if none of the readings ``counted`` before has it there.
+    """
+    company, from_api = ["fetch_day", "date", "code"], F.count_if(F.col("origin") == API)
+    tallies = fresh.groupBy(*company).agg(F.count("*").alias("n_updates"), from_api.alias("n_api"))
+    known = counted.select(*company, F.lit(0).alias("n_companies")).distinct()
+    added = tallies.join(known, company, "left").fillna(1, ["n_companies"]).drop("code")
+    sums = (F.sum(name).alias(name) for name in ("n_updates", "n_api", "n_companies"))
+    return added.unionByName(totals).groupBy("fetch_day", "date").agg(*sums)
 
 
 def coverage_estimates(updates: DataFrame, precision_bits: int = 14) -> DataFrame:

@@ -1,15 +1,19 @@
 """Queries that run a whole batch job on a copy of the store and return its result as read back."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revtide.jobs.analyzer import analyze, refresh
+from revtide.functions.text import or_empty
+from revtide.jobs.analyzer import analyze, publish, refresh
 from revtide.jobs.collector import CORRECTIONS, LATE_FILERS, CollectOptions, collect, merge_runs, read_landing
-from revtide.jobs.upkeep import merge_updates, sync_watchlist, update_quarantine
+from revtide.jobs.upkeep import backfill, merge_updates, repair_log, repair_store, sync_watchlist, update_quarantine
 from revtide.operators.dashboard import unpack_series
-from revtide.schemas import API, PAGES
+from revtide.operators.watchlist import sync_facts
+from revtide.schemas import API, FACT_COLUMNS, FACT_KEY, FACTS, PAGES
+from revtide.sources.editions import Export
 from revtide.sources.exports import read_csv, read_series, write_csv
 from revtide.sources.inputs import read_history, read_table
 from revtide.sources.tables import RevenueStore
@@ -28,7 +32,7 @@ def collect_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a new store from the landed runs alone."""
     folder = fresh_folder(spark, "collect")
     store = RevenueStore(spark, f"{folder}/store")
-    collect(store, read_landing(spark, data_dir), f"{folder}/csv")
+    collect(store, read_landing(spark, data_dir), Export(spark, f"{folder}/csv"))
     return store.facts()
 
 
@@ -76,6 +80,21 @@ def watchlist_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.facts()
 
 
+def backfill_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the past months that the backfill requests want from the update feed, and report on each request."""
+    _, store = _working_store(spark, data_dir)
+    inputs = (read_table(spark, data_dir, name) for name in ("backfill_requests", "revenue_updates", "watchlist"))
+    return backfill(store, *inputs)
+
+
+def store_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend restated and inflated figures, and return the store with each change's old revenue and kind."""
+    folder, store = _working_store(spark, data_dir)
+    log = repair_log(spark, f"{folder}/repairs")
+    repair_store(store, log, read_table(spark, data_dir, "raw_pages"))
+    return store.facts().join(log.read(), list(FACT_KEY), "left").select(*FACT_COLUMNS, "old_revenue", "repair")
+
+
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the store as CSV for spreadsheets."""
     folder = fresh_folder(spark, "csv")
@@ -85,9 +104,9 @@ def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analyze_and_export(spark: SparkSession, data_dir: str, generated_at: datetime = REPORT_TIME) -> DataFrame:
     """Publish the dashboard's JSON, and return it as one row per company and month with the header's values."""
-    folder = fresh_folder(spark, "dashboard")
-    header = analyze(read_history(spark, data_dir), folder, generated_at)
-    series, _ = read_series(spark, folder)
+    export = Export(spark, fresh_folder(spark, "dashboard"))
+    header = analyze(read_history(spark, data_dir), export, generated_at)
+    series, _ = read_series(spark, export.current)
     stamps = {name: F.lit(header[name]).cast("string") for name in ("generated_at", "unit", "latest_month")}
     return unpack_series(series).withColumns(stamps)
 
@@ -95,7 +114,26 @@ def analyze_and_export(spark: SparkSession, data_dir: str, generated_at: datetim
 def refresh_and_report(spark: SparkSession, data_dir: str, generated_at: datetime = REPORT_TIME) -> DataFrame:
     """The scheduled refresh: collect, republish the exports, and rank the newest month by growth."""
     folder, store = _working_store(spark, data_dir)
-    return refresh(store, read_landing(spark, data_dir), f"{folder}/csv", f"{folder}/dashboard", generated_at)
+    csv, dashboard = Export(spark, f"{folder}/csv"), Export(spark, f"{folder}/dashboard")
+    return refresh(store, read_landing(spark, data_dir), csv, dashboard, generated_at)
+
+
+def publish_outputs(spark: SparkSession, data_dir: str, generated_at: datetime = REPORT_TIME) -> DataFrame:
+    """Publish the store, republish it a day later under the current watchlist, and list what each output holds."""
+    export, facts = Export(spark, fresh_folder(spark, "outputs")), read_history(spark, data_dir)
+    publish(facts, export, generated_at)
+    synced = sync_facts(facts, read_table(spark, data_dir, "watchlist"))
+    header = publish(synced, export, generated_at + timedelta(days=1))
+    outputs = {
+        "parquet": spark.read.schema(FACTS).parquet(f"{export.current}/store"),
+        "csv": read_csv(spark, f"{export.current}/csv"),
+        "json": unpack_series(read_series(spark, export.current)[0]),
+    }
+    names = [or_empty(name).alias(name) for name in ("name_ko", "sector")]
+    stamps = [F.lit(header[name]).cast("string").alias(name) for name in ("generated_at", "latest_month")]
+    columns = ("code", "date", F.col("revenue").cast("double"), *names, *stamps)
+    listed = (rows.select(F.lit(name).alias("output"), *columns) for name, rows in outputs.items())
+    return reduce(DataFrame.union, listed)
 
 
 def _working_store(spark: SparkSession, data_dir: str) -> tuple[str, RevenueStore]:
@@ -105,5 +143,5 @@ def _working_store(spark: SparkSession, data_dir: str) -> tuple[str, RevenueStor
 
 def _collect(spark: SparkSession, data_dir: str, options: CollectOptions) -> DataFrame:
     folder, store = _working_store(spark, data_dir)
-    collect(store, read_landing(spark, data_dir, options.source), f"{folder}/csv", options)
+    collect(store, read_landing(spark, data_dir, options.source), Export(spark, f"{folder}/csv"), options)
     return store.facts()

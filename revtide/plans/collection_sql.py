@@ -5,6 +5,7 @@ from revtide.plans.extraction_sql import WATCHED_COMPANIES_SQL
 from revtide.plans.feed_sql import LATEST_WATCHED_SQL
 from revtide.plans.growth_sql import REVENUE_METRICS_SQL
 from revtide.plans.market_sql import SIZE_RANKING_SQL
+from revtide.plans.planning_sql import MONTH_SPINE_SQL
 
 STORE_UPSERT_SQL = f"""
 WITH latest AS ({LATEST_WATCHED_SQL})
@@ -20,6 +21,32 @@ SELECT date, code, h.name_zh, h.market, revenue, w.name_ko, w.sector
 FROM revenue_history h JOIN ({WATCHED_COMPANIES_SQL}) w USING (code)
 """
 
+BACKFILL_REPORT_SQL = f"""
+WITH accepted AS (
+    SELECT backfill_id FROM backfill_requests SEMI JOIN watchlist USING (code)
+    WHERE start_month IS NULL OR regexp_full_match(start_month, '[0-9]{{4}}-(0[1-9]|1[0-2])')
+),
+months AS (
+    SELECT backfill_id, date, h.revenue AS stored, CASE WHEN h.revenue IS NULL THEN u.revenue END AS loaded
+    FROM ({MONTH_SPINE_SQL}) JOIN accepted USING (backfill_id)
+    LEFT JOIN revenue_history h USING (code, date) LEFT JOIN ({STORE_UPSERT_SQL}) u USING (code, date)
+)
+SELECT backfill_id, code,
+       CASE WHEN backfill_id NOT IN (FROM accepted) THEN 'rejected' WHEN count(stored) = count(date) THEN 'up_to_date'
+            WHEN count(loaded) = 0 THEN 'no_data' ELSE 'loaded' END AS outcome,
+       count(date) AS n_wanted, count(stored) AS n_stored, count(loaded) AS n_loaded,
+       n_wanted - n_stored - n_loaded AS n_missing, coalesce(sum(loaded), 0) AS loaded_revenue
+FROM backfill_requests LEFT JOIN months USING (backfill_id) GROUP BY backfill_id, code
+"""
+
+PUBLISHED_OUTPUTS_SQL = f"""
+SELECT output, code, date,
+       CASE WHEN output = 'json' THEN CAST(printf('%.0f', revenue) AS DOUBLE) ELSE revenue END AS revenue,
+       coalesce(name_ko, '') AS name_ko, coalesce(sector, '') AS sector,
+       '2026-07-14 21:00 KST' AS generated_at, max(date) OVER () AS latest_month
+FROM ({WATCHLIST_SYNC_SQL}), (VALUES ('parquet'), ('csv'), ('json')) outputs (output)
+"""
+
 CSV_EXPORT_SQL = """
 SELECT date, code, nullif(name_zh, '') AS name_zh, nullif(market, '') AS market, revenue,
        nullif(name_ko, '') AS name_ko, nullif(sector, '') AS sector

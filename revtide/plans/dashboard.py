@@ -31,6 +31,13 @@ def grouped_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.grouped_listing(read_history(spark, data_dir), read_table(spark, data_dir, "favorites"))
 
 
+def viewer_sidebar(spark: SparkSession, data_dir: str, viewer_id: int | None = None) -> DataFrame:
+    """One viewer's whole sidebar in display order; by default that of the viewer with the most stars."""
+    facts, favorites = read_history(spark, data_dir), read_table(spark, data_dir, "favorites")
+    viewer_id = dashboard.keenest_viewer(favorites, facts) if viewer_id is None else viewer_id
+    return dashboard.viewer_sidebar(facts, favorites, viewer_id)
+
+
 def latest_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards: each company's latest figures and their directions."""
     return dashboard.latest_kpis(read_history(spark, data_dir))
@@ -56,6 +63,11 @@ def trend_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.trend_views(read_table(spark, data_dir, "view_requests"), read_history(spark, data_dir))
 
 
+def card_and_table_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cards and the table of the last 24 reported months for each view request, in its unit."""
+    return dashboard.card_and_table_views(read_table(spark, data_dir, "view_requests"), read_history(spark, data_dir))
+
+
 def seasonality_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seasonality chart of each view request: revenue by year and calendar month."""
     return dashboard.seasonality_views(read_table(spark, data_dir, "view_requests"), read_history(spark, data_dir))

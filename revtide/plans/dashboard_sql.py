@@ -54,6 +54,22 @@ SELECT e.group_rank, heading, count(*) OVER (PARTITION BY heading) AS n_companie
 FROM entries e JOIN ({COMPANY_LISTING_SQL}) USING (code)
 """
 
+VIEWER_SIDEBAR_SQL = f"""
+WITH stars AS ({FAVORITES_LISTING_SQL}), listed AS ({COMPANY_LISTING_SQL}),
+viewer AS (SELECT viewer_id FROM stars GROUP BY viewer_id ORDER BY count(*) DESC, viewer_id LIMIT 1),
+own AS (SELECT code, list_rank FROM stars JOIN viewer USING (viewer_id)),
+entries AS (
+    SELECT '★ 즐겨찾기' AS sector_group, code, 0 AS group_rank, list_rank FROM own
+    UNION ALL
+    SELECT sector_group, code, group_rank, list_rank FROM listed
+)
+SELECT (FROM viewer) AS viewer_id, e.sector_group, code,
+       CAST(row_number() OVER (ORDER BY e.group_rank, e.list_rank) AS INTEGER) AS position, e.group_rank, e.list_rank,
+       count(*) OVER (PARTITION BY e.group_rank) AS n_in_group, code IN (SELECT code FROM own) AS starred,
+       display_name, yoy, is_new
+FROM entries e JOIN listed USING (code)
+"""
+
 LATEST_KPIS_SQL = f"""
 SELECT code, date, revenue, yoy, mom, cum_yoy, ttm, ttm_yoy, record,
        CASE WHEN yoy >= 0 THEN 'up' WHEN yoy < 0 THEN 'dn' ELSE '' END AS yoy_dir,
@@ -71,6 +87,15 @@ FROM ({REVENUE_METRICS_SQL})
 QUALIFY recency <= 24
 """
 
+CARD_AND_TABLE_VIEWS_SQL = f"""
+WITH units (unit, divisor, unit_label) AS (VALUES ('b', 1e6, '십억 NTD'), ('e', 1e5, '억 NTD'), ('k', 1, '천 NTD'))
+SELECT request_id, date, code, CAST(row_number() OVER (PARTITION BY request_id ORDER BY date DESC) AS INT) AS recency,
+       unit_label, revenue / divisor AS revenue, yoy, mom, cum_yoy, ttm / divisor AS ttm,
+       CASE WHEN recency = 1 THEN ttm_yoy END AS ttm_yoy, record
+FROM view_requests r JOIN units ON coalesce(r.unit, 'b') = units.unit JOIN ({REVENUE_METRICS_SQL}) USING (code)
+QUALIFY recency <= 24
+"""
+
 AVAILABLE_YEARS_SQL = """
 SELECT code, CAST(left(date, 4) AS INTEGER) AS year, left(date, 4) || '-01' AS start_month,
        CAST(count(*) AS INTEGER) AS n_months

@@ -2,22 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revtide.jobs.collector import read_landing
+from revtide.jobs.collector import CollectOptions, read_landing
 from revtide.jobs.upkeep import stored_metrics, update_quarantine
 from revtide.sources.inputs import read_history, read_table
 from revtide.sources.tables import RevenueStore, StoredTable
 from revtide.sources.workspace import fresh_folder
 from revtide.streaming import feed, responses
-from revtide.streaming.replay import replay_feed, run_deliveries
+from revtide.streaming.replay import replay_feed, replay_runs
 
 
 def stream_collect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the store up to date as collector runs land; the stream resumes from its checkpoint for each delivery."""
     folder = fresh_folder(spark, "stream")
     landing, store = read_landing(spark, data_dir), _working_store(spark, data_dir, folder)
-    for delivery in run_deliveries(landing.runs):
-        responses.land_responses(landing.raw_pages.where(delivery), landing.raw_api.where(delivery), f"{folder}/landed")
-        landed = responses.read_responses(spark, f"{folder}/landed")
+    for landed in replay_runs(landing, folder, CollectOptions.runs_per_commit):
         responses.follow_runs(landed, landing, store, f"{folder}/checkpoint")
     return store.facts()
 
@@ -39,7 +37,7 @@ def stream_first_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of when each monthly figure was first seen and what it said then."""
     folder = fresh_folder(spark, "stream")
     first_filings = feed.first_filings_table(spark, f"{folder}/first_filings")
-    feed.follow_first_filings(replay_feed(spark, data_dir, f"{folder}/landed"), first_filings, f"{folder}/checkpoint")
+    feed.follow_first_filings(_replayed(spark, data_dir, folder), first_filings, f"{folder}/checkpoint")
     return first_filings.read()
 
 
@@ -48,25 +46,30 @@ def stream_filing_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = fresh_folder(spark, "stream")
     readings = feed.readings_table(spark, f"{folder}/readings")
     progress = feed.progress_table(spark, f"{folder}/progress")
-    feed.follow_progress(replay_feed(spark, data_dir, f"{folder}/landed"), readings, progress, f"{folder}/checkpoint")
+    feed.follow_progress(_replayed(spark, data_dir, folder), readings, progress, f"{folder}/checkpoint")
     return progress.read()
 
 
 def stream_record_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert viewers once when a starred company reports a new month at or above its stored record."""
     folder = fresh_folder(spark, "stream")
-    alerts = feed.alerts_table(spark, f"{folder}/alerts")
-    updates, favorites = replay_feed(spark, data_dir, f"{folder}/landed"), read_table(spark, data_dir, "favorites")
-    feed.follow_record_alerts(updates, read_history(spark, data_dir), favorites, alerts, f"{folder}/checkpoint")
+    records, alerts = feed.records_table(spark, f"{folder}/records"), feed.alerts_table(spark, f"{folder}/alerts")
+    updates, favorites = _replayed(spark, data_dir, folder), read_table(spark, data_dir, "favorites")
+    facts = read_history(spark, data_dir)
+    feed.follow_record_alerts(updates, facts, favorites, records, alerts, f"{folder}/checkpoint")
     return alerts.read()
 
 
+def _replayed(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    return replay_feed(read_table(spark, data_dir, "revenue_updates"), f"{folder}/landed")
+
+
 def _working_store(spark: SparkSession, data_dir: str, folder: str) -> RevenueStore:
     return RevenueStore(spark, f"{folder}/store", initial=read_history(spark, data_dir, missing_ok=True))
 
 
 def _follow_store(spark: SparkSession, data_dir: str, folder: str, metrics: StoredTable | None = None) -> RevenueStore:
     store, quarantine = _working_store(spark, data_dir, folder), update_quarantine(spark, f"{folder}/quarantine")
-    updates, watchlist = replay_feed(spark, data_dir, f"{folder}/landed"), read_table(spark, data_dir, "watchlist")
+    updates, watchlist = _replayed(spark, data_dir, folder), read_table(spark, data_dir, "watchlist")
     feed.follow_store(updates, watchlist, store, quarantine, f"{folder}/checkpoint", metrics)
     return store

@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The default batch of 4096 rows needs over a gigabyte per task when the rows are pages of 300 KB.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
+    # A store has a folder per month. Listing a few hundred from here is quicker than a Spark job to list them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     # Spark drops a checkpoint once no DataFrame refers to it, which keeps long streams from filling the disk.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One collection generates more classes than the default cache holds, so each batch would compile them anew.

@@ -1,8 +1,4 @@
-"""The CSV copy of the store and the dashboard's JSON.
-
-Each export is a new edition in a subfolder of its own. It replaces the earlier one in a single step once it is
-complete; ``current_edition`` names the folder to serve.
-"""
+"""The file formats of the CSV copy of the store and of the dashboard's JSON. Each is written to a new folder."""
 
 from datetime import UTC, datetime
 from zoneinfo import ZoneInfo
@@ -12,7 +8,7 @@ from pyspark.sql import functions as F
 
 from revtide.functions.numbers import amount_text
 from revtide.schemas import FACT_COLUMNS, FACT_KEY, FACTS
-from revtide.sources.versions import VersionedFolder
+from revtide.session import side_by_side
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -32,24 +28,12 @@ SERIES_SCHEMA = (
 )
 
 
-def current_edition(spark: SparkSession, path: str) -> str:
-    """The folder that holds the newest complete export under ``path``."""
-    folder = VersionedFolder(spark, path)
-    if not folder.version:
-        raise FileNotFoundError(f"Nothing has been exported to {path}.")
-    return f"{folder.path}/{folder.note['edition']}"
-
-
-def write_csv(facts: DataFrame, path: str, state: str | None = None) -> None:
+def write_csv(facts: DataFrame, folder: str) -> None:
     """Write the facts in code and date order across files, each with a header and a byte-order mark.
 
     Without the mark, spreadsheets misread Chinese and Korean. Spark has no such encoding, so the mark is made the
-    first character of the header line. An edition that was written for the same ``state`` of the facts is kept.
+    first character of the header line.
     """
-    folder = VersionedFolder(facts.sparkSession, path)
-    if state and folder.note.get("state") == state:
-        return
-    edition = folder.new_subfolder()
     first = FACT_COLUMNS[0]
     (
         facts.select(*FACT_COLUMNS)
@@ -57,35 +41,32 @@ def write_csv(facts: DataFrame, path: str, state: str | None = None) -> None:
         .withColumn("revenue", amount_text("revenue"))
         .withColumnRenamed(first, BYTE_ORDER_MARK + first)
         .write.options(**CSV_OPTIONS, emptyValue="")
-        .csv(f"{folder.path}/{edition}")
+        .csv(folder)
     )
-    folder.publish({"edition": edition, "state": state})
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The facts of the current CSV export. CSV cannot tell empty text from null; both come back as null."""
-    reader = spark.read.schema(FACTS).options(**CSV_OPTIONS, multiLine=True, lineSep="\n", mode="FAILFAST")
-    return reader.csv(current_edition(spark, path))
+def read_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The facts of a CSV export. CSV cannot tell empty text from null; both come back as null."""
+    return spark.read.schema(FACTS).options(**CSV_OPTIONS, multiLine=True, lineSep="\n", mode="FAILFAST").csv(folder)
 
 
-def write_series(series: DataFrame, summary: DataFrame, path: str, generated_at: datetime) -> None:
+def write_series(series: DataFrame, folder: str, generated_at: datetime) -> None:
     """Write ``companies``, one JSON line each, and a one-line ``header``. A time without a zone is taken as UTC."""
-    folder = VersionedFolder(series.sparkSession, path)
-    edition = folder.new_subfolder()
     local_time = generated_at.replace(tzinfo=generated_at.tzinfo or UTC).astimezone(ZoneInfo(HEADER_ZONE))
-    header = summary.select(
+    header = series.agg(
         F.lit(local_time.strftime(HEADER_TIME_FORMAT)).alias("generated_at"),
         F.lit(HEADER_UNIT).alias("unit"),
-        F.col("last_month").alias("latest_month"),
-        "n_companies",
+        F.max(F.array_max("dates")).alias("latest_month"),
+        F.count("*").alias("n_companies"),
+    )
+    side_by_side(
+        series.sparkSession,
+        lambda: series.write.json(f"{folder}/companies", ignoreNullFields=False),
+        lambda: header.write.json(f"{folder}/header", ignoreNullFields=False),
     )
-    series.write.json(f"{folder.path}/{edition}/companies", ignoreNullFields=False)
-    header.write.json(f"{folder.path}/{edition}/header", ignoreNullFields=False)
-    folder.publish({"edition": edition})
 
 
-def read_series(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """The company documents and the one-row header of the current JSON export."""
-    edition = current_edition(spark, path)
-    series = spark.read.json(f"{edition}/companies", schema=SERIES_SCHEMA, mode="FAILFAST")
-    return series, spark.read.json(f"{edition}/header", schema=HEADER_SCHEMA, mode="FAILFAST")
+def read_series(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The company documents and the one-row header of a JSON export."""
+    series = spark.read.json(f"{folder}/companies", schema=SERIES_SCHEMA, mode="FAILFAST")
+    return series, spark.read.json(f"{folder}/header", schema=HEADER_SCHEMA, mode="FAILFAST")

@@ -4,11 +4,11 @@ import hashlib
 import json
 from collections.abc import Collection, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from revtide.functions.months import year_of
 from revtide.schemas import FACT_COLUMNS, FACT_KEY, FACTS
 from revtide.sources.versions import VersionedFolder
 from revtide.sources.workspace import materialize
@@ -16,9 +16,6 @@ from revtide.sources.workspace import materialize
 # Appending compacts a partition once it is spread over this many folders.
 MAX_FOLDERS_PER_PART = 16
 
-# A partition is dealt to this many tasks at first. Spark then merges small shares and splits large ones further.
-LANES_PER_PART = 8
-
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows that the optimizer knows to be empty, so joins and unions with it cost nothing."""
@@ -27,11 +24,12 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 class StoredTable:
-    """A table with a unique ``key``, partitioned by ``part``, an expression with few values such as the year.
+    """A table with a unique ``key``, partitioned by ``part``, a SQL expression with few values such as the month.
 
-    A change writes only the partitions it touches. It may also record ``progress``, such as the last run applied,
-    which becomes visible together with the rows. Until its first change, the table holds the ``initial`` rows, or
-    none; they are written along with that change.
+    A change reads and writes only the partitions it touches. It may also record ``progress``, such as the last run
+    applied, which becomes visible together with the rows. Until its first change, the table holds the ``initial``
+    rows, or none; they are written along with that change, as are rows that were stored under another partitioning.
+    A table that has never had a row isn't created.
     """
 
     def __init__(
@@ -40,17 +38,19 @@ class StoredTable:
         path: str,
         schema: str,
         key: Sequence[str],
-        part: Column,
+        part: str,
         initial: DataFrame | None = None,
     ):
         self.spark = spark
         self.schema = StructType.fromDDL(schema)
         self.key = list(key)
-        self._part = part.cast("string")
+        self._layout, self._part = part, F.expr(part).cast("string")
         self._folder = VersionedFolder(spark, path)
         if not self.version and self._folder.holds_plain_files():
             raise FileExistsError(f"{path} holds other files, which a table there would hide. Choose a new folder.")
         self._unwritten = None if initial is None or self.version else initial.to(self.schema)
+        if self.version and self._folder.note.get("layout") != part:
+            self._unwritten = self.read()
 
     @property
     def version(self) -> int:
@@ -74,7 +74,7 @@ class StoredTable:
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or those of some partitions."""
         if self._unwritten is not None:
-            return self._unwritten if parts is None else self._unwritten.where(self._part.isin(list(parts)))
+            return self._unwritten if parts is None else self._unwritten.where(self._is_among(parts))
         chosen = [folders for part, folders in self.parts.items() if parts is None or part in parts]
         paths = [f"{self._folder.path}/{folder}" for folders in chosen for folder in folders]
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_table(self.spark, self.schema)
@@ -94,14 +94,14 @@ class StoredTable:
         """Add the rows whose key isn't stored yet. ``rows`` must not repeat a key."""
         rows = materialize(rows)
         touched = self.parts_of(rows)
-        if touched or progress or not self.version:
+        if touched or progress or self._unwritten is not None:
             self.append(rows.join(self.read(touched), self.key, "left_anti"), **progress)
 
     def upsert(self, rows: DataFrame, **progress) -> DataFrame:
         """Add rows, replacing whole any stored row of the same key, and return them as a checkpointed table."""
         rows = materialize(rows.to(self.schema))
         touched = self.parts_of(rows)
-        if touched or progress or not self.version:
+        if touched or progress or self._unwritten is not None:
             self.replace(self.read(touched).join(rows, self.key, "left_anti").unionByName(rows), touched, **progress)
         return rows
 
@@ -109,32 +109,31 @@ class StoredTable:
         """Put ``rows`` in the place of the given partitions, or of the whole table."""
         rows = rows.to(self.schema)
         if self._unwritten is not None and parts is not None:
-            rows = self._unwritten.where(~self._part.isin(list(parts))).union(rows)
+            rows, parts = self._unwritten.where(~self._is_among(parts)).union(rows), None
         current = {part: folders for part, folders in self.parts.items() if parts is not None and part not in parts}
-        for part, folder in self._write(rows).items():
+        subfolder = self._folder.new_subfolder()
+        written = self._write(rows, subfolder)
+        for part, folder in written.items():
             current[part] = [*current.get(part, ()), folder]
-        note = {"parts": current, "progress": self.progress | progress}
-        if note != self._folder.note:
+        note = {"layout": self._layout, "parts": current, "progress": self.progress | progress}
+        if note != self._folder.note and (current or self.version):
             self._folder.publish(note)
+        self._folder.expire([subfolder, *written.values()])
         self._unwritten = None
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        """Write rows to a new subfolder, and return the folder of each partition that got any."""
-        subfolder = self._folder.new_subfolder()
-        (
-            rows.withColumns({"part": self._part, "lane": F.pmod(F.hash(self.key[0]), F.lit(LANES_PER_PART))})
-            .hint("rebalance", "part", "lane")
-            .drop("lane")
-            .sortWithinPartitions("part", *self.key)
-            .write.partitionBy("part")
-            .parquet(f"{self._folder.path}/{subfolder}")
-        )
+    def _is_among(self, parts: Collection[str]) -> Column:
+        return F.expr(f"CAST({self._layout} AS STRING) IN ({', '.join(map(repr, ['', *parts]))})")
+
+    def _write(self, rows: DataFrame, subfolder: str) -> dict[str, str]:
+        """Return the folder of each partition that got rows. Ranges of the key split a large one over many tasks."""
+        ordered = rows.withColumn("part", self._part).orderBy("part", *self.key)
+        ordered.write.partitionBy("part").parquet(f"{self._folder.path}/{subfolder}")
         written = (name for name in self._folder.names(subfolder) if name.startswith("part="))
         return {name.removeprefix("part="): f"{subfolder}/{name}" for name in written}
 
 
 class RevenueStore(StoredTable):
-    """One revenue figure per company and month, partitioned by year.
+    """One revenue figure per company and month, partitioned by month.
 
     Rows that came from the update feed remember their ``fetched_at`` and ``update_id``, so that an older reading
     delivered later cannot replace them.
@@ -142,7 +141,13 @@ class RevenueStore(StoredTable):
 
     def __init__(self, spark: SparkSession, path: str, initial: DataFrame | None = None):
         schema = f"{FACTS}, fetched_at timestamp_ntz, update_id bigint"
-        super().__init__(spark, path, schema, FACT_KEY, year_of("date"), initial)
+        super().__init__(spark, path, schema, FACT_KEY, "date", initial)
 
     def facts(self) -> DataFrame:
         return self.read().select(*FACT_COLUMNS)
+
+    def months(self) -> DataFrame:
+        """A ``date`` column that holds every stored month. The partitions name them, so no row is read."""
+        if self._unwritten is not None:
+            return self._unwritten.select("date")
+        return self.spark.createDataFrame(pa.table({"date": pa.array(list(self.parts), pa.string())}))

@@ -2,43 +2,44 @@
 
 Overwriting files in place shows readers a half-written result and loses data if the job stops midway. Instead,
 Spark writes into a new subfolder, and a small JSON note that names the current subfolders is published last.
-Nothing is ever deleted. One job at a time may write to a folder.
+One job at a time may write to a folder.
 """
 
 import json
 import logging
 import re
 import uuid
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Collection
 
 from pyspark.sql import SparkSession
 
+from revtide.sources.files import Folder
+
 log = logging.getLogger(__name__)
 
 NOTES = "_versions"
 SUBFOLDER = re.compile("v[0-9]{8}-[0-9a-f]{8}")
 
+# How many superseded versions a job keeps readable. It removes older files that it wrote itself, and no others.
+RETENTION_SETTING = "spark.revtide.retainedVersions"
+DEFAULT_RETENTION = 2
+
 
-class VersionedFolder:
-    """A folder on any Hadoop file system, as of its newest version when opened."""
+class VersionedFolder(Folder):
+    """A folder as of its newest version when opened."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._locate().getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        notes = self.names(NOTES) if self._files.isDirectory(self._locate()) else ()
-        self.version = max((int(name) for name in notes if name.isdigit()), default=0)
+        super().__init__(spark, path)
+        self.version = self._newest_version()
         self.note = self._read_note() if self.version else {}
+        self._retained = deque(maxlen=1 + max(int(spark.conf.get(RETENTION_SETTING, str(DEFAULT_RETENTION))), 1))
+        self._written: set[str] = set()
 
     def holds_plain_files(self) -> bool:
         """Whether the path holds anything that wasn't written through this class."""
         return any(name != NOTES and not SUBFOLDER.fullmatch(name) for name in self.names())
 
-    def names(self, subfolder: str = "") -> Iterator[str]:
-        location = self._locate(subfolder)
-        entries = self._files.listStatus(location) if self._files.exists(location) else ()
-        return (entry.getPath().getName() for entry in entries)
-
     def new_subfolder(self) -> str:
         """A name for the next version's files, distinct from any that an interrupted attempt left behind."""
         return f"v{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
@@ -51,27 +52,40 @@ class VersionedFolder:
 
     def publish(self, note: dict) -> None:
         """Make ``note`` the newest version, in one rename."""
-        draft = self._locate(f"{NOTES}/draft-{uuid.uuid4().hex}")
-        target = self._note_location(self.version + 1)
-        stream = self._files.create(draft, False)
+        if self._newest_version() != self.version:
+            raise RuntimeError(f"Another job has published to {self.path} since it was opened; run this one again.")
+        draft = f"{NOTES}/draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._locate(draft), False)
         try:
             stream.write(json.dumps(note, indent=1).encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise RuntimeError(f"Another job has published to {self.path} since it was opened; run this one again.")
+        self.move(draft, _note_name(self.version + 1))
         self.version, self.note = self.version + 1, note
+        self._written.add(_note_name(self.version))
+        self._retained.append(json.dumps([_note_name(self.version), note]))
         log.info("Published version %s of %s.", self.version, self.path)
 
+    def expire(self, just_written: Collection[str]) -> None:
+        """Remove whatever this object has written, now or before, that no retained version names."""
+        named = set(re.findall(r'"([^"]+)"', "".join(self._retained)))
+        named |= {path.partition("/")[0] for path in named}
+        self._written.update(just_written)
+        for path in self._written - named:
+            self._discard(path)
+        self._written &= named
+
+    def _newest_version(self) -> int:
+        notes = self.names(NOTES) if self._files.isDirectory(self._locate("")) else ()
+        return max((int(name) for name in notes if name.isdigit()), default=0)
+
     def _read_note(self) -> dict:
-        stream = self._files.open(self._note_location(self.version))
+        stream = self._files.open(self._locate(_note_name(self.version)))
         try:
             return json.loads(stream.readAllBytes())
         finally:
             stream.close()
 
-    def _note_location(self, version: int):
-        return self._locate(f"{NOTES}/{version:08d}")
 
-    def _locate(self, relative: str = ""):
-        return self._hadoop_path(f"{self.path}/{relative}")
+def _note_name(version: int) -> str:
+    return f"{NOTES}/{version:08d}"

@@ -1,24 +1,28 @@
 """Tables that follow the update feed.
 
 Readings arrive months late, out of order and repeatedly, and none may be dropped, so there is no watermark. State
-that can never expire belongs in the stored tables, where a batch rewrites only the partitions it touches.
+that can never expire belongs in the stored tables, where a batch reads and rewrites only the partitions it touches.
+
+Two of the jobs first note what is new in one table, under the number of that change, and then act on it in another,
+which records the last number acted on. A stop between the two writes therefore loses nothing and repeats nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from revtide.functions.months import period_of_day, year_of
 from revtide.jobs.upkeep import merge_updates, refresh_metrics
 from revtide.operators.companies import stored_highs
 from revtide.operators.merging import earlier_sightings
-from revtide.operators.skew import salted_join
+from revtide.operators.skew import hot_keys, join_in_shares
 from revtide.operators.updates import daily_progress, daily_readings, first_sightings, new_records
 from revtide.schemas import FACT_KEY, INPUT_TABLES
 from revtide.sources.tables import RevenueStore, StoredTable
 from revtide.sources.workspace import materialize
 from revtide.streaming.running import read_landed, run_stream
 
+FETCH_MONTH = "trunc(fetch_day, 'month')"
+
 
 def read_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     return read_landed(spark, folder, INPUT_TABLES["revenue_updates"], files_per_batch)
@@ -26,23 +30,29 @@ def read_feed(spark: SparkSession, folder: str, files_per_batch: int | None = No
 
 def first_filings_table(spark: SparkSession, path: str) -> StoredTable:
     schema = "date string, code string, first_seen_at timestamp_ntz, update_id bigint, origin string, revenue double"
-    return StoredTable(spark, path, schema, key=FACT_KEY, part=year_of("date"))
+    return StoredTable(spark, path, schema, key=FACT_KEY, part="date")
 
 
 def readings_table(spark: SparkSession, path: str) -> StoredTable:
     """Every valid update once. Copies share their fetch time, so looking for one reads a single day."""
-    schema = "fetch_day date, update_id bigint, date string, code string, origin string"
-    return StoredTable(spark, path, schema, key=["fetch_day", "update_id"], part=period_of_day("fetch_day"))
+    schema = "fetch_day date, update_id bigint, date string, code string, origin string, change_no bigint"
+    return StoredTable(spark, path, schema, key=["fetch_day", "update_id"], part=FETCH_MONTH)
 
 
 def progress_table(spark: SparkSession, path: str) -> StoredTable:
     schema = "fetch_day date, date string, n_updates bigint, n_api bigint, n_companies bigint"
-    return StoredTable(spark, path, schema, key=["fetch_day", "date"], part=F.year("fetch_day"))
+    return StoredTable(spark, path, schema, key=["fetch_day", "date"], part=FETCH_MONTH)
+
+
+def records_table(spark: SparkSession, path: str) -> StoredTable:
+    """Every record once, however many viewers it goes to."""
+    schema = "code string, date string, stored_high double, change_no bigint"
+    return StoredTable(spark, path, schema, key=FACT_KEY, part="date")
 
 
 def alerts_table(spark: SparkSession, path: str) -> StoredTable:
     schema = "viewer_id bigint, code string, date string, stored_high double"
-    return StoredTable(spark, path, schema, key=["viewer_id", *FACT_KEY], part=year_of("date"))
+    return StoredTable(spark, path, schema, key=["viewer_id", *FACT_KEY], part="date")
 
 
 def follow_store(
@@ -71,7 +81,8 @@ def follow_first_filings(
     """Keep the earliest reading of each figure. An earlier one that arrives late takes the row over."""
 
     def note(updates: DataFrame) -> None:
-        first_filings.upsert(earlier_sightings(first_sightings(updates), first_filings.read()))
+        sightings = materialize(first_sightings(updates))
+        first_filings.upsert(earlier_sightings(sightings, first_filings.read(first_filings.parts_of(sightings))))
 
     return run_stream(feed, note, checkpoint, every)
 
@@ -79,14 +90,20 @@ def follow_first_filings(
 def follow_progress(
     feed: DataFrame, readings: StoredTable, progress: StoredTable, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep exact daily counts of figures and companies, recounting only the days on which a batch was fetched."""
+    """Keep exact daily counts of figures and companies, by adding each batch's new readings to them."""
 
     def count(updates: DataFrame) -> None:
         incoming = materialize(daily_readings(updates))
-        if days := [f"DATE '{day}'" for (day,) in incoming.select("fetch_day").distinct().collect()]:
-            on_these_days = f"fetch_day IN ({', '.join(days)})"
-            readings.append(incoming.join(readings.read().where(on_these_days), readings.key, "left_anti"))
-            progress.upsert(daily_progress(readings.read().where(on_these_days)))
+        days = [day for (day,) in incoming.select("fetch_day").distinct().collect()]
+        if not days:
+            return
+        months = {str(day.replace(day=1)) for day in days}
+        on_these_days = f"fetch_day IN ({', '.join(f'DATE {str(day)!r}' for day in days)})"
+        _note_unseen(readings, incoming, readings.read(months).where(on_these_days))
+        if readings.version > _acted_on(progress):
+            noted, is_fresh = readings.read(months).where(on_these_days), F.col("change_no") > _acted_on(progress)
+            totals = daily_progress(noted.where(is_fresh), noted.where(~is_fresh), progress.read(months))
+            progress.replace(totals, months, change_no=readings.version)
 
     return run_stream(feed, count, checkpoint, every)
 
@@ -95,6 +112,7 @@ def follow_record_alerts(
     feed: DataFrame,
     facts: DataFrame,
     favorites: DataFrame,
+    records: StoredTable,
     alerts: StoredTable,
     checkpoint: str,
     every: str | None = None,
@@ -105,10 +123,22 @@ def follow_record_alerts(
     """
     highs = materialize(stored_highs(facts))
     stars = materialize(favorites.select("viewer_id", "code").dropna().distinct())
+    popular = hot_keys(stars, ["code"])
 
     def alert(updates: DataFrame) -> None:
-        announced = alerts.read().select(*FACT_KEY).distinct()
-        fresh = new_records(updates, highs).join(announced, list(FACT_KEY), "left_anti")
-        alerts.append(salted_join(stars, fresh, ["code"], row_id="viewer_id"))
+        incoming = materialize(new_records(updates, highs))
+        if months := records.parts_of(incoming):
+            _note_unseen(records, incoming, records.read(months))
+        if records.version > _acted_on(alerts):
+            fresh = records.read(months).where(F.col("change_no") > _acted_on(alerts))
+            alerts.append(join_in_shares(stars, fresh, ["code"], "viewer_id", popular), change_no=records.version)
 
     return run_stream(feed, alert, checkpoint, every)
+
+
+def _note_unseen(table: StoredTable, incoming: DataFrame, known: DataFrame) -> None:
+    table.append(incoming.join(known, table.key, "left_anti").withColumn("change_no", F.lit(table.version + 1)))
+
+
+def _acted_on(table: StoredTable) -> int:
+    return table.progress.get("change_no", 0)

@@ -3,38 +3,43 @@
 import math
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revtide.operators.skew import ROWS_PER_TASK
-from revtide.sources.inputs import read_table, table_path
+from revtide.operators.batches import Landing
+from revtide.operators.skew import ROWS_PER_TASK, broadcast_if_small, with_rank
+from revtide.sources.files import Folder
 from revtide.streaming.feed import read_feed
+from revtide.streaming.responses import as_responses, read_responses
 
 REPLAY_BATCHES = 3
 
 
-def replay_feed(spark: SparkSession, data_dir: str, spare_folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """The folder's ``revenue_updates`` as a stream of about so many batches.
+def replay_feed(updates: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """The updates as a stream of about so many batches.
 
-    A batch consists of whole files. A table with enough of them is read where it is; any other is first split into
-    files under ``spare_folder``.
+    A batch consists of whole files, and a table may have any number of them. So the rows are first landed in the new
+    ``folder``, in files that divide them well. A live feed needs no such copy; see ``read_feed``.
     """
-    updates = read_table(spark, data_dir, "revenue_updates")
-    folder = table_path(data_dir, "revenue_updates")
-    if len(updates.inputFiles()) < batches:
-        folder, n_rows = spare_folder, max(updates.count(), 1)
-        tasks_per_batch = min(math.ceil(n_rows / batches / ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
-        updates.write.option("maxRecordsPerFile", math.ceil(n_rows / batches / tasks_per_batch)).parquet(folder)
+    spark, rows_per_batch = updates.sparkSession, max(updates.count(), 1) / batches
+    tasks_per_batch = min(math.ceil(rows_per_batch / ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+    updates.write.option("maxRecordsPerFile", math.ceil(rows_per_batch / tasks_per_batch)).parquet(folder)
     n_files = len(spark.read.schema(updates.schema).parquet(folder).inputFiles())
     return read_feed(spark, folder, files_per_batch=math.ceil(n_files / batches))
 
 
-def run_deliveries(runs: DataFrame, batches: int = REPLAY_BATCHES) -> Iterator[Column]:
-    """Conditions on ``run_id`` that cut the runs, in order, into about so many deliveries."""
-    shares = [(step + 1) / batches for step in range(batches)]
-    cuts = runs.agg(F.percentile_approx("run_id", shares)).first()[0] or []
-    undelivered = F.lit(True)
-    for cut in sorted(set(cuts))[:-1]:
-        yield undelivered & (F.col("run_id") <= cut)
-        undelivered = F.col("run_id") > cut
-    yield undelivered
+def replay_runs(landing: Landing, folder: str, max_runs: int, batches: int = REPLAY_BATCHES) -> Iterator[DataFrame]:
+    """Let the runs arrive in order in the new ``folder``, and yield the stream of responses after each delivery.
+
+    A delivery has at most ``max_runs`` whole runs, and there are about ``batches`` or more. All are written in one
+    pass over the responses, and each then arrives by a rename.
+    """
+    spark, files = landing.runs.sparkSession, Folder(landing.runs.sparkSession, folder)
+    numbered = with_rank(landing.runs.select("run_id"), ["run_id"], size="n_runs")
+    delivery = F.ceil(F.col("rank") / F.least(F.ceil(F.col("n_runs") / batches), F.lit(max_runs)))
+    deliveries = broadcast_if_small(numbered.select("run_id", delivery.alias("delivery")))
+    responses = as_responses(landing.raw_pages, landing.raw_api).join(deliveries, "run_id")
+    responses.write.partitionBy("delivery").parquet(f"{folder}/waiting")
+    for number in sorted(int(name.partition("=")[2]) for name in files.names("waiting") if "=" in name):
+        files.move(f"waiting/delivery={number}", f"landed/{number}")
+        yield read_responses(spark, f"{folder}/landed/*")

@@ -2,9 +2,10 @@
 
 Pages and API answers land in one folder, told apart by ``origin``, so that a run's fallback sees both. Runs must
 land whole and in ``run_id`` order before the stream is started; a batch then takes all new files and never cuts a
-run in two, however many files it has.
+run in two, however many files it has. Its runs are merged in commits of a bounded number each.
 """
 
+from collections.abc import Collection
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +24,18 @@ RESPONSES_SCHEMA = (
 )
 
 
+class UnknownRunError(LookupError):
+    """Responses have landed for a run that ``collector_runs`` doesn't list."""
+
+
+def as_responses(raw_pages: DataFrame, raw_api: DataFrame) -> DataFrame:
+    pages, answers = raw_pages.withColumn("origin", F.lit(PAGES)), raw_api.withColumn("origin", F.lit(API))
+    return pages.unionByName(answers, allowMissingColumns=True)
+
+
 def land_responses(raw_pages: DataFrame, raw_api: DataFrame, folder: str) -> None:
     """Add the pages and answers of some whole runs to the landing folder."""
-    pages, answers = raw_pages.withColumn("origin", F.lit(PAGES)), raw_api.withColumn("origin", F.lit(API))
-    pages.unionByName(answers, allowMissingColumns=True).write.mode("append").parquet(folder)
+    as_responses(raw_pages, raw_api).write.mode("append").parquet(folder)
 
 
 def read_responses(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,14 +48,22 @@ def follow_runs(
     store: RevenueStore,
     checkpoint: str,
     options: CollectOptions = CollectOptions(),
+    abandoned_runs: Collection[int] = (),
 ) -> StreamingQuery:
     """Merge every run that has landed, exactly as the batch collector would, then end.
 
-    ``landing`` supplies the runs, the watchlist and the site; pages and answers come from ``responses``.
+    ``landing`` supplies the runs, the watchlist and the site; pages and answers come from ``responses``. Those of an
+    unlisted run fail their batch, so that it is delivered again once the run is listed instead of being passed over.
+    Name a run that never will be listed in ``abandoned_runs``.
     """
 
     def merge(batch: DataFrame) -> None:
-        newest = batch.agg(F.max("run_id")).first()[0]
+        listed = landing.runs.select("run_id", F.lit(True).alias("listed"))
+        arrived = batch.select("run_id").distinct().join(listed, "run_id", "left")
+        is_awaited = F.col("listed").isNull() & ~F.col("run_id").isin(list(abandoned_runs))
+        newest, awaited = arrived.agg(F.max("run_id"), F.min(F.when(is_awaited, F.col("run_id")))).first()
+        if awaited is not None:
+            raise UnknownRunError(f"Run {awaited} has landed but isn't in collector_runs. List it or abandon it.")
         raw_pages, raw_api = (batch.where(F.col("origin") == origin).drop("origin") for origin in (PAGES, API))
         landed = replace(landing, raw_pages=raw_pages, raw_api=raw_api)
         merge_runs(store, landed.of_runs(F.col("run_id") <= newest), options)

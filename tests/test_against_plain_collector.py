@@ -6,6 +6,7 @@ import pytest
 
 from revtide.operators.pages import LABELS
 from revtide.plans import audits, collection, extraction, planning, streams
+from revtide.plans.audits_sql import UNIT_ERROR_AUDIT_SQL
 from revtide.plans.market_sql import YOY_RANKING_SQL
 from tests.plain_collector import PlainCollector, pick, wanted_months
 from tests.support import add_months, assert_same_rows, run_sql, running_ahead, write_tables
@@ -33,6 +34,7 @@ QUERIES = (
     audits.reported_growth_audit,
     audits.source_reconciliation,
     audits.restated_months,
+    collection.store_repair,
 )
 
 
@@ -200,7 +202,7 @@ def test_source_reconciliation(result_of, plain):
     assert_same_rows(result_of(audits.source_reconciliation), expected)
 
 
-def test_restated_months(result_of, plain):
+def restatements(plain):
     def precedence(row):
         return row["date"], row["run_id"], -row["page_id"], -row["table_idx"], -row["row_idx"]
 
@@ -210,9 +212,23 @@ def test_restated_months(result_of, plain):
         for name, back in (("rev_prev_month", 1), ("rev_last_year", 12))
         if row[name] is not None
     }
-    expected = [
+    return [
         {**pick(row, "date", "code"), "stored": row["revenue"], **said}
         for row in plain.history
         if (said := statements.get((row["date"], row["code"]))) and abs(said["restated"] - row["revenue"]) >= 1
     ]
-    assert_same_rows(result_of(audits.restated_months), expected)
+
+
+def test_restated_months(result_of, plain):
+    assert_same_rows(result_of(audits.restated_months), restatements(plain))
+
+
+def test_store_repair(result_of, plain, any_dir):
+    inflated = run_sql(any_dir, UNIT_ERROR_AUDIT_SQL).to_pylist()
+    changes = {(row["code"], row["date"]): (row["suggested"], "unit_error") for row in inflated}
+    changes |= {(row["code"], row["date"]): (row["restated"], "restated") for row in restatements(plain)}
+    expected = []
+    for row in plain.history:
+        revenue, repair = changes.get((row["code"], row["date"]), (row["revenue"], None))
+        expected.append(row | {"revenue": revenue, "old_revenue": repair and row["revenue"], "repair": repair})
+    assert_same_rows(result_of(collection.store_repair), expected)

@@ -29,6 +29,8 @@ STATEMENTS = {
     collection.watchlist_sync: collection_sql.WATCHLIST_SYNC_SQL,
     collection.csv_export: collection_sql.CSV_EXPORT_SQL,
     collection.analyze_and_export: collection_sql.EXPORTED_SERIES_SQL,
+    collection.publish_outputs: collection_sql.PUBLISHED_OUTPUTS_SQL,
+    collection.backfill_companies: collection_sql.BACKFILL_REPORT_SQL,
     extraction.api_revenue: extraction_sql.API_REVENUE_SQL,
     extraction.api_run_units: extraction_sql.API_RUN_UNITS_SQL,
     extraction.api_coverage: extraction_sql.API_COVERAGE_SQL,
@@ -60,6 +62,8 @@ STATEMENTS = {
     dashboard.company_listing: dashboard_sql.COMPANY_LISTING_SQL,
     dashboard.favorites_listing: dashboard_sql.FAVORITES_LISTING_SQL,
     dashboard.grouped_listing: dashboard_sql.GROUPED_LISTING_SQL,
+    dashboard.viewer_sidebar: dashboard_sql.VIEWER_SIDEBAR_SQL,
+    dashboard.card_and_table_views: dashboard_sql.CARD_AND_TABLE_VIEWS_SQL,
     dashboard.latest_kpis: dashboard_sql.LATEST_KPIS_SQL,
     dashboard.recent_months: dashboard_sql.RECENT_MONTHS_SQL,
     dashboard.available_years: dashboard_sql.AVAILABLE_YEARS_SQL,

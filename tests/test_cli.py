@@ -1,16 +1,17 @@
 import json
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 
 from revtide.cli import main
-from revtide.jobs.upkeep import filing_quarantine, stored_metrics
+from revtide.jobs.upkeep import filing_quarantine, repair_log, stored_metrics
 from revtide.sources.exports import read_series
 from revtide.sources.inputs import read_store, read_table
 from revtide.streaming import feed
 from revtide.streaming.responses import land_responses
 from tests.landed import answer, element, listing, numbered, page, run, update, watching
-from tests.support import arrow_table, figures, series, write_tables
+from tests.support import arrow_table, column, figures, series, write_tables
 
 UPDATES = [update(1, "2026-04-10", "1001", "2026-03", 30.0), update(2, "2026-04-10", "x", "2026-03", 1.0)]
 LISTING = listing(("1001", "甲", 20), ("1002", "乙", 5), ("合計", "", 25))
@@ -29,6 +30,7 @@ def revtide(spark, tmp_path):
         revenue_history=series("1001", "2026-01", [10]) + series("9999", "2026-01", [1]),
         revenue_updates=UPDATES,
         favorites=[{"viewer_id": 7, "code": "1001"}],
+        backfill_requests=[{"backfill_id": 1, "requested_on": date(2026, 4, 10), "code": "1001"}],
     )
     (tmp_path / "feed").mkdir()
     pq.write_table(arrow_table("revenue_updates", UPDATES), tmp_path / "feed/1.parquet")
@@ -46,10 +48,10 @@ def test_collect_then_analyze_then_report(revtide, spark, tmp_path, capsys):
     assert revtide("analyze --store @/store --out @/json --at 2026-03-10T12:00") == 0
     assert revtide("report --store @/store") == 0
     printed = capsys.readouterr().out
-    assert "3 rows, 2 companies, 2026-01 to 2026-02" in printed
+    assert "3 rows, 2 companies, 2026-01 to 2026-02: merged" in printed
     assert "2 companies, latest month 2026-02" in printed
     assert "회사 1001(1001)" in printed
-    assert read_series(spark, f"{tmp_path}/json")[1].first()["generated_at"] == "2026-03-10 21:00 KST"
+    assert read_series(spark, f"{tmp_path}/json/current")[1].first()["generated_at"] == "2026-03-10 21:00 KST"
 
 
 def test_refresh_from_the_api_in_a_stated_unit(revtide, added, spark, tmp_path):
@@ -64,12 +66,50 @@ def test_collect_by_a_watchlist_file(revtide, added, tmp_path):
     assert added() == {("1002", "2026-02"): 5}
 
 
-def test_a_first_load_without_rows_fails_but_an_idle_run_does_not(revtide, tmp_path, capsys):
+def test_a_first_load_without_rows_fails_and_leaves_no_store(revtide, spark, tmp_path, capsys):
+    assert revtide("publish --store @/data/revenue_history.parquet --out @/out") == 0
     write_tables(tmp_path / "nothing", collector_runs=[run(1, "2026-03-10")])
     assert revtide("collect --data @/nothing --store @/new --csv @/csv") == 1
     assert "no run gave any rows" in capsys.readouterr().err
     assert not (tmp_path / "csv").exists()
-    assert revtide(f"collect {INTO_STORE} --csv @/csv --backfill 2027-01") == 0
+    for command in ("analyze --out @/out", "publish --out @/out", "report"):
+        assert revtide(f"{command} --store @/new") == 1
+    assert spark.read.json(f"{tmp_path}/out/current/companies").count() == 2
+
+
+@pytest.mark.parametrize(
+    ("options", "outcome"),
+    [
+        ("--backfill 2027-01", "up to date"),
+        ("--backfill 2025-01 --source pages", "no source gave data"),
+        ("--admit corrections", "merged"),
+    ],
+)
+def test_an_idle_run_is_told_from_an_outage(revtide, capsys, options, outcome):
+    assert revtide(f"collect {INTO_STORE} --csv @/csv {options}") == 0
+    assert capsys.readouterr().out.endswith(f": {outcome}\n")
+
+
+def test_the_report_names_every_company(revtide, tmp_path, capsys):
+    write_tables(tmp_path / "many", revenue_history=[series(f"{n}", "2026-01", [1])[0] for n in range(1000, 1040)])
+    assert revtide("report --store @/many/revenue_history.parquet") == 0
+    assert "(1039)" in capsys.readouterr().out
+
+
+def test_the_sidebar_of_a_named_viewer(revtide, spark, tmp_path):
+    for viewer, codes in ((7, ["1001", "1001", "9999"]), (8, ["1001", "9999"])):
+        command = f"sidebar --data @/data --store @/data/revenue_history.parquet --viewer {viewer} --save @/{viewer}"
+        assert revtide(command) == 0
+        assert column(spark.read.parquet(f"{tmp_path}/{viewer}"), "code", "position") == codes
+
+
+def test_backfill_and_repair_commands(revtide, added, spark, tmp_path, capsys):
+    for outcome in ("loaded", "no_data"):
+        assert revtide(f"backfill {INTO_STORE}") == 0
+        assert f"{outcome}|" in capsys.readouterr().out.splitlines()[3]
+        assert added() == {("1001", "2026-03"): 30}
+    assert revtide(f"repair {INTO_STORE} --log @/log") == 0
+    assert not repair_log(spark, f"{tmp_path}/log").version
 
 
 def test_a_store_is_created_even_if_no_run_is_pending(revtide, spark, tmp_path):
@@ -120,7 +160,7 @@ def test_following_runs_and_updates(revtide, added, spark, tmp_path):
     [
         ("follow-first-filings", feed.first_filings_table),
         ("follow-progress --readings @/readings", feed.progress_table),
-        ("follow-alerts --data @/data --store @/data/revenue_history.parquet", feed.alerts_table),
+        ("follow-alerts --data @/data --store @/data/revenue_history.parquet --records @/records", feed.alerts_table),
     ],
 )
 def test_following_the_feed_into_a_table(revtide, spark, tmp_path, command, kept_table):

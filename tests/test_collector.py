@@ -2,12 +2,14 @@
 
 import random
 from dataclasses import replace
+from unittest.mock import patch
 
 import pytest
 
 from revtide.jobs.collector import CollectOptions, collect, merge_runs, read_landing
 from revtide.operators.batches import Landing
-from revtide.sources.exports import current_edition, read_csv
+from revtide.sources.editions import Export
+from revtide.sources.exports import read_csv
 from revtide.sources.inputs import read_history
 from revtide.sources.tables import RevenueStore
 from tests.landed import answer, element, listing, numbered, page, run, watching
@@ -146,24 +148,24 @@ def test_a_long_backlog_of_random_runs_equals_merging_them_one_by_one(spark, tmp
 
 
 def test_a_stopped_collection_resumes_and_then_has_nothing_to_do(spark, odd_dir, tmp_path):
-    csv_path = str(tmp_path / "csv")
+    csv_path, options = str(tmp_path / "csv"), CollectOptions(runs_per_commit=4)
 
     def attempt():
         store = RevenueStore(spark, str(tmp_path / "store"), read_history(spark, odd_dir))
-        return store, collect(store, read_landing(spark, odd_dir), csv_path, CollectOptions(runs_per_commit=4))
+        return store, collect(store, read_landing(spark, odd_dir), Export(spark, csv_path), options)
 
-    for folder, version in (("store", 2), ("csv", 1)):
-        with stop_before_publishing(folder, version), pytest.raises(Stopped):
+    for stop in (stop_before_publishing("store", 2), patch.object(Export, "move", side_effect=Stopped)):
+        with stop, pytest.raises(Stopped):
             attempt()
     store, summary = attempt()
     expected = PlainCollector(odd_dir).collected()
     assert_same_rows(store.facts(), expected)
-    assert figures(read_csv(spark, csv_path)) == figures(expected)
+    assert figures(read_csv(spark, f"{csv_path}/current")) == figures(expected)
     assert (store.version, summary["n_rows"], summary["last_month"]) == (3, len(expected), "2026-06")
 
-    edition = current_edition(spark, csv_path)
+    edition = sorted(tmp_path.glob("csv/current/*"))
     assert attempt()[0].version == 3
-    assert current_edition(spark, csv_path) == edition
+    assert sorted(tmp_path.glob("csv/current/*")) == edition
 
 
 @pytest.mark.parametrize(

@@ -1,14 +1,14 @@
-"""Properties of the physical plans that matter on large tables, including the plans of checkpointed steps."""
+"""Properties of the physical plans that matter on large tables, including those of checkpoints, writes and batches."""
 
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from revtide.plans import audits, dashboard, extraction, feed, growth, market, modelling, planning
+from revtide.plans import collection, dashboard, extraction, feed, growth, market, planning
 from revtide.plans.catalog import named_queries
 from tests.support import LIKE_A_LARGE_TABLE, settings
 
-READ_ONLY = {module.__name__ for module in (audits, dashboard, extraction, feed, growth, market, modelling, planning)}
 UNPARTITIONED_WINDOW = re.compile(r"windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC) )")
 
 
@@ -23,6 +23,14 @@ def plans_of(spark, small_data_dir, capsys, monkeypatch):
 
         monkeypatch.setattr(frame_type, action, explained)
 
+    for kind in ("parquet", "csv", "json"):
+
+        def written(writer, *args, run=getattr(DataFrameWriter, kind), **options):
+            writer._df.explain()
+            return run(writer, *args, **options)
+
+        monkeypatch.setattr(DataFrameWriter, kind, written)
+
     def explain(query):
         with settings(spark, LIKE_A_LARGE_TABLE | {"spark.sql.maxMetadataStringLength": "500"}):
             query(spark, small_data_dir).explain()
@@ -31,7 +39,7 @@ def plans_of(spark, small_data_dir, capsys, monkeypatch):
     return explain
 
 
-@pytest.mark.parametrize("query", [query for query in named_queries().values() if query.__module__ in READ_ONLY])
+@pytest.mark.parametrize("query", named_queries().values())
 def test_no_cross_join_row_wise_python_or_single_task_window(plans_of, query):
     plans = plans_of(query)
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plans)
@@ -66,6 +74,14 @@ def test_pages_are_parsed_once_and_bad_statuses_stop_at_the_scan(plans_of, query
     assert "EqualNullSafe(status,200)" in plans
 
 
+@pytest.mark.parametrize(
+    ("query", "table"),
+    [(collection.store_upsert, "revenue_updates"), (collection.analyze_and_export, "revenue_history")],
+)
+def test_a_job_scans_its_largest_table_once(plans_of, query, table):
+    assert plans_of(query).count(f"{table}.parquet") == 1
+
+
 def test_a_top_five_is_cut_before_the_shuffle(plans_of):
     assert re.search("WindowGroupLimit .* 5, Partial", plans_of(market.group_growth_leaders))
 

@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from revtide.operators import skew
 from revtide.operators.revisions import revenue_as_known, revision_history
 from revtide.operators.skew import broadcast_if_small, hot_keys, keep_greatest, salted_join, with_rank, with_slices
-from revtide.plans.feed_sql import REVENUE_AS_KNOWN_SQL, REVISION_HISTORY_SQL
+from revtide.plans.feed import update_triage
+from revtide.plans.feed_sql import REVENUE_AS_KNOWN_SQL, REVISION_HISTORY_SQL, UPDATE_TRIAGE_SQL
 from revtide.sources.inputs import read_table
 from tests.landed import numbered, update
 from tests.support import LIKE_A_LARGE_TABLE, assert_same_rows, rows_of, run_sql, settings, write_tables
@@ -35,8 +37,30 @@ def largest_task(rows):
 
 
 def test_hot_keys_are_found_null_included(skewed):
-    assert len(hot_keys(skewed, ["key"], rows_per_task=1000)) == 2
-    assert not hot_keys(skewed, ["key"], rows_per_task=N_ROWS)
+    assert hot_keys(skewed, ["key"], rows_per_task=1000).count() == 2
+    assert hot_keys(skewed, ["key"], rows_per_task=N_ROWS) is None
+
+
+@pytest.mark.parametrize("max_broadcast_rows", [2000, 100])
+def test_every_one_of_many_hot_keys_is_split(spark, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    rows, lookup = spark.range(48_000).selectExpr("id", "id % 1200 AS key"), spark.range(1200).toDF("key")
+    joined = salted_join(rows, lookup, ["key"], "id", rows_per_task=4).withColumn("task", F.spark_partition_id())
+    tasks = joined.groupBy("key").agg(F.count("*").alias("n_rows"), F.count_distinct("task").alias("n_tasks"))
+    assert tasks.where("n_rows = 40 AND n_tasks > 1").count() == 1200
+
+
+def test_slices_follow_the_size_of_a_key_and_not_the_number_of_partitions(skewed):
+    sizes = with_slices(skewed, ["key"], ["id"], rows_per_task=100).where("slice > 0").groupBy("key", "slice").count()
+    assert sizes.agg(F.max("count")).first()[0] <= 150
+
+
+def test_triage_with_too_many_watched_codes_to_broadcast(spark, odd_dir, monkeypatch, capsys):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 2)
+    verdicts = update_triage(spark, odd_dir)
+    verdicts.explain()
+    assert "BroadcastHashJoin [code" not in capsys.readouterr().out
+    assert_same_rows(verdicts, run_sql(odd_dir, UPDATE_TRIAGE_SQL))
 
 
 @pytest.mark.parametrize(("how", "fan_out"), [("inner", 1), ("left", 1), ("inner", 2)])

@@ -1,5 +1,6 @@
 """Stored tables and the shared folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from revtide.sources import tables
 from revtide.sources.inputs import MissingStoreError, read_store
-from revtide.sources.tables import RevenueStore
+from revtide.sources.tables import RevenueStore, StoredTable
 from revtide.sources.versions import VersionedFolder
 from revtide.sources.workspace import fresh_folder, shared_folder
 from tests.support import Stopped, figures, stop_before_publishing, table
@@ -51,7 +52,7 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, path, store):
     before = store.parts
     store.upsert(facts(spark, y2021=5, y2022=6))
     assert revenues(spark, path) == [1, 5, 6]
-    assert store.parts["2020"] == before["2020"] and store.parts["2021"] != before["2021"]
+    assert store.parts["2020-01"] == before["2020-01"] and store.parts["2021-01"] != before["2021-01"]
 
 
 def test_a_reader_keeps_its_version_while_the_table_changes(spark, store):
@@ -99,18 +100,38 @@ def test_many_appends_are_compacted(spark, store, monkeypatch):
     monkeypatch.setattr(tables, "MAX_FOLDERS_PER_PART", 2)
     for code in ("2001", "2002"):
         store.append(facts(spark, y2020=1).withColumn("code", F.lit(code)))
-    assert len(store.parts["2020"]) == 1
+    assert len(store.parts["2020-01"]) == 1
     assert store.read().count() == 4
 
 
 def test_only_superseded_folders_are_listed_as_unused(spark, path, store):
-    first = store.parts["2020"][0].split("/")[0]
+    first = store.parts["2020-01"][0].split("/")[0]
     store.upsert(facts(spark, y2021=5))
     assert VersionedFolder(spark, path).unused_subfolders() == []
     store.upsert(facts(spark, y2020=5))
     assert VersionedFolder(spark, path).unused_subfolders() == [f"{path}/{first}"]
 
 
+def test_a_long_job_expires_its_own_superseded_files_and_no_others(spark, path, store):
+    from_an_earlier_run, job, n_files = store.read(), RevenueStore(spark, path), []
+    for revenue in range(10, 16):
+        job.upsert(facts(spark, y2021=revenue))
+        n_files.append(len(list(Path(path).rglob("*"))))
+    assert n_files[2] == n_files[-1]
+    assert revenues(spark, path) == [1, 15]
+    assert sorted(figures(from_an_earlier_run).values()) == [1, 2]
+    with pytest.raises(RuntimeError, match="Another job"):
+        store.append(facts(spark, y2023=4))
+
+
+def test_a_table_stored_under_another_partitioning_is_rewritten_with_its_next_change(spark, path):
+    schema = RevenueStore(spark, path).schema.toDDL()
+    StoredTable(spark, path, schema, ["code", "date"], part="left(date, 4)").replace(facts(spark, y2020=1, y2021=2))
+    RevenueStore(spark, path).upsert(facts(spark, y2021=5))
+    assert revenues(spark, path) == [1, 5]
+    assert RevenueStore(spark, path).parts.keys() == {"2020-01", "2021-01"}
+
+
 def test_scratch_folders_lie_in_the_sessions_checkpoint_folder(spark):
     assert fresh_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
     assert fresh_folder(spark, "x") != fresh_folder(spark, "x")
