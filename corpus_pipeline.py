@@ -2,8 +2,12 @@
 
 Each stage takes ``(spark, docs, sf_dir)``. The three filters return rows of ``docs`` with all their columns. Null and
 empty texts go in the first stage, and repeated rows become one in the second. A table without rows passes through.
+
+    spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,7 @@ from revtide.llm.quality import filter_quality
 from revtide.llm.queries import END_ID, PACKING_TOKENIZER, SEQUENCE_TOKENS, read_text_table
 from revtide.llm.simhash import drop_near_duplicates
 from revtide.operators.skew import spread
+from revtide.session import build_session
 from revtide.sources.workspace import fresh_folder
 
 
@@ -59,3 +64,13 @@ def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
         result.write.parquet(f"{out}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{out}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("out", help="new folder for the result of each stage")
+    args = parser.parse_args()
+    packed = run(build_session(), args.data, args.out)
+    totals = packed.agg(F.count_if(F.col("piece") == 0), F.sum("length"), F.count_if(F.col("offset") == 0)).first()
+    print("{} documents, {} tokens, {} sequences".format(*(total or 0 for total in totals)))
