@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from revtide.llm.batches import CHUNK_BYTES
 from revtide.llm.frames import join_lookup, join_salted, whole_text
 from revtide.llm.warc_records import BLANK_LINE, compose, gzip_member, hex_digest, labelled_digest, salvage
+from revtide.sources.files import Folder
 
 # A smaller payload takes about as much room as the record that would refer to it.
 MIN_REVISIT_BYTES = 1000
@@ -65,7 +66,10 @@ def write_warc(
     lines = join_lookup(rows, originals, "digest", "page_id").mapInArrow(encode, "line binary")
     writer = lines.select(F.col("line").cast("string")).write.option("maxRecordsPerFile", records_per_archive)
     writer.text(path, compression="none", lineSep="\0")
-    _name_as_archives(pages.sparkSession, path)
+    folder = Folder(pages.sparkSession, path)
+    for name in folder.names():
+        if name.endswith(".txt"):
+            folder.move(name, f"{name.removesuffix('.txt')}.warc.gz")
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -171,16 +175,6 @@ def _as_line(record: bytes) -> bytes:
     return (member + gzip_member(b"") if member[-1] else member)[:-1]
 
 
-def _name_as_archives(spark: SparkSession, path: str) -> None:
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-    folder = hadoop_path(path)
-    files = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    for status in files.listStatus(folder):
-        name = status.getPath().getName()
-        if name.endswith(".txt") and not files.rename(status.getPath(), hadoop_path(folder, f"{name[:-4]}.warc.gz")):
-            raise OSError(f"Could not give {name} in {path} its final name.")
-
-
 def _entry_row(archive: str, fields: dict | None = None, block: bytes = b"", **place) -> dict:
     row = {"archive": archive, **place}
     if fields is None:
