@@ -5,8 +5,8 @@ read it back, levels are probed from 1 until one is absent. So a level is never
 chance that falls exponentially in d.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count
 
 import numpy as np
 
@@ -42,24 +42,24 @@ class LogFrequencyFilter:
                 bits[places] = True
         return np.packbits(bits, bitorder="little").tobytes()
 
-    def probe(self, bits: bytes, keys: np.ndarray) -> np.ndarray:
-        """The level of each key; 0 if it is absent."""
-        stored, top_level = np.frombuffer(bits, np.uint8), len(self._floors()) - 2
-        levels, rising = np.zeros(len(keys), np.uint16), np.arange(len(keys))
-        for level in count(1):
-            if not len(rising) or not bits or level > top_level:
-                return levels
-            present = np.ones(len(rising), np.uint8)
-            for places in self._places(keys[rising], level, 8 * len(bits)):
-                present &= stored[places >> 3] >> (places & 7).astype(np.uint8)
+    def probe(self, bits: np.ndarray, keys: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The level of each key, 0 if it is absent. Its filter is the ``sizes`` bytes of ``bits`` from ``starts``."""
+        levels, rising = np.zeros(len(keys), np.uint16), np.flatnonzero(sizes)
+        for level in range(1, len(self._floors()) - 1):
+            if not len(rising):
+                break
+            present, own_starts = np.ones(len(rising), np.uint8), starts[rising]
+            for places in self._places(keys[rising], level, 8 * sizes[rising].astype(np.uint64)):
+                present &= bits[own_starts + (places >> 3)] >> (places & 7).astype(np.uint8)
             rising = rising[present.view(bool)]
             levels[rising] = level
+        return levels
 
     def _floors(self) -> np.ndarray:
         """The smallest count of each level, from level 0 to one beyond any 64-bit count."""
         return np.append(0, np.unique(np.ceil(self.base ** np.arange(64 / np.log2(self.base) + 1))))
 
-    def _places(self, keys: np.ndarray, level: int, size: int):
+    def _places(self, keys: np.ndarray, level: int, size: int | np.ndarray) -> Iterator[np.ndarray]:
         hashes = scramble(keys + level * _LEVEL_STEP % (1 << 64))
         stride = scramble(hashes)
         for _ in range(self.hashes):

@@ -8,9 +8,8 @@ Tokens are the words between ASCII white space, with A-Z in lower case, and one
 by 63-bit hashes.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -47,6 +46,9 @@ TEXT_BYTES_PER_SHARD = 16 << 20
 # Every Python worker holds a copy of a model up to this size. A larger one stays in its table.
 MAX_BROADCAST_BYTES = 192 << 20
 
+# Scoring needs some forty times the size of its texts, beside the model.
+SCORING_CHUNK_BYTES = 1 << 20
+
 SCORE_SCHEMA = f"{KEY_FIELD}, n_tokens long, n_known long, base_score double, score double"
 
 # Arbitrary keys for the marks around a text. The lowest bit of a key is 0 for a single token and 1 for a longer n-gram.
@@ -128,23 +130,37 @@ def score_documents(docs: DataFrame, model: LanguageModel, max_broadcast_bytes:
 
 
 def _score_by_broadcast(texts: DataFrame, design: Design, shards: DataFrame) -> DataFrame:
-    held = {shard: tuple(map(bytes, parts)) for shard, *parts in shards.coalesce(16).toLocalIterator()}
-    shared = texts.sparkSession.sparkContext.broadcast(held)
+    shared = texts.sparkSession.sparkContext.broadcast(_end_to_end(design, shards))
 
-    def look_up(keys: np.ndarray) -> Iterable[np.ndarray]:
-        numbers, offsets = hash_ranges(keys, design.n_shards)
-        found = (
-            _look_up(design, keys[start:end], *shared.value.get(shard, ()))
-            for shard, (start, end) in zip(numbers, pairwise(offsets))
-        )
-        return map(np.concatenate, zip(*found))
+    def look_up(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        offsets, bits, words, counts = shared.value
+        numbers, bounds = hash_ranges(keys, design.n_shards)
+        shard = np.repeat(numbers, np.diff(bounds))
+        levels = design.filter.probe(bits, keys, offsets[shard], np.diff(offsets)[shard])
+        return levels, _word_counts(keys, words, counts)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_scores(chunk, design, look_up) for chunk in chunks(batches))
+        return (_scores(chunk, design, look_up) for chunk in chunks(batches, SCORING_CHUNK_BYTES))
 
     return texts.mapInArrow(score, SCORE_SCHEMA)
 
 
+def _end_to_end(design: Design, shards: DataFrame) -> tuple[np.ndarray, ...]:
+    """Where each shard's bits begin, and the bits, words and counts of all shards as one array each."""
+    sizes = np.zeros((design.n_shards + 1, 2), np.int64)
+    for shard, n_bytes, word_bytes in shards.select("shard", F.length("bits"), F.length("words")).collect():
+        sizes[shard + 1] = n_bytes, word_bytes // 8
+    offsets, word_offsets = sizes.cumsum(axis=0).T
+    bits, words = np.empty(offsets[-1], np.uint8), np.empty(word_offsets[-1], np.uint64)
+    counts = np.empty(len(words), np.min_scalar_type(design.n_tokens))
+    for row in shards.coalesce(design.n_shards).toLocalIterator():
+        own_bits, own_words = (slice(*bounds[row["shard"] :][:2]) for bounds in (offsets, word_offsets))
+        bits[own_bits] = np.frombuffer(row["bits"], np.uint8)
+        words[own_words] = np.frombuffer(row["words"], np.uint64)
+        counts[own_words] = np.frombuffer(row["counts"], np.int64)
+    return offsets, bits, words, counts
+
+
 def _score_at_shards(texts: DataFrame, design: Design, shards: DataFrame) -> DataFrame:
     """Each block of texts asks each shard once for its distinct n-grams, and is scored when the answers are in."""
     text_bytes = _size(texts)[1]
@@ -161,8 +177,9 @@ def _score_at_shards(texts: DataFrame, design: Design, shards: DataFrame) -> Dat
 
     def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
         keys, offsets = flatten(questions["keys"], "u8")
-        parts = [part.as_py() for name in ("bits", "words", "counts") for part in shard[name]]
-        levels, counts = _look_up(design, keys, *parts)
+        bits, words, counts = (flatten(shard[n], t)[0] for n, t in (("bits", "u1"), ("words", "u8"), ("counts", "i8")))
+        levels = design.filter.probe(bits, keys, np.zeros(len(keys), np.int64), np.full(len(keys), len(bits)))
+        counts = _word_counts(keys, words, counts)
         word_offsets = np.searchsorted(np.flatnonzero(keys & 1 == 0), offsets)
         answers = {"levels": slices(levels, offsets), "counts": slices(counts, word_offsets)}
         return pa.table({"block": questions["block"], "shard": questions["shard"], **answers})
@@ -173,7 +190,8 @@ def _score_at_shards(texts: DataFrame, design: Design, shards: DataFrame) -> Dat
         return pa.Table.from_batches([_scores(whole(block), design, lambda keys: found)])
 
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(n_blocks))).groupBy("block")
-    questions = blocks.applyInArrow(ask, "block long, shard int, keys binary").withColumn("lane", F.col("block") % n_lanes)
+    questions = blocks.applyInArrow(ask, "block long, shard int, keys binary")
+    questions = questions.withColumn("lane", F.col("block") % n_lanes)
     lanes = shards.withColumn("lane", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_lanes - 1))))
     asked = questions.groupBy("shard", "lane").cogroup(lanes.groupBy("shard", "lane"))
     answers = asked.applyInArrow(answer, "block long, shard int, levels binary, counts binary")
@@ -216,19 +234,16 @@ def _totals(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
     return keys, counts
 
 
-def _look_up(
-    design: Design, keys: np.ndarray, bits: bytes = b"", words: bytes = b"", counts: bytes = b""
-) -> tuple[np.ndarray, np.ndarray]:
-    """From one shard, the level of each key, and the exact counts of those keys that are single tokens."""
-    wanted, listed = keys[keys & 1 == 0], np.frombuffer(words, np.uint64)
-    exact = np.zeros(len(wanted), np.int64)
-    if len(listed):
-        places = np.searchsorted(listed[:-1], wanted)
-        exact = np.frombuffer(counts, np.int64)[places] * (listed[places] == wanted)
-    return design.filter.probe(bits, keys), exact
+def _word_counts(keys: np.ndarray, words: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The exact counts of those keys that are single tokens."""
+    wanted = keys[keys & 1 == 0]
+    if not len(words):
+        return np.zeros(len(wanted), np.int64)
+    places = np.searchsorted(words[:-1], wanted)
+    return counts[places].astype(np.int64) * (words[places] == wanted)
 
 
-def _scores(texts: Texts, design: Design, look_up: Callable[[np.ndarray], Iterable[np.ndarray]]) -> pa.RecordBatch:
+def _scores(texts: Texts, design: Design, look_up: Callable[[np.ndarray], tuple]) -> pa.RecordBatch:
     keys, firsts = _ngram_keys(texts, design.order)
     distinct, places = np.unique(keys, return_inverse=True)
     levels, word_counts = look_up(distinct)
