@@ -211,8 +211,8 @@ def _ngram_keys(texts: Texts, order: int) -> tuple[np.ndarray, np.ndarray]:
     hashes = np.fromiter(map(xxh3_64_intdigest, distinct.dictionary.to_pylist()), np.uint64) << 1
     keys = [np.insert(hashes[distinct.indices.to_numpy()], bounds[1:], _END)]
     firsts = bounds[:-1] + np.arange(len(texts.keys))
-    for _ in range(1, order):
-        keys.append(scramble(scramble(_preceding(keys[-1], firsts, _START)) + keys[0]) | 1)
+    for n in range(1, order):
+        keys.append(scramble(scramble(_preceding(keys[-1], firsts, _START + n)) + keys[0]) | 1)
     return np.stack(keys), firsts
 
 
