@@ -28,8 +28,11 @@ FENCE_RANGES = 3.0
 # A smaller source is judged by the quartiles of its whole language.
 MIN_GROUP_DOCUMENTS = 50
 
-# A sketched quartile is off by at most one rank in this many.
-SKETCH_ACCURACY = 2000
+# A KLL sketch of this size takes at most 20 KB, and its quartiles are off by under half a percent of the ranks.
+SKETCH_SIZE = 800
+
+# A group's sketches are merged in this many lanes before they meet.
+MERGE_LANES = 64
 
 
 @dataclass(frozen=True)
@@ -82,13 +85,20 @@ def thresholds(
 ) -> DataFrame:
     """For each ``group``, the ``fences``: a ``low`` and a ``high`` value under each rule's name.
 
-    Every task sketches its own rows and only the sketches are shuffled and merged, so a large source is no burden.
+    Every task sketches its own rows, and only sketches are shuffled. They are merged by lane, then by group, then by
+    language, so a source that all tasks have is no burden to any one of them.
     """
-    sketches = [F.percentile_approx(F.expr(rule.signal), [0.25, 0.75], SKETCH_ACCURACY) for rule in rules]
-    fences = F.struct(*(_fences(rule, quartiles).alias(rule.name) for rule, quartiles in zip(rules, sketches)))
-    measures = measures.withColumn("language", F.struct("group.lang"))
-    sources = measures.groupBy("language", "group").agg(F.count("*").alias("documents"), fences.alias("own"))
-    languages = measures.groupBy("language").agg(fences.alias("pooled"))
+    names = [f"sketch_{rule.name}" for rule in rules]
+    sketches = [F.kll_sketch_agg_double(F.expr(rule.signal).cast("double"), SKETCH_SIZE) for rule in rules]
+    merged = [F.kll_merge_agg_double(name, SKETCH_SIZE).alias(name) for name in names]
+    fences = F.struct(*(_fences(rule, F.col(name)).alias(rule.name) for rule, name in zip(rules, names)))
+
+    lanes = measures.withColumn("lane", F.spark_partition_id() % MERGE_LANES).groupBy("group", "lane")
+    by_lane = lanes.agg(F.count("*").alias("documents"), *(sketch.alias(name) for sketch, name in zip(sketches, names)))
+    by_group = by_lane.groupBy("group").agg(F.sum("documents").alias("documents"), *merged)
+    by_group = materialize(by_group.withColumn("language", F.struct("group.lang")))
+    sources = by_group.select("group", "language", "documents", fences.alias("own"))
+    languages = by_group.groupBy("language").agg(*merged).select("language", fences.alias("pooled"))
     chosen = F.when(F.col("documents") >= min_documents, F.col("own")).otherwise(F.col("pooled"))
     return join_lookup(sources, languages, "language", "group").select("group", chosen.alias("fences"))
 
@@ -123,7 +133,9 @@ def _verdicts(docs: DataFrame, rules: Sequence[Rule], min_documents: int) -> Dat
     return fenced.withColumns(verdict).drop("group", "fences")
 
 
-def _fences(rule: Rule, quartiles: Column) -> Column:
+def _fences(rule: Rule, sketch: Column) -> Column:
+    has_values = F.kll_sketch_get_n_double(sketch) > 0
+    quartiles = F.when(has_values, F.kll_sketch_get_quantile_double(sketch, F.lit([0.25, 0.75])))
     reach = FENCE_RANGES * F.greatest(quartiles[1] - quartiles[0], F.lit(rule.min_range))
     return F.struct((quartiles[0] - reach).alias("low"), (quartiles[1] + reach).alias("high"))
 
