@@ -56,6 +56,11 @@ def slices(flat: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def as_bytes(values: pa.Array) -> list[bytes]:
+    """Binary values as Python objects. The way through NumPy is several times faster than ``to_pylist``."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def among(data: bytes, members: bytes) -> np.ndarray:
     """Whether each byte of ``data`` is one of ``members``."""
     return np.frombuffer(data.translate(bytes(byte in members for byte in range(256))), bool)

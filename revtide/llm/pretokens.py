@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from revtide.llm.batches import WHITESPACE, Texts, among, flatten, slices
+from revtide.llm.batches import WHITESPACE, Texts, among, as_bytes, flatten, slices
 
 # Token ids travel as the bytes of little-endian unsigned 32-bit integers.
 ID_TYPE = "<u4"
@@ -70,7 +70,7 @@ class PretokenEncoder:
 
     def encode(self, pretokens: pa.Array) -> pa.Array:
         """The token ids of each pre-token. Only those that the cache lacks reach the tokenizer."""
-        wanted = pretokens.to_pylist()
+        wanted = as_bytes(pretokens)
         found = list(map(self._cache.get, wanted))
         for missing in batched((place for place, ids in enumerate(found) if ids is None), 4096):
             if len(self._cache) >= self._cache_entries:
@@ -100,7 +100,7 @@ class PretokenEncoder:
         words = [pretoken.decode("utf-8", "replace") for pretoken in pretokens]
         encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return slices(np.array(encoding.ids, ID_TYPE), offsets).to_pylist()
+        return as_bytes(slices(np.array(encoding.ids, ID_TYPE), offsets))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
