@@ -22,6 +22,7 @@ from revtide.llm.batches import (
     CHUNK_BYTES,
     WHITESPACE,
     Texts,
+    as_bytes,
     chunks,
     flatten,
     hash_ranges,
@@ -208,7 +209,7 @@ def _ngram_keys(texts: Texts, order: int) -> tuple[np.ndarray, np.ndarray]:
     """Row n holds the key of the n + 1 tokens that end at each token. Also the place of each text's first token."""
     words, bounds = split_words(texts, WHITESPACE)
     distinct = words.dictionary_encode()
-    hashes = np.fromiter(map(xxh3_64_intdigest, distinct.dictionary.to_pylist()), np.uint64) << 1
+    hashes = np.fromiter(map(xxh3_64_intdigest, as_bytes(distinct.dictionary)), np.uint64) << 1
     keys = [np.insert(hashes[distinct.indices.to_numpy()], bounds[1:], _END)]
     firsts = bounds[:-1] + np.arange(len(texts.keys))
     for n in range(1, order):
