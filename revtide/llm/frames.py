@@ -50,7 +50,7 @@ def join_salted(rows: DataFrame, lookup: DataFrame, key: str, row_id: str, how:
     """An inner or left join with a table of one row per ``key``, in which no key's rows meet in one task.
 
     The rows are salted, and a lookup row is repeated once for each salt that its key really has. A rare key thus
-    costs no copies, and nothing is sampled or sent to the driver. ``rows`` is read twice.
+    costs no copies, and nothing is sampled or collected. ``rows`` is read twice.
     """
     salt = spare_name(rows, "salt")
     salted = rows.withColumn(salt, salt_of(rows, row_id))
