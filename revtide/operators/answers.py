@@ -31,9 +31,9 @@ def api_revenue(raw_api: DataFrame, plain_ntd: bool | None = None) -> DataFrame:
 
     The unit is guessed per run, which goes wrong for a run of small companies only; ``plain_ntd`` states it instead.
     """
+    figures = materialize(_figures(raw_api))
     response_id, quota_at = F.col("response_id"), F.col("quota_at")
     is_complete = F.col("period").isNotNull() & F.col("code").isNotNull() & F.col("revenue").isNotNull()
-    figures = materialize(_figures(raw_api).where(is_complete | F.col("is_quota")))
     is_large = is_complete & (F.col("revenue") > PLAIN_NTD_ABOVE)
     marked = _with_first_answers(figures, quota_at=F.col("is_quota"), large_at=is_large)
 
@@ -81,7 +81,7 @@ def _parsed(raw_api: DataFrame) -> DataFrame:
 
 
 def _figures(raw_api: DataFrame) -> DataFrame:
-    """One row per data element, with null for whatever is missing or invalid, and one for an answer without any."""
+    """One row per data element that has all fields, with null for an invalid one, and at least one per quota error."""
     answer = ("response_id", "run_id", "is_quota")
     numbers = {name: parse_decimal(F.trim(name)) for name in ("revenue_year", "revenue_month", "revenue")}
     period = _whole("revenue_year", 9999) * 12 + _whole("revenue_month", 12) - 1
@@ -89,6 +89,7 @@ def _figures(raw_api: DataFrame) -> DataFrame:
         _parsed(raw_api)
         .select(*answer, F.posexplode_outer("data"))
         .select(*answer, "pos", "col.*")
+        .where(F.col("is_quota") | F.expr(" AND ".join(f"{name} IS NOT NULL" for name in ("stock_id", *numbers))))
         .withColumns(numbers)
         .select(*answer, "pos", period.alias("period"), F.col("stock_id").alias("code"), "revenue")
     )

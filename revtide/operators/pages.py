@@ -182,10 +182,16 @@ def _header_row(rows: Column) -> Column:
 
 def _labelled_cells(pages: DataFrame, columns: Collection[str]) -> DataFrame:
     """One row per body row, with the text of the named columns. Headings are looked up once per table."""
-    places = (_start_of(F.array_position("header", LABELS[name]) - 1, "header_ends").alias(name) for name in columns)
-    tables = filing_tables(pages).withColumn("places", F.struct(*places))
-    rows = tables.select(*_stamps(pages), "table_idx", "places", F.inline_outer("body"))
-    cells = (F.get("cells", _cell_at(F.col(f"places.{name}"))).alias(name) for name in columns)
+    positions = (_start_of(F.array_position("header", LABELS[name]) - 1, "header_ends") for name in columns)
+    tables = filing_tables(pages).withColumn("positions", F.array(*positions))
+
+    def with_places(row: Column) -> Column:
+        across_spans = F.transform("positions", lambda position: _cell_at(position, row["ends"]))
+        places = F.when(row["ends"].isNull(), F.col("positions")).otherwise(across_spans)
+        return F.struct(row["row_idx"].alias("row_idx"), row["cells"].alias("cells"), places.alias("places"))
+
+    rows = tables.select(*_stamps(pages), "table_idx", F.inline_outer(F.transform("body", with_places)))
+    cells = (F.get("cells", F.col("places")[n].try_cast("int")).alias(name) for n, name in enumerate(columns))
     return rows.select(*_stamps(pages), "table_idx", "row_idx", *cells)
 
 
@@ -194,10 +200,9 @@ def _start_of(cell: Column, ends: str) -> Column:
     return F.coalesce(F.get(ends, cell.cast("int") - 1), cell.cast("bigint"))
 
 
-def _cell_at(position: Column) -> Column:
-    """The number of the row's cell that covers a position, which is how many cells end at or before it."""
-    ended = F.array_position(F.sort_array(F.array_append("ends", position + 1)), position + 1) - 1
-    return F.when(F.col("ends").isNull() | (position < 0), position).otherwise(ended).try_cast("int")
+def _cell_at(position: Column, ends: Column) -> Column:
+    """The number of the cell that covers a position, which is how many cells end at or before it."""
+    return F.when(position >= 0, F.size(F.filter(ends, lambda end: end <= position)))
 
 
 def _figure(name: str) -> Column:

@@ -29,7 +29,9 @@ def keep_least(rows: DataFrame, key: Sequence[str], *order: ColumnOrName) -> Dat
 
 def _keep(choose: Callable, rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     payload = F.struct(*(name for name in rows.columns if name not in key))
-    return rows.groupBy(*key).agg(choose(payload, F.struct(*order)).alias("kept")).select(*key, "kept.*")
+    # Spark aggregates rows with text by sorting them. A leading hash settles most comparisons without reading a key.
+    groups = rows.groupBy(F.xxhash64(*key), *key)
+    return groups.agg(choose(payload, F.struct(*order)).alias("kept")).select(*key, "kept.*")
 
 
 def spread(rows: DataFrame, row_id: str) -> DataFrame:
