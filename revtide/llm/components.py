@@ -40,7 +40,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     That smallest node has no row of its own.
     """
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if held := list(batches):
             yield from stars(*(column.to_numpy() for column in pa.Table.from_batches(held).columns)).to_batches()
 
@@ -50,7 +50,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         tasks = max(cores, links.count() // LINKS_PER_TASK)
         smallest = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("smaller"))
         moved = join_salted(links, smallest, "root", "node", "left").select("node", F.coalesce("smaller", "root"))
-        links = materialize(moved.repartition(tasks, "node").mapInArrow(contract, LINK_SCHEMA).distinct())
+        links = materialize(moved.repartition(tasks, "node").mapInArrow(shrink, LINK_SCHEMA).distinct())
     return links
 
 

@@ -28,7 +28,7 @@ FENCE_RANGES = 3.0
 # A smaller source is judged by the quartiles of its whole language.
 MIN_GROUP_DOCUMENTS = 50
 
-# A KLL sketch of this size takes at most 20 KB, and its quartiles are off by under half a percent of the ranks.
+# A KLL sketch of this size takes about 20 KB, and its quartiles are off by under half a percent of the ranks.
 SKETCH_SIZE = 800
 
 # A group's sketches are merged in this many lanes before they meet.

@@ -40,15 +40,16 @@ BENCHMARK_OVERLAP_SQL = r"""
 WITH texts AS (
     SELECT true AS is_item, item_id AS id, text FROM benchmark UNION ALL SELECT false, doc_id, text FROM documents
 ), split AS (
-    SELECT is_item, id, regexp_extract_all(
+    SELECT is_item, id, row_number() OVER () AS row_no, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM texts
 ), placed AS (
-    SELECT is_item, id, least(len(words), 10) AS width, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    SELECT is_item, id, row_no, least(len(words), 10) AS width,
+        unnest(words) AS word, generate_subscripts(words, 1) AS place
     FROM split
 ), runs AS (
-    SELECT *, list(word) OVER (PARTITION BY is_item, id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 9 FOLLOWING) AS run
+    SELECT *, list(word) OVER (PARTITION BY row_no ORDER BY place ROWS BETWEEN 0 PRECEDING AND 9 FOLLOWING) AS run
     FROM placed
 ), windows AS (
     SELECT DISTINCT id::VARCHAR AS item, width, run FROM runs WHERE is_item AND len(run) = width
