@@ -46,7 +46,7 @@ def growth_peers(facts: DataFrame, peers: int = 5, tile_size: int = TILE_SIZE) -
 
 
 def cells_to_probe(n_cells: int, peers: int) -> int:
-    return max(2 * peers, math.ceil(math.log2(n_cells) ** 2 / 2))
+    return max(2 * peers, math.ceil(math.log2(n_cells) ** 2 / 3))
 
 
 def growth_profiles(facts: DataFrame) -> DataFrame:
