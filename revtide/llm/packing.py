@@ -19,6 +19,9 @@ from revtide.llm.frames import KEY_FIELD, keyed_texts, spare_name, with_doc_id
 from revtide.llm.pretokens import ID_TYPE, share_tokenizer, worker_encoder
 from revtide.sources.workspace import materialize
 
+# A worker holds the tokenizer and its cache besides the arrays of a chunk, so chunks are small here.
+TOKENIZING_CHUNK_BYTES = 1 << 20
+
 PIECES_PER_GROUP = 2048
 
 # The search of a group tries this many fillings, and then keeps the best packing so far: at worst that of best fit.
@@ -41,7 +44,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(tokenizer)
-        for texts in chunks(batches):
+        for texts in chunks(batches, TOKENIZING_CHUNK_BYTES):
             ids, bounds = encoder.token_ids(texts)
             ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
             document = np.repeat(np.arange(len(texts.keys)), -(-np.diff(bounds) // capacity))
@@ -49,6 +52,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
             offsets = np.append(bounds[document] + piece * capacity, len(ids))
             columns = {"key": texts.keys.take(document), "piece": piece.astype(np.int32), "start": piece * capacity}
             yield pa.record_batch(columns | {"length": np.diff(offsets), "ids": slices(ids, offsets)})
+        pa.default_memory_pool().release_unused()
 
     schema = f"{KEY_FIELD}, piece int, start long, length long, ids binary"
     return with_doc_id(keyed_texts(docs).mapInArrow(cut, schema))
