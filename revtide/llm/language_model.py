@@ -4,8 +4,9 @@ Every n-gram of the training texts is counted; none is pruned. Tasks count their
 totals by ranges of hash, and each range becomes one shard of the filter, sized for what it holds. A shard also lists
 the exact counts of its single words, which give a baseline without quantising or false positives.
 
-Tokens are the words between ASCII white space, with A-Z in lower case, and one end mark per text. N-grams are known
-by 63-bit hashes.
+Tokens are the words between ASCII white space, with A-Z in lower case, and one end mark per text. A token is known
+by a 63-bit hash. The hash of a longer n-gram grows with the corpus, and is just long enough that two are confused
+far more rarely than the filter errs. Hashes are shuffled in order, as the gaps between them.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from revtide.llm import varints
 from revtide.llm.batches import (
     CHUNK_BYTES,
     WHITESPACE,
@@ -28,7 +30,6 @@ from revtide.llm.batches import (
     hash_ranges,
     run_starts,
     scramble,
-    slices,
     split_words,
     texts_of,
 )
@@ -50,6 +51,7 @@ MAX_BROADCAST_BYTES = 192 << 20
 # Scoring needs some forty times the size of its texts, beside the model.
 SCORING_CHUNK_BYTES = 1 << 20
 
+KEYS_SCHEMA = "shard int, spare_bits int, keys binary"
 SCORE_SCHEMA = f"{KEY_FIELD}, n_tokens long, n_known long, base_score double, score double"
 
 # Arbitrary keys for the marks around a text. The lowest bit of a key is 0 for a single token and 1 for a longer n-gram.
@@ -58,9 +60,10 @@ _START, _END = 0x5D1F0A7C93E2B468, 0xA36C41F8D07B925E
 
 @dataclass(frozen=True)
 class Design:
-    """What a task must know of a model besides its shards."""
+    """What a task must know of a model besides its shards. The ``spare_bits`` lowest of a longer n-gram's key are 1."""
 
     order: int
+    spare_bits: int
     context_weight: float
     filter: LogFrequencyFilter
     n_shards: int
@@ -70,7 +73,7 @@ class Design:
 
 
 class LanguageModel(NamedTuple):
-    """``shards`` has a row for each ``shard``: its filter's ``bits``, its sorted ``words`` and their ``counts``."""
+    """``shards`` has a row for each ``shard``: its filter's ``bits``, sorted ``words`` and varint ``counts``."""
 
     design: Design
     shards: DataFrame
@@ -90,29 +93,33 @@ def train_language_model(
     texts = keyed_texts(docs)
     n_texts, text_bytes = _size(texts)
     n_shards = text_bytes // text_bytes_per_shard + 1
+    most_ngrams = text_bytes // 2 * (order - 1)
+    spare_bits = max(64 - most_ngrams.bit_length() - bloom.bits_per_entry, 1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            keys, counts = np.unique(_ngram_keys(chunk, order)[0], return_counts=True)
-            shards, offsets = hash_ranges(keys, n_shards)
-            packed = [slices(keys, offsets), slices(counts.astype(np.uint32), offsets)]
-            yield pa.record_batch([shards, *packed], names=["shard", "keys", "counts"])
+            for rows, offsets, counts in _keys_by_shard(_ngram_keys(chunk, order, spare_bits)[0], spare_bits, n_shards):
+                yield rows.append_column("counts", varints.encode(counts, offsets))
 
     def build(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = _totals(batches)
-        is_word = keys & 1 == 0
-        shard = [bloom.build(keys, counts), keys[is_word].tobytes(), counts[is_word].tobytes()]
-        columns = [pa.array([key[0]]), *(pa.array([part], pa.binary()) for part in shard)]
-        yield pa.record_batch(columns, names=["shard", "bits", "words", "counts"]).append_column(
-            "n_tokens", pa.array([counts[is_word].sum()])
+        words, word_counts = keys[keys & 1 == 0], counts[keys & 1 == 0]
+        yield pa.record_batch(
+            {
+                "shard": pa.array([key[0]]),
+                "bits": [bloom.build(keys, counts)],
+                "words": [words.tobytes()],
+                "counts": varints.encode(word_counts, np.array([0, len(words)])),
+                "n_tokens": [int(word_counts.sum())],
+            }
         )
 
-    partial_counts = texts.mapInArrow(count, "shard int, keys binary, counts binary")
+    partial_counts = texts.mapInArrow(count, f"{KEYS_SCHEMA}, counts binary")
     schema = "shard int, bits binary, words binary, counts binary, n_tokens long"
     shards = materialize(partial_counts.groupBy("shard").applyInArrow(build, schema))
     sums = shards.agg(F.sum("n_tokens"), F.sum(F.length("words")), F.sum(F.length("bits"))).first()
     n_tokens, word_bytes, filter_bytes = (total or 0 for total in sums)
-    design = Design(order, context_weight, bloom, n_shards, n_texts, n_tokens, word_bytes // 8)
+    design = Design(order, spare_bits, context_weight, bloom, n_shards, n_texts, n_tokens, word_bytes // 8)
     return LanguageModel(design, shards.drop("n_tokens"), filter_bytes + 2 * word_bytes)
 
 
@@ -141,6 +148,7 @@ def _score_by_broadcast(texts: DataFrame, design: Design, shards: DataFrame) ->
         return levels, _word_counts(keys, words, counts)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.default_memory_pool().release_unused()
         return (_scores(chunk, design, look_up) for chunk in chunks(batches, SCORING_CHUNK_BYTES))
 
     return texts.mapInArrow(score, SCORE_SCHEMA)
@@ -158,7 +166,7 @@ def _end_to_end(design: Design, shards: DataFrame) -> tuple[np.ndarray, ...]:
         own_bits, own_words = (slice(*bounds[row["shard"] :][:2]) for bounds in (offsets, word_offsets))
         bits[own_bits] = np.frombuffer(row["bits"], np.uint8)
         words[own_words] = np.frombuffer(row["words"], np.uint64)
-        counts[own_words] = np.frombuffer(row["counts"], np.int64)
+        counts[own_words] = varints.decode(pa.array([row["counts"]]))[0]
     return offsets, bits, words, counts
 
 
@@ -172,30 +180,34 @@ def _score_at_shards(texts: DataFrame, design: Design, shards: DataFrame) -> Dat
         return texts_of(block.combine_chunks().to_batches()[0])
 
     def ask(key: tuple, block: pa.Table) -> pa.Table:
-        keys = np.unique(_ngram_keys(whole(block), design.order)[0], return_counts=True)[0]
-        numbers, offsets = hash_ranges(keys, design.n_shards)
-        return pa.table({"block": pa.repeat(key[0], len(numbers)), "shard": numbers, "keys": slices(keys, offsets)})
+        keys, _ = _ngram_keys(whole(block), design.order, design.spare_bits)
+        rows = pa.Table.from_batches(rows for rows, _, _ in _keys_by_shard(keys, design.spare_bits, design.n_shards))
+        return rows.append_column("block", pa.repeat(key[0], len(rows)))
 
     def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-        keys, offsets = flatten(questions["keys"], "u8")
-        bits, words, counts = (flatten(shard[n], t)[0] for n, t in (("bits", "u1"), ("words", "u8"), ("counts", "i8")))
+        keys, offsets = _keys_in(questions)
+        bits, words = flatten(shard["bits"])[0], flatten(shard["words"], "u8")[0]
         levels = design.filter.probe(bits, keys, np.zeros(len(keys), np.int64), np.full(len(keys), len(bits)))
-        counts = _word_counts(keys, words, counts)
+        counts = _word_counts(keys, words, varints.decode(shard["counts"])[0])
         word_offsets = np.searchsorted(np.flatnonzero(keys & 1 == 0), offsets)
-        answers = {"levels": slices(levels, offsets), "counts": slices(counts, word_offsets)}
-        return pa.table({"block": questions["block"], "shard": questions["shard"], **answers})
+        answers = {"levels": varints.encode(levels, offsets), "counts": varints.encode(counts, word_offsets)}
+        return pa.table({name: questions[name] for name in ("block", "shard", "spare_bits")} | answers)
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        answers = answers.sort_by("shard")
-        found = flatten(answers["levels"], "u2")[0], flatten(answers["counts"], "i8")[0]
-        return pa.Table.from_batches([_scores(whole(block), design, lambda keys: found)])
+        def look_up(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            words_first = answers.sort_by([("spare_bits", "ascending"), ("shard", "ascending")])
+            levels = np.empty(len(keys), np.uint16)
+            levels[np.argsort(keys & 1 == 1, kind="stable")] = varints.decode(words_first["levels"])[0]
+            return levels, varints.decode(words_first["counts"])[0].view(np.int64)
+
+        return pa.Table.from_batches([_scores(whole(block), design, look_up)])
 
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(n_blocks))).groupBy("block")
-    questions = blocks.applyInArrow(ask, "block long, shard int, keys binary")
+    questions = blocks.applyInArrow(ask, f"{KEYS_SCHEMA}, block long")
     questions = questions.withColumn("lane", F.col("block") % n_lanes)
     lanes = shards.withColumn("lane", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_lanes - 1))))
     asked = questions.groupBy("shard", "lane").cogroup(lanes.groupBy("shard", "lane"))
-    answers = asked.applyInArrow(answer, "block long, shard int, levels binary, counts binary")
+    answers = asked.applyInArrow(answer, "block long, shard int, spare_bits int, levels binary, counts binary")
     return blocks.cogroup(answers.groupBy("block")).applyInArrow(score, SCORE_SCHEMA)
 
 
@@ -205,7 +217,7 @@ def _size(texts: DataFrame) -> tuple[int, int]:
     return n_texts, text_bytes or 0
 
 
-def _ngram_keys(texts: Texts, order: int) -> tuple[np.ndarray, np.ndarray]:
+def _ngram_keys(texts: Texts, order: int, spare_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Row n holds the key of the n + 1 tokens that end at each token. Also the place of each text's first token."""
     words, bounds = split_words(texts, WHITESPACE)
     distinct = words.dictionary_encode()
@@ -214,7 +226,23 @@ def _ngram_keys(texts: Texts, order: int) -> tuple[np.ndarray, np.ndarray]:
     firsts = bounds[:-1] + np.arange(len(texts.keys))
     for n in range(1, order):
         keys.append(scramble(scramble(_preceding(keys[-1], firsts, _START + n)) + keys[0]) | 1)
-    return np.stack(keys), firsts
+    return np.stack([keys[0], *(longer | (1 << spare_bits) - 1 for longer in keys[1:])]), firsts
+
+
+def _keys_by_shard(keys: np.ndarray, spare_bits: int, n_shards: int) -> Iterator[tuple]:
+    """For single tokens and then for longer n-grams: rows of the distinct keys, their offsets, and each key's count."""
+    for kind, spare in (keys[0], 0), (keys[1:], spare_bits):
+        distinct, counts = np.unique(kind, return_counts=True)
+        shards, offsets = hash_ranges(distinct, n_shards)
+        columns = [shards, np.full_like(shards, spare), varints.encode_sorted(distinct >> spare, offsets)]
+        yield pa.record_batch(columns, names=["shard", "spare_bits", "keys"]), offsets, counts
+
+
+def _keys_in(rows: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The keys in rows of ``_keys_by_shard`` with their spare bits set again, and the offset of each row's keys."""
+    leading, offsets = varints.decode_sorted(rows["keys"])
+    spare = np.repeat(rows["spare_bits"].to_numpy().astype(np.uint8), np.diff(offsets))
+    return (leading + 1 << spare) - 1, offsets
 
 
 def _preceding(values: np.ndarray, firsts: np.ndarray, at_start: int) -> np.ndarray:
@@ -227,11 +255,11 @@ def _totals(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
     """Add up partial counts a batch at a time: the sorted distinct keys, and the count of each."""
     keys, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
     for batch in batches:
-        keys = np.concatenate([keys, flatten(batch["keys"], "u8")[0]])
+        keys = np.concatenate([keys, _keys_in(batch)[0]])
+        counts = np.concatenate([counts, varints.decode(batch["counts"])[0].view(np.int64)])
         order = np.argsort(keys)
         starts = np.flatnonzero(run_starts(keys[order]))
-        counts = np.add.reduceat(np.concatenate([counts, flatten(batch["counts"], "u4")[0]])[order], starts)
-        keys = keys[order[starts]]
+        keys, counts = keys[order[starts]], np.add.reduceat(counts[order], starts)
     return keys, counts
 
 
@@ -245,7 +273,7 @@ def _word_counts(keys: np.ndarray, words: np.ndarray, counts: np.ndarray) -> np.
 
 
 def _scores(texts: Texts, design: Design, look_up: Callable[[np.ndarray], tuple]) -> pa.RecordBatch:
-    keys, firsts = _ngram_keys(texts, design.order)
+    keys, firsts = _ngram_keys(texts, design.order, design.spare_bits)
     distinct, places = np.unique(keys, return_inverse=True)
     levels, word_counts = look_up(distinct)
     exact = word_counts[(np.cumsum(distinct & 1 == 0) - 1)[places[0]]]

@@ -4,11 +4,14 @@ import math
 import random
 import zlib
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from revtide.llm import language_model, queries
+from revtide.llm import language_model, queries, varints
 from revtide.llm.bloom import LogFrequencyFilter
 from revtide.llm.language_model import score_documents, train_language_model
 from tests.llm.samples import documents, odd_documents, prose, sample_documents
@@ -58,6 +61,15 @@ def test_the_filter_is_never_too_low_and_seldom_too_high(base):
     assert np.abs(np.log(bloom.counts_of(bloom.levels_of(counts)) / counts)).max() < np.log(base)
 
 
+@settings(deadline=None, database=None, derandomize=True)
+@given(st.lists(st.lists(st.integers(0, 2**64 - 1) | st.sampled_from([127, 128, 2**63, 2**64 - 1])).map(sorted)))
+def test_varints_come_back_in_any_order_of_their_runs(runs):
+    numbers, offsets = np.array(sum(runs, []), np.uint64), np.cumsum([0, *map(len, runs)])
+    for encode, decode in (varints.encode, varints.decode), (varints.encode_sorted, varints.decode_sorted):
+        found, bounds = decode(encode(numbers, offsets)[::-1])
+        assert [found[start:end].tolist() for start, end in pairwise(bounds)] == runs[::-1]
+
+
 def test_the_sample_documents(spark, small_data_dir):
     rows = sample_documents(small_data_dir)
     training = [row for row in rows if zlib.crc32(str(row[0]).encode()) % 7 != 2]
@@ -80,6 +92,13 @@ def test_odd_rows_score_as_with_dictionaries(spark, monkeypatch, order, max_broa
     assert_same_rows(scores, expected_scores(training, rows, order))
 
 
+def test_shortened_keys_score_alike_by_broadcast_and_at_the_shards(spark, small_data_dir):
+    docs = queries.read_text_table(spark, small_data_dir, "documents")
+    model = train_language_model(docs.where("doc_id % 3 > 0"), text_bytes_per_shard=50_000)
+    assert model.design.spare_bits > 16 and model.design.n_shards > 1
+    assert_same_rows(score_documents(docs, model, max_broadcast_bytes=0), rows_of(score_documents(docs, model)))
+
+
 @pytest.mark.parametrize("max_broadcast_bytes", [1 << 30, -1], ids=["broadcast", "at_shards"])
 def test_nothing_to_learn_from_or_to_score(spark, max_broadcast_bytes):
     some, none = documents(spark, [(1, "a b")]), documents(spark, [])
