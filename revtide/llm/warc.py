@@ -3,30 +3,48 @@
 import re
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from itertools import groupby, pairwise
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from revtide.llm.batches import CHUNK_BYTES
+from revtide.llm.batches import CHUNK_BYTES, flatten
 from revtide.llm.frames import join_lookup, join_salted, whole_text
-from revtide.llm.warc_records import BLANK_LINE, compose, gzip_member, hex_digest, labelled_digest, salvage
+from revtide.llm.warc_records import (
+    BLANK_LINE,
+    GZIP_MAGIC,
+    Archive,
+    compose,
+    gzip_member,
+    hex_digest,
+    labelled_digest,
+    salvage,
+)
 from revtide.sources.files import Folder
 
 # A smaller payload takes about as much room as the record that would refer to it.
 MIN_REVISIT_BYTES = 1000
 
-# A task reads one archive at a time, whole, so archives are kept small.
+# An archive is read by one task, so many small ones spread better than a few large ones.
 RECORDS_PER_ARCHIVE = 5000
 
+# Archives with these suffixes are streamed, in pieces that end at bytes which recur with every record.
+_PIECE_ENDS = {".gz": GZIP_MAGIC, ".warc": BLANK_LINE}
+
 ENTRY_SCHEMA = (
     "archive string, offset long, length long, problem string, record_type string, fields map<string, string>, "
     "http_headers string, payload binary, payload_digest string"
 )
 
+# About what a row of entries takes beside its block.
+_ENTRY_BYTES = 2000
+
 _RECORD_ID = "<urn:revtide:page:{page_id}:{digest}>"
 _PAGE_ID_IN_RECORD_ID = r"^<urn:revtide:page:(-?[0-9]+):"
 _HTTP_HEADERS = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
@@ -78,23 +96,25 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     Archives may be plain, compressed by record or compressed whole. A row with a ``problem`` is such a gap, and has
     only its ``archive``, ``offset`` and ``length``. A record has its ``fields`` by lower-case name, and its block as
     ``payload``, after the ``http_headers`` if it is an HTTP message. ``payload_digest`` is the declared one, in hex.
+
+    Files named ``*.gz`` or ``*.warc`` stream through their task, so memory follows the largest record or gzip member
+    and not the archive. Files of other names are loaded whole. An empty file gives no row.
     """
     schema = StructType.fromDDL(ENTRY_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
-        for batch in batches:
-            for archive, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for entry in salvage(content.as_py()):
-                    rows.append(_entry_row(archive, **entry))
-                    held += entry["length"] + len(entry.get("block", b""))
-                    if held >= CHUNK_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-                        rows, held = [], 0
+        for (archive, size), pieces in groupby(_joined_pieces(batches), itemgetter(0, 1)):
+            for entry in salvage(Archive(map(itemgetter(2), pieces), size)):
+                rows.append(_entry_row(archive, **entry))
+                held += _ENTRY_BYTES + len(entry.get("block", b""))
+                if held >= CHUNK_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+                    rows, held = [], 0
         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    return spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(scan, schema)
+    return _archive_pieces(spark, path).mapInArrow(scan, schema)
 
 
 def salvage_warc(spark: SparkSession, path: str, out: str) -> tuple[DataFrame, DataFrame]:
@@ -138,6 +158,41 @@ def restore_pages(entries: DataFrame) -> DataFrame:
     return resolved.select("page_id", "url", F.make_valid_utf8(F.col("payload").cast("string")).alias("html"))
 
 
+def _archive_pieces(spark: SparkSession, path: str) -> DataFrame:
+    """The raw bytes of every ``archive`` as adjacent rows in order. The last ``piece`` may run past its ``size``.
+
+    Spark's text source does the streaming. Hadoop's pass-through codec keeps it from unpacking or splitting a file.
+    """
+
+    def described(files: DataFrame, piece: Column) -> DataFrame:
+        return files.select("_metadata.file_path", "_metadata.file_size", piece).toDF("archive", "size", "piece")
+
+    others = spark.read.format("binaryFile").load(path)
+    for suffix in _PIECE_ENDS:
+        others = others.where(~F.col("_metadata.file_name").endswith(suffix))
+    pieces = described(others, F.col("content"))
+    for suffix, end in _PIECE_ENDS.items():
+        as_stored = {
+            "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+            "io.compress.passthrough.extension": suffix,
+            # The name of that setting in the shaded Hadoop client that Spark bundles.
+            "org.apache.hadoop.shaded.io.compress.passthrough.extension": suffix,
+            "encoding": "ISO-8859-1",
+        }
+        lines = spark.read.options(**as_stored).text(path, lineSep=end.decode("latin-1"), pathGlobFilter=f"*{suffix}")
+        pieces = pieces.union(described(lines, F.concat(F.col("value").cast("binary"), F.lit(end))))
+    return pieces
+
+
+def _joined_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, bytes]]:
+    """The name and size of each archive in a batch, with all the bytes that the batch has of it."""
+    for batch in batches:
+        data, offsets = flatten(batch["piece"])
+        for first, end in pairwise([0, *pc.run_end_encode(batch["archive"]).run_ends.to_pylist()]):
+            piece = data[offsets[first] : offsets[end]].tobytes()
+            yield batch["archive"][first].as_py(), batch["size"][first].as_py(), piece
+
+
 def _page_id(record_id: Column) -> Column:
     return F.regexp_extract(record_id, _PAGE_ID_IN_RECORD_ID, 1).try_cast("long")
 

@@ -4,15 +4,17 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import takewhile
 
 BLANK_LINE = b"\r\n\r\n"
+GZIP_MAGIC = b"\x1f\x8b\x08"
 
-_GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP_WINDOW = 31
+_HEADER_END = re.compile(BLANK_LINE)
+_VERSION_LINE_BYTES = 10
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
-_MEMBER_OR_VERSION_LINE = re.compile(_GZIP_MAGIC + b"|" + _VERSION_LINE.pattern)
+_MEMBER_OR_VERSION_LINE = re.compile(GZIP_MAGIC + b"|" + _VERSION_LINE.pattern)
 _FIELD = re.compile(r"([!-9;-~]+):([^\x00-\x08\x0a-\x1f]*)")
 
 # Every record has each of these fields exactly once.
@@ -28,6 +30,43 @@ class Damage(Exception):
         self.rescued = rescued
 
 
+class Archive:
+    """The first ``size`` bytes of some pieces, which are fetched when needed and dropped once reading is past them."""
+
+    def __init__(self, pieces: Iterable[bytes], size: int):
+        self.size = size
+        self._pieces = iter(pieces)
+        self._held, self._start, self._needed_from = next(self._pieces, b"")[:size], 0, 0
+
+    def read(self, start: int, length: int) -> bytes:
+        """Up to ``length`` bytes from ``start``. A place beyond the end, as a damaged length gives, fetches nothing."""
+        if start < self.size and start + length > self._start + len(self._held):
+            self._fetch(start + length)
+        return self._held[start - self._start : start - self._start + length]
+
+    def release(self, before: int) -> None:
+        """Promise that nothing before this place is read again."""
+        self._needed_from = before
+
+    def find(self, mark: re.Pattern, start: int, release: bool = False) -> int:
+        """Where a ``mark`` no longer than a version line next begins, or ``size``. What it passes may be released."""
+        while not (match := mark.search(self._held, start - self._start)):
+            end = self._start + len(self._held)
+            start = max(start, end - _VERSION_LINE_BYTES)
+            if release:
+                self.release(start)
+            if not self.read(end, 1):
+                return self.size
+        return self._start + match.start()
+
+    def _fetch(self, wanted_end: int) -> None:
+        parts, end = [self._held[self._needed_from - self._start :]], self._start + len(self._held)
+        while end < min(wanted_end, self.size) and (piece := next(self._pieces, None)) is not None:
+            parts.append(piece[: self.size - end])
+            end += len(piece)
+        self._held, self._start = b"".join(parts), self._needed_from
+
+
 def labelled_digest(sha1: bytes) -> str:
     return f"sha1:{base64.b32encode(sha1).decode()}"
 
@@ -43,7 +82,7 @@ def gzip_member(content: bytes, level: int = 4) -> bytes:
     return zlib.compress(content, level, _GZIP_WINDOW)
 
 
-def salvage(archive: bytes, in_member: bool = False) -> Iterator[dict]:
+def salvage(archive: Archive | bytes, in_member: bool = False) -> Iterator[dict]:
     """An archive's records and the gaps between them, in order, each with its ``offset`` and ``length``.
 
     A record has ``fields`` and a ``block``, and a gap has the ``problem`` that began it. After a failed check, reading
@@ -51,16 +90,17 @@ def salvage(archive: bytes, in_member: bool = False) -> Iterator[dict]:
     of that member. Records that precede the damage in a member of several are rescued, and have the length 0.
     """
     candidates = _VERSION_LINE if in_member else _MEMBER_OR_VERSION_LINE
+    archive = Archive([archive], len(archive)) if isinstance(archive, bytes) else archive
     at, gap = 0, None
-    while at < len(archive):
-        read = _read_member if not in_member and archive.startswith(_GZIP_MAGIC, at) else _read_record
+    while at < archive.size:
+        archive.release(at)
+        read = _read_member if not in_member and archive.read(at, len(GZIP_MAGIC)) == GZIP_MAGIC else _read_record
         try:
             entries, end = read(archive, at)
         except Damage as damage:
             gap = gap or {"offset": at, "problem": str(damage)}
             yield from (entry | {"offset": gap["offset"], "length": 0} for entry in damage.rescued)
-            candidate = candidates.search(archive, at + 1)
-            at = candidate.start() if candidate else len(archive)
+            at = archive.find(candidates, at + 1, release=True)
             continue
         if gap:
             yield gap | {"length": at - gap["offset"]}
@@ -85,10 +125,10 @@ def hex_digest(labelled: str) -> str | None:
         return None
 
 
-def _read_member(archive: bytes, at: int) -> tuple[Iterator[dict], int]:
+def _read_member(archive: Archive, at: int) -> tuple[Iterator[dict], int]:
     inflater, parts = zlib.decompressobj(_GZIP_WINDOW), []
     while not inflater.eof:
-        compressed = archive[at : at + 16384]
+        compressed = archive.read(at, 16384)
         if not compressed:
             raise Damage("truncated gzip member", _leading_records(parts))
         try:
@@ -108,19 +148,18 @@ def _leading_records(parts: list[bytes]) -> list[dict]:
     return list(takewhile(lambda entry: "warc-block-digest" in entry.get("fields", ()), entries))
 
 
-def _read_record(archive: bytes, at: int) -> tuple[list[dict], int]:
-    version = _VERSION_LINE.match(archive, at)
-    if not version:
+def _read_record(archive: Archive, at: int) -> tuple[list[dict], int]:
+    if not _VERSION_LINE.match(archive.read(at, _VERSION_LINE_BYTES)):
         raise Damage("no version line")
-    header_end = archive.find(BLANK_LINE, at)
-    if header_end < 0:
+    header_end = archive.find(_HEADER_END, at)
+    if header_end == archive.size:
         raise Damage("truncated header")
-    fields = _parse_fields(archive[version.end() : header_end].decode("utf-8", "replace"))
+    fields = _parse_fields(archive.read(at, header_end - at)[_VERSION_LINE_BYTES:].decode("utf-8", "replace"))
     start = header_end + len(BLANK_LINE)
     end = start + int(fields["content-length"])
-    if not archive.startswith(BLANK_LINE, end):
+    if archive.read(end, len(BLANK_LINE)) != BLANK_LINE:
         raise Damage("wrong content length")
-    block, digest = archive[start:end], fields.get("warc-block-digest", "")
+    block, digest = archive.read(start, end - start), fields.get("warc-block-digest", "")
     algorithm = digest.lower().partition(":")[0]
     if algorithm in _CHECKED_DIGESTS and hashlib.new(algorithm, block).hexdigest() != hex_digest(digest):
         raise Damage("wrong block digest")

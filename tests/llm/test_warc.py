@@ -2,6 +2,7 @@
 
 import gzip
 import random
+import tracemalloc
 from datetime import UTC, datetime
 
 import pyarrow as pa
@@ -9,9 +10,9 @@ import pytest
 
 from revtide.llm import queries, warc
 from revtide.llm.queries_sql import ARCHIVED_PAGES_SQL
-from revtide.llm.warc_records import compose, gzip_member, salvage
+from revtide.llm.warc_records import Archive, compose, gzip_member, salvage
 from tests.llm.samples import prose, sample_table, sql
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, settings
 
 PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string(), "digest": pa.string()})
 
@@ -83,6 +84,40 @@ def test_any_damage_to_one_record_spares_the_others_and_is_accounted_for(stored)
         assert {entry["block"] for entry in entries if "block" in entry} <= {prose(n, 40).encode() for n in range(4)}
         ends = [entry["offset"] + entry["length"] for entry in entries]
         assert [0, *ends] == [*(entry["offset"] for entry in entries), len(archive)]
+        step = chance.choice([1, 7, 300])
+        pieces = (archive[start : start + step] for start in range(0, len(archive), step))
+        assert list(salvage(Archive([*pieces, b"beyond the size"], len(archive)))) == entries
+
+
+def test_a_long_archive_and_a_long_gap_are_never_held_whole():
+    sound, junk = record(1, bytes(100_000)), bytes(100_000)
+    pieces = [record(2, b"abc").replace(b"Length: 3", b"Length: 999999999999"), *[junk] * 200, *[sound] * 200]
+    tracemalloc.start()
+    problems = [entry.get("problem") for entry in salvage(Archive(pieces, sum(map(len, pieces))))]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert problems == ["wrong content length", *[None] * 200] and peak < 2_000_000
+
+
+def test_archives_larger_than_a_split_and_a_batch_are_read_as_if_whole(spark, tmp_path):
+    plain, members = (b"".join(stored(record(n)) for n in range(120)) for stored in (bytes, gzip_member))
+    archives = {
+        "sound.warc": plain,
+        "damaged.warc": plain[:9000] + plain[9100:-2],
+        "damaged.warc.gz": members[:9000] + members[9100:] + members[:3],
+        "whole.warc.gz": gzip.compress(plain),
+        "misnamed.warc": members,
+        "other.open": members,
+        "empty.warc.gz": b"",
+    }
+    for name, content in archives.items():
+        (tmp_path / name).write_bytes(content)
+    small = {"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    with settings(spark, small):
+        found = rows_of(warc.read_warc(spark, str(tmp_path)).select("archive", "offset", "length", "payload"))
+    for name, content in archives.items():
+        own = [(row["offset"], row["length"], row["payload"]) for row in found if row["archive"].endswith(f"/{name}")]
+        assert own == [(entry["offset"], entry["length"], entry.get("block")) for entry in salvage(content)], name
 
 
 @pytest.mark.parametrize(
