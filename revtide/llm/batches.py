@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 # The arrays derived from a chunk take some twenty times its size. A longer text is a chunk of its own.
 CHUNK_BYTES = 4 << 20
@@ -91,6 +92,22 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ values >> 31
 
 
+def fixed_keys(values: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each binary value's first bytes and its size as a row of 64-bit words, ``width`` bytes in all; and a hash of it.
+
+    A value shorter than ``width`` shares its key with no other, and only an empty one has the key of zeros.
+    """
+    data, offsets = flatten(values)
+    sizes = np.minimum(np.diff(offsets), width).astype(np.uint8)
+    keys = sliding_window_view(np.pad(data, (0, width)), width)[offsets[:-1]]
+    keys *= np.arange(width, dtype=np.uint8) < sizes[:, None]
+    keys[:, -1] = sizes
+    keys, hashes = keys.view(np.uint64), np.zeros(len(keys), np.uint64)
+    for word in keys.T:
+        hashes = scramble(hashes + word)
+    return keys, hashes
+
+
 def hash_ranges(ordered: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Cut sorted 64-bit hashes into ``count`` equal ranges: the numbers of those that hold any, and their offsets."""
     numbers = (ordered >> 32) * count >> 32

@@ -6,8 +6,10 @@ Where they don't, as beside letters outside ASCII, a few pre-tokens stay togethe
 """
 
 import os
+import re
 import string
-from itertools import batched, pairwise
+from collections.abc import Iterable
+from itertools import batched, compress, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -16,14 +18,17 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from revtide.llm.batches import WHITESPACE, Texts, among, as_bytes, flatten, slices
+from revtide.llm.batches import WHITESPACE, Texts, among, as_bytes, fixed_keys, flatten, slices
 
 # Token ids travel as the bytes of little-endian unsigned 32-bit integers.
 ID_TYPE = "<u4"
 
-# A worker remembers this many pre-tokens, about 80 MB, and none that is too long to recur often.
-CACHE_ENTRIES = 500_000
-MAX_CACHED_BYTES = 64
+# A worker remembers up to this many pre-tokens, and none that is too long to recur often. That takes 60 MB, or 85 MB
+# if the ids need over 16 bits.
+CACHE_ENTRIES = 1 << 20
+CACHE_KEY_BYTES = 32
+MAX_CACHED_IDS = 12
+SLOTS_PER_SET = 4
 
 _ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
 _PUNCTUATION = string.punctuation.encode()
@@ -31,9 +36,54 @@ _PUNCTUATION = string.punctuation.encode()
 # The first bytes in UTF-8 of the white space characters outside ASCII.
 _WIDE_SPACE_STARTS = b"\xc2\xe1\xe2\xe3"
 
+# Most pre-tokens are plain words: letters of ASCII and Latin-1, after one space or none.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_WORD = re.compile(f" ?[{_LETTERS}]{{1,64}}")
+
 _TRIAL_TEXT = "It's 12,345 km.\n\nWe'll see:  a-b (c)\tÉté,\u00a0\u3000 x_1 = [2];\r\n  THE end.\nNew York ... \n"
 
 
+class PretokenCache:
+    """The token ids of pre-tokens in flat arrays of a fixed size.
+
+    A hash picks a set of slots and a tag to find the pre-token in it. Frequent pre-tokens turn up early, so a newcomer
+    to a full set takes over its latest slot.
+    """
+
+    def __init__(self, entries: int, largest_id: int):
+        self._tags = np.zeros((max(entries // SLOTS_PER_SET, 1), SLOTS_PER_SET), np.uint16)
+        self._keys = np.zeros((self._tags.size, CACHE_KEY_BYTES // 8), np.uint64)
+        self._ids = np.zeros((self._tags.size, MAX_CACHED_IDS), np.min_scalar_type(largest_id))
+        self._lengths = np.zeros(self._tags.size, np.uint8)
+
+    def get(self, pretokens: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """Whether each pre-token is held, and the ids of those that are."""
+        keys, _, slots = self._locate(pretokens)
+        held = (self._keys.take(slots, axis=0) == keys).all(axis=1)
+        lengths = self._lengths[slots[held]].astype(np.int64)
+        ids = self._ids.take(slots[held], axis=0)[np.arange(MAX_CACHED_IDS) < lengths[:, None]]
+        return held, slices(ids.astype(ID_TYPE), np.append(0, lengths.cumsum()))
+
+    def put(self, pretokens: pa.Array, encoded: pa.Array) -> None:
+        keys, tags, slots = self._locate(pretokens)
+        ids, offsets = flatten(encoded, ID_TYPE)
+        sizes, lengths = np.diff(flatten(pretokens)[1]), np.diff(offsets)
+        fitting = np.flatnonzero((sizes < CACHE_KEY_BYTES) & (lengths <= MAX_CACHED_IDS))
+        slots, winners = np.unique(slots[fitting], return_index=True)
+        stored = fitting[winners]
+        self._keys[slots], self._tags.flat[slots], self._lengths[slots] = keys[stored], tags[stored], lengths[stored]
+        self._ids[slots] = np.pad(ids, (0, MAX_CACHED_IDS))[offsets[stored, None] + np.arange(MAX_CACHED_IDS)]
+
+    def _locate(self, pretokens: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each pre-token's key, its tag, and the first slot of its set that has that tag, is free or is the last."""
+        keys, hashes = fixed_keys(pretokens, CACHE_KEY_BYTES)
+        sets, tags = (hashes % len(self._tags)).view(np.int64), (hashes >> 48 | 1).astype(np.uint16)
+        taken = self._tags.take(sets, axis=0)
+        suits = (taken == tags[:, None]) | (taken == 0)
+        suits[:, -1] = True
+        return keys, tags, sets * SLOTS_PER_SET + suits.argmax(axis=1)
+
+
 class PretokenEncoder:
     """Cuts texts into pre-tokens, and encodes those through a bounded cache."""
 
@@ -41,8 +91,8 @@ class PretokenEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._cache: dict[bytes, bytes] = {}
-        self._cache_entries = cache_entries
+        self._cache = PretokenCache(cache_entries, max(self.tokenizer.get_vocab().values()))
+        self._spelling = _plain_spelling(self.tokenizer)
 
         specials = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         # The last white space of a run is split off only if plain text follows it.
@@ -70,18 +120,11 @@ class PretokenEncoder:
 
     def encode(self, pretokens: pa.Array) -> pa.Array:
         """The token ids of each pre-token. Only those that the cache lacks reach the tokenizer."""
-        wanted = as_bytes(pretokens)
-        found = list(map(self._cache.get, wanted))
-        for missing in batched((place for place, ids in enumerate(found) if ids is None), 4096):
-            if len(self._cache) >= self._cache_entries:
-                # Frequent pre-tokens turn up early, so the latest entries are the cheapest to forget.
-                for _ in range(len(self._cache) - self._cache_entries * 3 // 4):
-                    self._cache.popitem()
-            for place, ids in zip(missing, self._tokenize([wanted[place] for place in missing])):
-                found[place] = ids
-                if len(wanted[place]) <= MAX_CACHED_BYTES:
-                    self._cache[wanted[place]] = ids
-        return pa.array(found, pa.binary())
+        held, cached = self._cache.get(pretokens)
+        missing = pretokens.filter(~held)
+        fresh = self._tokenize(missing)
+        self._cache.put(missing, fresh)
+        return _interleave(held, cached, fresh)
 
     def token_ids(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all texts, and the offset of each text's ids among them."""
@@ -96,11 +139,26 @@ class PretokenEncoder:
         ids, _ = self.token_ids(Texts(pa.nulls(1), text, np.array([0, len(text)])))
         return ids.tolist() == self.tokenizer.encode(text.decode(), add_special_tokens=False).ids
 
-    def _tokenize(self, pretokens: list[bytes]) -> list[bytes]:
-        words = [pretoken.decode("utf-8", "replace") for pretoken in pretokens]
-        encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return as_bytes(slices(np.array(encoding.ids, ID_TYPE), offsets))
+    def _tokenize(self, pretokens: pa.Array) -> pa.Array:
+        words = [pretoken.decode("utf-8", "replace") for pretoken in as_bytes(pretokens)]
+        plain = np.array([bool(self._spelling and _PLAIN_WORD.fullmatch(word)) for word in words], bool)
+        return _interleave(plain, self._by_model(compress(words, plain)), self._by_tokenizer(compress(words, ~plain)))
+
+    def _by_model(self, plain_words: Iterable[str]) -> pa.Array:
+        """Skip normalising and splitting, which take three quarters of the tokenizer's time."""
+        tokenize, ids, offsets = self.tokenizer.model.tokenize, [], [0]
+        for word in plain_words:
+            ids += [token.id for token in tokenize(word.translate(self._spelling))]
+            offsets.append(len(ids))
+        return slices(np.array(ids, ID_TYPE), np.array(offsets))
+
+    def _by_tokenizer(self, pretokens: Iterable[str]) -> pa.Array:
+        encoded = [pa.array([], pa.binary())]
+        for words in batched(pretokens, 512):
+            encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+            offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+            encoded.append(slices(np.array(encoding.ids, ID_TYPE), offsets))
+        return pa.concat_arrays(encoded)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -125,3 +183,27 @@ def worker_encoder(tokenizer: Broadcast) -> PretokenEncoder:
     if "encoder" not in held:
         held["encoder"] = PretokenEncoder(held["definition"])
     return held["encoder"]
+
+
+def _plain_spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """What each character of a plain word has become when it reaches the tokenizer's model.
+
+    Empty if the tokenizer may split such a word, or doesn't treat it one character at a time.
+    """
+
+    def pieces(text: str) -> list[str]:
+        normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [piece for piece, _ in splitter.pre_tokenize_str(text)]
+
+    spelling = {ord(letter): "".join(pieces(letter)) for letter in _LETTERS}
+    spelling[ord(" ")] = "".join(pieces(" a")).removesuffix(spelling[ord("a")])
+    trial = _LETTERS + _LETTERS[::-1]
+    stays_whole = all(pieces(word) == [word.translate(spelling)] for word in (trial, f" {trial}"))
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    return spelling if stays_whole and all(content.strip(f" {_LETTERS}") for content in added) else {}
+
+
+def _interleave(chosen: np.ndarray, where_chosen: pa.Array, elsewhere: pa.Array) -> pa.Array:
+    places = np.where(chosen, chosen.cumsum(), len(where_chosen) + (~chosen).cumsum()) - 1
+    return pa.concat_arrays([where_chosen, elsewhere]).take(places)

@@ -10,11 +10,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from revtide.llm.batches import chunks, flatten, scramble
+from revtide.llm.batches import chunks, fixed_keys, flatten
 from revtide.llm.frames import KEY_FIELD, keyed_texts, with_doc_id
 from revtide.llm.pretokens import ID_TYPE, PretokenEncoder, share_tokenizer, worker_encoder
 
@@ -58,12 +57,8 @@ class LengthTable(NamedTuple):
         return lengths
 
     def _locate(self, pretokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        data, offsets = flatten(pretokens)
-        sizes = np.diff(offsets)
-        keys = sliding_window_view(np.pad(data, (0, 16)), 16)[offsets[:-1]] * (np.arange(16) < sizes[:, None])
-        keys[:, MAX_KEY_BYTES] = np.minimum(sizes, MAX_KEY_BYTES + 1)
-        keys = keys.view(np.uint64)
-        return keys, scramble(scramble(keys[:, 0]) + keys[:, 1]) % len(self.keys)
+        keys, hashes = fixed_keys(pretokens, MAX_KEY_BYTES + 1)
+        return keys, hashes % len(self.keys)
 
 
 def frequent_lengths(docs: DataFrame, tokenizer_path: str, entries: int = TABLE_ENTRIES) -> LengthTable:

@@ -2,7 +2,7 @@
 
 import json
 from functools import cache
-from itertools import pairwise
+from itertools import pairwise, product
 from pathlib import Path
 
 import numpy as np
@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from revtide.llm import queries
 from revtide.llm.batches import chunks, texts_of
-from revtide.llm.pretokens import PretokenEncoder, tokenizer_file
+from revtide.llm.pretokens import ID_TYPE, PretokenCache, PretokenEncoder, tokenizer_file
 from revtide.llm.token_counts import LengthTable, count_tokens, frequent_lengths
 from tests.llm.samples import documents, odd_documents, plan_of, sample_documents
 from tests.support import assert_same_rows
@@ -46,6 +46,18 @@ def test_cutting_into_pretokens_changes_no_id(name, texts):
     assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == whole
 
 
+@pytest.mark.parametrize("name", [queries.COUNTING_TOKENIZER, queries.PACKING_TOKENIZER])
+@pytest.mark.parametrize("added", [[], ["éa"]], ids=["as_given", "with_a_token_of_letters"])
+def test_every_pair_of_latin_letters_gets_the_ids_of_the_tokenizer(name, added):
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    tokenizer.add_tokens(added)
+    letters = list(filter(str.isalpha, map(chr, range(256))))
+    text = "".join(f" {a}{b}\n{a}{b}ing" for a, b in product(letters, letters))
+    encoder, whole = PretokenEncoder(tokenizer.to_str()), tokenizer.encode(text, add_special_tokens=False).ids
+    for _ in "fresh", "cached":
+        assert encoder.token_ids(texts_of(pa.record_batch({"key": [0], "text": [text]})))[0].tolist() == whole
+
+
 def test_chunks_are_bounded_and_keep_every_text_whole():
     batch = pa.record_batch({"key": range(6), "text": [b"ab", b"", b"cd", b"a long one", b"e", b""]})
     assert [(chunk.keys.to_pylist(), chunk.data) for chunk in chunks([batch], max_bytes=4)] == [
@@ -55,6 +67,16 @@ def test_chunks_are_bounded_and_keep_every_text_whole():
     ]
 
 
+def test_the_cache_returns_only_what_was_put_under_the_same_pretoken():
+    ids = {b"a": [1], b"a\0": [], b"x" * 31: [70_000] * 12, b"x" * 32: [2], b"many": [3] * 13}
+    encoded = [np.array(own, ID_TYPE).tobytes() for own in ids.values()]
+    for entries, n_held in (1000, 3), (1, 1):
+        cache = PretokenCache(entries, largest_id=70_000)
+        cache.put(pa.array(list(ids)), pa.array(encoded))
+        held, found = cache.get(pa.array([*ids, b"x" * 33, b"b"]))
+        assert np.flatnonzero(held).tolist() == list(range(n_held)) and found.to_pylist() == encoded[:n_held]
+
+
 def test_the_table_finds_its_own_keys_and_no_others():
     stored = [b"a", b"a\0", b"x" * 15, *(b" w%d" % n for n in range(3000))]
     table = LengthTable.of(pa.array(stored), np.arange(len(stored)) % 15)
