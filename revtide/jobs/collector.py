@@ -20,7 +20,7 @@ from revtide.operators.batches import (
     run_calendars,
 )
 from revtide.operators.companies import store_summary
-from revtide.operators.planning import plan_runs
+from revtide.operators.planning import plan_runs, with_targets
 from revtide.operators.skew import keep_greatest, keep_least
 from revtide.schemas import API, AUTO, FACT_KEY, FACTS, PAGES
 from revtide.session import side_by_side
@@ -141,7 +141,7 @@ def _apply(store: RevenueStore, landing: Landing, options: CollectOptions, **pro
 
 def _add_new_months(store: RevenueStore, landing: Landing, all_companies: bool, **progress) -> str:
     plans = materialize(plan_runs(landing.runs, store.months()))
-    offers = offered_figures(landing, plans.where(F.size("targets") > 0), all_companies)
+    offers = offered_figures(landing, with_targets(plans), all_companies)
     # One row for each run of this commit.
     decisions = decide_in_order(run_calendars(plans, offers)).toArrow()
     store.append(chosen_figures(offers, store.spark.createDataFrame(decisions)), **progress)

@@ -30,6 +30,11 @@ def plan_runs(runs: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
+def with_targets(plans: DataFrame) -> DataFrame:
+    """The runs that lack a month. The others can add no new month, so their responses need no parsing."""
+    return plans.where(F.size("targets") > 0)
+
+
 def target_months(plans: DataFrame) -> DataFrame:
     """One row per run and target month, numbered from 1."""
     return plans.select("run_id", "due", F.posexplode("targets")).select(

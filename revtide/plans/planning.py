@@ -33,14 +33,14 @@ def source_outage(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run: the rows that each landed run, taken alone, would add to the store."""
     plans = materialize(_plans(spark, data_dir))
-    offers = batches.offered_figures(read_landing(spark, data_dir), plans)
+    offers = batches.offered_figures(read_landing(spark, data_dir), planning.with_targets(plans))
     return batches.chosen_figures(offers, batches.decide_alone(batches.run_calendars(plans, offers)))
 
 
 def run_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of all landed runs in order: which source each would use and which months it would fill."""
     plans = materialize(_plans(spark, data_dir))
-    offers = batches.offered_figures(read_landing(spark, data_dir), plans)
+    offers = batches.offered_figures(read_landing(spark, data_dir), planning.with_targets(plans))
     return batches.describe_decisions(batches.decide_in_order(batches.run_calendars(plans, offers)))
 
 
