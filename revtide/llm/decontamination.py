@@ -6,12 +6,13 @@ ASCII, with A-Z in lower case, so neither punctuation nor spacing hides a passag
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -46,8 +47,9 @@ def find_contamination(
     Texts without words match nothing, on either side. An item with a null id matches but isn't listed. Copies of a
     row give one row.
     """
+    id_type = benchmark.schema["item_id"].dataType.simpleString()
     merged = (
-        _search(docs, benchmark, min_words, shard_bytes, block_bytes)
+        _search(docs, _blocks(benchmark, block_bytes), id_type, min_words, shard_bytes)
         .groupBy("key")
         .agg(
             F.max("n_words").alias("n_words"),
@@ -65,10 +67,29 @@ def find_contamination(
     return with_doc_id(merged.withColumns(summary))
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_MATCH_WORDS) -> DataFrame:
-    """The rows in which ``find_contamination`` finds no match, with their columns unchanged."""
-    found = _search(docs, benchmark, min_words, CHUNK_BYTES, BLOCK_BYTES)
-    return filter_by_keys(docs, found.where(F.size("matches") > 0), "anti")
+def decontaminate(
+    docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_MATCH_WORDS, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """The rows in which ``find_contamination`` finds no match, with their columns unchanged. Repeated rows all stay.
+
+    Tasks drop the rows that match the benchmark's first block as they read them. With a benchmark of one block, the
+    corpus is therefore scanned once and not shuffled, however many documents go. Each further block takes a pass of
+    its own, whose matches are removed by key, so that no worker holds more than one block.
+    """
+    first, *others = _blocks(benchmark, block_bytes)
+
+    def is_clean(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        items = _Items(first.value, min_words)
+        for texts in batches:
+            shards = chunks([pa.record_batch({"key": pa.nulls(len(texts)), "text": texts})])
+            yield pa.array([not found for shard in shards for found in _search_shard(shard, items)["matches"]], "bool")
+
+    # Spark would move a deterministic filter in front of a repartitioning that is meant to spread its work.
+    clean = docs.where(F.arrow_udf(is_clean, "boolean").asNondeterministic()(whole_text().cast("binary")))
+    if not others:
+        return clean
+    found = _search(docs, others, benchmark.schema["item_id"].dataType.simpleString(), min_words, CHUNK_BYTES)
+    return filter_by_keys(clean, found.where(F.size("matches") > 0), "anti")
 
 
 class _Items:
@@ -90,37 +111,36 @@ class _Items:
         return np.insert(numbers, bounds[1:], STOP), bounds + np.arange(len(bounds))
 
 
-def _search(docs: DataFrame, benchmark: DataFrame, min_words: int, shard_bytes: int, block_bytes: int) -> DataFrame:
+def _search(docs: DataFrame, blocks: Iterable[Broadcast], id_type: str, min_words: int, shard_bytes: int) -> DataFrame:
     """One row for each row of ``docs`` and block of the benchmark."""
-    id_type = benchmark.schema["item_id"].dataType.simpleString()
     schema = StructType.fromDDL(
         f"{KEY_FIELD}, n_words long, item_ids array<{id_type}>, "
         f"matches array<struct<start: long, length: long, item_id: {id_type}, item_start: long>>"
     )
     arrow_schema = to_arrow_schema(schema)
 
-    def against(block: list[tuple]) -> DataFrame:
-        shared = docs.sparkSession.sparkContext.broadcast(block)
-
+    def against(block: Broadcast) -> DataFrame:
         def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            items = _Items(shared.value, min_words)
+            items = _Items(block.value, min_words)
             for shard in chunks(batches, shard_bytes):
                 yield pa.record_batch(_search_shard(shard, items), schema=arrow_schema)
 
         return keyed_texts(docs).mapInArrow(search_shards, schema)
 
-    return reduce(DataFrame.union, map(against, _blocks(benchmark, block_bytes)))
+    return reduce(DataFrame.union, map(against, blocks))
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple]]:
+def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Broadcast]:
+    """The items as one or more broadcast lists of id and text."""
+    broadcast = benchmark.sparkSession.sparkContext.broadcast
     block, held = [], 0
     for item_id, text in benchmark.select("item_id", whole_text().cast("binary")).toLocalIterator():
         if held >= block_bytes:
-            yield block
+            yield broadcast(block)
             block, held = [], 0
         block.append((item_id, bytes(text)))
         held += len(text) + 1
-    yield block
+    yield broadcast(block)
 
 
 def _search_shard(shard: Texts, items: _Items) -> dict:

@@ -14,7 +14,7 @@ from revtide.llm import queries
 from revtide.llm.decontamination import decontaminate, find_contamination
 from revtide.llm.queries_sql import BENCHMARK_OVERLAP_SQL
 from revtide.llm.suffix_array import STOP, SuffixArray
-from tests.llm.samples import ODD_TEXTS, documents, documents_table, odd_documents, prose, sample_table, sql
+from tests.llm.samples import ODD_TEXTS, documents, documents_table, odd_documents, plan_of, prose, sample_table, sql
 from tests.support import assert_same_rows, rows_of
 
 SEQUENCES = st.lists(st.sampled_from([STOP, 1, 1, 1, 2, 3]), max_size=30).map(lambda words: [*words, STOP])
@@ -100,3 +100,19 @@ def test_only_affected_rows_are_removed_whatever_their_id(spark):
     found = find_contamination(docs, benchmark)
     assert found.count() == docs.distinct().count()
     assert found.where("contaminated").select("n_hit", "item_ids").collect() == [(12, [])] * 2
+
+
+@pytest.mark.parametrize("block_bytes", [1 << 20, 1], ids=["one_block", "a_block_per_item"])
+def test_removal_agrees_with_the_report(spark, block_bytes):
+    docs = documents(spark, [*((n, prose(n, 40)) for n in range(20)), (20, None), (21, "")])
+    benchmark = spark.createDataFrame(items_table([(n, prose(n, 12)) for n in (3, 5, 8, 99)]))
+    clean = find_contamination(docs, benchmark).where("NOT contaminated")
+    kept = decontaminate(docs, benchmark, block_bytes=block_bytes)
+    assert kept.count() == 19
+    assert_same_rows(kept, docs.join(clean, "doc_id", "semi"))
+
+
+def test_removal_scans_the_corpus_once_and_shuffles_nothing(spark, small_data_dir, capsys):
+    docs, benchmark = (queries.read_text_table(spark, small_data_dir, name) for name in ("documents", "benchmark"))
+    plan = plan_of(decontaminate(docs, benchmark), capsys)
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
