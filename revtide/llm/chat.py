@@ -7,19 +7,24 @@ from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from revtide.llm.batches import CHUNK_BYTES
-from revtide.llm.frames import whole_text
+from revtide.llm.frames import join_lookup, whole_text
 from revtide.llm.templates import TURN_END, compile_template
 
 # A conversation that grows past this many characters continues in a further row after the current turn.
 PART_CHARS = 1 << 22
 
-FORMATTED_SCHEMA = "conv_id long, part int, formatted string, loss_spans array<struct<start: long, end: long>>"
+# A conversation of more turns is cut into sections of about this many, which different tasks render.
+SECTION_TURNS = 10_000
+
+FORMATTED_SCHEMA = (
+    "conv_id long, first_turn long, part int, formatted string, loss_spans array<struct<start: long, end: long>>"
+)
 AUDIT_SCHEMA = (
     "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 )
@@ -50,10 +55,16 @@ class ChatTemplate:
     def escape(self, text: str) -> str:
         return self._to_escape.sub(r"\g<0>\\", text)
 
-    def parts(self, messages: Iterable[tuple[str, str]], part_chars: int = PART_CHARS) -> Iterator[tuple[str, list]]:
-        """Render ``(role, text)`` pairs. Each part is a text and the ``(start, end)`` of its generated stretches."""
+    def parts(
+        self, messages: Iterable[tuple], part_chars: int = PART_CHARS, first_turn: int = 0, goes_on: bool = False
+    ) -> Iterator[tuple[str, list]]:
+        """Render ``(role, text)`` pairs. Each part is a text and the ``(start, end)`` of its generated stretches.
+
+        The pairs may be a section that begins at ``first_turn``, of a conversation that ``goes_on`` after it.
+        """
+        escaped = ((self.escape(role), self.escape(text)) for role, text in messages)
         fragments, spans, length, is_full = [], [], 0, False
-        for fragment in self._render((self.escape(role), self.escape(text)) for role, text in messages):
+        for fragment in self._render(escaped, first_turn, goes_on):
             is_full |= fragment == TURN_END and length >= part_chars
             text, is_generated = fragment
             if text and is_full:
@@ -82,7 +93,10 @@ def parse_tagged(formatted: str) -> list[tuple[str, str]]:
 
 
 def format_conversations(
-    turns: DataFrame, template: ChatTemplate | None = None, part_chars: int = PART_CHARS
+    turns: DataFrame,
+    template: ChatTemplate | None = None,
+    part_chars: int = PART_CHARS,
+    section_turns: int = SECTION_TURNS,
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``, by default with the tagged template.
 
@@ -90,31 +104,37 @@ def format_conversations(
     to ``end``. Spark sorts the turns and they stream through the template, so a conversation is never held whole: one
     beyond ``part_chars`` goes on in adjacent rows, which ``part`` numbers from 0.
 
+    One of more than ``section_turns`` turns ``is_split`` over tasks by equal ranges of ``turn``. Each section has the
+    index of its ``first_turn`` and parts of its own; in that order the rows add up to the text of the whole.
+
     A null role or text is empty, and a null ``conv_id`` is a conversation of its own. Turns without a number come
-    last, those with the same number are ordered by role and text, and a repeated row is a further turn.
+    last, those with the same number share a section and are ordered by role and text, and a repeated row is a further
+    turn.
     """
     template = template or tagged_template()
     schema = to_arrow_schema(StructType.fromDDL(FORMATTED_SCHEMA))
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, held = [], 0
-        for conv_id, conversation in groupby(_rows(batches), itemgetter(0)):
-            for part, (text, spans) in enumerate(template.parts((row[1:] for row in conversation), part_chars)):
-                rows.append({"conv_id": conv_id, "part": part, "formatted": text, "loss_spans": spans})
+        names, rows, held = schema.names, [], 0
+        for (conv_id, first_turn, goes_on), section in groupby(_rows(batches), itemgetter(0, 1, 2)):
+            parts = template.parts((row[3:] for row in section), part_chars, first_turn, goes_on)
+            for part, (text, spans) in enumerate(parts):
+                rows.append(dict(zip(names, (conv_id, first_turn, part, text, spans))))
                 held += len(text) + 100
                 if held >= CHUNK_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, schema)
                     rows, held = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)
 
+    def rendered(ordered: DataFrame, is_split: bool) -> DataFrame:
+        messages = ordered.select("conv_id", "first_turn", "goes_on", "role", "text")
+        return messages.mapInArrow(render, FORMATTED_SCHEMA).withColumn("is_split", F.lit(is_split))
+
     conv_id = F.col("conv_id").cast("long")
-    return (
-        turns.select(conv_id, "turn", whole_text("role").alias("role"), whole_text().alias("text"))
-        .repartition("conv_id")
-        .sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "text")
-        .drop("turn")
-        .mapInArrow(render, FORMATTED_SCHEMA)
-    )
+    rows = turns.select(conv_id, "turn", whole_text("role").alias("role"), whole_text().alias("text"))
+    short, sections = _split_long(rows, section_turns)
+    whole = _in_order(short, "conv_id").withColumns({"first_turn": F.lit(0), "goes_on": F.lit(False)})
+    return rendered(whole, False).union(rendered(_in_order(sections, "conv_id", "first_turn"), True))
 
 
 def audit_tagged(formatted: DataFrame) -> DataFrame:
@@ -122,7 +142,8 @@ def audit_tagged(formatted: DataFrame) -> DataFrame:
 
     For each conversation: ``n_turns``, the SHA-256 of every turn's role and text, each followed by a line break, the
     length and SHA-256 of the unescaped text under the mask, and the length of the whole. The parts of a conversation
-    must be adjacent and in order, as ``format_conversations`` leaves them.
+    that isn't split must be adjacent and in order, as ``format_conversations`` leaves them. SHA-256 can't be computed
+    in pieces, so the sections of a split one are brought together again and stream through one task.
     """
     schema = to_arrow_schema(StructType.fromDDL(AUDIT_SCHEMA))
 
@@ -131,7 +152,36 @@ def audit_tagged(formatted: DataFrame) -> DataFrame:
         for rows in batched(audits, 4096):
             yield pa.record_batch(list(zip(*rows)), schema=schema)
 
-    return formatted.select("conv_id", "part", "formatted", "loss_spans").mapInArrow(audit, AUDIT_SCHEMA)
+    def audited(parts: DataFrame) -> DataFrame:
+        return parts.select("conv_id", "first_turn", "part", "formatted", "loss_spans").mapInArrow(audit, AUDIT_SCHEMA)
+
+    reunited = formatted.where("is_split").repartition("conv_id").sortWithinPartitions("conv_id", "first_turn", "part")
+    return audited(formatted.where("NOT is_split")).union(audited(reunited))
+
+
+def _split_long(rows: DataFrame, section_turns: int) -> tuple[DataFrame, DataFrame]:
+    """The turns of short conversations, and those of long ones with their section's ``first_turn`` and ``goes_on``.
+
+    Both are found from counts that tasks add up before any shuffle, without reading the texts.
+    """
+    rows = rows.withColumn("conversation", F.struct("conv_id"))
+    n_sections = F.ceil(F.count("*") / section_turns).alias("n_sections")
+    extents = rows.groupBy("conversation").agg(n_sections, F.min("turn").alias("low"), F.max("turn").alias("high"))
+    marked = join_lookup(rows, extents.where("n_sections > 1"), "conversation", "turn")
+
+    number = F.coalesce(F.width_bucket("turn", "low", "high", "n_sections"), F.col("n_sections") + 1)
+    long = marked.dropna(subset="n_sections").withColumn("section", F.struct("conv_id", number.alias("number")))
+    in_order = Window.partitionBy("section.conv_id").orderBy("section.number")
+    places = long.groupBy("section").count().select(
+        "section",
+        (F.sum("count").over(in_order) - F.col("count")).alias("first_turn"),
+        F.lead("count").over(in_order).isNotNull().alias("goes_on"),
+    )
+    return marked.where(F.col("n_sections").isNull()), join_lookup(long, places, "section", "turn")
+
+
+def _in_order(rows: DataFrame, *key: str) -> DataFrame:
+    return rows.repartition(*key).sortWithinPartitions(*key, F.asc_nulls_last("turn"), "role", "text")
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -142,9 +192,11 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 def _audit(conv_id: int | None, parts: Iterable[tuple]) -> tuple:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = 0
-    for expected, (_, part, formatted, spans) in enumerate(parts):
-        if part != expected:
+    next_part = None
+    for _, first_turn, part, formatted, spans in parts:
+        if (first_turn, part) not in (next_part, (n_turns, 0)):
             raise ValueError(f"The parts of conversation {conv_id} are apart or out of order.")
+        next_part = first_turn, part + 1
         for role, text in parse_tagged(formatted):
             turns.update(f"{role}\n{text}\n".encode())
             n_turns += 1

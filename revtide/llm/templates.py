@@ -17,13 +17,16 @@ import operator
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from itertools import chain, pairwise
+from itertools import chain, pairwise, takewhile
 
 FUNCTIONS = {"trim": str.strip, "upper": str.upper, "lower": str.lower, "capitalize": str.capitalize}
 
 # Yielded after each turn, where the output can be cut without harm.
 TURN_END = ("", None)
 
+# Yielded where a section of a conversation meets its neighbour. No other fragment is false.
+_SECTION_EDGE = ()
+
 _MESSAGE_FIELDS = ("role", "text")
 _LOOP_NAMES = ("loop.index0", "loop.first", "loop.last")
 _OPERATORS = {
@@ -71,10 +74,21 @@ class Generation:
     body: list
 
 
-def compile_template(source: str, constants: Mapping[str, object]) -> Callable[[Iterable[tuple[str, str]]], Iterable]:
-    """A function from a conversation's ``(role, text)`` pairs to its ``(text, is_generated)`` fragments."""
+def compile_template(source: str, constants: Mapping[str, object]) -> Callable[..., Iterable]:
+    """A function from a conversation's ``(role, text)`` pairs to its ``(text, is_generated)`` fragments.
+
+    It can also render one section, given the index of its ``first_turn`` and whether the conversation ``goes_on``.
+    Only the first section has the text before the loop and only the last that after it, so they add up to the whole.
+    """
     render = _renderer(fold(parse(source), constants), frozenset(), generated=False)
-    return lambda messages: render({"messages": messages})
+
+    def render_section(messages: Iterable[tuple[str, str]], first_turn: int = 0, goes_on: bool = False) -> Iterable:
+        fragments = iter(render({"messages": messages, "first_turn": first_turn, "goes_on": goes_on}))
+        while first_turn and next(fragments, _SECTION_EDGE):
+            pass
+        return takewhile(bool, fragments)
+
+    return render_section
 
 
 def parse(source: str) -> list:
@@ -225,8 +239,14 @@ def _renderer(node: object, names: frozenset[str], generated: bool) -> Renderer:
             render_turn = _renderer(body, frozenset(bound), generated)
 
             def render_turns(scope: dict) -> Iterator[tuple]:
-                for index, (message, following) in enumerate(pairwise(chain(scope["messages"], [None]))):
-                    yield from render_turn(dict(zip(bound, (*message, index, index == 0, following is None))))
+                first_turn, goes_on = scope["first_turn"], scope["goes_on"]
+                if first_turn:
+                    yield _SECTION_EDGE
+                for index, (message, following) in enumerate(pairwise(chain(scope["messages"], [None])), first_turn):
+                    is_last = following is None and not goes_on
+                    yield from render_turn(dict(zip(bound, (*message, index, index == 0, is_last))))
                     yield TURN_END
+                if goes_on:
+                    yield _SECTION_EDGE
 
             return render_turns

@@ -3,6 +3,7 @@
 import ast
 from collections import defaultdict
 from hashlib import sha256
+from itertools import pairwise
 
 import pytest
 from hypothesis import given, settings
@@ -100,7 +101,7 @@ def test_the_formatted_text_and_its_mask(spark):
     turns = spark.createDataFrame([(1, 2, "assistant", "😀 </turn>", ""), (1, 1, "user", "\\", "")], TURNS)
     formatted = "<turn>user<text>\\\\</turn>\n<turn>assistant<text>😀 <\\/turn></turn>\n"
     expected = {"conv_id": 1, "part": 0, "formatted": formatted, "loss_spans": [{"start": 47, "end": 57}]}
-    assert rows_of(format_conversations(turns)) == [expected]
+    assert rows_of(format_conversations(turns)) == [expected | {"first_turn": 0, "is_split": False}]
     assert not audit_tagged(format_conversations(turns.limit(0))).collect()
 
 
@@ -113,3 +114,53 @@ def test_odd_turns_and_a_conversation_in_many_parts(spark):
     assert formatted.where("conv_id = 3").selectExpr("max(length(formatted))").first()[0] < 1100
     with pytest.raises(PythonException, match="out of order"):
         audit_tagged(formatted.where("part != 1")).collect()
+
+
+def long_conversations(spark):
+    """Dense, sparse, tied and missing turn numbers, under a null id too, and one short conversation."""
+    numbers = {
+        1: range(50),
+        2: [-(2**63), *(3**n for n in range(30)), 2**63 - 1],
+        3: [7] * 12,
+        4: [None] * 12,
+        5: range(3),
+        None: [*range(10), *range(10), None, None],
+    }
+    rows = [
+        (conv_id, turn, ("user", "assistant")[n % 2], f"</turn> {n}" if n % 7 else None)
+        for conv_id, turns in numbers.items()
+        for n, turn in enumerate(turns)
+    ]
+    return spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+
+
+@pytest.mark.parametrize(
+    "source",
+    [
+        "<s>{% for m in messages %}{{ loop.index0 }}{{ '^' if loop.first else '' }}{% generation %}{{ m.text }}"
+        "{% endgeneration %}{{ '$' if loop.last else ',' }}{% endfor %}</s>",
+        "no loop",
+    ],
+    ids=["loop", "constant"],
+)
+def test_the_sections_of_long_conversations_add_up_to_the_whole(spark, source):
+    def texts(**limits):
+        formatted = format_conversations(long_conversations(spark), ChatTemplate(source), **limits)
+        whole, masked = defaultdict(str), defaultdict(str)
+        for row in sorted(formatted.collect(), key=lambda row: (row["first_turn"], row["part"])):
+            whole[row["conv_id"]] += row["formatted"]
+            masked[row["conv_id"]] += "".join(row["formatted"][start:end] for start, end in row["loss_spans"])
+        return whole, masked
+
+    assert texts(part_chars=30, section_turns=5) == texts()
+
+
+def test_a_long_conversation_is_rendered_in_small_sections_and_audited_whole(spark):
+    turns = long_conversations(spark)
+    split = format_conversations(turns, part_chars=100, section_turns=5)
+    starts = sorted({row["first_turn"] for row in split.where("conv_id = 1").collect()})
+    assert max(end - start for start, end in pairwise([*starts, 50])) <= 5
+    assert split.where("NOT is_split").select("conv_id").distinct().collect() == [(5,)]
+    assert_same_rows(audit_tagged(split).drop("formatted_chars"), expected_audits(turns))
+    with pytest.raises(PythonException, match="out of order"):
+        audit_tagged(split.where(f"first_turn != {starts[1]}")).collect()
