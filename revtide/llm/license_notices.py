@@ -114,7 +114,18 @@ OTHER_SENTENCES = (
     "The prisoner was released under the terms of the agreement.",
     "The album was released under a different name, and version 2 came later.",
     "He studied at MIT and now works on a software project.",
+    "Researchers at MIT published the results.",
+    "The book appeared with MIT Press.",
+    "Wir fahren mit dem Zug und kommen mit Freunden.",
+    "Mit freundlichen Grüßen",
     "The Apache helicopter was flown by a licensed pilot.",
+    "Restart the Apache web server.",
+    "Apache Spark reads the table.",
+    "The Apache people live in the southwest.",
+    "Look for the error in the Apache log.",
+    "We upgraded the Apache server from version 2.2 to 2.4.",
+    "Open the page in Mozilla Firefox.",
+    "Life as an expat has its lesser joys.",
     "Install Apache on GNU Linux or BSD, version 2.0 or later.",
     "The library is open to the general public free of charge.",
     "Human rights are reserved for nobody in particular.",
@@ -126,8 +137,23 @@ OTHER_SENTENCES = (
     "Smoking is strictly prohibited without written permission.",
     "Copyright law differs from one country to the next.",
     "Please cc me on the confidential file by 4.",
+    "The engine has 125 cc and was built by hand.",
+    "Cc: the whole team",
+    "This was written by a creative team.",
     "Version 3.0 of the documentation is available at https://www.example.org/",
     "Which license should I choose for this work?",
+    "Your TV licence is due for renewal in March.",
+    "Enter the license key to activate the product.",
+    "By using this site you agree to the terms of service and the privacy policy.",
+    "The warranty does not cover damage caused by misuse.",
+    "The new release fixes a bug in version 2.1 of the library.",
+    "A simplified proof is given in section 3.",
+    "The second clause of the contract was removed.",
+    "The bank trades shares and derivatives.",
+    "The general was welcomed by the public.",
+    "A herd of gnu crossed the river.",
+    "The dedication of the public park drew a crowd.",
+    "The load is distributed over the remaining servers.",
     "See the LICENSE file for the terms and conditions.",
     "Licensed under the Eclipse Public License, version 2.0.",
     "Licensed under the European Union Public Licence, version 1.2.",
@@ -141,6 +167,74 @@ OTHER_SENTENCES = (
     "SPDX-License-Identifier: Zlib",
 )
 
+# What the licences of each family are commonly called. Each name must mean the licence even when it stands alone.
+NAMES = {
+    "MIT": ("the MIT License", "the MIT licence", "MIT license", "the Expat License"),
+    "Apache": ("the Apache License, Version 2.0", "the Apache License 2.0", "Apache-2.0", "the Apache licence"),
+    "BSD": ("the BSD 3-Clause License", "BSD-2-Clause", "the New BSD License", "the Simplified BSD licence"),
+    "MPL": ("the Mozilla Public License, version 2.0", "the Mozilla Public License 1.1", "MPL-2.0", "the MPL", "MPL"),
+    "GPL": (
+        "the GNU General Public License, version 3",
+        "the GNU General Public License",
+        "GPL-2.0-only",
+        "GPLv3",
+        "GPL",
+    ),
+    "LGPL": (
+        "the GNU Lesser General Public License, version 3",
+        "the GNU Lesser General Public License",
+        "LGPL-2.1-only",
+        "LGPLv3",
+        "LGPL",
+    ),
+    "AGPL": (
+        "the GNU Affero General Public License, version 3",
+        "the GNU Affero General Public License",
+        "AGPL-3.0-only",
+        "AGPLv3",
+        "AGPL",
+    ),
+    "CC-BY": ("CC BY 4.0", "CC BY 2.0", "a Creative Commons Attribution 3.0 License"),
+    "CC-BY-SA": ("CC BY-SA 4.0", "CC BY-SA 2.0", "a Creative Commons Attribution-ShareAlike 3.0 License"),
+    "CC-BY-NC": ("CC BY-NC 4.0", "CC BY-NC 2.0", "a Creative Commons Attribution-NonCommercial 3.0 License"),
+    "CC-BY-ND": ("CC BY-ND 4.0", "CC BY-ND 2.0", "a Creative Commons Attribution-NoDerivatives 3.0 License"),
+    "public-domain": ("CC0 1.0", "the Unlicense", "a Creative Commons public domain dedication"),
+}
+
+# Licences that belong to none of the families.
+OTHER_NAMES = (
+    "the Eclipse Public License, version 2.0",
+    "the European Union Public Licence",
+    "the GNU Free Documentation License",
+    "the Artistic License 2.0",
+    "the Boost Software License",
+    "the Open Database License",
+    "the Microsoft Public License",
+    "the ISC licence",
+    "CDDL-1.0",
+    "a commercial license",
+)
+
+# Ways to declare a licence. Each is learnt with every name, so that the name decides the family and not the sentence.
+DECLARATIONS = (
+    "Licensed under {}.",
+    "Released under {}.",
+    "Distributed under {}.",
+    "License: {}",
+    "SPDX-License-Identifier: {}",
+    "This work is licensed under {}.",
+    "This project is licensed under the terms of {}.",
+    "This software is released under {} or any later version.",
+    "This file is subject to the terms of {}.",
+    "The source code is made available under {}.",
+    "Text is available under {}; additional terms may apply.",
+    "Use of this source code is governed by {}.",
+    "You can redistribute it and/or modify it under the terms of {}.",
+    "You should have received a copy of {} along with this program.",
+    "Except where otherwise noted, content on this site is published under {}.",
+    "Copyright the contributors, provided under {}. See the LICENSE file for details.",
+)
+
 # English function words. An n-gram of nothing else says nothing about a licence, and is no feature.
 FUNCTION_WORDS = (
     "a all an and any are as at be by can for from has have he i in into is it its me my no not now of on one or she "

@@ -1,15 +1,16 @@
 """Finding licence notices with a trained paragraph classifier. The scan uses Spark SQL functions alone.
 
 A multinomial logistic regression reads which words and word pairs a paragraph has, and names a licence family or
-``unknown``. Its probabilities are calibrated on held-out rows. A prediction counts only if the paragraph also holds
-most of one of that family's standard notices.
+``unknown``. Its probabilities are calibrated on wording that was held out. A prediction counts only if the paragraph
+also holds most of one of that family's standard notices.
 """
 
 import json
 from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from revtide.llm.frames import document_key, whole_text, with_doc_id
-from revtide.llm.license_notices import FUNCTION_WORDS, NOTICES, OTHER_SENTENCES
+from revtide.llm.license_notices import DECLARATIONS, FUNCTION_WORDS, NAMES, NOTICES, OTHER_NAMES, OTHER_SENTENCES
+from revtide.session import side_by_side
 from revtide.sources.workspace import materialize
 
 UNKNOWN = "unknown"
@@ -29,6 +31,9 @@ PARAGRAPH_BREAK = r"\n(?:\s*\n|(?<=[.!?]\r?\n))"
 MAX_LABELLED_ROWS = 20_000
 MAX_FEATURES = 20_000
 
+# Calibration holds out each of this many parts of the wordings in turn.
+N_FOLDS = 4
+
 # The share of held-out rows without a known licence that may reach the confidence needed to name one.
 FALSE_ALARM_RATE = 0.02
 
@@ -51,17 +56,39 @@ class LicenseModel(NamedTuple):
     held_out_accuracy: float
 
 
-def notice_examples(spark: SparkSession, notices: Mapping[str, Sequence[str]] = NOTICES, copies: int = 16) -> DataFrame:
-    """Rows of ``text`` and ``family``: each notice and other sentence, as it is and with some words lost or changed."""
-    sentences = [(text, family) for family, texts in {**notices, UNKNOWN: OTHER_SENTENCES}.items() for text in texts]
-    rows = _literal_table(spark, sentences, "text string, family string")
-    rows = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies))))
+def notice_examples(
+    spark: SparkSession,
+    notices: Mapping[str, Sequence[str]] = NOTICES,
+    names: Mapping[str, Sequence[str]] = NAMES,
+    copies: int = 16,
+) -> DataFrame:
+    """Rows of ``text``, ``family`` and the ``wording`` that the text was made from.
+
+    Every licence name is put into every declaration, and comes in ``copies`` on its own. So does each notice and other
+    sentence, mostly with some words lost or added. A lone word of a notice is ``unknown`` unless it is a name, or any
+    "Apache" or "permission" would pass for a licence. Only declarations and other sentences have a wording.
+    """
+    copy = F.explode(F.sequence(F.lit(1), F.lit(copies)))
 
     def edited(word: Column, place: Column) -> Column:
         draw = F.when(F.col("copy") > copies // 4, F.pmod(F.xxhash64("text", "copy", place), F.lit(20)))
         return F.when(draw == 0, "").when(draw == 1, F.concat(word, F.lit(" the"))).otherwise(word)
 
-    return rows.select(F.array_join(F.transform(F.split("text", " "), edited), " ").alias("text"), "family", "copy")
+    sentences = [(text, family, None) for family, texts in notices.items() for text in texts]
+    sentences += [(text, UNKNOWN, text) for text in OTHER_SENTENCES]
+    sentences = _literal_table(spark, sentences, "text string, family string, wording string")
+    named = [(name, family) for family, own in {**names, UNKNOWN: OTHER_NAMES}.items() for name in own]
+    named = _literal_table(spark, named, "name string, family string")
+    declared = named.withColumn("wording", F.explode(F.lit(list(DECLARATIONS))))
+    words = sentences.where("wording IS NULL").select(F.explode(_words(F.col("text"))))
+    variant = F.array_join(F.transform(F.split("text", " "), edited), " ").alias("text")
+    return (
+        sentences.withColumn("copy", copy)
+        .select(variant, "family", "wording")
+        .union(declared.select(F.replace("wording", F.lit("{}"), "name"), "family", "wording"))
+        .union(named.withColumn("copy", copy).select("name", "family", F.lit(None)))
+        .union(words.subtract(named.select(F.lower("name"))).select("*", F.lit(UNKNOWN), F.lit(None)))
+    )
 
 
 def train_license_model(
@@ -69,12 +96,18 @@ def train_license_model(
 ) -> LicenseModel:
     """Fit the classifier on up to ``max_rows`` rows of ``text`` and ``family``, chosen by hash.
 
-    A family that is null or not among ``notices`` is ``unknown``. A quarter of the rows is held out, to choose the
-    temperature of the probabilities and the confidence below which a paragraph is ``unknown`` whatever its best class.
+    A family that is null or not among ``notices`` is ``unknown``. The temperature of the probabilities, the
+    confidence below which a paragraph is ``unknown`` whatever its best class, and ``held_out_accuracy`` come from
+    cross-validation. The final fit is on all rows.
+
+    Rows with the same ``wording``, by default their text, are held out together, so no fit is judged on a variant of
+    what it has learnt. Those whose wording is null always stay in.
     """
     spark, classes = labelled.sparkSession, [UNKNOWN, *notices]
     label = F.greatest(F.array_position(F.lit(classes), F.col("family")) - 1, F.lit(0)).cast("int")
-    rows = labelled.select(F.xxhash64("*").alias("draw"), label.alias("label"), whole_text().alias("text"))
+    origin = F.col("wording") if "wording" in labelled.columns else whole_text()
+    fold = F.when(origin.isNotNull(), F.pmod(F.xxhash64(origin), F.lit(N_FOLDS))).otherwise(-1)
+    rows = labelled.select(F.xxhash64("*"), label, whole_text(), fold).toDF("draw", "label", "text", "fold")
     rows = materialize(rows.orderBy("draw").limit(max_rows).withColumn("grams", _informative_grams(F.col("text"))))
 
     wording = [(classes.index(family), text) for family, texts in notices.items() for text in texts]
@@ -85,12 +118,7 @@ def train_license_model(
     vocabulary = sorted({gram for gram, _ in frequent}.union(*(grams for _, grams in templates)))
 
     rows = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features", binary=True).transform(rows)
-    is_held_out = F.pmod("draw", F.lit(4)) == 0
-    regression = LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=40)
-    fitted = regression.fit(rows.where(~is_held_out))
-    if fitted.numClasses < len(classes):
-        raise ValueError(f"The labelled rows have no example of {classes[-1]}.")
-    held_out = fitted.transform(rows.where(is_held_out)).select("label", vector_to_array("rawPrediction").alias("raw"))
+    fitted, held_out = _cross_validated(rows, classes)
     temperature, min_confidence, accuracy = _calibrate(held_out)
 
     weights = (fitted.coefficientMatrix.toArray().T / temperature).tolist()
@@ -165,6 +193,23 @@ def _findings(docs: DataFrame, model: LicenseModel, min_similarity: float) -> Da
     return findings.withColumn("confirmed", F.col("similarity") >= min_similarity)
 
 
+def _cross_validated(rows: DataFrame, classes: list[str]) -> tuple[LogisticRegressionModel, DataFrame]:
+    """The fit on all rows, and for the rows of each fold their ``label`` and the ``raw`` logits of a fit without it."""
+
+    def fit(training: DataFrame) -> LogisticRegressionModel:
+        regression = LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=40)
+        model = regression.fit(training)
+        if model.numClasses < len(classes):
+            raise ValueError(f"The labelled rows have too few examples of {classes[-1]}.")
+        return model
+
+    folds = [F.col("fold") == fold for fold in range(N_FOLDS)]
+    trainings = [rows, *(rows.where(~in_fold) for in_fold in folds)]
+    fitted, *trials = side_by_side(rows.sparkSession, *(partial(fit, training) for training in trainings))
+    held_out = reduce(DataFrame.union, (trial.transform(rows.where(in_fold)) for trial, in_fold in zip(trials, folds)))
+    return fitted, held_out.select("label", vector_to_array("rawPrediction").alias("raw"))
+
+
 def _calibrate(held_out: DataFrame) -> tuple[float, float, float]:
     """The temperature under which the held-out labels are likeliest, and with it the least confidence and accuracy."""
     tried = held_out.withColumn("temperature", F.explode(F.lit([2 ** (step / 4) for step in range(-4, 9)])))
@@ -176,7 +221,10 @@ def _calibrate(held_out: DataFrame) -> tuple[float, float, float]:
         F.avg((predicted == label).cast("double")).alias("accuracy"),
         F.sum(logits[label] - F.array_max(logits) + F.log("confidence")).alias("likelihood"),
     )
-    return tuple(fits.orderBy(F.desc("likelihood"), "temperature").first()[:3])
+    best = fits.orderBy(F.desc("likelihood"), "temperature").first()
+    if best is None:
+        raise ValueError("The labelled rows have too few wordings to hold any out for calibration.")
+    return tuple(best[:3])
 
 
 def _prediction(logits: Column) -> dict[str, Column]:

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from revtide.llm import licenses, queries
-from revtide.llm.license_notices import NOTICES
+from revtide.llm.license_notices import NAMES, NOTICES, OTHER_NAMES
 from tests.llm.samples import documents, odd_documents, plan_of, prose, sample_documents
 from tests.support import column, rows_of
 
@@ -57,6 +57,21 @@ def test_held_out_wording(spark, model):
     assert model.held_out_accuracy > 0.95
 
 
+def test_the_name_decides_the_family_in_sentences_that_were_never_learnt(spark, model):
+    sentences = ["Our toolkit ships under {}.", "Reuse is allowed according to {}.", "Terms for this picture: {}"]
+    named = [(name, family) for family, names in {**NAMES, "unknown": OTHER_NAMES}.items() for name in names]
+    texts, families = zip(*((sentence.format(name), family) for sentence in sentences for name, family in named))
+    findings = licenses.classify_paragraphs(documents(spark, enumerate(texts)), model)
+    found = dict(findings.select("doc_id", "family").collect())
+    wrong = [text for n, text in enumerate(texts) if found.get(n, "unknown") != families[n]]
+    assert len(wrong) <= 0.05 * len(texts), wrong
+
+
+def test_calibration_needs_wording_to_hold_out(spark):
+    with pytest.raises(ValueError, match="too few wordings"):
+        licenses.train_license_model(licenses.notice_examples(spark).where("wording IS NULL"))
+
+
 def test_every_standard_notice_is_found(spark, model):
     families = {text: family for family, texts in NOTICES.items() for text in texts}
     assert dict(zip(families, scanned(spark, model, families))) == families
