@@ -7,7 +7,7 @@ also holds most of one of that family's standard notices.
 
 import json
 from collections.abc import Mapping, Sequence
-from functools import partial, reduce
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -19,7 +19,6 @@ from pyspark.sql.types import ArrayType, StructType
 
 from revtide.llm.frames import document_key, whole_text, with_doc_id
 from revtide.llm.license_notices import DECLARATIONS, FUNCTION_WORDS, NAMES, NOTICES, OTHER_NAMES, OTHER_SENTENCES
-from revtide.session import side_by_side
 from revtide.sources.workspace import materialize
 
 UNKNOWN = "unknown"
@@ -204,10 +203,8 @@ def _cross_validated(rows: DataFrame, classes: list[str]) -> tuple[LogisticRegre
         return model
 
     folds = [F.col("fold") == fold for fold in range(N_FOLDS)]
-    trainings = [rows, *(rows.where(~in_fold) for in_fold in folds)]
-    fitted, *trials = side_by_side(rows.sparkSession, *(partial(fit, training) for training in trainings))
-    held_out = reduce(DataFrame.union, (trial.transform(rows.where(in_fold)) for trial, in_fold in zip(trials, folds)))
-    return fitted, held_out.select("label", vector_to_array("rawPrediction").alias("raw"))
+    held_out = reduce(DataFrame.union, (fit(rows.where(~in_fold)).transform(rows.where(in_fold)) for in_fold in folds))
+    return fit(rows), held_out.select("label", vector_to_array("rawPrediction").alias("raw"))
 
 
 def _calibrate(held_out: DataFrame) -> tuple[float, float, float]:
