@@ -2,7 +2,8 @@
 
 A word length that is normal for German is odd for English, and symbols are normal in a source of program code. So
 the quartiles of each signal are sketched per language and source, and a document is rejected if it lies far outside
-those of its own group. No fixed share is cut: a group without outliers loses nothing.
+those of its own group. No fixed share is cut: a group without outliers loses nothing. Exact copies of a text count
+once towards the quartiles, or a much copied text would decide what is normal.
 """
 
 from collections.abc import Callable, Sequence
@@ -25,7 +26,7 @@ MAX_REPEAT_PERCENT = 20
 # Tukey's far-out fences lie this many interquartile ranges beyond the quartiles.
 FENCE_RANGES = 3.0
 
-# A smaller source is judged by the quartiles of its whole language.
+# A source with fewer distinct texts is judged by the quartiles of its whole language.
 MIN_GROUP_DOCUMENTS = 50
 
 # A KLL sketch of this size takes about 20 KB, and its quartiles are off by under half a percent of the ranks.
@@ -62,7 +63,7 @@ RULES = (
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """Each row's ``key``, its ``group`` of ``lang`` and ``source``, and the counts that rules are made of.
+    """Each row's ``key``, its ``group`` of ``lang`` and ``source``, its ``text_hash``, and the counts for the rules.
 
     ``n_lines`` counts the lines that hold a word, ``n_dup_lines`` those that equal an earlier one, and
     ``n_repeat_words`` the words inside any run of five that occurs twice or more in the text.
@@ -71,13 +72,14 @@ def measure(docs: DataFrame) -> DataFrame:
     parts = docs.select(
         document_key("lang", "source").alias("key"),
         F.struct("lang", "source").alias("group"),
+        F.xxhash64(text).alias("text_hash"),
         _let(F.regexp_extract_all(text, F.lit(WORD), 0), _word_counts).alias("words"),
         _let(F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)), _line_counts).alias("lines"),
         F.regexp_count(text, F.lit(SYMBOL)).alias("n_symbols"),
         F.length(F.regexp_replace(text, r"[^\p{L}\p{M}]+", "")).alias("n_letters"),
     )
-    counts = parts.select("key", "group", "words.*", "lines.*", "n_symbols", "n_letters")
-    return counts.withColumns({name: F.col(name).cast("long") for name in counts.columns[2:]})
+    counts = parts.select("key", "group", "text_hash", "words.*", "lines.*", "n_symbols", "n_letters")
+    return counts.withColumns({name: F.col(name).cast("long") for name in counts.columns[3:]})
 
 
 def thresholds(
@@ -85,20 +87,16 @@ def thresholds(
 ) -> DataFrame:
     """For each ``group``, the ``fences``: a ``low`` and a ``high`` value under each rule's name.
 
-    Every task sketches its own rows, and only sketches are shuffled. They are merged by lane, then by group, then by
-    language, so a source that all tasks have is no burden to any one of them.
+    A text counts once in each source that has it, also towards ``min_documents``. It counts once in its language too,
+    however many sources have it, so a language is sketched on its own and not merged from its sources.
     """
-    names = [f"sketch_{rule.name}" for rule in rules]
-    sketches = [F.kll_sketch_agg_double(F.expr(rule.signal).cast("double"), SKETCH_SIZE) for rule in rules]
-    merged = [F.kll_merge_agg_double(name, SKETCH_SIZE).alias(name) for name in names]
-    fences = F.struct(*(_fences(rule, F.col(name)).alias(rule.name) for rule, name in zip(rules, names)))
-
-    lanes = measures.withColumn("lane", F.spark_partition_id() % MERGE_LANES).groupBy("group", "lane")
-    by_lane = lanes.agg(F.count("*").alias("documents"), *(sketch.alias(name) for sketch, name in zip(sketches, names)))
-    by_group = by_lane.groupBy("group").agg(F.sum("documents").alias("documents"), *merged)
-    by_group = materialize(by_group.withColumn("language", F.struct("group.lang")))
-    sources = by_group.select("group", "language", "documents", fences.alias("own"))
-    languages = by_group.groupBy("language").agg(*merged).select("language", fences.alias("pooled"))
+    signals = [F.expr(rule.signal).cast("double") for rule in rules]
+    texts = measures.select("group", "text_hash", F.array(*signals).alias("signals"))
+    language = F.struct("group.lang").alias("language")
+    by_source = _group_fences(texts, rules)
+    by_language = _group_fences(texts.withColumn("group", language), rules)
+    sources = materialize(by_source.select("group", language, "documents", F.col("fences").alias("own")))
+    languages = by_language.select(F.col("group").alias("language"), F.col("fences").alias("pooled"))
     chosen = F.when(F.col("documents") >= min_documents, F.col("own")).otherwise(F.col("pooled"))
     return join_lookup(sources, languages, "language", "group").select("group", chosen.alias("fences"))
 
@@ -110,7 +108,7 @@ def judge_quality(
 
     ``failed_rules`` lists the rules whose fences it lies outside, joined by commas. It is ``kept`` if there are none
     and it isn't ``base_failed``. Null and empty texts have counts of 0 and fail the base test. A null language or
-    source is a group like any other. A value on a fence passes, and a repeated row is counted and returned again.
+    source is a group like any other. A value on a fence passes, and a repeated row is judged and returned again.
     """
     return with_doc_id(_verdicts(docs, rules, min_documents))
 
@@ -130,7 +128,24 @@ def _verdicts(docs: DataFrame, rules: Sequence[Rule], min_documents: int) -> Dat
     base_failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
     failed_rules = F.concat_ws(",", *(F.when(_is_outside(rule), rule.name) for rule in rules))
     verdict = {"base_failed": base_failed, "kept": ~base_failed & (failed_rules == ""), "failed_rules": failed_rules}
-    return fenced.withColumns(verdict).drop("group", "fences")
+    return fenced.withColumns(verdict).drop("group", "text_hash", "fences")
+
+
+def _group_fences(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """For each ``group``, the number of distinct ``documents`` and the ``fences`` around their ``signals``.
+
+    Each task drops its own copies before the narrow rows are shuffled. The sketches are merged by lane and then by
+    group, so neither a text nor a source that all tasks have is a burden to any one of them.
+    """
+    names = [f"sketch_{rule.name}" for rule in rules]
+    sketches = [F.kll_sketch_agg_double(F.col("signals")[n], SKETCH_SIZE).alias(name) for n, name in enumerate(names)]
+    merged = [F.kll_merge_agg_double(name, SKETCH_SIZE).alias(name) for name in names]
+    fences = F.struct(*(_fences(rule, F.col(name)).alias(rule.name) for rule, name in zip(rules, names)))
+
+    lanes = texts.distinct().withColumn("lane", F.spark_partition_id() % MERGE_LANES).groupBy("group", "lane")
+    by_lane = lanes.agg(F.count("*").alias("documents"), *sketches)
+    by_group = by_lane.groupBy("group").agg(F.sum("documents").alias("documents"), *merged)
+    return by_group.select("group", "documents", fences.alias("fences"))
 
 
 def _fences(rule: Rule, sketch: Column) -> Column:

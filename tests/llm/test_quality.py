@@ -65,6 +65,30 @@ def test_a_small_source_is_judged_by_its_language(spark):
     assert rejected(documents(spark, rows)) == {100 + n: rule for n, rule in enumerate(junk)}
 
 
+@pytest.mark.parametrize("n_sources", [1, 60], ids=["own_fences", "pooled_fences"])
+def test_copies_of_junk_do_not_loosen_the_fences(spark, n_sources):
+    # The junk is made up for the test. Its copies are a third of the rows, and every source has some.
+    rows = [(n, prose(n, 200), "en", f"site{n % n_sources}") for n in range(119)]
+    rows += [(119, with_symbols(prose(119, 200)), "en", "site0")]
+    copies = [(200 + n, with_symbols(prose(999, 200)), "en", f"site{n % n_sources}") for n in range(60)]
+    assert rejected(documents(spark, rows)).keys() == {119}
+    assert rejected(documents(spark, rows + copies)).keys() == {119, *range(200, 260)}
+
+
+def test_copies_of_a_clean_text_do_not_tighten_the_fences(spark):
+    # The tables are made up for the test. They are 30% of the source's texts, but 20% of its rows with the copies.
+    rows = [(n, with_symbols(prose(n, 200)) if n < 36 else prose(n, 200), "en", "manuals") for n in range(120)]
+    copies = [(200 + n, prose(999, 200), "en", "manuals") for n in range(60)]
+    assert rejected(documents(spark, rows + copies)) == rejected(documents(spark, rows)) == {}
+
+
+def test_copies_do_not_give_a_small_source_its_own_fences(spark):
+    # The junk is made up for the test.
+    rows = [(n, prose(n, 200), "en", "books") for n in range(120)]
+    rows += [(200 + n, with_symbols(prose(999, 200)), "en", "tiny") for n in range(60)]
+    assert rejected(documents(spark, rows)).keys() == set(range(200, 260))
+
+
 def test_a_language_without_any_word_has_no_fences(spark):
     assert rejected(documents(spark, [(1, None, "xx", "a"), (2, " ", "xx", "a")])) == {1: "", 2: ""}
 
