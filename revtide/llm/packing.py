@@ -1,16 +1,18 @@
 """Packing tokenized documents into training sequences with little padding and no needless cuts.
 
 Only a document longer than a sequence is cut. The pieces are dealt by hash into groups of a fixed expected size, and
-each group is packed on its own by bin completion, so neither memory nor search time grows with the corpus. That costs
-about half a sequence per group over packing everything at once.
+each group is packed on its own by bin completion, so neither memory nor search time grows with the corpus. That alone
+would waste about half a sequence per group, so the under-filled sequences of different groups are brought together and
+packed again, until one group holds all that are left.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revtide.llm.batches import chunks, flatten, slices
@@ -24,6 +26,9 @@ TOKENIZING_CHUNK_BYTES = 1 << 20
 
 PIECES_PER_GROUP = 2048
 
+# However many pieces they hold, a group expects at least this many under-filled sequences, or it could merge none.
+SEQUENCES_PER_GROUP = 8
+
 # The search of a group tries this many fillings, and then keeps the best packing so far: at worst that of best fit.
 SEARCH_STEPS = 2000
 
@@ -67,19 +72,13 @@ def place_pieces(
     wanted. Pieces of equal length are placed in the order of ``doc_id`` and ``piece``, so the result doesn't depend on
     the order or partitioning of the rows. A length outside 1 to ``capacity`` is an error.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset"))
-    n_groups = max(-(-pieces.count() // pieces_per_group), 1)
-    row_hash = spare_name(pieces, "row_hash")
-
-    def place(key: tuple, group: pa.Table) -> pa.Table:
-        group = group.sort_by([(name, "ascending") for name in ("doc_id", "piece", row_hash)]).drop_columns(row_hash)
-        sequences, offsets = _placements(group["length"].to_pylist(), capacity, search_steps)
-        sequence_ids = sequences * n_groups + key[0].as_py()
-        return group.append_column("sequence_id", pa.array(sequence_ids)).append_column("offset", pa.array(offsets))
-
-    schema = pieces.withColumns(dict.fromkeys(["sequence_id", "offset"], F.lit(None).cast("long"))).schema
-    hashed = pieces.withColumn(row_hash, F.xxhash64("*"))
-    return hashed.groupBy(F.pmod(row_hash, F.lit(n_groups))).applyInArrow(place, schema)
+    row, row_hash = spare_name(pieces, "row"), spare_name(pieces, "row_hash")
+    marks = {row: F.monotonically_increasing_id(), row_hash: F.xxhash64("*")}
+    # The checkpoint fixes the row numbers, by which each piece finds its place after only narrow rows were packed.
+    pieces = materialize(pieces.drop("sequence_id", "offset").withColumns(marks))
+    narrow = pieces.select(F.col(row).alias("row"), F.col(row_hash).alias("row_hash"), "doc_id", "piece", "length")
+    places = _plan(narrow, capacity, pieces_per_group, search_steps).withColumnRenamed("row", row)
+    return pieces.join(places, row).drop(row, row_hash)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
@@ -99,6 +98,53 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
+def _plan(pieces: DataFrame, capacity: int, pieces_per_group: int, search_steps: int) -> DataFrame:
+    """Each ``row``'s ``sequence_id`` and ``offset``. Every piece starts in a sequence of its own."""
+    n_groups = max(-(-pieces.count() // pieces_per_group), 1)
+    alone = pieces.withColumns({"sequence_id": F.col("row"), "offset": F.lit(0).cast("long"), "reopen": F.lit(True)})
+    packed = _pack_groups(alone, F.col("row_hash"), n_groups, 0, capacity, search_steps)
+    reopen, settled = F.col("reopen"), []
+    while n_groups > 1:
+        totals = packed.agg(F.count_if(reopen), F.count_if(reopen & (F.col("offset") == 0)), F.max("sequence_id"))
+        n_pieces, n_sequences, last_id = totals.first()
+        n_groups = max(min(-(-n_pieces // pieces_per_group), n_sequences // SEQUENCES_PER_GROUP), 1)
+        settled.append(packed.where(~reopen))
+        reopened = packed.where(reopen)
+        packed = _pack_groups(reopened, F.xxhash64("sequence_id"), n_groups, last_id + 1, capacity, search_steps)
+    return reduce(DataFrame.unionByName, settled, packed).select("row", "sequence_id", "offset")
+
+
+def _pack_groups(
+    placed: DataFrame, dealt_by: Column, n_groups: int, first_id: int, capacity: int, search_steps: int
+) -> DataFrame:
+    """Pack each group anew, into sequences numbered from ``first_id``, and mark those to ``reopen``.
+
+    A group keeps the sequences that it came with if the search finds only a packing with more.
+    """
+
+    def place(key: tuple, group: pa.Table) -> pa.Table:
+        group = group.sort_by([(name, "ascending") for name in ("doc_id", "piece", "row_hash")])
+        lengths = group["length"].to_pylist()
+        sequences, offsets = _placements(lengths, capacity, search_steps)
+        _, before = np.unique(group["sequence_id"].to_numpy(), return_inverse=True)
+        if before.max() < sequences.max():
+            sequences, offsets = before, group["offset"].to_numpy()
+        places = {
+            "sequence_id": first_id + sequences * n_groups + key[0].as_py(),
+            "offset": offsets,
+            "reopen": _under_filled(np.bincount(sequences, lengths), capacity)[sequences],
+        }
+        return pa.table(dict(zip(group.column_names, group.columns)) | places)
+
+    return materialize(placed.groupBy(F.pmod(dealt_by, F.lit(n_groups))).applyInArrow(place, placed.schema))
+
+
+def _under_filled(tokens: np.ndarray, capacity: int) -> np.ndarray:
+    """Which sequences have room and are in the emptier half. Halving ends the passes even if no room can be used."""
+    ranks = np.argsort(np.argsort(tokens, kind="stable"))
+    return (tokens < capacity) & (2 * ranks < len(tokens))
+
+
 def _placements(lengths: list[int], capacity: int, search_steps: int) -> np.ndarray:
     """Two rows: the number of each length's sequence, and its offset there."""
     if not all(length and 0 < length <= capacity for length in lengths):

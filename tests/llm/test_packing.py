@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from revtide.llm import packing, queries
@@ -94,6 +95,30 @@ def test_groups_waste_little_and_ignore_the_order_of_rows(spark):
     assert_same_rows(packing.place_pieces(pieces.repartition(5), 100, pieces_per_group=500), placed)
 
 
+@pytest.mark.parametrize("length", ["pmod(hash(id), 99) + 1", "1"], ids=["short", "single_tokens"])
+def test_under_filled_sequences_of_different_groups_are_merged(spark, length):
+    pieces = spark.range(40_000).selectExpr("id AS doc_id", "0 AS piece", f"{length} AS length", "'x' AS row")
+    placed = packing.place_pieces(pieces, 4096).toArrow()
+    assert_same_rows(placed.drop_columns(["sequence_id", "offset"]), pieces)
+    assert count_sequences(placed.to_pylist(), 4096) == math.ceil(sum(placed["length"].to_pylist()) / 4096)
+
+
+def test_packing_ends_when_no_room_can_be_used(spark):
+    pieces = spark.range(200).selectExpr("id AS doc_id", "0 AS piece", "60 AS length")
+    placed = rows_of(packing.place_pieces(pieces, 100, pieces_per_group=20))
+    assert len(placed) == count_sequences(placed, 100) == 200
+
+
+def test_repacking_never_adds_a_sequence(spark):
+    sequences = [[51, 26, 23]] * 6 + [[27, 27, 23, 23]] * 3
+    assert len(best_fit(list(chain(*sequences)), 100)) == 11
+    places = [(size, n, sum(sizes[:at])) for n, sizes in enumerate(sequences) for at, size in enumerate(sizes)]
+    names = ["row", "row_hash", "doc_id", "piece", "length", "sequence_id", "offset", "reopen"]
+    placed = spark.createDataFrame([(n, n, n, 0, *place, True) for n, place in enumerate(places)], names)
+    repacked = rows_of(packing._pack_groups(placed, F.col("sequence_id"), 1, 0, capacity=100, search_steps=0))
+    assert len(repacked) == len(places) and count_sequences(repacked, 100) == 9
+
+
 def test_a_piece_that_cannot_fit_is_an_error(spark):
     with pytest.raises(PythonException, match="between 1 and 8 tokens"):
         packing.place_pieces(spark.sql("SELECT 1 AS doc_id, 0 AS piece, 9 AS length"), 8).collect()
