@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revtide.functions.months import DEFAULT_START, due_period, is_month, period_of, periods_between
+from revtide.functions.months import DEFAULT_START, due_period, is_month, period_of
 from revtide.operators.skew import lookup_join, salted_join
 from revtide.schemas import FACT_KEY
 
@@ -24,15 +24,17 @@ def judged_requests(requests: DataFrame, watchlist: DataFrame) -> DataFrame:
 
 
 def wanted_figures(figures: DataFrame, judged: DataFrame) -> DataFrame:
-    """The figures that some request wants. Requests are merged before they are expanded into months."""
+    """The figures that some request wants. A company's requests merge into one span of months per due month."""
     spans = judged.groupBy("code", "last").agg(F.min("first").alias("first"))
-    wanted = spans.select("code", F.explode(periods_between(F.col("first"), F.col("last"))).alias("period"))
-    return figures.withColumn("period", period_of("date")).join(wanted, ["code", "period"], "left_semi").drop("period")
+    companies = spans.groupBy("code").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    is_wanted = F.exists("spans", lambda span: period_of("date").between(span["first"], span["last"]))
+    return figures.join(companies.hint("merge"), "code").where(is_wanted).drop("spans")
 
 
 def backfill_report(judged: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
     """Per request, how many of its months were stored ``before``, were loaded by ``after``, and are still missing."""
-    old = before.select(*FACT_KEY, F.lit(True).alias("was_stored"))
+    # The store compresses so well that Spark would broadcast millions of its rows.
+    old = before.select(*FACT_KEY, F.lit(True).alias("was_stored")).hint("merge")
     month = F.struct(period_of("date").alias("period"), F.col("was_stored").isNull().alias("is_loaded"), "revenue")
     companies = after.join(old, list(FACT_KEY), "left").groupBy("code").agg(F.sort_array(F.collect_list(month)))
 

@@ -95,7 +95,8 @@ class StoredTable:
         rows = materialize(rows)
         touched = self.parts_of(rows)
         if touched or progress or self._unwritten is not None:
-            self.append(rows.join(self.read(touched), self.key, "left_anti"), **progress)
+            # Stored keys compress so well that Spark would broadcast millions of them.
+            self.append(rows.join(self.read(touched).hint("merge"), self.key, "left_anti"), **progress)
 
     def upsert(self, rows: DataFrame, **progress) -> DataFrame:
         """Add rows, replacing whole any stored row of the same key, and return them as a checkpointed table."""

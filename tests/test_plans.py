@@ -31,8 +31,8 @@ def plans_of(spark, small_data_dir, capsys, monkeypatch):
 
         monkeypatch.setattr(DataFrameWriter, kind, written)
 
-    def explain(query):
-        with settings(spark, LIKE_A_LARGE_TABLE | {"spark.sql.maxMetadataStringLength": "500"}):
+    def explain(query, planner=LIKE_A_LARGE_TABLE):
+        with settings(spark, planner | {"spark.sql.maxMetadataStringLength": "500"}):
             query(spark, small_data_dir).explain()
         return capsys.readouterr().out
 
@@ -82,6 +82,12 @@ def test_a_job_scans_its_largest_table_once(plans_of, query, table):
     assert plans_of(query).count(f"{table}.parquet") == 1
 
 
+def test_a_backfill_broadcasts_no_company_months_however_small_their_files(plans_of):
+    plans = plans_of(collection.backfill_companies, {"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    assert not re.search(r"BroadcastHashJoin \[[^]]*\b(date|period)#", plans)
+    assert "Generate explode" not in plans
+
+
 def test_a_top_five_is_cut_before_the_shuffle(plans_of):
     assert re.search("WindowGroupLimit .* 5, Partial", plans_of(market.group_growth_leaders))
 
