@@ -4,7 +4,7 @@ import pyarrow as pa
 import pytest
 
 from revtide.functions import markup
-from revtide.plans import collection, extraction
+from revtide.plans import audits, collection, extraction
 from tests.landed import HEADER, listing, numbered, page, run, watching
 from tests.support import column, series, write_tables
 
@@ -52,6 +52,7 @@ def test_decoded_pages_are_handed_back_as_they_are_read(spark, many_pages, n_pag
     [
         (collection.store_repair, "revenue", [4]),
         (extraction.mirror_usage, "n_ignored", [0]),
+        (audits.restated_months, "restated", [4]),
     ],
 )
 def test_parsed_pages_are_handed_back_as_they_are_read(spark, many_pages, monkeypatch, query, name, expected):
