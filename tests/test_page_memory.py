@@ -54,6 +54,7 @@ def test_decoded_pages_are_handed_back_as_they_are_read(spark, many_pages, n_pag
         (extraction.mirror_usage, "n_ignored", [0]),
         (audits.restated_months, "restated", [4]),
         (collection.collect_from_pages, "revenue", [7, 9]),
+        (audits.source_reconciliation, "page_value", [9]),
     ],
 )
 def test_parsed_pages_are_handed_back_as_they_are_read(spark, many_pages, monkeypatch, query, name, expected):
