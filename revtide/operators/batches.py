@@ -16,7 +16,7 @@ from revtide.functions.site import DEFAULT_SITE, Site
 from revtide.operators.answers import api_revenue
 from revtide.operators.pages import FETCH_ORDER, served_rows, usable_pages
 from revtide.operators.planning import OUTAGE_MONTHS, wanted_pages
-from revtide.operators.skew import broadcast_if_small, keep_least
+from revtide.operators.skew import broadcast_if_small, in_portions, keep_least
 from revtide.operators.watchlist import enrich
 from revtide.schemas import API, FACT_COLUMNS, FACT_KEY, PAGES
 from revtide.session import side_by_side
@@ -29,6 +29,9 @@ CANDIDATE = (
 )
 DECISION = "struct<run_id bigint, n_targets int, blocked boolean, origin string, periods array<int>>"
 
+# Choosing among figures sorts them, and one split of compressed responses can unpack into many millions.
+CANDIDATES_PER_TASK = 250_000
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -56,6 +59,7 @@ def offered_figures(landing: Landing, plans: DataFrame, all_companies: bool = Fa
     spark = plans.sparkSession
     from_pages, from_api = side_by_side(spark, lambda: _page_rows(landing, plans), lambda: _api_rows(landing, plans))
     candidates = from_pages.unionByName(from_api, allowMissingColumns=True)
+    candidates = in_portions(candidates, ["code"], CANDIDATES_PER_TASK)
     precedence = (-landing.site.market_rank("market"), *FETCH_ORDER, F.bitwise_not("response_id"), -F.col("pos"))
     enriched = enrich(keep_least(candidates, [*FACT_KEY, "run_id", "origin"], *precedence), landing.watchlist)
     admitted = is_code("code") if all_companies else F.col("watched")

@@ -40,6 +40,22 @@ def spread(rows: DataFrame, row_id: str) -> DataFrame:
     return rows.repartition(cores, row_id) if 0 < rows.rdd.getNumPartitions() < cores else rows
 
 
+def in_portions(rows: DataFrame, key: Sequence[str], rows_per_task: int) -> DataFrame:
+    """Deal rows into tasks of about ``rows_per_task``, so that more rows take more tasks instead of larger ones.
+
+    Each key stays together, which saves a grouping or join by it its own shuffle, unless some key is too large for a
+    task. Sizes are estimated from a sample, in a pass of its own, so ``rows`` should be cheap to read again.
+    """
+    fraction = min(SAMPLE_PER_TASK / rows_per_task, 1.0)
+    sizes = rows.select(*key).sample(fraction, seed=0).groupBy(F.xxhash64(*key)).count()
+    needs = (F.ceil(size("count") / fraction / rows_per_task) for size in (F.sum, F.max))
+    for_all, for_largest = sizes.agg(*needs).first()
+    if not for_all or for_all == 1:
+        return rows
+    n_tasks = max(for_all, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(n_tasks, *(key if for_largest == 1 else rows.columns))
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark narrow ``rows`` for broadcast if there are at most ``max_rows``; otherwise leave the join to Spark."""
     return _checked_broadcast(rows, max_rows)[1]
