@@ -17,6 +17,7 @@ CODES = [str(code) for code in range(1001, 2501)]
     ("query", "winning_run"),
     [
         (collection.collect_corrections, 2),
+        (collection.collect_first_load, 1),
     ],
 )
 def test_large_answers_are_sorted_in_portions(spark, tmp_path, monkeypatch, query, winning_run, n_repeats):
