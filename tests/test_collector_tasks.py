@@ -18,6 +18,7 @@ CODES = [str(code) for code in range(1001, 2501)]
     [
         (collection.collect_corrections, 2),
         (collection.collect_first_load, 1),
+        (collection.collect_late_filers, 1),
     ],
 )
 def test_large_answers_are_sorted_in_portions(spark, tmp_path, monkeypatch, query, winning_run, n_repeats):
