@@ -6,6 +6,7 @@ calendars. A join then picks out the figures that were chosen.
 """
 
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,9 +60,11 @@ def offered_figures(landing: Landing, plans: DataFrame, all_companies: bool = Fa
     spark = plans.sparkSession
     from_pages, from_api = side_by_side(spark, lambda: _page_rows(landing, plans), lambda: _api_rows(landing, plans))
     candidates = from_pages.unionByName(from_api, allowMissingColumns=True)
-    candidates = in_portions(candidates, ["code"], CANDIDATES_PER_TASK)
+    portions = in_portions(candidates, ["code"], CANDIDATES_PER_TASK)
     precedence = (-landing.site.market_rank("market"), *FETCH_ORDER, F.bitwise_not("response_id"), -F.col("pos"))
-    enriched = enrich(keep_least(candidates, [*FACT_KEY, "run_id", "origin"], *precedence), landing.watchlist)
+    winners = (keep_least(rows, [*FACT_KEY, "run_id", "origin"], *precedence) for rows in portions)
+    # Joining before the union lets the watchlist meet the figures in the tasks that already hold them.
+    enriched = reduce(DataFrame.union, (enrich(rows, landing.watchlist) for rows in winners))
     admitted = is_code("code") if all_companies else F.col("watched")
     return materialize(enriched.select("run_id", *FACT_COLUMNS, "origin", admitted.alias("admitted")))
 

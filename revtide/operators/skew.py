@@ -40,20 +40,26 @@ def spread(rows: DataFrame, row_id: str) -> DataFrame:
     return rows.repartition(cores, row_id) if 0 < rows.rdd.getNumPartitions() < cores else rows
 
 
-def in_portions(rows: DataFrame, key: Sequence[str], rows_per_task: int) -> DataFrame:
+def in_portions(rows: DataFrame, key: Sequence[str], rows_per_task: int) -> list[DataFrame]:
     """Deal rows into tasks of about ``rows_per_task``, so that more rows take more tasks instead of larger ones.
 
-    Each key stays together, which saves a grouping or join by it its own shuffle, unless some key is too large for a
-    task. Sizes are estimated from a sample, in a pass of its own, so ``rows`` should be cheap to read again.
+    In the first table each key stays together, which saves a grouping or join by it its own shuffle. Keys too large
+    for a task, if any, form a second table that is dealt row by row, so only they have to be shuffled again.
+    Sizes are estimated from a sample, in a pass of its own, so ``rows`` should be cheap to read again.
     """
     fraction = min(SAMPLE_PER_TASK / rows_per_task, 1.0)
     sizes = rows.select(*key).sample(fraction, seed=0).groupBy(F.xxhash64(*key)).count()
-    needs = (F.ceil(size("count") / fraction / rows_per_task) for size in (F.sum, F.max))
-    for_all, for_largest = sizes.agg(*needs).first()
-    if not for_all or for_all == 1:
-        return rows
-    n_tasks = max(for_all, rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(n_tasks, *(key if for_largest == 1 else rows.columns))
+    tasks = F.col("count") / fraction / rows_per_task
+    needs = (F.zeroifnull(F.ceil(F.sum(F.when(kind, tasks)))) for kind in (tasks <= 1, tasks > 1))
+    for_ordinary, for_hot = sizes.agg(*needs).first()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    hot = hot_keys(rows, key, rows_per_task) if for_hot else None
+    if hot is None:
+        return [rows.repartition(max(for_ordinary, cores), *key) if for_ordinary > 1 else rows]
+    sized = _with_shares(rows, key, hot)
+    whole = sized.where(F.col("_shares").isNull()).select(*rows.columns)
+    split = sized.dropna(subset="_shares").select(*rows.columns)
+    return [whole.repartition(max(for_ordinary, cores), *key), split.repartition(max(for_hot, cores), *rows.columns)]
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from revtide.operators import batches
 from revtide.plans import collection
 from tests.landed import answer, element, numbered, run, watching
-from tests.support import figures, write_tables
+from tests.support import LIKE_A_LARGE_TABLE, figures, settings, write_tables
 
 PER_TASK = 100
 CODES = [str(code) for code in range(1001, 2501)]
@@ -40,3 +40,27 @@ def test_large_answers_are_sorted_in_portions(spark, tmp_path, monkeypatch, quer
     monkeypatch.setattr(batches, "keep_least", count_and_keep)
     assert figures(query(spark, folder)) == {(code, "2026-01"): winning_run for code in CODES}
     assert sum(sizes) == 2 * len(polled) and max(sizes) <= 2 * PER_TASK
+
+
+@pytest.mark.parametrize("query", [collection.collect_first_load, collection.collect_late_filers])
+def test_one_huge_company_leaves_the_others_in_their_portions(spark, tmp_path, monkeypatch, query):
+    polled = [element(code, "2026-01", 1) for code in CODES] + [element(CODES[0], "2026-01", n) for n in range(500)]
+    folder = write_tables(
+        tmp_path,
+        collector_runs=[run(1, "2026-02-10", "2026-01"), run(2, "2026-02-11", "2026-01")],
+        raw_api=numbered("response_id", [answer(1, *polled), answer(2, *reversed(polled))]),
+        watchlist=watching(*CODES),
+    )
+    materialize, sizes = batches.materialize, []
+
+    def materialize_and_count(rows):
+        offers = materialize(rows)
+        sizes.extend(size for _, size in offers.select(F.spark_partition_id()).groupBy(1).count().collect())
+        return offers
+
+    monkeypatch.setattr(batches, "CANDIDATES_PER_TASK", PER_TASK)
+    monkeypatch.setattr(batches, "materialize", materialize_and_count)
+    with settings(spark, LIKE_A_LARGE_TABLE):
+        stored = figures(query(spark, folder))
+    assert stored == {(code, "2026-01"): 1 for code in CODES} | {(CODES[0], "2026-01"): 499}
+    assert sum(sizes) == 2 * len(CODES) and max(sizes) <= 2 * PER_TASK
