@@ -18,11 +18,12 @@ from revtide.operators.batches import (
     offered_figures,
     preferred_figures,
     run_calendars,
+    winning_figures,
 )
 from revtide.operators.companies import store_summary
 from revtide.operators.planning import plan_runs, with_targets
 from revtide.operators.skew import keep_greatest, keep_least
-from revtide.schemas import API, AUTO, FACT_KEY, FACTS, PAGES
+from revtide.schemas import API, AUTO, FACTS, PAGES
 from revtide.session import side_by_side
 from revtide.sources.editions import Export
 from revtide.sources.exports import write_csv
@@ -133,9 +134,9 @@ def _apply(store: RevenueStore, landing: Landing, options: CollectOptions, **pro
     plans = materialize(plan_runs(landing.runs, empty_table(store.spark, FACTS)))
     figures = preferred_figures(offered_figures(landing, plans, options.all_companies))
     if options.admit == LATE_FILERS:
-        store.insert_unseen(keep_least(figures, FACT_KEY, "run_id"), **progress)
+        store.insert_unseen(winning_figures(figures, keep_least), **progress)
     else:
-        store.upsert(keep_greatest(figures, FACT_KEY, "run_id"), **progress)
+        store.upsert(winning_figures(figures, keep_greatest), **progress)
     return NO_DATA if figures.isEmpty() else MERGED
 
 

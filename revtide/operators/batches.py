@@ -5,6 +5,7 @@ number of runs is parsed in one pass, reduced to a small calendar per run, and t
 calendars. A join then picks out the figures that were chosen.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -116,6 +117,12 @@ def preferred_figures(offers: DataFrame) -> DataFrame:
     return _admitted_from(offers, offers.where("admitted").groupBy("run_id").agg(origin.alias("origin")))
 
 
+def winning_figures(figures: DataFrame, keep: Callable[..., DataFrame]) -> DataFrame:
+    """One figure per company and month: the first run's with ``keep_least``, the last run's with ``keep_greatest``."""
+    portions = in_portions(figures, FACT_KEY, CANDIDATES_PER_TASK)
+    return reduce(DataFrame.union, (keep(rows, FACT_KEY, "run_id") for rows in portions))
+
+
 def describe_decisions(decisions: DataFrame) -> DataFrame:
     """A readable line per run: how many months it looked for and which ones it took from which source."""
     return decisions.select(

@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import math
 from collections.abc import Collection, Sequence
 
 import pyarrow as pa
@@ -16,6 +17,9 @@ from revtide.sources.workspace import materialize
 # Appending compacts a partition once it is spread over this many folders.
 MAX_FOLDERS_PER_PART = 16
 
+# Comparing keys and writing both sort. Left to the session's shuffle partitions, each sort would grow with the table.
+ROWS_PER_SORT = 250_000
+
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows that the optimizer knows to be empty, so joins and unions with it cost nothing."""
@@ -96,14 +100,17 @@ class StoredTable:
         touched = self.parts_of(rows)
         if touched or progress or self._unwritten is not None:
             # Stored keys compress so well that Spark would broadcast millions of them.
-            self.append(rows.join(self.read(touched).hint("merge"), self.key, "left_anti"), **progress)
+            stored = self._keys_of(self.read(touched), joined_with=rows).hint("merge")
+            self.append(materialize(rows.join(stored, self.key, "left_anti")), **progress)
 
     def upsert(self, rows: DataFrame, **progress) -> DataFrame:
         """Add rows, replacing whole any stored row of the same key, and return them as a checkpointed table."""
         rows = materialize(rows.to(self.schema))
         touched = self.parts_of(rows)
         if touched or progress or self._unwritten is not None:
-            self.replace(self.read(touched).join(rows, self.key, "left_anti").unionByName(rows), touched, **progress)
+            stored = self.read(touched)
+            kept = stored.join(self._keys_of(rows, joined_with=stored), self.key, "left_anti")
+            self.replace(kept.unionByName(rows), touched, **progress)
         return rows
 
     def replace(self, rows: DataFrame, parts: Collection[str] | None = None, **progress) -> None:
@@ -125,9 +132,19 @@ class StoredTable:
     def _is_among(self, parts: Collection[str]) -> Column:
         return F.expr(f"CAST({self._layout} AS STRING) IN ({', '.join(map(repr, ['', *parts]))})")
 
+    def _keys_of(self, rows: DataFrame, joined_with: DataFrame) -> DataFrame:
+        """The keys of ``rows`` in enough tasks for both sides of a join. Spark deals the other side to match."""
+        keys = rows.select(*self.key)
+        tasks = _sorting_tasks(keys.union(joined_with.select(*self.key)))
+        return keys.repartition(tasks, *self.key) if tasks else keys
+
     def _write(self, rows: DataFrame, subfolder: str) -> dict[str, str]:
         """Return the folder of each partition that got rows. Ranges of the key split a large one over many tasks."""
-        ordered = rows.withColumn("part", self._part).orderBy("part", *self.key)
+        placed, order = rows.withColumn("part", self._part), ("part", *self.key)
+        if tasks := _sorting_tasks(rows):
+            ordered = placed.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+        else:
+            ordered = placed.orderBy(*order)
         ordered.write.partitionBy("part").parquet(f"{self._folder.path}/{subfolder}")
         written = (name for name in self._folder.names(subfolder) if name.startswith("part="))
         return {name.removeprefix("part="): f"{subfolder}/{name}" for name in written}
@@ -152,3 +169,9 @@ class RevenueStore(StoredTable):
         if self._unwritten is not None:
             return self._unwritten.select("date")
         return self.spark.createDataFrame(pa.table({"date": pa.array(list(self.parts), pa.string())}))
+
+
+def _sorting_tasks(rows: DataFrame) -> int | None:
+    """How many tasks should share a sort of ``rows``; None if they fit into one, however Spark divides them."""
+    needed = math.ceil(rows.count() / ROWS_PER_SORT)
+    return max(needed, rows.sparkSession.sparkContext.defaultParallelism) if needed > 1 else None

@@ -11,6 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revtide.schemas import INPUT_TABLES
 from revtide.sources.versions import VersionedFolder
@@ -44,6 +45,11 @@ def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
+def task_sizes(rows: DataFrame) -> list[int]:
+    """The number of rows in each task that has any."""
+    return [size for _, size in rows.select(F.spark_partition_id()).groupBy(1).count().collect()]
+
+
 def load(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 

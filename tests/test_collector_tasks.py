@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from revtide.operators import batches
 from revtide.plans import collection
+from revtide.sources.tables import RevenueStore
 from tests.landed import answer, element, numbered, run, watching
-from tests.support import LIKE_A_LARGE_TABLE, figures, settings, write_tables
+from tests.support import LIKE_A_LARGE_TABLE, figures, settings, task_sizes, write_tables
 
 PER_TASK = 100
 CODES = [str(code) for code in range(1001, 2501)]
@@ -64,3 +65,27 @@ def test_one_huge_company_leaves_the_others_in_their_portions(spark, tmp_path, m
         stored = figures(query(spark, folder))
     assert stored == {(code, "2026-01"): 1 for code in CODES} | {(CODES[0], "2026-01"): 499}
     assert sum(sizes) == 2 * len(CODES) and max(sizes) <= 2 * PER_TASK
+
+
+@pytest.mark.parametrize(
+    ("query", "change", "winning_run"),
+    [(collection.collect_late_filers, "insert_unseen", 1), (collection.collect_corrections, "upsert", 2)],
+)
+def test_the_winning_run_is_chosen_in_portions(spark, tmp_path, monkeypatch, query, change, winning_run):
+    answers = (answer(run_id, *(element(code, "2026-01", run_id) for code in CODES)) for run_id in (1, 2))
+    folder = write_tables(
+        tmp_path,
+        collector_runs=[run(1, "2026-02-10", "2026-01"), run(2, "2026-02-11", "2026-01")],
+        raw_api=numbered("response_id", answers),
+        watchlist=watching(*CODES),
+    )
+    merge, sizes = getattr(RevenueStore, change), []
+
+    def count_and_merge(store, rows, **progress):
+        sizes.extend(task_sizes(rows))
+        return merge(store, rows, **progress)
+
+    monkeypatch.setattr(batches, "CANDIDATES_PER_TASK", PER_TASK)
+    monkeypatch.setattr(RevenueStore, change, count_and_merge)
+    assert figures(query(spark, folder)) == {(code, "2026-01"): winning_run for code in CODES}
+    assert sum(sizes) == len(CODES) and max(sizes) <= PER_TASK
